@@ -1,6 +1,6 @@
-"""Helpers for naming columns."""
+"""Helpers for naming columns and windows."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -13,3 +13,11 @@ def quoted(name: str) -> str:
 
 def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
+
+
+def window_by(*columns: str) -> WindowSpec:
+    """The same groups as `Window.partitionBy(*columns)`, for large tables.
+
+    Spark sorts quickly by the first key and slowly by the rest, so a hash of all keys is put in front.
+    """
+    return Window.partitionBy(F.xxhash64(*columns), *columns)

@@ -38,11 +38,8 @@ def double_as_text(column: str) -> Column:
     `1.9999999999999998E23` for 2e23. Those are printed again with 15 or 16 digits where that loses nothing.
     """
     value = quoted(column)
-    shorter = " ".join(
-        f"WHEN try_cast(format_string('%.{decimals}E', {value}) AS double) = {value} "
-        f"THEN format_string('%.{decimals}E', {value})"
-        for decimals in (14, 15)
-    )
-    tidied = f"regexp_replace(CASE {shorter} ELSE string({value}) END, '([.][0-9]+?)0*E[+]?(-?)0*', '$1E$2')"
+    candidates = f"array(format_string('%.14E', {value}), format_string('%.15E', {value}), string({value}))"
+    shortest = f"filter({candidates}, _digits -> try_cast(_digits AS double) = {value})[0]"
+    tidied = f"regexp_replace({shortest}, '([.][0-9]+?)0*E[+]?(-?)0*', '$1E$2')"
     is_extreme = f"abs({value}) >= 1e15 OR (abs({value}) < 1e-3 AND {value} != 0)"
     return F.expr(f"if({is_extreme}, {tidied}, string({value}))")

@@ -6,6 +6,7 @@ that daylight saving skips. The expressions here give the same answer in every s
 """
 
 import calendar
+from collections.abc import Iterable
 from datetime import date, timedelta
 
 from pyspark.sql import Column
@@ -96,7 +97,18 @@ def within_days(ts: ColumnOrName, first: date, last: date) -> Column:
 
 
 def within_month(ts: ColumnOrName, year: int, month: int) -> Column:
-    return within_days(ts, date(year, month, 1), date(year, month, calendar.monthrange(year, month)[1]))
+    return within_days(ts, *month_span(year, month))
+
+
+def month_span(year: int, month: int) -> tuple[date, date]:
+    """The first and last day of a month."""
+    return date(year, month, 1), date(year, month, calendar.monthrange(year, month)[1])
+
+
+def spells_month(text: str, year: int, months: Iterable[int]) -> Column:
+    """Whether a time's text names one of these months. It holds for every text that `parse_time` reads into them."""
+    spellings = sorted({f"{year:04d}-{number}-" for month in months for number in (f"{month:d}", f"{month:02d}")})
+    return F.expr(" OR ".join(f"startswith({quoted(text)}, '{spelling}')" for spelling in spellings))
 
 
 def day_name(day_of_week: ColumnOrName) -> Column:

@@ -1,19 +1,22 @@
 """Communities of high modularity."""
 
 from dataclasses import dataclass
+from itertools import cycle
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.sources.workspace import materialize, materialize_and_measure
+from flagfall.sources.workspace import materialize
 
 
 @dataclass(frozen=True)
 class _Division:
-    """`ties` has the weight from each node (id, community) to each `other` community; `totals` sums it per community."""
+    """A division of the nodes, as the weights that its steps need."""
 
-    ties: DataFrame
-    totals: DataFrame
+    members: DataFrame  # id, community, strength
+    node_ties: DataFrame  # id, other, weight: from a node into a community
+    community_ties: DataFrame  # community, other, weight
+    totals: DataFrame  # community, total
     weight: int
     modularity: float
 
@@ -22,9 +25,9 @@ def communities(edges: DataFrame, min_gain: float = 0.002) -> DataFrame:
     """(id, community) for the undirected graph of (src, dst, weight) with whole weights and no loops.
 
     As in the Louvain method, two kinds of step alternate: communities merge, and single nodes move to the community
-    that suits them best. Here all decide at once. A step that lowers modularity is tried again with fewer taking
-    part, and is then undone. The search ends when both kinds together gain less than `min_gain`. Nothing is random,
-    and a community is named after its smallest id.
+    that suits them best. Here all decide at once. A step that lowers modularity is undone and tried again with fewer
+    taking part. The search ends when two steps in a row gain less than `min_gain`. Nothing is random, and a
+    community is named after its smallest id.
     """
     arcs = materialize(
         edges.selectExpr("stack(2, src, dst, dst, src) AS (id, neighbour)", "weight")
@@ -32,53 +35,60 @@ def communities(edges: DataFrame, min_gain: float = 0.002) -> DataFrame:
         .agg(F.sum("weight").alias("weight"))
     )
     best = _measure(arcs.selectExpr("id", "id AS community", "neighbour AS other", "weight"))
-    while True:
-        before = best.modularity
-        for step in (_merge_communities, _move_nodes):
-            tried = _divide(arcs, step(best, cautious=False))
-            if tried.modularity < best.modularity:
-                tried = _divide(arcs, step(best, cautious=True))
-            best = max(best, tried, key=lambda division: division.modularity)
-        if best.modularity - before < min_gain:
-            members = _members(best)
-            names = members.groupBy("community").agg(F.min("id").alias("name"))
-            return members.join(names, "community").selectExpr("id", "name AS community")
-
-
-def _members(division: _Division) -> DataFrame:
-    return division.ties.select("id", "community").distinct()
-
-
-def _divide(arcs: DataFrame, members: DataFrame) -> _Division:
-    members = materialize(members)
-    ties = arcs.join(members, "id").join(members.toDF("neighbour", "other"), "neighbour")
-    return _measure(materialize(ties.groupBy("id", "community", "other").agg(F.sum("weight").alias("weight"))))
+    history = [best.modularity]
+    for step in cycle((_merge_communities, _move_nodes)):
+        for cautious in (False, True):
+            tried = _after(step(best, cautious), best, arcs)
+            if tried.modularity >= best.modularity:
+                best = tried
+                break
+        history.append(best.modularity)
+        if len(history) > 2 and history[-1] - history[-3] < min_gain:
+            break
+    names = best.members.groupBy("community").agg(F.min("id").alias("name"))
+    return best.members.join(names, "community").selectExpr("id", "name AS community")
+
+
+def _after(moves: DataFrame, division: _Division, arcs: DataFrame) -> _Division:
+    """The division in which the nodes of `moves` (id, target) have changed community."""
+    placed = materialize(division.members.join(moves, "id", "left"))
+    if placed.where("target IS NOT NULL").isEmpty():
+        return division
+    members = placed.selectExpr("id", "coalesce(target, community) AS community")
+    return _measure(arcs.join(members, "id").join(members.toDF("neighbour", "other"), "neighbour"))
 
 
 def _measure(ties: DataFrame) -> _Division:
-    totals, sums = materialize_and_measure(
-        ties.groupBy("community").agg(
-            F.sum("weight").alias("total"), F.expr("sum(if(community = other, weight, 0)) AS inside")
-        ),
-        weight=F.sum("total"),
-        inside=F.sum("inside"),
-        squares=F.expr("sum(cast(total AS decimal(19)) * total)"),
+    levels = [["id", "community"], ["id", "other"], ["community", "other"], ["community"]]
+    sums = materialize(ties.groupingSets(levels, "id", "community", "other").agg(F.sum("weight").alias("weight")))
+    members, node_ties, community_ties, totals = (_level(sums, keys) for keys in levels)
+    weight, squares, inside = sums.where("id IS NULL").selectExpr(
+        "zeroifnull(sum(weight) FILTER (WHERE other IS NULL))",
+        "sum(cast(weight AS decimal(19)) * weight) FILTER (WHERE other IS NULL)",
+        "zeroifnull(sum(weight) FILTER (WHERE other = community))",
+    ).first()
+    return _Division(
+        members.withColumnRenamed("weight", "strength"),
+        node_ties,
+        community_ties,
+        totals.withColumnRenamed("weight", "total"),
+        weight,
+        modularity=inside / weight - int(squares) / weight**2 if weight else 0.0,
     )
-    weight = sums["weight"] or 0
-    modularity = sums["inside"] / weight - int(sums["squares"]) / weight**2 if weight else 0.0
-    return _Division(ties, totals.drop("inside"), weight, modularity)
+
+
+def _level(sums: DataFrame, keys: list[str]) -> DataFrame:
+    present = " AND ".join(f"isnotnull({name}) = {name in keys}" for name in ("id", "community", "other"))
+    return sums.where(present).select(*keys, "weight")
 
 
 def _merge_communities(division: _Division, cautious: bool) -> DataFrame:
     """Merge communities that are each other's best partner; unless cautious, those that chose either join them."""
     gain = f"(weight - double(total) * other_total / {division.weight}) / sqrt(double(total) * other_total)"
     choices = materialize(
-        division.ties.where("community != other")
-        .groupBy("community", "other")
-        .agg(F.sum("weight").alias("weight"))
-        .join(division.totals, "community")
+        division.community_ties.join(division.totals, "community")
         .join(division.totals.toDF("other", "other_total"), "other")
-        .where(f"{gain} > 0")
+        .where(f"community != other AND {gain} > 0")
         .groupBy("community")
         .agg(F.expr(f"max_by(other, struct({gain}, other)) AS partner"))
     )
@@ -86,22 +96,21 @@ def _merge_communities(division: _Division, cautious: bool) -> DataFrame:
         choices.join(choices.toDF("partner", "second"), "partner")
         .join(choices.toDF("second", "third"), "second")
         .where("community = second" if cautious else "partner = third")
-        .selectExpr("community", "least(partner, second) AS merged")
+        .selectExpr("community", "least(partner, second) AS target")
     )
-    return _members(division).join(merges, "community", "left").selectExpr("id", "coalesce(merged, community) AS community")
+    return merges.where("target != community").join(division.members, "community").select("id", "target")
 
 
 def _move_nodes(division: _Division, cautious: bool) -> DataFrame:
     """Move every node, or if cautious a pseudo-random third of them, to where it adds most to modularity."""
-    strengths = division.ties.groupBy("id", "community").agg(F.sum("weight").alias("strength"))
-    staying = strengths.selectExpr("*", "community AS other", "0L AS weight")
-    rest = "total - if(other = community, strength, 0)"
-    gain = f"weight - double(strength) * ({rest}) / {division.weight}"
+    movers = division.members.where(f"pmod(xxhash64(id, {division.modularity!r}D), 3) = 0" if cautious else "true")
+    options = division.node_ties.union(division.members.selectExpr("id", "community", "0L"))
+    gain = f"weight - double(strength) * (total - if(other = community, strength, 0)) / {division.weight}"
     return (
-        division.ties.join(strengths, ["id", "community"])
-        .where(f"other = community OR {not cautious} OR pmod(xxhash64(id, {division.modularity!r}D), 3) = 0")
-        .unionByName(staying)
+        options.join(movers, "id")
         .join(division.totals.toDF("other", "total"), "other")
-        .groupBy("id")
-        .agg(F.expr(f"max_by(other, struct({gain}, other = community, other)) AS community"))
+        .groupBy("id", "community")
+        .agg(F.expr(f"max_by(other, struct({gain}, other = community, other)) AS target"))
+        .where("target != community")
+        .select("id", "target")
     )

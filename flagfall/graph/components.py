@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flagfall.graph.iteration import nodes_of, until_stable
 from flagfall.operators.joins import broadcast_if_small
-from flagfall.sources.workspace import materialize, materialize_and_measure
+from flagfall.sources.workspace import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -54,13 +54,12 @@ def strongly_connected_components(edges: DataFrame) -> DataFrame:
         labels = _lowest_reachable(remaining)
         settled.append(labels.where("upstream = downstream").selectExpr("id", "upstream AS component"))
         unsettled = labels.where("upstream != downstream")
-        remaining, seen = materialize_and_measure(
+        remaining = materialize(
             remaining.join(unsettled.withColumnRenamed("id", "src"), "src")
             .join(unsettled.withColumnRenamed("id", "dst"), ["dst", "upstream", "downstream"])
-            .select("src", "dst"),
-            edges=F.count("*"),
+            .select("src", "dst")
         )
-        if not seen["edges"]:
+        if remaining.isEmpty():
             found = nodes.join(reduce(DataFrame.union, settled), "id", "left")
             return found.selectExpr("id", "coalesce(component, id) AS component")
 

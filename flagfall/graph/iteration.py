@@ -3,9 +3,8 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from flagfall.sources.workspace import materialize_and_measure
+from flagfall.sources.workspace import materialize
 
 
 def nodes_of(edges: DataFrame) -> DataFrame:
@@ -21,6 +20,6 @@ def until_stable(state: DataFrame, step: Callable[[DataFrame], DataFrame], steps
     while True:
         for _ in range(steps_per_pass):
             state = step(state)
-        state, seen = materialize_and_measure(state, changes=F.count_if("changed"))
-        if not seen["changes"]:
+        state = materialize(state)
+        if state.where("changed").isEmpty():
             return state.drop("changed")

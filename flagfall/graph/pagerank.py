@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from flagfall.graph.iteration import nodes_of
 from flagfall.operators.joins import broadcast_if_small
-from flagfall.sources.workspace import materialize, materialize_and_measure
+from flagfall.sources.workspace import materialize
 
 _STEPS_PER_PASS = 8
 _STEP_PAIRS = list(combinations_with_replacement(range(_STEPS_PER_PASS), 2))
@@ -31,18 +31,16 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     while True:
         for step in range(_STEPS_PER_PASS):
             trails = _step(trails, small_arcs, step)
-        trails, seen = materialize_and_measure(
-            trails,
-            total=F.expr(f"coalesce(sum(trail[{_STEPS_PER_PASS}]), 1)"),
-            change=F.expr(f"coalesce(sum(abs({moves[-1]})), 0)"),
-            products=F.expr(f"array({products})"),
-        )
-        if seen["change"] <= tolerance * seen["total"]:
-            return trails.selectExpr("id", f"trail[{_STEPS_PER_PASS}] / {seen['total']!r}D AS score")
-        blending = blending and seen["change"] <= previous_change * damping**_STEPS_PER_PASS
-        weights = _blend(seen["products"]) if blending else [0.0] * (_STEPS_PER_PASS - 1) + [1.0]
+        trails = materialize(trails)
+        total, change, inner_products = trails.selectExpr(
+            f"coalesce(sum(trail[{_STEPS_PER_PASS}]), 1)", f"zeroifnull(sum(abs({moves[-1]})))", f"array({products})"
+        ).first()
+        if change <= tolerance * total:
+            return trails.selectExpr("id", f"trail[{_STEPS_PER_PASS}] / {total!r}D AS score")
+        blending = blending and change <= previous_change * damping**_STEPS_PER_PASS
+        weights = _blend(inner_products) if blending else [0.0] * (_STEPS_PER_PASS - 1) + [1.0]
         start = " + ".join(f"{weight!r}D * trail[{step + 1}]" for step, weight in enumerate(weights))
-        trails, previous_change = trails.selectExpr("id", f"array({start}) AS trail"), seen["change"]
+        trails, previous_change = trails.selectExpr("id", f"array({start}) AS trail"), change
 
 
 def _arcs(edges: DataFrame, damping: float) -> DataFrame:

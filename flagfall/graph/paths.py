@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from flagfall.graph.iteration import nodes_of, until_stable
 from flagfall.operators.joins import broadcast_if_small
-from flagfall.sources.workspace import materialize, materialize_and_measure
+from flagfall.sources.workspace import materialize
 
 
 def cheapest_paths(edges: DataFrame) -> DataFrame:
@@ -14,10 +14,11 @@ def cheapest_paths(edges: DataFrame) -> DataFrame:
     Bellman-Ford runs from all sources at once, extending only the paths that improved in the step before. Among
     paths of equal cost, the one with the fewest hops wins.
     """
-    edges, seen = materialize_and_measure(edges, count=F.count("*"), cost=F.expr("sum(cast(cost AS decimal(38)))"))
+    edges = materialize(edges)
+    count, total_cost = edges.selectExpr("count(*)", "zeroifnull(sum(cast(cost AS decimal(38))))").first()
     # Cost and hops are packed into one number, because Spark must sort to find the least of a struct.
-    base = seen["count"] + 2
-    length_type = "bigint" if 2 * ((seen["cost"] or 0) + 1) * base < 2**63 else "decimal(38)"
+    base = count + 2
+    length_type = "bigint" if 2 * (total_cost + 1) * base < 2**63 else "decimal(38)"
     legs = edges.selectExpr("src", "dst", f"cast(cost AS {length_type}) * {base} + 1 AS length")
     stays = nodes_of(edges).selectExpr("id", "id", "0", "explode(array(true, false))")
     arcs = broadcast_if_small(materialize(legs.selectExpr("*", "true").union(stays).toDF("dst", "next", "leg", "changed")))

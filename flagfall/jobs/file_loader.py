@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flagfall.operators.cleaning import keep_valid
 from flagfall.operators.joins import broadcast_if_small
 from flagfall.sources.batch_table import BatchTable
-from flagfall.sources.workspace import materialize, materialize_and_measure
+from flagfall.sources.workspace import materialize
 
 FILE_KEY = ["taxi_type", "source_file"]
 
@@ -42,13 +42,14 @@ class FileLoader:
         files = list_files(records) if files is None else files
         if run > 1:
             files = files.join(self.ledger(), FILE_KEY, "anti")
-        new_files, seen = materialize_and_measure(files, count=F.count("*"))
-        if seen["count"] or run == 1:
+        new_files = materialize(files)
+        count = new_files.count()
+        if count or run == 1:
             load = f"load-{run}-{uuid.uuid4().hex}"
             trips = keep_valid(records).join(broadcast_if_small(new_files), FILE_KEY, "semi")
             trips.drop("pickup_text", "dropoff_text").write.parquet(f"{self._trips_dir}/{load}")
             self._ledger.append(run, new_files.withColumns({"loaded_in_run": F.lit(run), "load": F.lit(load)}))
-        return seen["count"]
+        return count
 
     def ledger(self) -> DataFrame:
         """One row per loaded file, with the run that loaded it. Runs that found nothing new take no number."""

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from flagfall.fleets import FLEETS
 from flagfall.operators.filters import filter_calendar_month
+from flagfall.operators.zones import ENRICHED_COLUMNS
 from flagfall.sources.batch_table import BatchTable
 
 
@@ -14,13 +15,13 @@ class MonthlyTrips:
     def __init__(self, spark: SparkSession, path: str):
         self._table = BatchTable(spark, path, ["taxi_type", "year", "month"])
 
-    def write(self, trips: DataFrame) -> None:
-        """Make `trips` the whole table."""
-        self._table.replace(self._table.next_batch(), _with_month(trips))
+    def write(self, enriched: DataFrame) -> None:
+        """Make `enriched` the whole table."""
+        self._table.replace(self._table.next_batch(), _with_month(enriched))
 
-    def rewrite_month(self, trips: DataFrame, year: int, month: int) -> None:
-        """Replace one month with the part of `trips` that falls into it, even if that is empty."""
-        rows = _with_month(filter_calendar_month(trips, year, month))
+    def rewrite_month(self, enriched: DataFrame, year: int, month: int) -> None:
+        """Replace one month with the part of `enriched` that falls into it, even if that is empty."""
+        rows = _with_month(filter_calendar_month(enriched, year, month))
         self._table.replace(self._table.next_batch(), rows, _partitions(year, month))
 
     def read(self) -> DataFrame:
@@ -31,8 +32,8 @@ class MonthlyTrips:
         return self._table.read(_partitions(year, month))
 
 
-def _with_month(trips: DataFrame) -> DataFrame:
-    return trips.withColumns({"year": F.year("pickup_ts"), "month": F.month("pickup_ts")})
+def _with_month(enriched: DataFrame) -> DataFrame:
+    return enriched.select(*ENRICHED_COLUMNS, F.year("pickup_ts").alias("year"), F.month("pickup_ts").alias("month"))
 
 
 def _partitions(year: int, month: int) -> list[tuple[str, int, int]]:

@@ -8,23 +8,30 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flagfall.fleets import FLEETS, TRIP_COLUMNS, YELLOW, detect_fleet
+from flagfall.fleets import FLEETS, ROUTE, YELLOW, detect_fleet
+from flagfall.functions.columns import quoted
+from flagfall.functions.rules import fare_rate, has_distance, is_expensive_short
+from flagfall.functions.times import within_month
 from flagfall.jobs import chart_results as charts
 from flagfall.operators.anomalies import daily_anomalies
 from flagfall.operators.boroughs import borough_counts, top_boroughs
 from flagfall.operators.cleaning import keep_valid, normalize_fleet, read_times
-from flagfall.operators.fares import fare_per_mile, fare_per_mile_with_avg
-from flagfall.operators.filters import filter_calendar_month, filter_expensive_short
-from flagfall.operators.inspection import enriched_table_profile, preview_enriched_trips
+from flagfall.operators.fares import fare_per_mile_with_avg
+from flagfall.operators.filters import filter_calendar_month, filter_pickup_days
+from flagfall.operators.inspection import table_profile
 from flagfall.operators.passengers import solo_trip_share
 from flagfall.operators.volumes import daily_counts, peak_month, weekday_counts
-from flagfall.operators.zones import normalize_zones
+from flagfall.operators.zones import enrich_trips, normalize_zones
 from flagfall.sources.csv_files import read_csv_files, scan_trips_csv, scan_zones_csv, unrecognised_files
-from flagfall.sources.json_results import ArrayResult, Results, RunFolder
+from flagfall.sources.json_results import ArrayResult, ResultFolder, Results, RunFolder
 from flagfall.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
+PREVIEW_ROWS = 20
+
+_IS_YELLOW = f"taxi_type = '{YELLOW.taxi_type}'"
+
 
 @dataclass(frozen=True)
 class ReportSettings:
@@ -61,47 +68,87 @@ class ReportSettings:
 DEFAULT_SETTINGS = ReportSettings()
 
 
-def report_results(trips: DataFrame, zones: DataFrame, settings: ReportSettings = DEFAULT_SETTINGS) -> Results:
-    """The twelve named results. Each reads a few columns of `trips`, which should be a stored table."""
-    yellow = trips.where(F.col("taxi_type") == YELLOW.taxi_type)
-    by_borough = materialize(borough_counts(trips, zones))
-    expensive_short = filter_expensive_short(yellow, *settings.first_week)
+@dataclass(frozen=True)
+class Digest:
+    """All that the report needs to know about the trips, as two stored tables of counts per fleet.
+
+    `routes` counts by both location ids. `days` counts by pickup day, passenger count, whether the trip is expensive
+    and short, and, for the trips of the fare chart, `fare_per_mile`.
+    """
+
+    routes: DataFrame
+    days: DataFrame
+
+
+def digest_trips(trips: DataFrame, settings: ReportSettings = DEFAULT_SETTINGS) -> Digest:
+    """Make the report's one pass over the trips. Only counts are shuffled and stored."""
+    is_charted = F.expr(_IS_YELLOW) & within_month("pickup_ts", settings.year, settings.fare_month)
+    keyed = trips.withColumns(
+        {
+            "is_expensive_short": is_expensive_short(),
+            "fare_per_mile": F.when(is_charted & has_distance(settings.truncate), fare_rate()),
+            "day": F.to_date("pickup_ts"),
+        }
+    )
+    by_day = ("day", "passenger_count", "is_expensive_short", "fare_per_mile")
+    groups = keyed.groupingSets([["taxi_type", *ROUTE], ["taxi_type", *by_day]], "taxi_type", *ROUTE, *by_day)
+    counts = materialize(groups.agg(F.count("*").alias("trip_count"))).selectExpr(
+        "*", "cast(day AS timestamp_ntz) AS pickup_ts", "cast(NULL AS timestamp_ntz) AS dropoff_ts"
+    )
+    return Digest(routes=counts.where("day IS NULL"), days=counts.where("day IS NOT NULL"))
+
+
+def report_results(digest: Digest, zones: DataFrame, settings: ReportSettings = DEFAULT_SETTINGS) -> Results:
+    """The twelve named results, ready to publish."""
+    by_borough = materialize(borough_counts(digest.routes, zones))
+    yellow = digest.days.where(_IS_YELLOW)
+    expensive_short = filter_pickup_days(yellow.where("is_expensive_short"), *settings.first_week)
     daily = daily_counts(filter_calendar_month(yellow, settings.year, settings.anomaly_month))
-    rates = fare_per_mile(filter_calendar_month(yellow, settings.year, settings.fare_month), settings.truncate)
     return {
         **charts.borough_results(by_borough),
         **charts.borough_results(materialize(top_boroughs(by_borough, settings.top)), settings.top),
         charts.WEEKDAY_RESULT: charts.weekday_result(weekday_counts(expensive_short)),
         settings.anomaly_result: charts.anomaly_result(daily_anomalies(daily)),
-        charts.PEAK_MONTH_RESULT: charts.peak_month_result(peak_month(trips)),
-        settings.fare_result: fare_per_mile_with_avg(rates),
+        charts.PEAK_MONTH_RESULT: charts.peak_month_result(peak_month(digest.days)),
+        settings.fare_result: fare_per_mile_with_avg(yellow.where("fare_per_mile IS NOT NULL")),
     }
 
 
+def publish_summary(
+    folder: ResultFolder, digest: Digest, enriched: Mapping[str, DataFrame], settings: ReportSettings
+) -> None:
+    """Publish each fleet's solo share, and the schema, size and first rows of its `enriched` table."""
+    shares = materialize(solo_trip_share(digest.days, truncate=settings.truncate))
+    results = {"solo_share": ArrayResult(shares)}
+    for taxi_type, table in enriched.items():
+        size = shares.where(F.col("taxi_type") == taxi_type).selectExpr("total_trips AS trip_count")
+        profile = table_profile(size, table.dtypes).selectExpr("*", "position AS order")
+        results[f"{taxi_type}_profile"] = ArrayResult(profile, "order")
+        folder.publish_first_rows(f"{taxi_type}_preview", table, PREVIEW_ROWS)
+    folder.publish(results)
+
+
 def run_report(
     records: DataFrame,
     zones: DataFrame,
     run: RunFolder,
     settings: ReportSettings = DEFAULT_SETTINGS,
-    source_columns: Mapping[str, Sequence[tuple[str, str]]] | None = None,
+    fleet_columns: Mapping[str, Sequence[str]] | None = None,
 ) -> RunFolder:
     """Validate normalised records, publish whatever `run` still lacks, and mark it complete.
 
-    The sources are read once, into a narrow typed table. The run's `summary` describes the input: each fleet's
-    enriched table (with the `source_columns` given per taxi type), its first rows and its solo share.
+    `fleet_columns` tells the summary which columns each taxi type has, if not all of them.
     """
     run.begin(asdict(settings))
     if not run.is_complete():
-        trips = materialize(keep_valid(records, settings.truncate).select(*TRIP_COLUMNS))
-        source_columns = source_columns or {fleet.taxi_type: trips.dtypes for fleet in FLEETS}
-        run.publish(report_results(trips, zones, settings))
-        run.summary.publish(
-            {
-                "table_profile": ArrayResult(enriched_table_profile(trips, zones, source_columns)),
-                "preview": ArrayResult(preview_enriched_trips(trips, zones)),
-                "solo_share": ArrayResult(solo_trip_share(trips, truncate=settings.truncate)),
-            }
-        )
+        trips = keep_valid(records, settings.truncate)
+        digest = digest_trips(trips, settings)
+        run.publish(report_results(digest, zones, settings))
+        enriched = {
+            taxi_type: enrich_trips(trips.where(F.col("taxi_type") == taxi_type).select(*map(quoted, columns)), zones)
+            for taxi_type, columns in (fleet_columns or {fleet.taxi_type: trips.columns for fleet in FLEETS}).items()
+        }
+        publish_summary(run.summary, digest, enriched, settings)
         run.complete(settings.results)
     log.info("Report %s is complete in %s", run.run_id, run.location.uri)
     return run
@@ -118,8 +165,8 @@ def report_from_parquet(
     """Report on one raw Parquet table per fleet. Pass the `run_id` of a stopped run to finish it."""
     raw = [spark.read.parquet(path) for path in trip_paths]
     zones = normalize_zones(spark.read.parquet(zones_path))
-    source_columns = {detect_fleet(table.columns).taxi_type: table.dtypes for table in raw}
-    return run_report(normalize_fleet(*raw), zones, RunFolder(spark, output_dir, run_id), settings, source_columns)
+    fleet_columns = {detect_fleet(table.columns).taxi_type: normalize_fleet(table).columns for table in raw}
+    return run_report(normalize_fleet(*raw), zones, RunFolder(spark, output_dir, run_id), settings, fleet_columns)
 
 
 def report_from_csv(

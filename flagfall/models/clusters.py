@@ -1,11 +1,12 @@
 """Kinds of zone, by the shape of their demand over the day."""
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.operators.totals import count_trips
-from flagfall.sources.workspace import materialize_and_measure
+from flagfall.sources.workspace import materialize
 
 
 def demand_profiles(trips: DataFrame, min_trips: int = 20) -> DataFrame:
@@ -31,10 +32,10 @@ def cluster_profiles(profiles: DataFrame, k: int = 4, restarts: int = 3) -> Data
 
     A cluster is named after its smallest location id. Sorting the input makes the seeded starts repeatable.
     """
-    profiles, seen = materialize_and_measure(profiles.orderBy("pu_location_id"), zones=F.count("*"))
-    if not seen["zones"]:
+    profiles = materialize(profiles.orderBy("pu_location_id")).withColumn("features", array_to_vector("profile"))
+    if profiles.isEmpty():
         return profiles.selectExpr("pu_location_id", "trip_count", "0L AS cluster_id", "0D AS centre_distance")
-    kmeans = KMeans(k=k, featuresCol="profile", predictionCol="cluster", tol=0.0, maxIter=1000)
+    kmeans = KMeans(k=k, predictionCol="cluster", tol=0.0, maxIter=1000)
     fits = (kmeans.fit(profiles, {kmeans.seed: seed}) for seed in range(restarts))
     model = min(fits, key=lambda fit: round(fit.summary.trainingCost, 9))
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from flagfall.fleets import ROUTE
 from flagfall.functions.rules import duration_seconds
 from flagfall.models.features import MAX_SECONDS, MIN_SECONDS, category_hasher, is_weekend, plausible_trips
-from flagfall.sources.workspace import materialize_and_measure
+from flagfall.sources.workspace import materialize
 
 _CATEGORIES = ("taxi_type", *ROUTE, "_time_slot", "_distance_band")
 
@@ -33,17 +33,17 @@ def fit_duration_model(trips: DataFrame, ridge: float = 10.0) -> PipelineModel:
     Trips that share all categories are averaged first, so the solver sees a table that does not grow with the data.
     `ridge` is about the number of trips that a category needs to count for half of its apparent effect.
     """
-    cells, seen = materialize_and_measure(
+    cells = materialize(
         _with_features(plausible_trips(trips))
         .groupBy(*_CATEGORIES)
         .agg(
             F.avg("_log_miles").alias("_log_miles"),
             F.avg(F.log(duration_seconds())).alias("label"),
             F.count("*").alias("trips"),
-        ),
-        trips=F.sum("trips"),
+        )
     )
-    if not seen["trips"]:
+    (trip_count,) = cells.selectExpr("sum(trips)").first()
+    if not trip_count:
         raise ValueError("There are no plausible trips to learn durations from")
     stages = [
         category_hasher(_CATEGORIES, "_categories", size=1024),
@@ -53,7 +53,7 @@ def fit_duration_model(trips: DataFrame, ridge: float = 10.0) -> PipelineModel:
             predictionCol="_log_seconds",
             weightCol="trips",
             solver="normal",
-            regParam=ridge / seen["trips"],
+            regParam=ridge / trip_count,
             standardization=False,
         ),
     ]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from flagfall.functions.rules import party
 from flagfall.models.features import category_hasher, is_weekend
-from flagfall.sources.workspace import materialize_and_measure
+from flagfall.sources.workspace import materialize
 
 _CATEGORIES = ("taxi_type", "pu_location_id", "_hour", "_is_weekend")
 
@@ -30,8 +30,9 @@ def fit_solo_model(trips: DataFrame, ridge: float = 4.0) -> PipelineModel:
     `ridge` does not grow with the data, so it steadies rare zones and fades for busy ones.
     """
     examples = _with_features(trips).withColumn("label", is_solo().cast("double")).where("label IS NOT NULL")
-    cells, seen = materialize_and_measure(examples.groupBy(*_CATEGORIES, "label").count(), trips=F.sum("count"))
-    if not seen["trips"]:
+    cells = materialize(examples.groupBy(*_CATEGORIES, "label").count())
+    (trip_count,) = cells.selectExpr("sum(count)").first()
+    if not trip_count:
         raise ValueError("There are no trips with a passenger count to learn from")
     classifier = LogisticRegression(
         featuresCol="_features",
@@ -40,7 +41,7 @@ def fit_solo_model(trips: DataFrame, ridge: float = 4.0) -> PipelineModel:
         rawPredictionCol="",
         weightCol="count",
         family="binomial",
-        regParam=ridge / seen["trips"],
+        regParam=ridge / trip_count,
         standardization=False,
     )
     return Pipeline(stages=[category_hasher(_CATEGORIES, "_features", size=1 << 14), classifier]).fit(cells)

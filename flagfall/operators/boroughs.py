@@ -7,8 +7,8 @@ from flagfall.fleets import FLEETS
 from flagfall.functions.times import day_name, month_start
 from flagfall.operators.joins import broadcast_if_small
 from flagfall.operators.ranking import top_k
-from flagfall.operators.totals import count_trips, share_of, total_trips
-from flagfall.operators.zones import look_up_zone, trip_ends, with_pickup_borough
+from flagfall.operators.totals import count_trips, share_of, total_trips, trip_ends
+from flagfall.operators.zones import look_up_zone, with_pickup_borough
 
 
 def pickup_borough_counts(enriched: DataFrame) -> DataFrame:
@@ -25,7 +25,9 @@ def borough_counts(trips: DataFrame, zones: DataFrame) -> DataFrame:
     Trips without a known borough form one null group; `Unknown` is an ordinary borough.
     """
     ends = look_up_zone(trip_ends(trips), zones, "location_id", borough="borough")
-    return count_trips(ends, "taxi_type", "trip_end", "borough")
+    return count_trips(ends, "taxi_type", "is_pickup", "borough").selectExpr(
+        "taxi_type", "if(is_pickup, 'pickup', 'dropoff') AS trip_end", "borough", "trip_count"
+    )
 
 
 def busiest_first(borough: str = "borough") -> list[Column]:

@@ -80,7 +80,7 @@ def keep_valid(records: DataFrame, truncate: bool = False) -> DataFrame:
 
 def clean_trips(*raw: DataFrame, truncate: bool = False) -> DataFrame:
     """The valid trips of raw tables of any fleet, with all their other columns."""
-    return keep_valid(normalize_fleet(*raw), truncate).drop("pickup_text", "dropoff_text")
+    return keep_valid(normalize_fleet(*raw), truncate)
 
 
 def cast_all_to_string(df: DataFrame) -> DataFrame:

@@ -1,9 +1,10 @@
 """Trips that were recorded more than once, exactly or with slightly different clock readings."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.fleets import ROUTE, TRIP_COLUMNS
+from flagfall.functions.columns import window_by
 from flagfall.functions.rules import has_route
 from flagfall.functions.times import from_wall_seconds, wall_seconds
 from flagfall.graph.components import connected_components
@@ -75,7 +76,7 @@ def _slices(trips: DataFrame, tolerance: int) -> DataFrame:
 def _without_loners(slices: DataFrame, tolerance: int) -> DataFrame:
     """Drop the slices, nearly all, that one sort within a tile of the grid proves to be linked with nothing."""
     tiled = slices.withColumns({f"tile_{axis}": F.floor(F.col(axis) / _CELLS_PER_TILE) for axis in "xy"})
-    tile = Window.partitionBy(*_SHARED, "tile_x", "tile_y").orderBy("pickup")
+    tile = window_by(*_SHARED, "tile_x", "tile_y").orderBy("pickup")
     pickup = F.col("pickup")
     nearest = F.least(pickup - F.lag(pickup).over(tile), F.lead(pickup).over(tile) - pickup)
     on_rim = " OR ".join(f"pmod({axis} + 1, {_CELLS_PER_TILE}) < 2" for axis in "xy")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from flagfall.fleets import ROUTE
 from flagfall.functions.rules import carries, has_route
 from flagfall.functions.times import month_start
+from flagfall.operators.joins import join_null_safe
 from flagfall.operators.ranking import top_k
 
 
@@ -61,7 +62,7 @@ def sample_fare_series(rates: DataFrame, per_day: int = 50, seed: int = 0) -> Da
     )
     drawn = top_k(waiting, per_day, ["pickup_date"], ["wait", "pickup_ts", "fare_per_mile"])
     weights = counted.groupBy("pickup_date").agg(F.expr(f"sum(count) / least(sum(count), {per_day:d}) AS weight"))
-    return drawn.join(weights, "pickup_date").select("pickup_date", "pickup_ts", "fare_per_mile", "weight")
+    return join_null_safe(drawn.select("pickup_date", "pickup_ts", "fare_per_mile"), weights, ["pickup_date"])
 
 
 def sample_stored_rows(table: DataFrame, fraction: float, seed: int = 0) -> DataFrame:

@@ -9,8 +9,8 @@ from flagfall.functions.rules import fare_rate, has_distance
 from flagfall.functions.times import month_start
 from flagfall.operators.joins import join_null_safe
 from flagfall.operators.quantiles import quantiles_of_counts
-from flagfall.operators.ranking import with_row_index
-from flagfall.operators.totals import count_trips
+from flagfall.operators.ranking import repeat_rows, with_row_index
+from flagfall.operators.totals import count_trips, trip_weight
 from flagfall.sources.workspace import materialize
 
 
@@ -21,12 +21,14 @@ def fare_per_mile(trips: DataFrame, truncate: bool = False) -> DataFrame:
 
 def avg_fare_per_mile(rates: DataFrame) -> DataFrame:
     """One row with the plain mean of the per-trip rates, which is not total fare over total distance."""
-    return rates.agg(F.avg("fare_per_mile").alias("avg_fare_per_mile"))
+    weight = trip_weight(rates)
+    return rates.agg((F.sum(F.col("fare_per_mile") * weight) / F.sum(weight)).alias("avg_fare_per_mile"))
 
 
 def fare_per_mile_with_avg(rates: DataFrame) -> DataFrame:
-    """Every trip's rate beside the mean of all. This reads `rates` twice."""
-    return rates.select("fare_per_mile", avg_fare_per_mile(rates).scalar().alias("avg_fare_per_mile"))
+    """Every trip's rate beside the mean of all. This reads `rates`, which may be counts per rate, twice."""
+    per_trip = repeat_rows(rates, "trip_count") if "trip_count" in rates.columns else rates
+    return per_trip.select("fare_per_mile", avg_fare_per_mile(rates).scalar().alias("avg_fare_per_mile"))
 
 
 def fare_series_index(rates: DataFrame) -> DataFrame:

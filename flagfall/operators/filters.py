@@ -9,19 +9,30 @@ from pyspark.sql import functions as F
 
 from flagfall.functions.columns import quoted
 from flagfall.functions.rules import EXPENSIVE_FARE, SHORT_MILES, carries, is_expensive_short
-from flagfall.functions.times import within_days, within_month
+from flagfall.functions.times import month_span, spells_month, within_days
+
+
+def filter_pickup_days(trips: DataFrame, first: date, last: date) -> DataFrame:
+    """Trips picked up from day `first` through day `last`.
+
+    A range of parsed times cannot reach the scan of a raw table. Where the text is still there, it is tested for the
+    month as well, which can, so that the times of other months are never parsed.
+    """
+    if "pickup_text" in trips.columns and first.year == last.year and first <= last:
+        trips = trips.where(spells_month("pickup_text", first.year, range(first.month, last.month + 1)))
+    return trips.where(within_days("pickup_ts", first, last))
 
 
 def filter_expensive_short(
     trips: DataFrame, first: date, last: date, fare: float = EXPENSIVE_FARE, miles: float = SHORT_MILES
 ) -> DataFrame:
     """Trips above `fare` and under `miles`, both strictly, picked up from day `first` through day `last`."""
-    return trips.where(is_expensive_short(fare, miles) & within_days("pickup_ts", first, last))
+    return filter_pickup_days(trips, first, last).where(is_expensive_short(fare, miles))
 
 
 def filter_calendar_month(trips: DataFrame, year: int, month: int) -> DataFrame:
     """Trips picked up in one month of one year."""
-    return trips.where(within_month("pickup_ts", year, month))
+    return filter_pickup_days(trips, *month_span(year, month))
 
 
 def filter_solo(trips: DataFrame, passengers: int = 1, truncate: bool = False) -> DataFrame:

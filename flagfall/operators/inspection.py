@@ -8,24 +8,25 @@ from pyspark.sql import functions as F
 from flagfall.fleets import FLEETS, TRIP_COLUMNS
 from flagfall.operators.cleaning import union_fleets
 from flagfall.operators.ranking import preview_rows
+from flagfall.operators.totals import count_trips
 from flagfall.operators.zones import DROPOFF_ZONE_COLUMNS, ENRICHED_COLUMNS, PICKUP_ZONE_COLUMNS, enrich_trips
 
 
 def table_profile(df: DataFrame, dtypes: Sequence[tuple[str, str]] | None = None) -> DataFrame:
     """One row per column, with its position and type and the size of the table.
 
-    Pass `dtypes` when `df` has the rows of the table to describe but not its columns.
+    Pass `dtypes` when `df` has the rows of the table to describe, or counts of them, but not its columns.
     """
     dtypes = df.dtypes if dtypes is None else dtypes
     names, types = (F.lit(list(values)) for values in zip(*dtypes))
     return (
-        df.agg(F.count("*").alias("n_rows"))
-        .select("n_rows", F.posexplode(names).alias("index", "column_name"))
+        count_trips(df)
+        .select("trip_count", F.posexplode(names).alias("index", "column_name"))
         .select(
             F.expr("index + 1 AS position"),
             "column_name",
             F.get(types, "index").alias("data_type"),
-            "n_rows",
+            F.zeroifnull("trip_count").alias("n_rows"),
             F.lit(len(dtypes)).alias("n_columns"),
         )
     )

@@ -20,8 +20,7 @@ from flagfall.functions.rules import (
 )
 from flagfall.functions.times import within_month
 from flagfall.operators.cleaning import filter_valid_timestamps
-from flagfall.operators.totals import count_trip_ends
-from flagfall.operators.zones import trip_ends
+from flagfall.operators.totals import count_trip_ends, trip_ends
 
 
 def column_profile(records: DataFrame, columns: Sequence[str]) -> DataFrame:

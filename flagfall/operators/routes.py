@@ -8,8 +8,8 @@ from flagfall.functions.rules import duration_seconds, has_route
 from flagfall.functions.times import month_start
 from flagfall.operators.quantiles import exact_quantiles
 from flagfall.operators.ranking import top_k
-from flagfall.operators.totals import count_trip_ends, count_trips
-from flagfall.operators.zones import enrich_trips, trip_ends
+from flagfall.operators.totals import count_trip_ends, count_trips, trip_ends
+from flagfall.operators.zones import enrich_trips
 
 
 def route_counts(trips: DataFrame) -> DataFrame:

@@ -10,9 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flagfall.functions.columns import window_by
 from flagfall.functions.times import DAY, HOUR, from_wall_seconds, seconds_between, wall_seconds
-from flagfall.operators.totals import count_trip_ends, count_trips
-from flagfall.operators.zones import trip_ends
+from flagfall.operators.totals import count_trip_ends, count_trips, trip_ends
 
 
 def _in_day_blocks(seconds: DataFrame, behind: int = 0, ahead: int = 0) -> DataFrame:
@@ -28,7 +28,7 @@ def busiest_span_per_zone(trips: DataFrame, span_seconds: int = HOUR) -> DataFra
     per_second = count_trips(
         trips.where("pu_location_id IS NOT NULL"), "pu_location_id", wall_seconds("pickup_ts").alias("second")
     )
-    block = Window.partitionBy("pu_location_id", "block").orderBy("second")
+    block = window_by("pu_location_id", "block").orderBy("second")
     # Spark sums a sliding frame afresh for every row; the difference of two running sums takes one pass.
     to_end, to_start = (
         F.sum("trip_count").over(block.rangeBetween(Window.unboundedPreceding, reach))
@@ -58,7 +58,7 @@ def peak_concurrent_trips(trips: DataFrame) -> DataFrame:
     per_second = count_trip_ends(trip_ends(trips.where("dropoff_ts > pickup_ts")), "taxi_type", "ts")
     daily = (
         per_second.withColumns({"pickup_date": F.to_date("ts"), "change": F.expr("pickups - dropoffs")})
-        .withColumn("running", F.sum("change").over(Window.partitionBy("taxi_type", "pickup_date").orderBy("ts")))
+        .withColumn("running", F.sum("change").over(window_by("taxi_type", "pickup_date").orderBy("ts")))
         .groupBy("taxi_type", "pickup_date")
         .agg(
             F.sum("change").alias("change"),
@@ -78,7 +78,7 @@ def zone_turnaround_times(trips: DataFrame, max_gap_seconds: int = HOUR) -> Data
     """Per location and hour of the day, how soon pickups follow the latest earlier drop-off there."""
     ends = trip_ends(trips).where("location_id IS NOT NULL")
     per_second = count_trip_ends(ends, "location_id", wall_seconds("ts").alias("second"))
-    earlier = Window.partitionBy("location_id", "block").orderBy("second").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = window_by("location_id", "block").orderBy("second").rowsBetween(Window.unboundedPreceding, -1)
     gap = F.col("second") - F.max(F.expr("if(dropoffs > 0, second, NULL)")).over(earlier)
     return (
         _in_day_blocks(per_second, ahead=max_gap_seconds)

@@ -6,9 +6,14 @@ from pyspark.sql import functions as F
 from flagfall.functions.columns import ColumnOrName
 
 
+def trip_weight(trips: DataFrame) -> Column:
+    """The number of trips that a row stands for: its `trip_count` in a table that is already counted, else one."""
+    return F.col("trip_count") if "trip_count" in trips.columns else F.lit(1)
+
+
 def count_trips(trips: DataFrame, *by: ColumnOrName) -> DataFrame:
-    """One row per group, with its `trip_count`."""
-    return trips.groupBy(*by).agg(F.expr("count(*) AS trip_count"))
+    """One row per group, with its `trip_count`. Counts by finer groups may stand in for the trips."""
+    return trips.groupBy(*by).agg(F.sum(trip_weight(trips)).alias("trip_count"))
 
 
 def total_trips(trips: DataFrame, *by: ColumnOrName) -> DataFrame:
@@ -22,10 +27,21 @@ def add_totals(totals: DataFrame, *by: ColumnOrName, **others: Column) -> DataFr
     return totals.groupBy(*by).agg(*sums, *(column.alias(name) for name, column in others.items()))
 
 
+def trip_ends(trips: DataFrame) -> DataFrame:
+    """Two rows per trip, told apart by `is_pickup`, each with the `location_id` and the time `ts` of that end."""
+    return trips.selectExpr("*", "explode(array(true, false)) AS is_pickup").select(
+        "taxi_type",
+        "is_pickup",
+        F.expr("if(is_pickup, pu_location_id, do_location_id) AS location_id"),
+        F.expr("if(is_pickup, pickup_ts, dropoff_ts) AS ts"),
+        trip_weight(trips).alias("trip_count"),
+    )
+
+
 def count_trip_ends(ends: DataFrame, *by: ColumnOrName) -> DataFrame:
-    """One row per group of `zones.trip_ends`, with its `pickups` and `dropoffs`."""
+    """One row per group of `trip_ends`, with its `pickups` and `dropoffs`."""
     return ends.groupBy(*by).agg(
-        F.expr("count_if(trip_end = 'pickup') AS pickups"), F.expr("count_if(trip_end = 'dropoff') AS dropoffs")
+        F.expr("sum(if(is_pickup, trip_count, 0)) AS pickups"), F.expr("sum(if(is_pickup, 0, trip_count)) AS dropoffs")
     )
 
 

@@ -51,12 +51,3 @@ def enrich_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
 def with_pickup_borough(df: DataFrame, zones: DataFrame) -> DataFrame:
     """Add the pickup's borough as `borough`."""
     return look_up_zone(df, zones, "pu_location_id", borough="borough")
-
-
-def trip_ends(trips: DataFrame) -> DataFrame:
-    """Two rows per trip, `pickup` and `dropoff`: (taxi_type, trip_end, location_id, ts)."""
-    return trips.selectExpr(
-        "taxi_type",
-        "stack(2, 'pickup', pu_location_id, pickup_ts, 'dropoff', do_location_id, dropoff_ts)"
-        " AS (trip_end, location_id, ts)",
-    )

@@ -17,8 +17,8 @@ _RULE_COLUMNS = ("fare_amount", "trip_distance", "pickup_ts")
 
 def filter_expensive_short(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the yellow trips of 1-7 January 2023 that cost over 50 dollars for under a mile."""
-    trips = load_yellow_trips(spark, data_dir).select(*TRIP_COLUMNS)
-    return filters.filter_expensive_short(trips, *DEFAULT_SETTINGS.first_week)
+    trips = load_yellow_trips(spark, data_dir)
+    return filters.filter_expensive_short(trips, *DEFAULT_SETTINGS.first_week).select(*TRIP_COLUMNS)
 
 
 FILTER_EXPENSIVE_SHORT_SQL = f"""{WITH_TRIPS}
@@ -59,8 +59,8 @@ FILTER_WITH_UDF_SQL = FILTER_EXPENSIVE_SHORT_SQL
 
 def filter_calendar_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the yellow trips picked up in June 2023."""
-    trips = load_yellow_trips(spark, data_dir).select(*TRIP_COLUMNS)
-    return filters.filter_calendar_month(trips, DEFAULT_SETTINGS.year, DEFAULT_SETTINGS.anomaly_month)
+    year, month = DEFAULT_SETTINGS.year, DEFAULT_SETTINGS.anomaly_month
+    return filters.filter_calendar_month(load_yellow_trips(spark, data_dir), year, month).select(*TRIP_COLUMNS)
 
 
 FILTER_CALENDAR_MONTH_SQL = f"{WITH_TRIPS} SELECT {TRIP_LIST} FROM yellow WHERE month_start = '2023-06-01'"

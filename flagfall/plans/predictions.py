@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flagfall.fleets import ROUTE, TRIP_COLUMNS
 from flagfall.functions.rules import duration_seconds
-from flagfall.functions.times import within_days
 from flagfall.models import anomaly_scores, clusters, duration, forecast, solo, tariff
 from flagfall.models.features import plausible_trips
+from flagfall.operators.filters import filter_pickup_days
 from flagfall.plans.inputs import load_trips
 from flagfall.sources.workspace import materialize
 
@@ -19,10 +19,7 @@ DECEMBER = (date(2023, 12, 1), date(2023, 12, 31))
 
 
 def _training_and_scored(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return (
-        trips.where(within_days("pickup_ts", *JANUARY_TO_OCTOBER)),
-        trips.where(within_days("pickup_ts", *NOVEMBER_AND_DECEMBER)),
-    )
+    return filter_pickup_days(trips, *JANUARY_TO_OCTOBER), filter_pickup_days(trips, *NOVEMBER_AND_DECEMBER)
 
 
 def fare_regression(spark: SparkSession, data_dir: str) -> DataFrame:

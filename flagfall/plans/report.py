@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flagfall.fleets import FLEETS, TRIP_COLUMNS
+from flagfall.fleets import FLEETS
 from flagfall.jobs import chart_results as charts
 from flagfall.jobs.report import (
     DEFAULT_SETTINGS,
+    digest_trips,
     published_row_counts,
     read_report,
     report_from_parquet,
@@ -59,8 +60,8 @@ TRIP_REPORT_SQL = WITH_TRIPS + REPORT_RECORDS
 
 def sink_json_results(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish just the twelve results, without the report's summary, and count the records written to each."""
-    trips = materialize(load_trips(spark, data_dir).select(*TRIP_COLUMNS))
-    return published_row_counts(publish(spark, report_results(trips, load_zones(spark, data_dir)), output_dir))
+    results = report_results(digest_trips(load_trips(spark, data_dir)), load_zones(spark, data_dir))
+    return published_row_counts(publish(spark, results, output_dir))
 
 
 SINK_JSON_RESULTS_SQL = f"""

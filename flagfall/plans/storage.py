@@ -15,7 +15,6 @@ from flagfall.jobs.monthly_trips import MonthlyTrips
 from flagfall.jobs.quarantine import split_records
 from flagfall.jobs.report import DEFAULT_SETTINGS
 from flagfall.operators.cleaning import clean_trips, normalize_fleet
-from flagfall.operators.zones import ENRICHED_COLUMNS
 from flagfall.plans.inputs import (
     WITH_TRIPS,
     fleet_sql,
@@ -61,7 +60,7 @@ def store_trips_by_month(
 ) -> DataFrame:
     """Store enriched trips by fleet and month, write the (year, month) `refresh` again on its own, and total them."""
     table = MonthlyTrips(spark, output_dir or scratch_folder(spark, "monthly-trips"))
-    enriched = load_enriched(spark, data_dir).select(*ENRICHED_COLUMNS)
+    enriched = load_enriched(spark, data_dir)
     table.write(enriched)
     if refresh:
         table.rewrite_month(enriched, *refresh)

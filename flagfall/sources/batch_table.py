@@ -11,11 +11,9 @@ from collections.abc import Callable, Collection, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flagfall.sources.files import Location
-from flagfall.sources.workspace import materialize_and_measure
 
 Partitions = Collection[Sequence]
 
@@ -62,21 +60,15 @@ class BatchTable:
         self._commit(batch, rows, keep=untouched)
 
     def merge(self, batch: int, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace the partitions that `changes` falls into with `combine(their rows, changes)`."""
+        """Replace the partitions that the stored table `changes` falls into with `combine(their rows, changes)`."""
         if not self.has_batch(batch):
-            changes, touched, stored = self._beside_stored(changes)
+            touched, stored = self.beside(changes)
             self.replace(batch, combine(stored, changes), touched)
 
-    def append_new(self, batch: int, rows: DataFrame, select: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Add `select(stored rows, rows)`, looking only at the partitions that `rows` falls into."""
-        if not self.has_batch(batch):
-            rows, _, stored = self._beside_stored(rows)
-            self.append(batch, select(stored, rows))
-
-    def _beside_stored(self, rows: DataFrame) -> tuple[DataFrame, Partitions, DataFrame]:
-        rows, seen = materialize_and_measure(rows, partitions=F.collect_set(F.struct(*self._partition_by)))
-        stored = rows.limit(0) if self.last_batch() is None else self.read(seen["partitions"])
-        return rows, seen["partitions"], stored
+    def beside(self, rows: DataFrame) -> tuple[Partitions, DataFrame]:
+        """The partitions that `rows` fall into, and what the table holds in them."""
+        touched = rows.select(*self._partition_by).distinct().collect()
+        return touched, rows.limit(0) if self.last_batch() is None else self.read(touched)
 
     def _last_commit(self) -> dict:
         last = self.last_batch()

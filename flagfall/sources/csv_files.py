@@ -16,10 +16,12 @@ from flagfall.functions.csv_fields import field_value, split_fields, value_type
 from flagfall.functions.numbers import parse_number
 from flagfall.operators.joins import broadcast_if_small
 from flagfall.operators.zones import normalize_zones
-from flagfall.sources.workspace import materialize, materialize_and_measure
+from flagfall.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
+_LOGGED_FILES = 10
+
 
 @dataclass(frozen=True)
 class CsvFiles:
@@ -90,17 +92,13 @@ def scan_trips_csv(files: CsvFiles) -> DataFrame:
     No line is dropped for being damaged. Fields that are missing, empty or not a number are null. Files that give
     no trips are reported in the log; `unrecognised_files` lists them all.
     """
-    layouts, skipped = materialize_and_measure(
-        trip_layouts(files).drop("header"),
-        count=F.expr("count_if(taxi_type IS NULL)"),
-        example=F.expr("min(if(taxi_type IS NULL, file, NULL))"),
-    )
-    if skipped["count"]:
-        log.warning("Skipping %(count)d file(s) without either fleet's time columns, such as %(example)s", skipped)
+    if examples := [row.file for row in unrecognised_files(files).select("file").take(_LOGGED_FILES)]:
+        log.warning("Skipping files that have neither fleet's time columns, among them %s", ", ".join(examples))
+    layouts = trip_layouts(files).where("taxi_type IS NOT NULL").drop("header")
     numbers = list(SOURCE_NUMBERS.values())
     picked = [F.get("fields", name).alias(name) for name in ("pickup_text", "dropoff_text", *numbers)]
     return (
-        files.lines.join(broadcast_if_small(layouts.where("taxi_type IS NOT NULL")), "file")
+        files.lines.join(broadcast_if_small(layouts), "file")
         .withColumn("fields", split_fields("line"))
         # As a generator's output, the fields are split once even when later filters read them.
         .select("file", "taxi_type", F.inline(F.array(F.struct(*picked))))

@@ -56,6 +56,12 @@ class ResultFolder:
             if isinstance(rows, DataFrame):
                 self._publish_lines(name, rows)
 
+    def publish_first_rows(self, name: str, rows: DataFrame, count: int) -> None:
+        """Publish any `count` rows as an array, reading no more of the input than it takes to find them."""
+        if not self.is_published(name):
+            records = _as_records(name, ArrayResult(rows)).take(count)
+            (self.location / f"{name}.json").write_text(f"[{', '.join(row.record for row in records)}]\n")
+
     def _publish_lines(self, name: str, rows: DataFrame) -> None:
         target = self.location / name
         if target.exists():

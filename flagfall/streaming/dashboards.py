@@ -4,6 +4,8 @@ Their state is one row per borough or day, whatever the number of trips. No trip
 its count, and everything derived from the counts is worked out again.
 """
 
+from abc import ABC
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,10 +19,15 @@ from flagfall.sources.workspace import materialize
 from flagfall.streaming.job import StreamJob
 
 
-class TopBoroughs(StreamJob):
-    """Each fleet's `k` busiest pickup and drop-off boroughs so far."""
+class Dashboard(StreamJob, ABC):
+    """A job whose `transform` is an aggregation, of which every batch gets all rows."""
 
     output_mode = "complete"
+    state_partitions = 2
+
+
+class TopBoroughs(Dashboard):
+    """Each fleet's `k` busiest pickup and drop-off boroughs so far."""
 
     def __init__(self, spark: SparkSession, folder: str, zones: DataFrame, k: int = 5):
         super().__init__(spark, folder)
@@ -34,11 +41,9 @@ class TopBoroughs(StreamJob):
         self.table.replace(batch, top_boroughs(rows, self.k))
 
 
-class SlidingFareRate(StreamJob):
+class SlidingFareRate(Dashboard):
     """The mean fare per mile by fleet and pickup borough over periods of `days` days, one starting on every date."""
 
-    output_mode = "complete"
-
     def __init__(self, spark: SparkSession, folder: str, zones: DataFrame, days: int = 7):
         super().__init__(spark, folder)
         self.zones = zones
@@ -61,11 +66,9 @@ class SlidingFareRate(StreamJob):
         self.table.replace(batch, periods)
 
 
-class DailyAnomalies(StreamJob):
+class DailyAnomalies(Dashboard):
     """Each fleet's running daily volume, labelled against the fences of the month before."""
 
-    output_mode = "complete"
-
     def transform(self, records: DataFrame) -> DataFrame:
         return daily_counts(keep_valid(records), ["taxi_type"])
 

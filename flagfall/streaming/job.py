@@ -1,12 +1,16 @@
 """What all streaming jobs have in common: a folder with a checkpoint, and a sink that takes each batch once."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from flagfall.sources.batch_table import BatchTable
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 class StreamJob(ABC):
     """A stream of records feeding a stored table under `folder`. Starting it again there resumes where it stopped.
@@ -17,6 +21,8 @@ class StreamJob(ABC):
 
     output_mode = "append"
     partition_by: tuple[str, ...] = ()
+    # Spark keeps one state store per shuffle partition; a job with little state should not have a cluster's worth.
+    state_partitions: int | None = None
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -38,14 +44,15 @@ class StreamJob(ABC):
     def start(self, records: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop or, given an interval such as `5 minutes`, keep going."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.transform(records)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .foreachBatch(self._on_batch)
-            .start()
         )
+        with _shuffle_partitions(records.sparkSession, self.state_partitions):
+            return writer.start()
 
     def drain(self, records: DataFrame) -> None:
         """Process everything that has arrived, and wait for it."""
@@ -57,3 +64,14 @@ class StreamJob(ABC):
             rows.write.format("noop").mode("append").save()
         else:
             self.write_batch(rows, batch)
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
+    """Hold the setting for a moment. A stream takes its own copy of the session's settings when it starts."""
+    usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+    spark.conf.set(_SHUFFLE_PARTITIONS, count or usual)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, usual)

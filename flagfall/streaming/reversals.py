@@ -10,7 +10,7 @@ from flagfall.operators.joins import broadcast_if_small
 from flagfall.operators.ranking import repeat_rows
 from flagfall.operators.reversals import MATCH_COLUMNS, count_deliveries, fare_entries, match_reversals
 from flagfall.sources.batch_table import BatchTable
-from flagfall.sources.workspace import materialize_and_measure
+from flagfall.sources.workspace import materialize
 from flagfall.streaming.job import StreamJob
 
 
@@ -36,12 +36,11 @@ class FareReversals(StreamJob):
             "month": month_start("delivered_at"),
             "batch": F.lit(batch),
         }
-        entries, seen = materialize_and_measure(
-            count_deliveries(rows).withColumns(labels), days=F.collect_set(F.to_date("delivered_at"))
-        )
+        entries = materialize(count_deliveries(rows).withColumns(labels))
         self._entries.append(batch, entries)
 
-        months = self._months_in_reach(seen["days"])
+        days = [day for (day,) in entries.select(F.to_date("delivered_at")).distinct().collect()]
+        months = self._months_in_reach(days)
         charges, reversals = (self._entries.read([(kind, month) for month in months]) for kind in ("charge", "reversal"))
         is_new = F.col("batch") == batch
         pairs = match_reversals(charges, broadcast_if_small(reversals.where(is_new)), self.within_hours).union(

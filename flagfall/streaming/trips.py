@@ -7,6 +7,7 @@ from flagfall.functions.times import month_start
 from flagfall.operators.cleaning import keep_valid
 from flagfall.operators.joins import broadcast_if_small, join_null_safe
 from flagfall.operators.zones import ENRICHED_COLUMNS, enrich_trips
+from flagfall.sources.workspace import materialize
 from flagfall.streaming.job import StreamJob
 
 
@@ -37,10 +38,8 @@ class DistinctTrips(StreamJob):
         return keep_valid(records).select(*TRIP_COLUMNS)
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        self.table.append_new(batch, rows.distinct().withColumn("month", month_start("pickup_ts")), _unseen)
-
-
-def _unseen(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    # Picking the repeats first lets a small batch be broadcast, so that the stored trips are scanned but not shuffled.
-    repeats = join_null_safe(stored, broadcast_if_small(arrived), TRIP_COLUMNS, "semi")
-    return join_null_safe(arrived, repeats, TRIP_COLUMNS, "anti")
+        arrived = materialize(rows.distinct().withColumn("month", month_start("pickup_ts")))
+        _, stored = self.table.beside(arrived)
+        # Picking the repeats first lets a small batch be broadcast, so that stored trips are scanned but not shuffled.
+        repeats = join_null_safe(stored, broadcast_if_small(arrived), TRIP_COLUMNS, "semi")
+        self.table.append(batch, join_null_safe(arrived, repeats, TRIP_COLUMNS, "anti"))

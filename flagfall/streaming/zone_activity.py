@@ -14,6 +14,7 @@ from flagfall.operators.timeline import merge_spells, spell_pieces
 from flagfall.operators.totals import add_totals, total_trips
 from flagfall.operators.zones import look_up_zone
 from flagfall.sources.batch_table import BatchTable
+from flagfall.sources.workspace import materialize
 from flagfall.streaming.job import StreamJob
 
 
@@ -41,7 +42,8 @@ class HourlyZoneCounts(StreamJob):
             {"month": month_start("pickup_ts"), "hour_start": hour_start("pickup_ts")}
         )
         self._set_aside.append(batch, rows.where("reason IS NOT NULL"))
-        self.table.merge(batch, total_trips(on_time, *key), lambda old, new: add_totals(old.unionByName(new), *key))
+        totals = materialize(total_trips(on_time, *key))
+        self.table.merge(batch, totals, lambda old, new: add_totals(old.unionByName(new), *key))
 
     def set_aside(self) -> DataFrame:
         """The trips that were not counted, with the `reason`: `late` or `future`."""
@@ -53,6 +55,7 @@ class ExpensiveShortAlerts(StreamJob):
 
     output_mode = "update"
     partition_by = ("month",)
+    state_partitions = 4
 
     def __init__(self, spark: SparkSession, folder: str, zones: DataFrame):
         super().__init__(spark, folder)
@@ -71,7 +74,7 @@ class ExpensiveShortAlerts(StreamJob):
         alerts = look_up_zone(rows, self.zones, "pu_location_id", zone_name="zone_name").select(
             *key, "zone_name", "flagged_trips", "first_pickup_ts", "max_fare", month_start("pickup_date").alias("month")
         )
-        self.table.merge(batch, alerts, _newer_wins(key))
+        self.table.merge(batch, materialize(alerts), _newer_wins(key))
 
 
 def _newer_wins(key: list[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
@@ -99,7 +102,7 @@ class ZoneBusySpells(StreamJob):
             return merge_spells(old.unionByName(new), self.max_gap_seconds, ["pu_location_id", "month"])
 
         pieces = spell_pieces(rows, self.max_gap_seconds).withColumn("month", month_start("first_pickup_ts"))
-        self.table.merge(batch, pieces, joined)
+        self.table.merge(batch, materialize(pieces), joined)
 
     def result(self) -> DataFrame:
         return merge_spells(super().result(), self.max_gap_seconds)

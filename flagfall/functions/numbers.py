@@ -17,6 +17,11 @@ def is_finite(value: ColumnOrName) -> Column:
     return (value > -math.inf) & (value < math.inf)
 
 
+def signed_log(value: ColumnOrName) -> Column:
+    """A logarithmic scale that keeps the order of all numbers, including zero and negative ones."""
+    return F.signum(value) * F.log1p(F.abs(value))
+
+
 def matches_whole(text: ColumnOrName, pattern: str) -> Column:
     return as_column(text).rlike(rf"\A(?:{pattern})\z")
 
@@ -35,11 +40,11 @@ def double_as_text(column: str) -> Column:
     """Print a double with the fewest digits that read back to it.
 
     Before Java 19 a cast prints surplus digits for some very large and very small values, such as
-    `1.9999999999999998E23` for 2e23. Those are printed again with 15 or 16 digits where that loses nothing.
+    `1.9999999999999998E23` for 2e23. Those are printed again with the fewest of 15 to 17 digits that do.
     """
     value = quoted(column)
-    candidates = f"array(format_string('%.14E', {value}), format_string('%.15E', {value}), string({value}))"
-    shortest = f"filter({candidates}, _digits -> try_cast(_digits AS double) = {value})[0]"
+    candidates = ", ".join(f"format_string('%.{digits - 1}E', {value})" for digits in (15, 16, 17))
+    shortest = f"filter(array({candidates}, string({value})), _digits -> try_cast(_digits AS double) = {value})[0]"
     tidied = f"regexp_replace({shortest}, '([.][0-9]+?)0*E[+]?(-?)0*', '$1E$2')"
-    is_extreme = f"abs({value}) >= 1e15 OR (abs({value}) < 1e-3 AND {value} != 0)"
+    is_extreme = f"abs({value}) NOT BETWEEN 1e-3 AND 1e15 AND {value} != 0 AND abs({value}) < double('inf')"
     return F.expr(f"if({is_extreme}, {tidied}, string({value}))")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.fleets import ROUTE
+from flagfall.functions.numbers import signed_log
 from flagfall.functions.rules import duration_seconds
 from flagfall.operators.joins import broadcast_if_small
 from flagfall.operators.quantiles import quantiles_of_counts
@@ -25,10 +26,10 @@ def _with_aspects(trips: DataFrame) -> DataFrame:
     """Add a whole-number `<aspect>_value` for each aspect, and the `<aspect>_context` in which to judge it."""
 
     def steps(amount: Column) -> Column:
-        return F.floor(F.asinh(amount) * _STEPS_PER_UNIT)
+        return F.floor(signed_log(amount) * _STEPS_PER_UNIT)
 
     values = {
-        "distance_value": steps(F.col("trip_distance") * 4),
+        "distance_value": steps(F.col("trip_distance") * 10),
         "duration_value": steps(duration_seconds() / 60),
         "fare_value": steps(F.col("fare_amount")),
         "route_value": F.xxhash64("do_location_id"),

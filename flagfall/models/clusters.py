@@ -33,8 +33,10 @@ def cluster_profiles(profiles: DataFrame, k: int = 4, restarts: int = 3) -> Data
     A cluster is named after its smallest location id. Sorting the input makes the seeded starts repeatable.
     """
     profiles = materialize(profiles.orderBy("pu_location_id")).withColumn("features", array_to_vector("profile"))
-    if profiles.isEmpty():
-        return profiles.selectExpr("pu_location_id", "trip_count", "0L AS cluster_id", "0D AS centre_distance")
+    k = profiles.select("profile").distinct().limit(k).count()
+    if k < 2:
+        only_cluster = profiles.selectExpr("min(pu_location_id)").scalar().alias("cluster_id")
+        return profiles.select("pu_location_id", "trip_count", only_cluster, F.lit(0.0).alias("centre_distance"))
     kmeans = KMeans(k=k, predictionCol="cluster", tol=0.0, maxIter=1000)
     fits = (kmeans.fit(profiles, {kmeans.seed: seed}) for seed in range(restarts))
     model = min(fits, key=lambda fit: round(fit.summary.trainingCost, 9))

@@ -14,6 +14,7 @@ from flagfall.models.features import MAX_SECONDS, MIN_SECONDS, category_hasher,
 from flagfall.sources.workspace import materialize
 
 _CATEGORIES = ("taxi_type", *ROUTE, "_time_slot", "_distance_band")
+_PRIOR_SECONDS_PER_MILE = 300
 
 
 def _with_features(trips: DataFrame) -> DataFrame:
@@ -33,7 +34,7 @@ def fit_duration_model(trips: DataFrame, ridge: float = 10.0) -> PipelineModel:
     Trips that share all categories are averaged first, so the solver sees a table that does not grow with the data.
     `ridge` is about the number of trips that a category needs to count for half of its apparent effect.
     """
-    cells = materialize(
+    averages = materialize(
         _with_features(plausible_trips(trips))
         .groupBy(*_CATEGORIES)
         .agg(
@@ -42,9 +43,12 @@ def fit_duration_model(trips: DataFrame, ridge: float = 10.0) -> PipelineModel:
             F.count("*").alias("trips"),
         )
     )
+    # A faint belief in an ordinary city pace keeps the model defined when there is little or nothing to learn from.
+    prior = trips.sparkSession.range(2, numPartitions=1).selectExpr(
+        "double(id) AS _log_miles", f"id + ln({_PRIOR_SECONDS_PER_MILE}) AS label", "1L AS trips"
+    )
+    cells = averages.unionByName(prior, allowMissingColumns=True)
     (trip_count,) = cells.selectExpr("sum(trips)").first()
-    if not trip_count:
-        raise ValueError("There are no plausible trips to learn durations from")
     stages = [
         category_hasher(_CATEGORIES, "_categories", size=1024),
         VectorAssembler(inputCols=["_log_miles", "_categories"], outputCol="_features"),

@@ -30,10 +30,11 @@ def fit_solo_model(trips: DataFrame, ridge: float = 4.0) -> PipelineModel:
     `ridge` does not grow with the data, so it steadies rare zones and fades for busy ones.
     """
     examples = _with_features(trips).withColumn("label", is_solo().cast("double")).where("label IS NOT NULL")
-    cells = materialize(examples.groupBy(*_CATEGORIES, "label").count())
+    counts = materialize(examples.groupBy(*_CATEGORIES, "label").count())
+    # One example of each class (Laplace's rule) keeps the model defined when a class, or everything, is missing.
+    prior = trips.sparkSession.range(2, numPartitions=1).selectExpr("double(id) AS label", "1L AS count")
+    cells = counts.unionByName(prior, allowMissingColumns=True)
     (trip_count,) = cells.selectExpr("sum(count)").first()
-    if not trip_count:
-        raise ValueError("There are no trips with a passenger count to learn from")
     classifier = LogisticRegression(
         featuresCol="_features",
         probabilityCol="_chances",

@@ -5,6 +5,7 @@ counts are summed in narrow bands of the number line. The band totals show which
 and only that band's distinct values are put in order.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flagfall.functions.fences import NARROW_FENCES, FenceRule, quantile_position
+from flagfall.functions.numbers import signed_log
 from flagfall.operators.joins import join_null_safe
 
 # Bands are a thousandth wide around zero, and a thousandth of their value further out.
@@ -24,7 +26,7 @@ def quantiles_of_counts(
 ) -> DataFrame:
     """Like `exact_quantiles`, for a table with one row per group and non-null value, and its frequency in `count`."""
     positions = {name: quantile_position("_total", fraction) for name, fraction in fractions.items()}
-    band = F.floor(F.asinh(F.nanvl(column, F.lit(float("inf")))) * _BANDS_PER_UNIT)
+    band = F.floor(signed_log(F.nanvl(column, F.lit(math.inf))) * _BANDS_PER_UNIT)
     banded = counts.select(*by, column, "count", band.alias("_band"))
 
     group = Window.partitionBy(*by)

@@ -4,9 +4,11 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from flagfall.plans.inputs import WITH_TRIPS
 from flagfall.sources.tables import SCHEMAS, table_path
 
 
@@ -38,3 +40,9 @@ def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> None:
             np.testing.assert_allclose(actual[name], expected[name], rtol=1e-9, atol=1e-9, err_msg=name)
         else:
             assert actual[name].equals(expected[name]), name
+
+
+def fetch(sql: str, data_dir: str) -> pd.DataFrame:
+    """Run a SELECT that may use `trips`, `rates` and the other shared tables of the queries' SQL."""
+    with connect(data_dir) as connection:
+        return connection.sql(f"{WITH_TRIPS} {sql}").df()

@@ -22,6 +22,11 @@ def signed_log(value: ColumnOrName) -> Column:
     return F.signum(value) * F.log1p(F.abs(value))
 
 
+def hashed_fraction(seed: int, *columns: str) -> Column:
+    """A repeatable stand-in for a random draw: evenly spread above 0 and up to 1, and fixed by the columns' values."""
+    return F.expr(f"(shiftrightunsigned(xxhash64({seed:d}, {', '.join(columns)}), 11) + 1) / pow(2, 53)")
+
+
 def matches_whole(text: ColumnOrName, pattern: str) -> Column:
     return as_column(text).rlike(rf"\A(?:{pattern})\z")
 

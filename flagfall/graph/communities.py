@@ -1,116 +1,101 @@
 """Communities of high modularity."""
 
-from dataclasses import dataclass
-from itertools import cycle
+from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flagfall.functions.numbers import hashed_fraction
 from flagfall.sources.workspace import materialize
 
+# If all nodes moved at once, neighbours could swap places for ever.
+_MOVING_SHARE = 0.8
+_MIN_BOLDNESS = 0.2
 
-@dataclass(frozen=True)
-class _Division:
-    """A division of the nodes, as the weights that its steps need."""
 
-    members: DataFrame  # id, community, strength
-    node_ties: DataFrame  # id, other, weight: from a node into a community
-    community_ties: DataFrame  # community, other, weight
-    totals: DataFrame  # community, total
-    weight: int
-    modularity: float
-
-
-def communities(edges: DataFrame, min_gain: float = 0.002) -> DataFrame:
-    """(id, community) for the undirected graph of (src, dst, weight) with whole weights and no loops.
+def communities(edges: DataFrame, min_gain: float = 0.005) -> DataFrame:
+    """(id, strength, community) for a stored table of undirected (src, dst, weight): whole weights, no loops.
 
     As in the Louvain method, two kinds of step alternate: communities merge, and single nodes move to the community
-    that suits them best. Here all decide at once. A step that lowers modularity is undone and tried again with fewer
-    taking part. The search ends when two steps in a row gain less than `min_gain`. Nothing is random, and a
-    community is named after its smallest id.
+    that suits them best. Here many decide at once, so a pass can lower modularity; it is then undone, and fewer take
+    part in the next. The search ends with a pass that changes modularity by less than `min_gain`. Hashes stand in
+    for chance, so a rerun gives the same division. A community is named after its smallest id.
     """
-    arcs = materialize(
-        edges.selectExpr("stack(2, src, dst, dst, src) AS (id, neighbour)", "weight")
-        .groupBy("id", "neighbour")
-        .agg(F.sum("weight").alias("weight"))
-    )
-    best = _measure(arcs.selectExpr("id", "id AS community", "neighbour AS other", "weight"))
-    history = [best.modularity]
-    for step in cycle((_merge_communities, _move_nodes)):
-        for cautious in (False, True):
-            tried = _after(step(best, cautious), best, arcs)
-            if tried.modularity >= best.modularity:
-                best = tried
-                break
-        history.append(best.modularity)
-        if len(history) > 2 and history[-1] - history[-3] < min_gain:
+    graph = _Graph(edges)
+    members, best, boldness = materialize(graph.singletons()), -1.0, 1.0
+    for number in count():
+        merged = materialize(graph.merge_communities(members, hashed_fraction(number, "community") <= boldness))
+        moved = materialize(graph.move_nodes(merged, hashed_fraction(number, "id") <= boldness * _MOVING_SHARE))
+        gain = graph.modularity(moved) - best
+        if gain > 0:
+            members, best = moved, best + gain
+        if gain < -min_gain and boldness > _MIN_BOLDNESS:
+            boldness /= 2
+        elif gain < min_gain:
             break
-    names = best.members.groupBy("community").agg(F.min("id").alias("name"))
-    return best.members.join(names, "community").selectExpr("id", "name AS community")
-
-
-def _after(moves: DataFrame, division: _Division, arcs: DataFrame) -> _Division:
-    """The division in which the nodes of `moves` (id, target) have changed community."""
-    placed = materialize(division.members.join(moves, "id", "left"))
-    if placed.where("target IS NOT NULL").isEmpty():
-        return division
-    members = placed.selectExpr("id", "coalesce(target, community) AS community")
-    return _measure(arcs.join(members, "id").join(members.toDF("neighbour", "other"), "neighbour"))
-
-
-def _measure(ties: DataFrame) -> _Division:
-    levels = [["id", "community"], ["id", "other"], ["community", "other"], ["community"]]
-    sums = materialize(ties.groupingSets(levels, "id", "community", "other").agg(F.sum("weight").alias("weight")))
-    members, node_ties, community_ties, totals = (_level(sums, keys) for keys in levels)
-    weight, squares, inside = sums.where("id IS NULL").selectExpr(
-        "zeroifnull(sum(weight) FILTER (WHERE other IS NULL))",
-        "sum(cast(weight AS decimal(19)) * weight) FILTER (WHERE other IS NULL)",
-        "zeroifnull(sum(weight) FILTER (WHERE other = community))",
-    ).first()
-    return _Division(
-        members.withColumnRenamed("weight", "strength"),
-        node_ties,
-        community_ties,
-        totals.withColumnRenamed("weight", "total"),
-        weight,
-        modularity=inside / weight - int(squares) / weight**2 if weight else 0.0,
-    )
-
-
-def _level(sums: DataFrame, keys: list[str]) -> DataFrame:
-    present = " AND ".join(f"isnotnull({name}) = {name in keys}" for name in ("id", "community", "other"))
-    return sums.where(present).select(*keys, "weight")
-
-
-def _merge_communities(division: _Division, cautious: bool) -> DataFrame:
-    """Merge communities that are each other's best partner; unless cautious, those that chose either join them."""
-    gain = f"(weight - double(total) * other_total / {division.weight}) / sqrt(double(total) * other_total)"
-    choices = materialize(
-        division.community_ties.join(division.totals, "community")
-        .join(division.totals.toDF("other", "other_total"), "other")
-        .where(f"community != other AND {gain} > 0")
-        .groupBy("community")
-        .agg(F.expr(f"max_by(other, struct({gain}, other)) AS partner"))
-    )
-    merges = (
-        choices.join(choices.toDF("partner", "second"), "partner")
-        .join(choices.toDF("second", "third"), "second")
-        .where("community = second" if cautious else "partner = third")
-        .selectExpr("community", "least(partner, second) AS target")
-    )
-    return merges.where("target != community").join(division.members, "community").select("id", "target")
-
-
-def _move_nodes(division: _Division, cautious: bool) -> DataFrame:
-    """Move every node, or if cautious a pseudo-random third of them, to where it adds most to modularity."""
-    movers = division.members.where(f"pmod(xxhash64(id, {division.modularity!r}D), 3) = 0" if cautious else "true")
-    options = division.node_ties.union(division.members.selectExpr("id", "community", "0L"))
-    gain = f"weight - double(strength) * (total - if(other = community, strength, 0)) / {division.weight}"
-    return (
-        options.join(movers, "id")
-        .join(division.totals.toDF("other", "total"), "other")
-        .groupBy("id", "community")
-        .agg(F.expr(f"max_by(other, struct({gain}, other = community, other)) AS target"))
-        .where("target != community")
-        .select("id", "target")
-    )
+    names = members.groupBy("community").agg(F.min("id").alias("name"))
+    return members.join(names, "community").selectExpr("id", "strength", "name AS community")
+
+
+class _Graph:
+    """The steps of the search. Each takes a division as a stored table of `members`: (id, strength, community)."""
+
+    def __init__(self, edges: DataFrame):
+        self.arcs = edges.selectExpr("stack(2, src, dst, dst, src) AS (id, neighbour)", "weight")
+        (self.weight,) = self.arcs.selectExpr("coalesce(sum(weight), 1)").first()
+
+    def singletons(self) -> DataFrame:
+        return self.arcs.groupBy("id").agg(F.sum("weight").alias("strength"), F.col("id").alias("community"))
+
+    def modularity(self, members: DataFrame) -> float:
+        inside, squares = (
+            self._ties(members)
+            .groupBy("community")
+            .agg(F.sum("weight").alias("total"), F.expr("sum(if(community = other, weight, 0)) AS inside"))
+            .selectExpr("zeroifnull(sum(inside))", "zeroifnull(sum(cast(total AS decimal(19)) * total))")
+            .first()
+        )
+        return inside / self.weight - int(squares) / self.weight**2
+
+    def merge_communities(self, members: DataFrame, takes_part: Column) -> DataFrame:
+        """Let each community join the one it is most tightly bound to, if that is the larger of the two."""
+        totals = _totals(members)
+        bond = f"(weight - double(total) * other_total / {self.weight}) / sqrt(double(total) * other_total)"
+        merges = (
+            self._ties(members)
+            .where(takes_part & F.expr("community != other"))
+            .groupBy("community", "other")
+            .agg(F.sum("weight").alias("weight"))
+            .join(totals, "community")
+            .join(totals.toDF("other", "other_total"), "other")
+            .selectExpr("community", "other", f"{bond} AS bond", "array(other_total, other) > array(total, community) AS up")
+            .groupBy("community")
+            .agg(F.expr("max(struct(bond, up, other)) AS best"))
+            .where("best.bond > 0 AND best.up")
+        )
+        joined = members.join(merges, "community", "left")
+        return joined.selectExpr("id", "strength", "coalesce(best.other, community) AS community")
+
+    def move_nodes(self, members: DataFrame, takes_part: Column) -> DataFrame:
+        """Let each node go to the neighbouring community where it adds most to modularity, or stay."""
+        staying = members.selectExpr("*", "community AS other", "0L AS weight")
+        gain = f"weight - double(strength) * (total - if(other = community, strength, 0)) / {self.weight}"
+        return (
+            self._ties(members)
+            .where(takes_part)
+            .unionByName(staying)
+            .groupBy("id", "strength", "community", "other")
+            .agg(F.sum("weight").alias("weight"))
+            .join(_totals(members).toDF("other", "total"), "other")
+            .groupBy("id", "strength")
+            .agg(F.expr(f"max_by(other, struct({gain}, other = community, other)) AS community"))
+        )
+
+    def _ties(self, members: DataFrame) -> DataFrame:
+        """Every arc with its own node's membership and the `other` community at its far end."""
+        far_ends = members.selectExpr("id AS neighbour", "community AS other")
+        return self.arcs.join(members, "id").join(far_ends, "neighbour").drop("neighbour")
+
+
+def _totals(members: DataFrame) -> DataFrame:
+    return members.groupBy("community").agg(F.sum("strength").alias("total"))

@@ -67,6 +67,4 @@ def zone_triangles(trips: DataFrame, one_in: int = 100) -> DataFrame:
 
 def zone_communities(trips: DataFrame) -> DataFrame:
     """Divide the locations into districts that mostly exchange trips among themselves."""
-    flows = _flows(trips.where(_LEAVES_ZONE))
-    ends = flows.selectExpr("explode(array(src, dst)) AS id", "weight").groupBy("id").agg(F.sum("weight"))
-    return ends.join(communities(flows), "id").toDF("location_id", "trip_ends", "community_id")
+    return communities(_flows(trips.where(_LEAVES_ZONE))).toDF("location_id", "trip_ends", "community_id")

@@ -56,5 +56,6 @@ class FileLoader:
         return self._ledger.read()
 
     def trips(self) -> DataFrame:
-        loads = self.ledger().select("load").distinct().collect()
-        return self._spark.read.parquet(*(f"{self._trips_dir}/{row.load}" for row in loads))
+        """The valid trips of all files in the ledger."""
+        loads = [f"{self._trips_dir}/{row.load}" for row in self.ledger().select("load").distinct().collect()]
+        return self._spark.read.parquet(*loads) if loads else self._spark.read.parquet(f"{self._trips_dir}/*").limit(0)

@@ -14,7 +14,7 @@ from flagfall.functions.rules import fare_rate, has_distance, is_expensive_short
 from flagfall.functions.times import within_month
 from flagfall.jobs import chart_results as charts
 from flagfall.operators.anomalies import daily_anomalies
-from flagfall.operators.boroughs import borough_counts, top_boroughs
+from flagfall.operators.boroughs import borough_counts, rank_boroughs
 from flagfall.operators.cleaning import keep_valid, normalize_fleet, read_times
 from flagfall.operators.fares import fare_per_mile_with_avg
 from flagfall.operators.filters import filter_calendar_month, filter_pickup_days
@@ -100,13 +100,13 @@ def digest_trips(trips: DataFrame, settings: ReportSettings = DEFAULT_SETTINGS)
 
 def report_results(digest: Digest, zones: DataFrame, settings: ReportSettings = DEFAULT_SETTINGS) -> Results:
     """The twelve named results, ready to publish."""
-    by_borough = materialize(borough_counts(digest.routes, zones))
+    by_borough = materialize(rank_boroughs(borough_counts(digest.routes, zones)))
     yellow = digest.days.where(_IS_YELLOW)
     expensive_short = filter_pickup_days(yellow.where("is_expensive_short"), *settings.first_week)
     daily = daily_counts(filter_calendar_month(yellow, settings.year, settings.anomaly_month))
     return {
         **charts.borough_results(by_borough),
-        **charts.borough_results(materialize(top_boroughs(by_borough, settings.top)), settings.top),
+        **charts.borough_results(by_borough.where(F.col("rank") <= settings.top), settings.top),
         charts.WEEKDAY_RESULT: charts.weekday_result(weekday_counts(expensive_short)),
         settings.anomaly_result: charts.anomaly_result(daily_anomalies(daily)),
         charts.PEAK_MONTH_RESULT: charts.peak_month_result(peak_month(digest.days)),
@@ -118,12 +118,10 @@ def publish_summary(
     folder: ResultFolder, digest: Digest, enriched: Mapping[str, DataFrame], settings: ReportSettings
 ) -> None:
     """Publish each fleet's solo share, and the schema, size and first rows of its `enriched` table."""
-    shares = materialize(solo_trip_share(digest.days, truncate=settings.truncate))
-    results = {"solo_share": ArrayResult(shares)}
+    results = {"solo_share": ArrayResult(solo_trip_share(digest.days, truncate=settings.truncate))}
     for taxi_type, table in enriched.items():
-        size = shares.where(F.col("taxi_type") == taxi_type).selectExpr("total_trips AS trip_count")
-        profile = table_profile(size, table.dtypes).selectExpr("*", "position AS order")
-        results[f"{taxi_type}_profile"] = ArrayResult(profile, "order")
+        profile = table_profile(digest.days.where(F.col("taxi_type") == taxi_type), table.dtypes)
+        results[f"{taxi_type}_profile"] = ArrayResult(profile.selectExpr("*", "position AS order"), "order")
         folder.publish_first_rows(f"{taxi_type}_preview", table, PREVIEW_ROWS)
     folder.publish(results)
 

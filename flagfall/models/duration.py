@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from flagfall.fleets import ROUTE
 from flagfall.functions.rules import duration_seconds
-from flagfall.models.features import MAX_SECONDS, MIN_SECONDS, category_hasher, is_weekend, plausible_trips
+from flagfall.models.features import MAX_SECONDS, MIN_SECONDS, category_hasher, cell_weight, is_weekend, plausible_trips
 from flagfall.sources.workspace import materialize
 
 _CATEGORIES = ("taxi_type", *ROUTE, "_time_slot", "_distance_band")
@@ -40,24 +40,24 @@ def fit_duration_model(trips: DataFrame, ridge: float = 10.0) -> PipelineModel:
         .agg(
             F.avg("_log_miles").alias("_log_miles"),
             F.avg(F.log(duration_seconds())).alias("label"),
-            F.count("*").alias("trips"),
+            cell_weight(limit=100).alias("weight"),
         )
     )
     # A faint belief in an ordinary city pace keeps the model defined when there is little or nothing to learn from.
     prior = trips.sparkSession.range(2, numPartitions=1).selectExpr(
-        "double(id) AS _log_miles", f"id + ln({_PRIOR_SECONDS_PER_MILE}) AS label", "1L AS trips"
+        "double(id) AS _log_miles", f"id + ln({_PRIOR_SECONDS_PER_MILE}) AS label", "1D AS weight"
     )
     cells = averages.unionByName(prior, allowMissingColumns=True)
-    (trip_count,) = cells.selectExpr("sum(trips)").first()
+    (total_weight,) = cells.selectExpr("sum(weight)").first()
     stages = [
         category_hasher(_CATEGORIES, "_categories", size=1024),
         VectorAssembler(inputCols=["_log_miles", "_categories"], outputCol="_features"),
         LinearRegression(
             featuresCol="_features",
             predictionCol="_log_seconds",
-            weightCol="trips",
+            weightCol="weight",
             solver="normal",
-            regParam=ridge / trip_count,
+            regParam=ridge / total_weight,
             standardization=False,
         ),
     ]

@@ -25,6 +25,14 @@ def is_weekend(ts: ColumnOrName) -> Column:
     return F.weekday(ts) >= 5
 
 
+def cell_weight(limit: float) -> Column:
+    """The weight of a group of like trips in a fit: their number, levelling off at `limit`.
+
+    More trips make a group's average more certain but no more typical, so a flood of copies cannot bend the model.
+    """
+    return F.expr(f"count(*) / (1 + count(*) / {limit!r}D)")
+
+
 def category_hasher(columns: Sequence[str], output: str, size: int) -> FeatureHasher:
     """One-hot encoding by hashing: it needs no vocabulary, has a fixed size and accepts null and unseen values."""
     return FeatureHasher(inputCols=list(columns), categoricalCols=list(columns), outputCol=output, numFeatures=size)

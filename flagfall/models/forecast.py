@@ -6,7 +6,6 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.functions.times import within_days
 from flagfall.operators.joins import broadcast_if_small
 from flagfall.operators.totals import count_trips
 from flagfall.sources.workspace import materialize
@@ -28,11 +27,18 @@ def fit_weekly_rates(hourly: DataFrame, first: date, last: date, prior_trips: fl
     A zone starts from its share of the whole city's weekly rhythm. For each hour of working days and of weekends,
     that is then scaled by what the zone really had. `prior_trips` is added to both sides of this ratio (a
     gamma-Poisson estimate), so busy zones get their own rhythm while quiet ones keep the city's.
+
+    A one-off burst must not be expected every week. An hour therefore counts for no more than twice what that hour
+    of the week reaches in one week out of ten, plus `prior_trips`.
     """
+    weekdays = Counter(day.weekday() for day in _days(first, last))
+    ceiling = f"2 * zeroifnull(get(weeks, {weekdays.total() // 70})) + {prior_trips!r}D"
     weekly = materialize(
-        hourly.where(within_days("day", first, last))
+        hourly.where(F.col("day").between(first, last))
         .groupBy("pu_location_id", F.weekday("day").alias("weekday"), "hour")
-        .agg(F.sum("trip_count").alias("seen"))
+        .agg(F.sort_array(F.collect_list("trip_count"), asc=False).alias("weeks"))
+        .withColumn("seen", F.expr(f"reduce(weeks, 0D, (total, trips) -> total + least(trips, {ceiling}))"))
+        .drop("weeks")
     )
     city = weekly.groupBy("weekday", "hour").agg(F.sum("seen").alias("city_trips"))
     slots = (
@@ -46,7 +52,6 @@ def fit_weekly_rates(hourly: DataFrame, first: date, last: date, prior_trips: fl
     )
     alike = "OVER (PARTITION BY pu_location_id, weekday >= 5, hour)"
     scale = F.expr(f"(sum(seen) {alike} + {prior_trips!r}D) / (sum(expected) {alike} + {prior_trips!r}D)")
-    weekdays = Counter(day.weekday() for day in _days(first, last))
     days_seen = F.get(F.lit([max(weekdays[weekday], 1) for weekday in range(7)]), "weekday")
     return slots.select("pu_location_id", "weekday", "hour", (F.col("expected") * scale / days_seen).alias("rate"))
 
@@ -56,7 +61,7 @@ def forecast_hours(rates: DataFrame, hourly: DataFrame, first: date, last: date)
     calendar = rates.sparkSession.tvf.explode(F.sequence(F.lit(first), F.lit(last)))
     return (
         rates.join(broadcast_if_small(calendar.selectExpr("col AS day", "weekday(col) AS weekday")), "weekday")
-        .join(hourly.where(within_days("day", first, last)), ["pu_location_id", "day", "hour"], "left")
+        .join(hourly.where(F.col("day").between(first, last)), ["pu_location_id", "day", "hour"], "left")
         .selectExpr(
             "pu_location_id",
             "cast(day AS timestamp_ntz) + make_dt_interval(0, hour) AS hour_start",

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions.rules import party
-from flagfall.models.features import category_hasher, is_weekend
+from flagfall.models.features import category_hasher, cell_weight, is_weekend
 from flagfall.sources.workspace import materialize
 
 _CATEGORIES = ("taxi_type", "pu_location_id", "_hour", "_is_weekend")
@@ -26,26 +26,32 @@ def _with_features(trips: DataFrame) -> DataFrame:
 def fit_solo_model(trips: DataFrame, ridge: float = 4.0) -> PipelineModel:
     """Fit a logistic regression on fleet, pickup zone, hour and weekend to the trips with a known party.
 
-    It iterates over counts of equal examples, which gives the same model as the trips themselves would. The penalty
-    `ridge` does not grow with the data, so it steadies rare zones and fades for busy ones.
+    It iterates over the solo share of each combination of those, a table that does not grow with the data. Nor does
+    the penalty `ridge`, so it steadies rare zones and fades for busy ones.
     """
-    examples = _with_features(trips).withColumn("label", is_solo().cast("double")).where("label IS NOT NULL")
-    counts = materialize(examples.groupBy(*_CATEGORIES, "label").count())
+    shares = materialize(
+        _with_features(trips)
+        .withColumn("solo", is_solo().cast("int"))
+        .where("solo IS NOT NULL")
+        .groupBy(*_CATEGORIES)
+        .agg(F.avg("solo").alias("share"), cell_weight(limit=1000).alias("trips"))
+        .selectExpr(*_CATEGORIES, "stack(2, 1D, trips * share, 0D, trips * (1 - share)) AS (label, weight)")
+    )
     # One example of each class (Laplace's rule) keeps the model defined when a class, or everything, is missing.
-    prior = trips.sparkSession.range(2, numPartitions=1).selectExpr("double(id) AS label", "1L AS count")
-    cells = counts.unionByName(prior, allowMissingColumns=True)
-    (trip_count,) = cells.selectExpr("sum(count)").first()
+    prior = trips.sparkSession.range(2, numPartitions=1).selectExpr("double(id) AS label", "1D AS weight")
+    cells = shares.unionByName(prior, allowMissingColumns=True)
+    (total_weight,) = cells.selectExpr("sum(weight)").first()
     classifier = LogisticRegression(
         featuresCol="_features",
         probabilityCol="_chances",
         predictionCol="",
         rawPredictionCol="",
-        weightCol="count",
+        weightCol="weight",
         family="binomial",
-        regParam=ridge / trip_count,
+        regParam=ridge / total_weight,
         standardization=False,
     )
-    return Pipeline(stages=[category_hasher(_CATEGORIES, "_features", size=1 << 14), classifier]).fit(cells)
+    return Pipeline(stages=[category_hasher(_CATEGORIES, "_features", size=4096), classifier]).fit(cells)
 
 
 def predict_solo(model: PipelineModel, trips: DataFrame) -> DataFrame:

@@ -35,10 +35,15 @@ def busiest_first(borough: str = "borough") -> list[Column]:
     return [F.desc("trip_count"), F.asc_nulls_last(borough)]
 
 
+def rank_boroughs(counts: DataFrame) -> DataFrame:
+    """Number `borough_counts` from the busiest down, for each fleet and trip end."""
+    rank = F.row_number().over(Window.partitionBy("taxi_type", "trip_end").orderBy(*busiest_first()))
+    return counts.select("taxi_type", "trip_end", rank.alias("rank"), "borough", "trip_count")
+
+
 def top_boroughs(counts: DataFrame, k: int = 5) -> DataFrame:
-    """Rank `borough_counts` and keep the first `k` for each fleet and trip end."""
-    ranked = top_k(counts, k, ["taxi_type", "trip_end"], busiest_first())
-    return ranked.select("taxi_type", "trip_end", "rank", "borough", "trip_count")
+    """The first `k` of `rank_boroughs`."""
+    return rank_boroughs(counts).where(F.col("rank") <= k)
 
 
 def top_pickup_boroughs(enriched: DataFrame, k: int = 5) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flagfall.fleets import ROUTE
+from flagfall.functions.numbers import hashed_fraction
 from flagfall.functions.rules import carries, has_route
 from flagfall.functions.times import month_start
 from flagfall.operators.joins import join_null_safe
@@ -55,11 +56,10 @@ def sample_fare_series(rates: DataFrame, per_day: int = 50, seed: int = 0) -> Da
     only their `per_day` shortest waits are made: among n trips still waiting, the next one takes 1/n of a wait.
     """
     counted = rates.groupBy("pickup_ts", "fare_per_mile").count().withColumn("pickup_date", F.to_date("pickup_ts"))
-    uniform = f"(shiftrightunsigned(xxhash64({seed:d}, pickup_ts, fare_per_mile, copy), 11) + 1) / pow(2, 53)"
+    until_next = -F.ln(hashed_fraction(seed, "pickup_ts", "fare_per_mile", "copy")) / F.expr("count - copy")
     copies = Window.partitionBy("pickup_ts", "fare_per_mile").orderBy("copy")
-    waiting = counted.withColumn("copy", F.expr(f"explode(sequence(0, least(count, {per_day:d}) - 1))")).withColumn(
-        "wait", F.sum(F.expr(f"-ln({uniform}) / (count - copy)")).over(copies)
-    )
+    candidates = counted.withColumn("copy", F.expr(f"explode(sequence(0, least(count, {per_day:d}) - 1))"))
+    waiting = candidates.withColumn("wait", F.sum(until_next).over(copies))
     drawn = top_k(waiting, per_day, ["pickup_date"], ["wait", "pickup_ts", "fare_per_mile"])
     weights = counted.groupBy("pickup_date").agg(F.expr(f"sum(count) / least(sum(count), {per_day:d}) AS weight"))
     return join_null_safe(drawn.select("pickup_date", "pickup_ts", "fare_per_mile"), weights, ["pickup_date"])
@@ -71,8 +71,7 @@ def sample_stored_rows(table: DataFrame, fraction: float, seed: int = 0) -> Data
     A row's file name and position decide, so equal rows are drawn independently. Unlike `DataFrame.sample`, the
     result does not change with the size of the cluster.
     """
-    draw = f"shiftrightunsigned(xxhash64({seed:d}, _metadata.file_name, _metadata.row_index), 11) / pow(2, 53)"
-    return table.where(F.expr(draw) < fraction)
+    return table.where(hashed_fraction(seed, "_metadata.file_name", "_metadata.row_index") <= fraction)
 
 
 def solo_share_with_margin(sample: DataFrame, z: float = 1.96) -> DataFrame:

@@ -1,6 +1,6 @@
 """Models are judged on months that they were not trained on, or against an exact solution."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pandas as pd
@@ -9,7 +9,7 @@ import pytest
 from flagfall.models import anomaly_scores, clusters, duration, forecast, solo, tariff
 from flagfall.plans import predictions
 from flagfall.plans.inputs import load_trips
-from tests.builders import after, rows_of, trip, trips, values_of
+from tests.builders import after, frame, rows_of, trip, trips, values_of
 from tests.sql_oracle import fetch
 
 PLAUSIBLE = "trip_distance > 0 AND trip_distance <= 100 AND seconds BETWEEN 60 AND 10800"
@@ -96,6 +96,13 @@ def test_the_forecast_repeats_a_weekly_habit_whatever_really_happens(spark):
     ]
 
 
+def test_a_one_off_burst_is_not_expected_every_week(spark):
+    mondays = [(1, date(2023, 1, 2) + timedelta(weeks=week), 8, 10**6 if week == 4 else 20) for week in range(20)]
+    hourly = frame(spark, mondays, "pu_location_id bigint, day date, hour int, trip_count bigint")
+    rates = forecast.fit_weekly_rates(hourly, date(2023, 1, 1), date(2023, 5, 20))
+    assert max(values_of(rates, "rate")) == pytest.approx(20, abs=2)
+
+
 def test_zone_clusters_are_settled_and_explain_the_profiles(spark, medium_dir):
     pickups = fetch("SELECT pu_location_id, hour(pickup_ts) h FROM trips WHERE pu_location_id IS NOT NULL", medium_dir)
     counts = pd.crosstab(pickups.pu_location_id, pickups.h).loc[lambda table: table.sum(axis=1) >= 20]

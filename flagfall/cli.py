@@ -12,6 +12,7 @@ from flagfall.operators.zones import normalize_zones
 from flagfall.plans.catalog import named_queries
 from flagfall.session import build_session
 from flagfall.streaming.dashboards import DailyAnomalies, SlidingFareRate, TopBoroughs
+from flagfall.streaming.delivery_health import DeliveryHealth
 from flagfall.streaming.reversals import FareReversals
 from flagfall.streaming.source import read_record_stream
 from flagfall.streaming.trips import DistinctTrips, EnrichedTrips
@@ -28,6 +29,7 @@ STREAMS = {
     "expensive_short_alerts": ExpensiveShortAlerts,
     "zone_busy_spells": ZoneBusySpells,
     "fare_reversals": FareReversals,
+    "delivery_health": DeliveryHealth,
 }
 
 
@@ -63,7 +65,7 @@ def build_parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="list the ready-made queries")
 
     report = commands.add_parser("report", help="run the whole analysis and publish its JSON results")
-    report.add_argument("--trips", nargs="+", required=True, help="one Parquet table per fleet, or CSV folders or globs")
+    report.add_argument("--trips", nargs="+", required=True, help="a Parquet table per fleet, or CSV folders or globs")
     report.add_argument("--zones", required=True, help="the zone lookup, in the same format")
     report.add_argument("--output", required=True, help="folder that gets one subfolder per run")
     report.add_argument("--format", choices=REPORTS, default="parquet")

@@ -61,6 +61,7 @@ class _Graph:
         """Let each community join the one it is most tightly bound to, if that is the larger of the two."""
         totals = _totals(members)
         bond = f"(weight - double(total) * other_total / {self.weight}) / sqrt(double(total) * other_total)"
+        is_larger = "array(other_total, other) > array(total, community)"
         merges = (
             self._ties(members)
             .where(takes_part & F.expr("community != other"))
@@ -68,10 +69,10 @@ class _Graph:
             .agg(F.sum("weight").alias("weight"))
             .join(totals, "community")
             .join(totals.toDF("other", "other_total"), "other")
-            .selectExpr("community", "other", f"{bond} AS bond", "array(other_total, other) > array(total, community) AS up")
+            .selectExpr("community", "other", f"{bond} AS bond", f"{is_larger} AS is_larger")
             .groupBy("community")
-            .agg(F.expr("max(struct(bond, up, other)) AS best"))
-            .where("best.bond > 0 AND best.up")
+            .agg(F.expr("max(struct(bond, is_larger, other)) AS best"))
+            .where("best.bond > 0 AND best.is_larger")
         )
         joined = members.join(merges, "community", "left")
         return joined.selectExpr("id", "strength", "coalesce(best.other, community) AS community")

@@ -87,4 +87,5 @@ def _lowest_reachable(edges: DataFrame) -> DataFrame:
             )
         )
 
-    return until_stable(arcs.where("forward AND backward").selectExpr("id", "id AS upstream", "id AS downstream"), spread)
+    own_ids = arcs.where("forward AND backward").selectExpr("id", "id AS upstream", "id AS downstream")
+    return until_stable(own_ids, spread)

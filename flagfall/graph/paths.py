@@ -19,9 +19,10 @@ def cheapest_paths(edges: DataFrame) -> DataFrame:
     # Cost and hops are packed into one number, because Spark must sort to find the least of a struct.
     base = count + 2
     length_type = "bigint" if 2 * (total_cost + 1) * base < 2**63 else "decimal(38)"
-    legs = edges.selectExpr("src", "dst", f"cast(cost AS {length_type}) * {base} + 1 AS length")
-    stays = nodes_of(edges).selectExpr("id", "id", "0", "explode(array(true, false))")
-    arcs = broadcast_if_small(materialize(legs.selectExpr("*", "true").union(stays).toDF("dst", "next", "leg", "changed")))
+    legs = edges.selectExpr("src", "dst", f"cast(cost AS {length_type}) * {base} + 1 AS length", "true AS changed")
+    # A leg of length zero from each node to itself carries every path, changed or not, over to the next step.
+    stays = nodes_of(edges).selectExpr("id AS src", "id AS dst", "0 AS length", "explode(array(true, false))")
+    arcs = broadcast_if_small(materialize(legs.union(stays).toDF("dst", "next", "leg", "changed")))
 
     def extend(paths: DataFrame) -> DataFrame:
         return (
@@ -34,5 +35,5 @@ def cheapest_paths(edges: DataFrame) -> DataFrame:
             )
         )
 
-    paths = until_stable(legs.selectExpr("*", "true AS changed"), extend)
+    paths = until_stable(legs, extend)
     return paths.selectExpr("src", "dst", f"length DIV {base} AS cost", f"int(length % {base}) AS hops")

@@ -42,9 +42,8 @@ def zone_flow_components(trips: DataFrame, one_in: int = 20) -> DataFrame:
     # Shortcuts over two flows halve the steps of the search, and add at most `one_in` squared edges per location.
     shortcuts = main.toDF("src", "via").join(main.toDF("via", "dst"), "via").where("src != dst").drop("via")
     found = strongly_connected_components(main.union(shortcuts).distinct())
-    members = nodes_of(flows).join(found, "id", "left").selectExpr(
-        "id AS location_id", "coalesce(component, id) AS component_id"
-    )
+    everywhere = nodes_of(flows).join(found, "id", "left")
+    members = everywhere.selectExpr("id AS location_id", "coalesce(component, id) AS component_id")
     sizes = members.groupBy("component_id").agg(F.count("location_id").alias("component_size"))
     return members.join(sizes, "component_id").select("location_id", "component_id", "component_size")
 

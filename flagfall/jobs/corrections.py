@@ -69,7 +69,10 @@ def compare_runs(old: RunFolder, new: RunFolder) -> DataFrame:
         old_counts.selectExpr("*", "true AS is_old")
         .union(new_counts.selectExpr("*", "false"))
         .groupBy("pickup_date", "borough")
-        .agg(F.expr("sum(if(is_old, trip_count, 0)) AS old_count"), F.expr("sum(if(is_old, 0, trip_count)) AS new_count"))
+        .agg(
+            F.expr("sum(if(is_old, trip_count, 0)) AS old_count"),
+            F.expr("sum(if(is_old, 0, trip_count)) AS new_count"),
+        )
         .where("old_count != new_count")
         .withColumn("change_type", F.expr(change))
     )

@@ -23,14 +23,14 @@ def split_records(records: DataFrame, folder: str) -> Split:
     tables, so the source is read once and the two always add up to it. `folder` must not exist yet.
     """
     is_rejected = F.isnotnull("reason")
-    judged = records.withColumn("reason", rejection_reason()).withColumns(
+    sorted_out = records.withColumn("reason", rejection_reason()).withColumns(
         {
             **{name: F.when(is_rejected, F.col(name)) for name in _TIME_TEXTS},
             "verdict": F.when(is_rejected, "quarantined").otherwise("accepted"),
         }
     )
-    judged.write.partitionBy("verdict").parquet(folder)
-    stored = records.sparkSession.read.schema(judged.schema).parquet(folder)
+    sorted_out.write.partitionBy("verdict").parquet(folder)
+    stored = records.sparkSession.read.schema(sorted_out.schema).parquet(folder)
     return Split(
         accepted=stored.where("verdict = 'accepted'").drop("verdict", "reason", *_TIME_TEXTS),
         quarantined=stored.where("verdict = 'quarantined'").drop("verdict"),

@@ -23,7 +23,7 @@ _CHOICES = ("route", "hour")
 
 
 def _with_aspects(trips: DataFrame) -> DataFrame:
-    """Add a whole-number `<aspect>_value` for each aspect, and the `<aspect>_context` in which to judge it."""
+    """Add a whole-number `<aspect>_value` for each aspect, and the `<aspect>_context` to compare it within."""
 
     def steps(amount: Column) -> Column:
         return F.floor(signed_log(amount) * _STEPS_PER_UNIT)
@@ -95,7 +95,7 @@ def score_trips(ordinary: OrdinaryTrips, trips: DataFrame) -> DataFrame:
     """Score the trips that `ordinary` was learnt from.
 
     Adds each aspect's `<aspect>_deviation` in robust standard deviations, their Euclidean length as `anomaly_score`,
-    and the aspect that deviates most as `main_reason`. Amounts in a context with too few trips are judged against
+    and the aspect that deviates most as `main_reason`. Amounts in a context with too few trips are compared with
     all trips.
     """
     overall = {row.aspect: row for row in ordinary.amounts.where("context IS NULL").collect()}

@@ -18,7 +18,8 @@ def _days(first: date, last: date) -> list[date]:
 def hourly_pickups(trips: DataFrame) -> DataFrame:
     """(pu_location_id, day, hour, trip_count) for the hours that had pickups."""
     located = trips.where("pu_location_id IS NOT NULL")
-    return count_trips(located, "pu_location_id", F.to_date("pickup_ts").alias("day"), F.hour("pickup_ts").alias("hour"))
+    day, hour = F.to_date("pickup_ts").alias("day"), F.hour("pickup_ts").alias("hour")
+    return count_trips(located, "pu_location_id", day, hour)
 
 
 def fit_weekly_rates(hourly: DataFrame, first: date, last: date, prior_trips: float = 5.0) -> DataFrame:

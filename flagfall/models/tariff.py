@@ -17,7 +17,10 @@ def fare_regression(trips: DataFrame, max_fare: float = 500.0) -> DataFrame:
     coefficients and `rmse` are null where no single fit is best.
     """
     observed = plausible_trips(trips.where(F.col("fare_amount") <= max_fare)).select(
-        "taxi_type", F.col("trip_distance").alias("x"), (duration_seconds() / 60).alias("t"), F.col("fare_amount").alias("y")
+        "taxi_type",
+        F.col("trip_distance").alias("x"),
+        (duration_seconds() / 60).alias("t"),
+        F.col("fare_amount").alias("y"),
     )
     moments = observed.groupBy("taxi_type").agg(
         F.count("*").alias("trip_count"),

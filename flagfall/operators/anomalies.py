@@ -19,7 +19,7 @@ def daily_anomalies(daily: DataFrame, by: Sequence[str] = (), rule: FenceRule =
 def anomalies_against_previous_month(
     daily: DataFrame, by: Sequence[str] = (), rule: FenceRule = NARROW_FENCES
 ) -> DataFrame:
-    """Label each day against the fences of the month before, so that a month need not be over to be judged.
+    """Label each day against the fences of the month before, so that a month need not be over to be labelled.
 
     Bounds and label are null where that month had no trips.
     """

@@ -87,8 +87,9 @@ def _without_loners(slices: DataFrame, tolerance: int) -> DataFrame:
 
 def _linked_cells(cells: DataFrame, tolerance: int) -> DataFrame:
     """Edges (src, dst) between touching cells that hold a linked pair of records."""
-    steps = "stack(4, 0, 1, 1, -1, 1, 0, 1, 1) AS (dx, dy)"
-    moved = cells.selectExpr("*", steps).selectExpr(*_SHARED, "x + dx AS x", "y + dy AS y", "id AS src", "slices AS near")
+    # Four of the eight directions are enough: the cell on the other side looks back along the rest.
+    neighbours = "stack(4, x, y + 1, x + 1, y - 1, x + 1, y, x + 1, y + 1) AS (x, y)"
+    moved = cells.selectExpr(*_SHARED, neighbours, "id AS src", "slices AS near")
     is_link = (
         f"abs(a.pickup - b.pickup) <= {tolerance:d} "
         f"AND greatest(a.first_dropoff - b.last_dropoff, b.first_dropoff - a.last_dropoff) <= {tolerance:d}"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flagfall.functions.columns import quoted
 
-MAX_BROADCAST_BYTES = 16 * 1024 * 1024
+MAX_BROADCAST_BYTES = 10 * 1024 * 1024
 
 
 def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:

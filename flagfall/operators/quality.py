@@ -18,10 +18,23 @@ from flagfall.functions.rules import (
     is_non_negative,
     rejection_reason,
 )
-from flagfall.functions.times import within_month
+from flagfall.functions.times import month_start, within_month
 from flagfall.operators.cleaning import filter_valid_timestamps
 from flagfall.operators.totals import count_trip_ends, trip_ends
 
+# The amounts that make up a trip's total.
+CHARGE_COLUMNS = (
+    "fare_amount",
+    "extra",
+    "mta_tax",
+    "tip_amount",
+    "tolls_amount",
+    "improvement_surcharge",
+    "congestion_surcharge",
+    "airport_fee",
+    "ehail_fee",
+)
+
 
 def column_profile(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per fleet and numeric column: nulls, non-finite values, and the signs, variety and range of the finite ones."""
@@ -65,6 +78,26 @@ def delivery_audit(records: DataFrame, year: int, late_after_hours: int = LATE_A
     )
 
 
+def charge_reconciliation(trips: DataFrame) -> DataFrame:
+    """Per fleet, vendor and month: the trips whose `total_amount` is off the sum of its parts by a cent or more.
+
+    A part that is null or absent counts as zero. Trips with no finite total or sum are `unchecked`.
+    """
+    parts = " + ".join(f"zeroifnull({name})" for name in CHARGE_COLUMNS if name in trips.columns)
+    difference = F.expr(f"total_amount - ({parts})")
+    return (
+        trips.withColumn("cents_off", F.when(is_finite(difference), F.rint(difference * 100)))
+        .groupBy("taxi_type", "vendor_id", month_start("pickup_ts").alias("month_start"))
+        .agg(
+            F.expr("count(*) AS trip_count"),
+            F.expr("count_if(cents_off IS NULL) AS unchecked_trips"),
+            F.expr("count_if(cents_off > 0) AS overcharged_trips"),
+            F.expr("count_if(cents_off < 0) AS undercharged_trips"),
+            F.expr("zeroifnull(sum(cents_off)) / 100 AS net_difference"),
+        )
+    )
+
+
 def zone_key_audit(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Every location id of the trips or the lookup, as `matched`, `unmatched`, `unused` or, for null, `missing`."""
     used = count_trip_ends(trip_ends(trips), "location_id")
@@ -102,10 +135,7 @@ def truncated_comparison_impact(records: DataFrame, year: int, month: int) -> Da
             F.avg("rate").alias("avg_fare_per_mile"),
         )
     )
-    every_case = (
-        records.sparkSession.tvf.explode(F.lit([fleet.taxi_type for fleet in FLEETS]))
-        .selectExpr("col AS taxi_type", "explode(array('exact', 'truncated')) AS mode")
-    )
-    return every_case.join(figures, ["taxi_type", "mode"], "full").fillna(
-        0, ["valid_trips", "solo_trips", "rated_trips"]
-    )
+    fleets = records.sparkSession.tvf.explode(F.lit([fleet.taxi_type for fleet in FLEETS]))
+    every_case = fleets.selectExpr("col AS taxi_type", "explode(array('exact', 'truncated')) AS mode")
+    complete = every_case.join(figures, ["taxi_type", "mode"], "full")
+    return complete.fillna(0, ["valid_trips", "solo_trips", "rated_trips"])

@@ -57,7 +57,7 @@ def peak_month(trips: DataFrame) -> DataFrame:
 
 
 def daily_zone_series(trips: DataFrame, zones: DataFrame, year: int) -> DataFrame:
-    """Pickups for every zone and every day of a year, with a trailing seven-day mean and the change on a week before."""
+    """Pickups for every zone and day of a year, with a trailing seven-day mean and the change on a week before."""
     first, last = date(year, 1, 1), date(year, 12, 31)
     in_year = trips.where(within_days("pickup_ts", first, last)).withColumnRenamed("pu_location_id", "location_id")
     every_day = zones.select("location_id", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("pickup_date"))

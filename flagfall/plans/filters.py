@@ -28,7 +28,7 @@ WHERE fare_amount > 50 AND trip_distance < 1 AND pickup_date BETWEEN '2023-01-01
 
 
 def filter_by_user_rule(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Select the same expensive short trips with a vectorised rule written in Python, as a caller would."""
+    """Select the expensive short trips of 1-7 January with a vectorised Python rule, as a caller would write one."""
     first, last = DEFAULT_SETTINGS.first_week
 
     def rule(fare: pa.Array, miles: pa.Array, pickup: pa.Array) -> pa.Array:
@@ -43,7 +43,7 @@ FILTER_BY_USER_RULE_SQL = FILTER_EXPENSIVE_SHORT_SQL
 
 
 def filter_with_udf(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Select the same expensive short trips with a plain Python rule that looks at one trip at a time."""
+    """Select the expensive short trips of 1-7 January with a plain Python rule that sees one trip at a time."""
     first, last = DEFAULT_SETTINGS.first_week
 
     def rule(fare: float | None, miles: float | None, pickup: datetime | None) -> bool | None:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flagfall.fleets import FLEETS, TRIP_COLUMNS, YELLOW
+from flagfall.fleets import FLEETS, TRIP_COLUMNS, YELLOW, Fleet
 from flagfall.jobs.report import DEFAULT_SETTINGS
 from flagfall.operators.cleaning import clean_trips, normalize_fleet
 from flagfall.operators.fares import fare_per_mile
@@ -58,10 +58,11 @@ def time_sql(text: str) -> str:
     return f"CASE WHEN {text} NOT LIKE '0000%' THEN try_strptime(replace({start}, 'T', ' '), '%Y-%m-%d %H:%M:%S') END"
 
 
-def fleet_sql(table: str, prefix: str, taxi_type: str) -> str:
+def fleet_sql(fleet: Fleet, table: str) -> str:
+    """A fleet's raw rows under the common column names."""
     return f"""
-    SELECT * RENAME (taxi_type AS source_taxi_type), '{taxi_type}' AS taxi_type, vendorid AS vendor_id,
-        {prefix}_pickup_datetime AS pickup_text, {prefix}_dropoff_datetime AS dropoff_text,
+    SELECT * RENAME (taxi_type AS source_taxi_type), '{fleet.taxi_type}' AS taxi_type, vendorid AS vendor_id,
+        {fleet.pickup_column} AS pickup_text, {fleet.dropoff_column} AS dropoff_text,
         pulocationid AS pu_location_id, dolocationid AS do_location_id
     FROM {table}"""
 
@@ -90,9 +91,7 @@ WITH RECURSIVE timed AS (
 ), routed AS (SELECT * FROM trips WHERE pu_location_id IS NOT NULL AND do_location_id IS NOT NULL)"""
 
 
-WITH_TRIPS = with_trips_sql(
-    f"{fleet_sql('yellow_trips', 'tpep', 'yellow_taxi')} UNION ALL BY NAME {fleet_sql('green_trips', 'lpep', 'green_taxi')}"
-)
+WITH_TRIPS = with_trips_sql(" UNION ALL BY NAME ".join(fleet_sql(fleet, fleet.table) for fleet in FLEETS))
 
 
 def quantile_sql(value: str, percent: int) -> str:

@@ -89,6 +89,23 @@ FROM records GROUP BY ALL
 """
 
 
+def charge_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show, by fleet, meter vendor and month, where the totals charged differ from the sum of their parts."""
+    return quality.charge_reconciliation(load_trips(spark, data_dir))
+
+
+CHARGE_RECONCILIATION_SQL = f"""{WITH_TRIPS}, compared AS (
+    SELECT *, total_amount - list_sum([{", ".join(quality.CHARGE_COLUMNS)}]) AS difference,
+        try_cast(difference AS DECIMAL(18, 2)) AS dollars
+    FROM trips
+)
+SELECT taxi_type, vendor_id, month_start, count(*) AS trip_count, count(*) - count(dollars) AS unchecked_trips,
+    count(*) FILTER (dollars > 0) AS overcharged_trips, count(*) FILTER (dollars < 0) AS undercharged_trips,
+    coalesce(sum(dollars), 0)::DOUBLE AS net_difference
+FROM compared GROUP BY ALL
+"""
+
+
 def zone_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find location ids that the lookup lacks and zones that no trip uses, with the trips affected."""
     return quality.zone_key_audit(load_trips(spark, data_dir), load_zones(spark, data_dir))

@@ -41,7 +41,8 @@ SELECT 'yellow_june_2023_anomalies' AS result_name, pickup_date::TEXT AS label,
 FROM june JOIN (SELECT month_start, {fences_sql("n")} FROM june GROUP BY month_start) USING (month_start)
 UNION ALL BY NAME
 SELECT 'most_popular_months' AS result_name, taxi_type AS label, count(*) AS trip_count, month(pickup_ts)::INT AS month
-FROM trips GROUP BY taxi_type, month QUALIFY row_number() OVER (PARTITION BY taxi_type ORDER BY count(*) DESC, month) = 1
+FROM trips GROUP BY taxi_type, month
+QUALIFY row_number() OVER (PARTITION BY taxi_type ORDER BY count(*) DESC, month) = 1
 UNION ALL BY NAME
 SELECT 'yellow_march_2023_fare_per_mile' AS result_name, fare_per_mile, avg(fare_per_mile) OVER () AS avg_fare_per_mile
 FROM rates WHERE taxi_type = 'yellow_taxi' AND month_start = '2023-03-01'

@@ -35,7 +35,7 @@ _CORRECTED_ROWS = """(
     SELECT *, true AS resent FROM yellow_resent_trips
     QUALIFY delivered_at = max(delivered_at) OVER (PARTITION BY source_file)
 )"""
-_WITH_CORRECTED_TRIPS = with_trips_sql(fleet_sql(_CORRECTED_ROWS, "tpep", "yellow_taxi"))
+_WITH_CORRECTED_TRIPS = with_trips_sql(fleet_sql(YELLOW, _CORRECTED_ROWS))
 
 
 def quarantine_invalid_trips(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

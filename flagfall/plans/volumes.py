@@ -168,7 +168,8 @@ def anomaly_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ANOMALY_STREAKS_SQL = f"""
 WITH starts AS (
-    SELECT *, coalesce(lag(pickup_date) OVER days < pickup_date - 1 OR lag(anomaly) OVER days <> anomaly, true) AS is_start
+    SELECT *,
+        coalesce(lag(pickup_date) OVER days < pickup_date - 1 OR lag(anomaly) OVER days <> anomaly, true) AS is_start
     FROM ({ZONE_DAILY_ANOMALIES_SQL})
     WINDOW days AS (PARTITION BY taxi_type, pu_location_id ORDER BY pickup_date)
 ), numbered AS (
@@ -188,7 +189,9 @@ def daily_zone_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DAILY_ZONE_SERIES_SQL = f"""{WITH_TRIPS}, filled AS (
     SELECT pu_location_id AS location_id, pickup_date, count(pickup_ts) AS trip_count
-    FROM (SELECT locationid AS pu_location_id, DATE '2023-01-01' + unnest(range(365))::INT AS pickup_date FROM taxi_zones)
+    FROM (
+        SELECT locationid AS pu_location_id, DATE '2023-01-01' + unnest(range(365))::INT AS pickup_date FROM taxi_zones
+    )
     LEFT JOIN trips USING (pu_location_id, pickup_date) GROUP BY ALL
 )
 SELECT *, avg(trip_count) OVER (days ROWS 6 PRECEDING) AS mean_7d,

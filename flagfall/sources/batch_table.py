@@ -13,6 +13,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from flagfall.operators.joins import join_null_safe
 from flagfall.sources.files import Location
 
 Partitions = Collection[Sequence]
@@ -65,6 +66,10 @@ class BatchTable:
             touched, stored = self.beside(changes)
             self.replace(batch, combine(stored, changes), touched)
 
+    def upsert(self, batch: int, changes: DataFrame, key: Sequence[str]) -> None:
+        """Insert the rows of the stored table `changes`, in place of those with the same `key`. Null equals null."""
+        self.merge(batch, changes, lambda old, new: join_null_safe(old, new, key, "anti").unionByName(new))
+
     def beside(self, rows: DataFrame) -> tuple[Partitions, DataFrame]:
         """The partitions that `rows` fall into, and what the table holds in them."""
         touched = rows.select(*self._partition_by).distinct().collect()

@@ -6,6 +6,7 @@ tasks, and the plan is the same however many layouts there are.
 """
 
 import logging
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -57,7 +58,7 @@ def csv_files_from_lines(numbered: DataFrame) -> CsvFiles:
     return CsvFiles(headers.drop("header_no"), below.select("file", "line"))
 
 
-def trip_layouts(files: CsvFiles) -> DataFrame:
+def trip_layouts(files: CsvFiles, further: Iterable[str] = ()) -> DataFrame:
     """Each file's fleet and the index of each trip field in its lines. `taxi_type` is null for other files.
 
     Header names match in any letter case, and the first of equal names wins.
@@ -78,6 +79,7 @@ def trip_layouts(files: CsvFiles) -> DataFrame:
         by_fleet(*(index_of(fleet.pickup_column) for fleet in FLEETS)).alias("pickup_text"),
         by_fleet(*(index_of(fleet.dropoff_column) for fleet in FLEETS)).alias("dropoff_text"),
         *(index_of(source).alias(name) for source, name in SOURCE_NUMBERS.items()),
+        *(index_of(name.lower()).alias(name) for name in further),
     )
 
 
@@ -86,24 +88,28 @@ def unrecognised_files(files: CsvFiles) -> DataFrame:
     return trip_layouts(files).where("taxi_type IS NULL").select("file", "header")
 
 
-def scan_trips_csv(files: CsvFiles) -> DataFrame:
+def scan_trips_csv(files: CsvFiles, further: Mapping[str, str] | None = None) -> DataFrame:
     """One record per line of a trip file: its file and fleet, both times as text, and the typed numbers.
 
+    `further` names other columns to read, each with the type `string`, `bigint` or `double`.
+
     No line is dropped for being damaged. Fields that are missing, empty or not a number are null. Files that give
     no trips are reported in the log; `unrecognised_files` lists them all.
     """
     if examples := [row.file for row in unrecognised_files(files).select("file").take(_LOGGED_FILES)]:
         log.warning("Skipping files that have neither fleet's time columns, among them %s", ", ".join(examples))
-    layouts = trip_layouts(files).where("taxi_type IS NOT NULL").drop("header")
-    numbers = list(SOURCE_NUMBERS.values())
-    picked = [F.get("fields", name).alias(name) for name in ("pickup_text", "dropoff_text", *numbers)]
+    further = further or {}
+    types = {"pickup_text": "string", "dropoff_text": "string"}
+    types |= {name: TRIP_TYPES[name] for name in SOURCE_NUMBERS.values()} | dict(further)
+    layouts = trip_layouts(files, further).where("taxi_type IS NOT NULL").drop("header")
+    picked = F.struct(*(F.get("fields", name).alias(name) for name in types))
     return (
         files.lines.join(broadcast_if_small(layouts), "file")
         .withColumn("fields", split_fields("line"))
         # As a generator's output, the fields are split once even when later filters read them.
-        .select("file", "taxi_type", F.inline(F.array(F.struct(*picked))))
-        .withColumns({name: field_value(name) for name in ("pickup_text", "dropoff_text", *numbers)})
-        .withColumns({name: parse_number(name, TRIP_TYPES[name]) for name in numbers})
+        .select("file", "taxi_type", F.inline(F.array(picked)))
+        .withColumns({name: field_value(name) for name in types})
+        .withColumns({name: parse_number(name, kind) for name, kind in types.items() if kind != "string"})
     )
 
 

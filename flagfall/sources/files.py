@@ -63,9 +63,16 @@ class Location:
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._path)
 
-    def new_temporary_folder(self, label: str) -> "Location":
-        """Make a uniquely named folder inside this one, which is removed when the application ends."""
-        folder = self / f"{label}-{uuid.uuid4().hex}"
-        folder.make_folder()
-        self._file_system.deleteOnExit(folder._path)
-        return folder
+
+class TemporaryFolder:
+    """A new, uniquely named folder inside `parent`. It is the only kind of thing that the library ever removes."""
+
+    def __init__(self, parent: Location, label: str):
+        self.location = parent / f"{label}-{uuid.uuid4().hex}"
+        self.location.make_folder()
+        self.location._file_system.deleteOnExit(self.location._path)
+
+    def remove(self) -> None:
+        """Remove the folder now rather than when the application ends."""
+        self.location._file_system.delete(self.location._path, True)
+        self.location._file_system.cancelDeleteOnExit(self.location._path)

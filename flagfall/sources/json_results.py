@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flagfall.functions.columns import quoted
-from flagfall.sources.files import Location
+from flagfall.sources.files import Location, TemporaryFolder
 
 MAX_ARRAY_RECORDS = 100_000
 
@@ -141,7 +141,8 @@ def write_json_arrays(
         .groupBy("name")
         .agg(F.expr("'[' || array_join(sort_array(collect_list(struct(position, record))).record, ', ') || ']'"))
     )
-    staging = folder.new_temporary_folder("_staging") / "arrays"
+    temporary = TemporaryFolder(folder, "_staging")
+    staging = temporary.location / "arrays"
     arrays.write.partitionBy("name").text(staging.uri, compression="none")
     parts = {part.split("/")[0].removeprefix("name="): part for part in staging.glob("name=*/part-*")}
     for name in results:
@@ -149,6 +150,7 @@ def write_json_arrays(
             (staging / parts[name]).rename_to(folder / f"{name}.json")
         else:
             (folder / f"{name}.json").write_text("[]\n")
+    temporary.remove()
 
 
 def _as_records(name: str, result: ArrayResult) -> DataFrame:

@@ -1,23 +1,43 @@
 """Intermediate tables in the shared folder that the cluster names in `spark.checkpoint.dir`."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flagfall.sources.files import Location
+from flagfall.sources.files import Location, TemporaryFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_scope")
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder that every executor can reach and that lasts as long as the application."""
+    """A new, empty folder that every executor can reach. It lasts as long as the application or `scratch_scope`."""
     shared = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         if spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
         shared = tempfile.mkdtemp(prefix="flagfall-")
         spark.sparkContext.setCheckpointDir(shared)
-    return Location(spark, shared).new_temporary_folder(f"flagfall-{label}").uri
+    folder = TemporaryFolder(Location(spark, shared), f"flagfall-{label}")
+    _made_in_scope.get([]).append(folder)
+    return folder.location.uri
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders and tables made inside the block at its end, for applications that keep running."""
+    folders: list[TemporaryFolder] = []
+    token = _made_in_scope.set(folders)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in folders:
+            folder.remove()
 
 
 def materialize(df: DataFrame) -> DataFrame:

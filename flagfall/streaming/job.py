@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from flagfall.sources.batch_table import BatchTable
+from flagfall.sources.workspace import scratch_scope
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -63,7 +64,8 @@ class StreamJob(ABC):
             # Spark saves the state of a batch only when its rows are consumed.
             rows.write.format("noop").mode("append").save()
         else:
-            self.write_batch(rows, batch)
+            with scratch_scope():
+                self.write_batch(rows, batch)
 
 
 @contextmanager

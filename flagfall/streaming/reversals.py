@@ -41,7 +41,8 @@ class FareReversals(StreamJob):
 
         days = [day for (day,) in entries.select(F.to_date("delivered_at")).distinct().collect()]
         months = self._months_in_reach(days)
-        charges, reversals = (self._entries.read([(kind, month) for month in months]) for kind in ("charge", "reversal"))
+        charges = self._entries.read([("charge", month) for month in months])
+        reversals = self._entries.read([("reversal", month) for month in months])
         is_new = F.col("batch") == batch
         pairs = match_reversals(charges, broadcast_if_small(reversals.where(is_new)), self.within_hours).union(
             match_reversals(charges.where(is_new), broadcast_if_small(reversals.where(~is_new)), self.within_hours)

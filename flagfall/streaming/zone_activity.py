@@ -1,7 +1,5 @@
 """Streams that keep tables by zone and time. A batch rewrites only the months that it touches."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +7,6 @@ from flagfall.fleets import TRIP_COLUMNS
 from flagfall.functions.rules import LATE_AFTER_HOURS, is_expensive_short, is_future, is_late
 from flagfall.functions.times import hour_start, month_start
 from flagfall.operators.cleaning import keep_valid
-from flagfall.operators.joins import join_null_safe
 from flagfall.operators.timeline import merge_spells, spell_pieces
 from flagfall.operators.totals import add_totals, total_trips
 from flagfall.operators.zones import look_up_zone
@@ -74,11 +71,7 @@ class ExpensiveShortAlerts(StreamJob):
         alerts = look_up_zone(rows, self.zones, "pu_location_id", zone_name="zone_name").select(
             *key, "zone_name", "flagged_trips", "first_pickup_ts", "max_fare", month_start("pickup_date").alias("month")
         )
-        self.table.merge(batch, materialize(alerts), _newer_wins(key))
-
-
-def _newer_wins(key: list[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    return lambda old, new: join_null_safe(old, new, key, "anti").unionByName(new)
+        self.table.upsert(batch, materialize(alerts), key)
 
 
 class ZoneBusySpells(StreamJob):

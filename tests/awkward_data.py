@@ -129,4 +129,5 @@ def write_awkward_tables(source_dir: str, target_dir: str) -> None:
     }
     for name, rows in added.items():
         table = pq.read_table(table_path(source_dir, name))
-        pq.write_table(pa.concat_tables([table, pa.Table.from_pylist(rows, table.schema)]), table_path(target_dir, name))
+        longer = pa.concat_tables([table, pa.Table.from_pylist(rows, table.schema)])
+        pq.write_table(longer, table_path(target_dir, name))

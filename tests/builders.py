@@ -21,7 +21,8 @@ def after(seconds: float, start: datetime = NOON) -> datetime:
 
 def arrow_table(rows: Iterable[tuple | dict], schema: str) -> pa.Table:
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    named = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, fields)
 
 
 def frame(spark: SparkSession, rows: Iterable[tuple | dict], schema: str) -> DataFrame:

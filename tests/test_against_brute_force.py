@@ -18,6 +18,10 @@ from tests.builders import after, frame, in_order, rows_of, trip, trips, values_
 from tests.sql_oracle import fetch
 
 
+def quantile_by_hand(values: list[float], fraction: str) -> float:
+    return sorted(values)[max(math.ceil(Fraction(fraction) * len(values)), 1) - 1]
+
+
 def test_exact_quantiles(spark):
     draw = random.Random(3)
     groups = {
@@ -30,7 +34,7 @@ def test_exact_quantiles(spark):
     table = frame(spark, rows, "name string, x double")
     found = exact_quantiles(table, "x", {name: float(fraction) for name, fraction in fractions.items()}, ["name"])
     assert rows_of(found) == in_order(
-        (group, len(values), *(sorted(values)[max(math.ceil(Fraction(f) * len(values)), 1) - 1] for f in fractions.values()))
+        (group, len(values), *(quantile_by_hand(values, fraction) for fraction in fractions.values()))
         for group, values in groups.items()
     )
 

@@ -4,7 +4,7 @@ from datetime import date, datetime
 import pyarrow.compute as pc
 import pytest
 
-from flagfall.fleets import GREEN, TRIP_COLUMNS, TRIP_TYPES
+from flagfall.fleets import GREEN, TRIP_COLUMNS, TRIP_TYPES, YELLOW
 from flagfall.operators import cleaning, filters
 from flagfall.operators.zones import enrich_trips, normalize_zones
 from flagfall.plans import cleaning as cleaning_plans
@@ -33,7 +33,8 @@ def test_source_case_and_types_do_not_matter(spark):
     raw = frame(spark, [(after(0.5), str(NOON), "7", 2, fare, "kept") for fare in ("9.5", "n/a")], schema)
     cleaned = cleaning.clean_trips(raw)
     assert dict(cleaned.select(*TRIP_COLUMNS).dtypes) == TRIP_TYPES
-    assert rows_of(cleaned, *TRIP_COLUMNS, "`odd.name`") == [("yellow_taxi", NOON, NOON, 7, None, None, 2.0, 9.5, "kept")]
+    assert rows_of(cleaned, *TRIP_COLUMNS) == [("yellow_taxi", NOON, NOON, 7, None, None, 2.0, 9.5)]
+    assert values_of(cleaned, "`odd.name`") == ["kept"]
 
 
 @pytest.mark.parametrize(("truncate", "kept"), [(False, [0.0, 3.0]), (True, [-0.5, 0.0, 3.0])])
@@ -67,7 +68,7 @@ def test_unmatched_and_null_ids_keep_their_trips(spark):
     enriched = enrich_trips(
         trips(spark, [trip(pu_location_id=key) for key in (1, 9, None)]), zones(spark, {1: "Unknown", 2: "East"})
     )
-    assert rows_of(enriched, "pickup_borough", "dropoff_borough") == [("Unknown", "East"), (None, "East"), (None, "East")]
+    assert rows_of(enriched, "pickup_borough", "dropoff_borough") == [("Unknown", "East"), *[(None, "East")] * 2]
 
 
 def test_a_lookup_without_its_columns_is_refused(spark):
@@ -77,13 +78,16 @@ def test_a_lookup_without_its_columns_is_refused(spark):
 
 def test_expensive_short_limits_are_strict_and_dates_inclusive(spark):
     first, last = datetime(2023, 1, 1), datetime(2023, 1, 7, 23, 59, 59)
-    rows = [trip(moment, fare_amount=50.01, trip_distance=0.0) for moment in (after(-1, first), first, last, after(1, last))]
+    moments = (after(-1, first), first, last, after(1, last))
+    rows = [trip(moment, fare_amount=50.01, trip_distance=0.0) for moment in moments]
     rows += [trip(first, fare_amount=50.0, trip_distance=0.5), trip(first, fare_amount=60.0, trip_distance=1.0)]
     kept = filters.filter_expensive_short(trips(spark, rows), first.date(), last.date())
     assert values_of(kept, "pickup_ts") == [first, last]
 
 
-@pytest.mark.parametrize(("first", "expected"), [(date(2023, 1, 1), 3), (date(2022, 12, 31), 4), (date(2023, 12, 1), 0)])
+@pytest.mark.parametrize(
+    ("first", "expected"), [(date(2023, 1, 1), 3), (date(2022, 12, 31), 4), (date(2023, 12, 1), 0)]
+)
 def test_day_ranges_find_every_spelling_of_a_month(spark, first, expected):
     texts = ["2022-12-31 1:0:0", "2023-1-5 1:0:0", "2023-01-05 01:00:00", "2023-10-1T1:0:0", "2023-11-01 01:00:00"]
     cleaned = cleaning.clean_trips(raw_table(spark, map(raw_row, texts)))
@@ -91,7 +95,8 @@ def test_day_ranges_find_every_spelling_of_a_month(spark, first, expected):
 
 
 def test_user_rules_see_nulls_and_no_answer_drops_a_row(spark):
-    table = trips(spark, [trip(pu_location_id=key, passenger_count=n) for key, n in enumerate([None, math.nan, 1.0, 2.0])])
+    parties = [None, math.nan, 1.0, 2.0]
+    table = trips(spark, [trip(pu_location_id=key, passenger_count=party) for key, party in enumerate(parties)])
 
     def kept(select, rule) -> list[int]:
         return values_of(select(table, rule, ["passenger_count"]), "pu_location_id")
@@ -105,9 +110,10 @@ def test_table_profiles(spark, small_dir):
     sizes = dict(fetch("SELECT taxi_type, count(*) FROM trips GROUP BY 1", small_dir).values)
     zone_columns = [f"{end}_{name}" for end in ("pickup", "dropoff") for name in ("borough", "zone", "service_zone")]
     expected = []
-    for fleet in ("green", "yellow"):
-        names = read_table_as_stored(spark, small_dir, f"{fleet}_trips").columns + zone_columns
-        expected += [(f"{fleet}_taxi", at, name, sizes[f"{fleet}_taxi"], len(names)) for at, name in enumerate(names, 1)]
+    for fleet in (GREEN, YELLOW):
+        names = read_table_as_stored(spark, small_dir, fleet.table).columns + zone_columns
+        size = (sizes[fleet.taxi_type], len(names))
+        expected += [(fleet.taxi_type, position, name, *size) for position, name in enumerate(names, 1)]
     assert rows_of(quality_plans.enriched_table_profile(spark, small_dir).drop("data_type")) == expected
     pooled = rows_of(quality_plans.table_profile(spark, small_dir))
     assert pooled[1] == (2, "pickup_ts", "timestamp_ntz", sum(sizes.values()), 14)

@@ -42,6 +42,14 @@ def test_compression_byte_order_marks_windows_line_ends_and_empty_files(spark, t
     assert values_of(records, "pu_location_id") == [1, 2]
 
 
+def test_further_columns_can_be_read_by_name(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(f'Remarks,{HEADER},Tip_Amount\n"wet, slow",a,b,1,2.50\n')
+    (tmp_path / "b.csv").write_text(f"{HEADER}\na,b,2\n")
+    files = csv_files.read_csv_files(spark, str(tmp_path))
+    records = csv_files.scan_trips_csv(files, {"tip_amount": "double", "remarks": "string"})
+    assert rows_of(records, "pu_location_id", "tip_amount", "remarks") == [(1, 2.5, "wet, slow"), (2, None, None)]
+
+
 def test_types_are_inferred_from_every_line(spark, tmp_path):
     (tmp_path / "a.csv").write_text('whole,mixed,time,,unused\n1,1,2023-01-01 10:00:00,1\n"-2",2.5,,x,"",surplus\n')
     inferred = csv_files.infer_csv_schema(csv_files.read_csv_files(spark, str(tmp_path)))
@@ -57,4 +65,5 @@ def test_types_are_inferred_from_every_line(spark, tmp_path):
 def test_the_zone_file_keeps_its_values(spark, tmp_path):
     path = tmp_path / "zones.csv"
     path.write_text('"Zone","LocationID","Borough","service_zone"\n"Quay, ""Old""",1, Éast ,N/A\n"",2,,a\\b\n')
-    assert rows_of(csv_files.scan_zones_csv(spark, str(path))) == [(1, " Éast ", 'Quay, "Old"', "N/A"), (2, None, "", "a\\b")]
+    zones = csv_files.scan_zones_csv(spark, str(path))
+    assert rows_of(zones) == [(1, " Éast ", 'Quay, "Old"', "N/A"), (2, None, "", "a\\b")]

@@ -64,7 +64,8 @@ def test_copies_are_drawn_one_by_one_however_the_input_is_split(spark):
 
 
 def test_the_sampled_solo_share_is_close_and_repeatable(spark, medium_dir, configure):
-    exact = fetch("SELECT count(*), 100 * avg(coalesce(passenger_count = 1, false)::INT) FROM trips GROUP BY taxi_type ORDER BY taxi_type", medium_dir)
+    figures = "count(*), 100 * avg(coalesce(passenger_count = 1, false)::INT)"
+    exact = fetch(f"SELECT {figures} FROM trips GROUP BY taxi_type ORDER BY taxi_type", medium_dir)
     found = rows_of(plans.sampled_solo_share(spark, medium_dir))
     for (_, size, percent, margin), (total, true_percent) in zip(found, exact.values, strict=True):
         assert size == pytest.approx(total / 10, abs=1.5 * math.sqrt(total))

@@ -104,7 +104,8 @@ def test_doubles_read_back_from_the_fewest_digits(spark):
     values += [value for _ in range(1000) if math.isfinite(value := struct.unpack("d", draw.randbytes(8))[0])]
     for value, text in zip(values, evaluate(spark, double_as_text("x"), "double", values)):
         assert float(text) == value
-        assert len(Decimal(text).normalize().as_tuple().digits) == len(Decimal(repr(value)).normalize().as_tuple().digits)
+        digits, fewest = (len(Decimal(number).normalize().as_tuple().digits) for number in (text, repr(value)))
+        assert digits == fewest
 
 
 @pytest.mark.parametrize("fraction", ["0", "0.07", "0.4", "0.6", "1"])

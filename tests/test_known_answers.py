@@ -60,7 +60,8 @@ def test_streaks_cross_months_and_end_at_a_missing_day(spark):
     labels = {"05-30": "Low", "05-31": "High", "06-01": "High", "06-03": "High", "06-04": "Normal", "06-05": "Normal"}
     days = [(date.fromisoformat(f"2023-{day}"), 5, label, 1) for day, label in labels.items()]
     labelled = frame(spark, days, f"{DAILY_SCHEMA}, anomaly string, zone int")
-    assert rows_of(anomalies.anomaly_streaks(labelled, ["zone"])) == [(1, date(2023, 5, 31), date(2023, 6, 1), 2, "High", 10)]
+    streaks = anomalies.anomaly_streaks(labelled, ["zone"])
+    assert rows_of(streaks) == [(1, date(2023, 5, 31), date(2023, 6, 1), 2, "High", 10)]
 
 
 def test_top_five_boroughs(spark):

@@ -1,4 +1,4 @@
-"""Models are judged on months that they were not trained on, or against an exact solution."""
+"""Models are measured on months that they were not trained on, or against an exact solution."""
 
 from datetime import date, datetime, timedelta
 
@@ -13,6 +13,7 @@ from tests.builders import after, frame, rows_of, trip, trips, values_of
 from tests.sql_oracle import fetch
 
 PLAUSIBLE = "trip_distance > 0 AND trip_distance <= 100 AND seconds BETWEEN 60 AND 10800"
+IN_2023 = "year(pickup_ts) = 2023"
 
 
 def as_pandas(df) -> pd.DataFrame:
@@ -36,7 +37,7 @@ def test_no_tariff_when_distance_and_time_cannot_be_told_apart(spark):
 
 
 def test_predicted_durations_halve_the_error_of_the_mean(spark, small_dir):
-    usable = fetch(f"SELECT month(pickup_ts) m, seconds FROM trips WHERE {PLAUSIBLE} AND year(pickup_ts) = 2023", small_dir)
+    usable = fetch(f"SELECT month(pickup_ts) m, seconds FROM trips WHERE {PLAUSIBLE} AND {IN_2023}", small_dir)
     scored = as_pandas(predictions.trip_duration_model(spark, small_dir))
     assert sorted(scored.duration_seconds) == sorted(usable.seconds[usable.m > 10])
     baseline = (scored.duration_seconds - usable.seconds[usable.m <= 10].mean()).abs().mean()
@@ -58,7 +59,8 @@ def test_the_solo_classifier_ranks_and_is_calibrated(spark, medium_dir):
 def test_predictions_need_no_training_trips_and_ignore_the_outcome(spark):
     unseen = trips(spark, [trip(seconds=60 * n, passenger_count=float(n), pu_location_id=None) for n in (1, 5)])
     nothing = trips(spark, [])
-    first, second = values_of(duration.predict_durations(duration.fit_duration_model(nothing), unseen), "predicted_seconds")
+    predicted = duration.predict_durations(duration.fit_duration_model(nothing), unseen)
+    first, second = values_of(predicted, "predicted_seconds")
     assert 60 < first == second < 3600
     chances = values_of(solo.predict_solo(solo.fit_solo_model(nothing), unseen), "solo_probability")
     assert chances == pytest.approx([0.5, 0.5])
@@ -72,8 +74,11 @@ def test_unknown_parties_are_counted_by_the_habit_of_their_zone(spark):
 
 
 def test_the_forecast_beats_a_flat_rate(spark, medium_dir):
-    located = "FROM trips WHERE pu_location_id IS NOT NULL AND year(pickup_ts) = 2023"
-    counts = fetch(f"SELECT pu_location_id, date_trunc('hour', pickup_ts) hour_start, count(*) n {located} GROUP BY ALL", medium_dir)
+    counts = fetch(
+        f"""SELECT pu_location_id, date_trunc('hour', pickup_ts) AS hour_start, count(*) AS n
+        FROM trips WHERE pu_location_id IS NOT NULL AND {IN_2023} GROUP BY ALL""",
+        medium_dir,
+    )
     flat = counts[counts.hour_start < "2023-12-01"].groupby("pu_location_id").n.sum() / 8016
     hours = as_pandas(predictions.zone_demand_forecast(spark, medium_dir)).merge(counts, how="left")
     assert hours.groupby("pu_location_id").hour_start.nunique().to_dict() == dict.fromkeys(flat.index, 744)

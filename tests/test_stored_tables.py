@@ -55,7 +55,8 @@ def test_one_month_is_read_and_rewritten_on_its_own(spark, tmp_path):
     assert "/taxi_type=yellow_taxi/year=2023/month=4/" in april_file
 
     table.rewrite_month(enriched(trip(fare_amount=11.0), trip(april, fare_amount=99.0)), 2023, 3)
-    assert rows_of(table.read(), "taxi_type", "month", "fare_amount") == [("yellow_taxi", 3, 11.0), ("yellow_taxi", 4, 10.0)]
+    stored = rows_of(table.read(), "taxi_type", "month", "fare_amount")
+    assert stored == [("yellow_taxi", 3, 11.0), ("yellow_taxi", 4, 10.0)]
     assert table.read_month(2023, 4).inputFiles() == [april_file]
 
 

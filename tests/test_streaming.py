@@ -10,6 +10,7 @@ from flagfall import cli
 from flagfall.fleets import FLEETS, GREEN, YELLOW
 from flagfall.sources.tables import SCHEMAS
 from flagfall.streaming.dashboards import DailyAnomalies, SlidingFareRate, TopBoroughs
+from flagfall.streaming.delivery_health import DeliveryHealth
 from flagfall.streaming.reversals import FareReversals
 from flagfall.streaming.source import read_record_stream
 from flagfall.streaming.trips import DistinctTrips, EnrichedTrips
@@ -129,7 +130,8 @@ def test_a_late_pickup_joins_two_spells_across_the_end_of_a_month(spark, landing
 
     job = ZoneBusySpells(spark, landing.job_folder)
     assert landing.deliver(job, *(raw_row(at(seconds)) for seconds in (-900, 900, 1801))).count() == 3
-    assert rows_of(landing.deliver(job, raw_row(at(0)))) == [(1, at(-900), at(900), 3, 30.0), (1, at(1801), at(1801), 1, 10.0)]
+    spells = landing.deliver(job, raw_row(at(0)))
+    assert rows_of(spells) == [(1, at(-900), at(900), 3, 30.0), (1, at(1801), at(1801), 1, 10.0)]
 
 
 def test_reversals_pair_across_restarts_in_either_order(spark, landing):
@@ -140,3 +142,13 @@ def test_reversals_pair_across_restarts_in_either_order(spark, landing):
     assert landing.deliver(job, entry(10.0, 0), entry(10.0, 0), entry(-7.0, 10)).count() == 0
     pairs = landing.deliver(job, entry(-10.0, 14), entry(-10.0, 14.001), entry(7.0, 0), entry(5.0, 1), entry(-5.0, 1))
     assert values_of(pairs, "fare_amount") == [5.0, 7.0, 10.0, 10.0]
+
+
+def test_old_delivery_days_leave_the_state_but_not_the_table(spark, landing):
+    job = DeliveryHealth(spark, landing.job_folder)
+    landing.deliver(job, raw_row(delivered_at=datetime(2023, 3, 2, 23, 59)))
+    landing.land(raw_row("no time", delivered_at=datetime(2023, 3, 2)), raw_row(delivered_at=datetime(2023, 6, 1)))
+    query = job.start(read_record_stream(spark, str(landing.path)))
+    query.awaitTermination()
+    assert rows_of(job.result().drop("taxi_type")) == [(date(2023, 3, 2), 2, 1, 0), (date(2023, 6, 1), 1, 0, 1)]
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 1

@@ -1,4 +1,4 @@
-"""The command line: `python -m flagfall COMMAND`, or this file under `spark-submit`."""
+"""The command line: `python -m flagfall COMMAND`."""
 
 import argparse
 import inspect
@@ -114,7 +114,3 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _takes(function: object, parameter: str) -> bool:
     return parameter in inspect.signature(function).parameters
-
-
-if __name__ == "__main__":
-    main()

@@ -105,6 +105,11 @@ def month_span(year: int, month: int) -> tuple[date, date]:
     return date(year, month, 1), date(year, month, calendar.monthrange(year, month)[1])
 
 
+def days_from(first: date, last: date) -> list[date]:
+    """Every day from `first` through `last`."""
+    return [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
+
+
 def spells_month(text: str, year: int, months: Iterable[int]) -> Column:
     """Whether a time's text names one of these months. It holds for every text that `parse_time` reads into them."""
     spellings = sorted({f"{year:04d}-{number}-" for month in months for number in (f"{month:d}", f"{month:02d}")})

@@ -37,7 +37,7 @@ def cluster_profiles(profiles: DataFrame, k: int = 4, restarts: int = 3) -> Data
     if k < 2:
         only_cluster = profiles.selectExpr("min(pu_location_id)").scalar().alias("cluster_id")
         return profiles.select("pu_location_id", "trip_count", only_cluster, F.lit(0.0).alias("centre_distance"))
-    kmeans = KMeans(k=k, predictionCol="cluster", tol=0.0, maxIter=1000)
+    kmeans = KMeans(k=k, predictionCol="cluster", initSteps=k, tol=0.0, maxIter=1000)
     fits = (kmeans.fit(profiles, {kmeans.seed: seed}) for seed in range(restarts))
     model = min(fits, key=lambda fit: round(fit.summary.trainingCost, 9))
 

@@ -1,20 +1,17 @@
 """Forecasting hourly pickups per zone from the weekly rhythm of earlier months."""
 
 from collections import Counter
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flagfall.functions.times import days_from
 from flagfall.operators.joins import broadcast_if_small
 from flagfall.operators.totals import count_trips
 from flagfall.sources.workspace import materialize
 
 
-def _days(first: date, last: date) -> list[date]:
-    return [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
-
-
 def hourly_pickups(trips: DataFrame) -> DataFrame:
     """(pu_location_id, day, hour, trip_count) for the hours that had pickups."""
     located = trips.where("pu_location_id IS NOT NULL")
@@ -32,7 +29,7 @@ def fit_weekly_rates(hourly: DataFrame, first: date, last: date, prior_trips: fl
     A one-off burst must not be expected every week. An hour therefore counts for no more than twice what that hour
     of the week reaches in one week out of ten, plus `prior_trips`.
     """
-    weekdays = Counter(day.weekday() for day in _days(first, last))
+    weekdays = Counter(day.weekday() for day in days_from(first, last))
     ceiling = f"2 * zeroifnull(get(weeks, {weekdays.total() // 70})) + {prior_trips!r}D"
     weekly = materialize(
         hourly.where(F.col("day").between(first, last))

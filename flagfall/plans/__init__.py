@@ -1,6 +1,6 @@
 """Ready-made queries over a data folder. Each takes `(spark, data_dir)` and returns a DataFrame.
 
-Queries that store or publish something also take `output_dir`; without it they work in a scratch folder under
+Queries that store or publish something also take `output_dir`; without it they write to a new folder under
 `spark.checkpoint.dir`. A constant ending in `_SQL` states what the query before it returns in plain DuckDB SQL, over
 views named after the tables. The tests compare the two.
 """

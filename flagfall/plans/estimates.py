@@ -9,7 +9,7 @@ from flagfall.operators.routes import heavy_routes
 from flagfall.plans.inputs import WITH_TRIPS, load_march_rates, load_rates, load_trips
 from flagfall.sources.batch_table import BatchTable
 from flagfall.sources.tables import read_table
-from flagfall.sources.workspace import scratch_folder
+from flagfall.sources.workspace import default_output
 
 
 def approx_fare_rate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +19,7 @@ def approx_fare_rate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_routes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a sketch of each fleet's routes per day, and estimate from those its routes per day, month and overall."""
-    sketches = BatchTable(spark, output_dir or scratch_folder(spark, "route-sketches"))
+    sketches = BatchTable(spark, output_dir or default_output(spark, "route-sketches"))
     sketches.replace(sketches.next_batch(), estimates.daily_route_sketches(load_trips(spark, data_dir)))
     return estimates.distinct_routes(sketches.read())
 

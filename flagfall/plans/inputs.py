@@ -10,7 +10,7 @@ from flagfall.operators.filters import filter_calendar_month
 from flagfall.operators.zones import ENRICHED_COLUMNS, enrich_trips, normalize_zones
 from flagfall.sources.json_results import Results, RunFolder, sink_json_results
 from flagfall.sources.tables import read_table
-from flagfall.sources.workspace import scratch_folder
+from flagfall.sources.workspace import default_output
 
 
 def load_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,8 +45,8 @@ def load_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish(spark: SparkSession, results: Results, output_dir: str | None) -> RunFolder:
-    """Publish results as a new run under `output_dir`, or in a scratch folder."""
-    return sink_json_results(spark, results, output_dir or scratch_folder(spark, "results"))
+    """Publish results as a new run under `output_dir`, or else in the shared folder."""
+    return sink_json_results(spark, results, output_dir or default_output(spark, "results"))
 
 
 TRIP_LIST = ", ".join(TRIP_COLUMNS)

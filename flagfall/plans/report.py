@@ -17,7 +17,7 @@ from flagfall.operators.boroughs import borough_counts
 from flagfall.plans.inputs import WITH_TRIPS, anomaly_sql, fences_sql, load_trips, load_zones, publish
 from flagfall.plans.volumes import daily_counts
 from flagfall.sources.tables import table_path
-from flagfall.sources.workspace import materialize, scratch_folder
+from flagfall.sources.workspace import default_output, materialize
 
 # Every record of the report; it follows a WITH clause made by `with_trips_sql`.
 REPORT_RECORDS = f""", boroughs AS (
@@ -52,7 +52,7 @@ FROM rates WHERE taxi_type = 'yellow_taxi' AND month_start = '2023-03-01'
 def trip_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the whole analysis, publish its twelve results as a new run, and return every published record."""
     trip_paths = [table_path(data_dir, fleet.table) for fleet in FLEETS]
-    output_dir = output_dir or scratch_folder(spark, "report")
+    output_dir = output_dir or default_output(spark, "report")
     return read_report(report_from_parquet(spark, trip_paths, table_path(data_dir, "taxi_zones"), output_dir))
 
 

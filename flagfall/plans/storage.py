@@ -26,7 +26,7 @@ from flagfall.plans.inputs import (
 )
 from flagfall.sources.json_results import new_run_id
 from flagfall.sources.tables import read_table, read_table_as_stored
-from flagfall.sources.workspace import scratch_folder
+from flagfall.sources.workspace import default_output
 
 _RESENT_TABLE = "yellow_resent_trips"
 _CORRECTED_ROWS = """(
@@ -41,7 +41,7 @@ _WITH_CORRECTED_TRIPS = with_trips_sql(fleet_sql(YELLOW, _CORRECTED_ROWS))
 def quarantine_invalid_trips(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split raw rows into an accepted table and a quarantine, and list the quarantined rows with their reasons."""
     records = normalize_fleet(*(read_table_as_stored(spark, data_dir, fleet.table) for fleet in FLEETS))
-    split = split_records(records, f"{output_dir or scratch_folder(spark, 'quarantine')}/split_{new_run_id()}")
+    split = split_records(records, f"{output_dir or default_output(spark, 'quarantine')}/split_{new_run_id()}")
     return split.quarantined.select(
         "taxi_type", "source_file", "pickup_text", "dropoff_text", "trip_distance", "fare_amount", "reason"
     )
@@ -59,7 +59,7 @@ def store_trips_by_month(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, refresh: tuple[int, int] | None = (2023, 3)
 ) -> DataFrame:
     """Store enriched trips by fleet and month, write the (year, month) `refresh` again on its own, and total them."""
-    table = MonthlyTrips(spark, output_dir or scratch_folder(spark, "monthly-trips"))
+    table = MonthlyTrips(spark, output_dir or default_output(spark, "monthly-trips"))
     enriched = load_enriched(spark, data_dir)
     table.write(enriched)
     if refresh:
@@ -93,7 +93,7 @@ def load_new_files(
     Each of `runs` sees the files that arrived before its date, or all files. By default the first half of 2023 is
     loaded, then the rest, and a last run finds that nothing is left.
     """
-    loader = FileLoader(spark, output_dir or scratch_folder(spark, "loaded-trips"))
+    loader = FileLoader(spark, output_dir or default_output(spark, "loaded-trips"))
     records = load_records(spark, data_dir)
     files = list_files(records)
     for before in runs:
@@ -112,7 +112,7 @@ FROM records GROUP BY 1, 2
 
 def upsert_daily_zone_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the deliveries of 2023, month by month, into a stored table of daily pickups per zone."""
-    table = DailyZoneCounts(spark, output_dir or scratch_folder(spark, "daily-zone-counts"))
+    table = DailyZoneCounts(spark, output_dir or default_output(spark, "daily-zone-counts"))
     table.backfill(load_trips(spark, data_dir), DEFAULT_SETTINGS.year)
     return table.read()
 
@@ -126,7 +126,7 @@ FROM trips GROUP BY 1, 2, 3
 
 def apply_resent_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the yellow rows, replace resent files with their latest versions, and total every file of the result."""
-    table = CorrectableTrips(spark, output_dir or scratch_folder(spark, "corrected-trips"))
+    table = CorrectableTrips(spark, output_dir or default_output(spark, "corrected-trips"))
     table.store(read_table(spark, data_dir, YELLOW.table))
     table.apply(read_table(spark, data_dir, _RESENT_TABLE))
     return (
@@ -150,7 +150,7 @@ FROM records GROUP BY 1, 2
 
 def report_run_diff(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish daily borough counts without and with the resent files, and show where the two runs differ."""
-    output_dir = output_dir or scratch_folder(spark, "runs")
+    output_dir = output_dir or default_output(spark, "runs")
     original, zones = read_table(spark, data_dir, YELLOW.table), load_zones(spark, data_dir)
     corrected = apply_versions(original, read_table(spark, data_dir, _RESENT_TABLE))
     old, new = (publish_daily_borough_counts(clean_trips(raw), zones, output_dir) for raw in (original, corrected))

@@ -1,6 +1,7 @@
 """Intermediate tables in the shared folder that the cluster names in `spark.checkpoint.dir`."""
 
 import tempfile
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -14,15 +15,25 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 _made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_scope")
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder that every executor can reach. It lasts as long as the application or `scratch_scope`."""
+def shared_folder(spark: SparkSession) -> Location:
+    """The folder that every executor can reach. Only a local session may leave it unnamed."""
     shared = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         if spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
-        shared = tempfile.mkdtemp(prefix="flagfall-")
-        spark.sparkContext.setCheckpointDir(shared)
-    folder = TemporaryFolder(Location(spark, shared), f"flagfall-{label}")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="flagfall-"))
+        shared = spark.sparkContext.getCheckpointDir()
+    return Location(spark, shared)
+
+
+def default_output(spark: SparkSession, label: str) -> str:
+    """A new path in the shared folder for a job that was given none. What is written there stays."""
+    return (shared_folder(spark) / f"flagfall-output/{label}-{uuid.uuid4().hex}").uri
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new, empty folder in the shared folder. It lasts as long as the application or the `scratch_scope`."""
+    folder = TemporaryFolder(shared_folder(spark), f"flagfall-{label}")
     _made_in_scope.get([]).append(folder)
     return folder.location.uri
 

@@ -1,11 +1,11 @@
 """Pairing fare reversals with their charges as both arrive."""
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flagfall.functions.times import month_start
+from flagfall.functions.times import days_from, month_start, within_days
 from flagfall.operators.joins import broadcast_if_small
 from flagfall.operators.ranking import repeat_rows
 from flagfall.operators.reversals import MATCH_COLUMNS, count_deliveries, fare_entries, match_reversals
@@ -17,9 +17,9 @@ from flagfall.streaming.job import StreamJob
 class FareReversals(StreamJob):
     """Append one row for every reversal and charge that it takes back, delivered up to `within_hours` before.
 
-    Charges and reversals are kept as counts, by month of delivery, and a batch is matched with the months within
-    reach of it. Unlike a stream-to-stream join, this also finds the pairs of files that arrive out of order, and
-    many copies of one trip cost one row.
+    Charges and reversals are kept as counts, by month of delivery, and a batch is matched with those delivered within
+    reach of it. Unlike a stream-to-stream join, this also finds the pairs of files that arrive out of order, and many
+    copies of one trip cost one row.
     """
 
     def __init__(self, spark: SparkSession, folder: str, within_hours: int = 14 * 24):
@@ -39,16 +39,22 @@ class FareReversals(StreamJob):
         entries = materialize(count_deliveries(rows).withColumns(labels))
         self._entries.append(batch, entries)
 
-        days = [day for (day,) in entries.select(F.to_date("delivered_at")).distinct().collect()]
-        months = self._months_in_reach(days)
-        charges = self._entries.read([("charge", month) for month in months])
-        reversals = self._entries.read([("reversal", month) for month in months])
+        charges, reversals = self._in_reach_of(entries)
         is_new = F.col("batch") == batch
         pairs = match_reversals(charges, broadcast_if_small(reversals.where(is_new)), self.within_hours).union(
             match_reversals(charges.where(is_new), broadcast_if_small(reversals.where(~is_new)), self.within_hours)
         )
         self.table.append(batch, repeat_rows(pairs, "pairs"))
 
-    def _months_in_reach(self, days: list[date]) -> set[date]:
-        reach = self.within_hours // 24 + 1
-        return {(day + timedelta(days=offset)).replace(day=1) for day in days for offset in range(-reach, reach + 1)}
+    def _in_reach_of(self, entries: DataFrame) -> list[DataFrame]:
+        """The stored charges, and the stored reversals, that were delivered close enough to pair with `entries`."""
+        first, last = entries.selectExpr("date(min(delivered_at))", "date(max(delivered_at))").first()
+        if first is None:
+            return [entries, entries]
+        reach = timedelta(days=self.within_hours // 24 + 1)
+        first, last = first - reach, last + reach
+        months = {day.replace(day=1) for day in days_from(first, last)}
+        return [
+            self._entries.read([(kind, month) for month in months]).where(within_days("delivered_at", first, last))
+            for kind in ("charge", "reversal")
+        ]

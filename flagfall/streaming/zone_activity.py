@@ -38,6 +38,7 @@ class HourlyZoneCounts(StreamJob):
         on_time = rows.where("reason IS NULL").withColumns(
             {"month": month_start("pickup_ts"), "hour_start": hour_start("pickup_ts")}
         )
+        # The batch is read twice, which costs less than storing all of it for the few rows that are set aside.
         self._set_aside.append(batch, rows.where("reason IS NOT NULL"))
         totals = materialize(total_trips(on_time, *key))
         self.table.merge(batch, totals, lambda old, new: add_totals(old.unionByName(new), *key))

@@ -29,7 +29,11 @@ class FenceRule:
     hi: float = 0.6
     k: float = 1.5
 
-    def bounds(self, q_lo: ColumnOrName, q_hi: ColumnOrName) -> dict[str, Column]:
+    @property
+    def fractions(self) -> dict[str, float]:
+        return {"q_lo": self.lo, "q_hi": self.hi}
+
+    def bounds(self, q_lo: ColumnOrName = "q_lo", q_hi: ColumnOrName = "q_hi") -> dict[str, Column]:
         """The columns `lower_bound` and `upper_bound`."""
         q_lo, q_hi = as_column(q_lo), as_column(q_hi)
         margin = (q_hi - q_lo) * float(self.k)

@@ -10,7 +10,7 @@ from flagfall.graph.iteration import nodes_of
 from flagfall.graph.pagerank import pagerank
 from flagfall.graph.paths import cheapest_paths
 from flagfall.graph.triangles import triangle_counts
-from flagfall.operators.quantiles import exact_quantiles
+from flagfall.operators.quantiles import WIDE_BANDS, exact_quantiles
 from flagfall.operators.routes import route_counts, timed_trips
 from flagfall.sources.workspace import materialize
 
@@ -50,7 +50,7 @@ def zone_flow_components(trips: DataFrame, one_in: int = 20) -> DataFrame:
 
 def zone_fastest_paths(trips: DataFrame, min_trips: int = 3) -> DataFrame:
     """The least travel time between all locations over legs: routes with `min_trips`, at their median duration."""
-    medians = exact_quantiles(timed_trips(trips.where(_LEAVES_ZONE)), "seconds", {"cost": 0.5}, ROUTE)
+    medians = exact_quantiles(timed_trips(trips.where(_LEAVES_ZONE)), "seconds", {"cost": 0.5}, ROUTE, WIDE_BANDS)
     legs = medians.where(F.col("count") >= min_trips).select(*ROUTE, "cost").toDF("src", "dst", "cost")
     return cheapest_paths(legs).toDF("from_location_id", "to_location_id", "total_seconds", "legs")
 

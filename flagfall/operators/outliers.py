@@ -10,7 +10,7 @@ from flagfall.fleets import ROUTE
 from flagfall.functions.fences import NARROW_FENCES, QUARTILE_FENCES, FenceRule, anomaly_label
 from flagfall.functions.rules import EXPENSIVE_FARE, SHORT_MILES, has_route, is_expensive_short
 from flagfall.operators.joins import broadcast_if_small
-from flagfall.operators.quantiles import fences_of_counts, quantile_fences
+from flagfall.operators.quantiles import WIDE_BANDS, quantile_fences, quantiles_of_counts
 from flagfall.operators.zones import look_up_zone
 from flagfall.sources.workspace import materialize
 
@@ -18,7 +18,8 @@ from flagfall.sources.workspace import materialize
 def fare_rate_fences(rates: DataFrame, rule: FenceRule = NARROW_FENCES) -> DataFrame:
     """Each fleet's exact fences over all its rates, with the number of trips below and above them."""
     counts = materialize(rates.groupBy("taxi_type", "fare_per_mile").count())
-    fences = fences_of_counts(counts, "fare_per_mile", ["taxi_type"], rule).withColumnRenamed("count", "trip_count")
+    quantiles = quantiles_of_counts(counts, "fare_per_mile", rule.fractions, ["taxi_type"])
+    fences = quantiles.withColumns(rule.bounds()).withColumnRenamed("count", "trip_count")
     return (
         counts.join(broadcast_if_small(materialize(fences)), "taxi_type")
         .groupBy(*fences.columns)
@@ -33,7 +34,7 @@ def route_fare_outliers(rates: DataFrame, min_trips: int = 20, rule: FenceRule =
     """Trips whose rate lies outside the fences of their fleet and route, on routes with at least `min_trips`."""
     group = ["taxi_type", *ROUTE]
     routed = materialize(rates.where(has_route()).select(*group, "pickup_ts", "fare_per_mile"))
-    fences = quantile_fences(routed, "fare_per_mile", group, rule).where(F.col("count") >= min_trips)
+    fences = quantile_fences(routed, "fare_per_mile", group, rule, WIDE_BANDS).where(F.col("count") >= min_trips)
     return (
         routed.join(broadcast_if_small(materialize(fences.select(*group, "lower_bound", "upper_bound"))), group)
         .withColumn("anomaly", anomaly_label("fare_per_mile"))

@@ -17,16 +17,22 @@ from flagfall.functions.fences import NARROW_FENCES, FenceRule, quantile_positio
 from flagfall.functions.numbers import signed_log
 from flagfall.operators.joins import join_null_safe
 
-# Bands are a thousandth wide around zero, and a thousandth of their value further out.
-_BANDS_PER_UNIT = 1000
+# The width of a band as a share of its values. It changes the work, never the result: narrow bands suit a few huge
+# groups, and wide bands keep the table of bands short when there are many groups.
+NARROW_BANDS = 0.001
+WIDE_BANDS = 0.1
 
 
 def quantiles_of_counts(
-    counts: DataFrame, column: str, fractions: Mapping[str, float], by: Sequence[str] = ()
+    counts: DataFrame,
+    column: str,
+    fractions: Mapping[str, float],
+    by: Sequence[str] = (),
+    band_width: float = NARROW_BANDS,
 ) -> DataFrame:
     """Like `exact_quantiles`, for a table with one row per group and non-null value, and its frequency in `count`."""
     positions = {name: quantile_position("_total", fraction) for name, fraction in fractions.items()}
-    band = F.floor(signed_log(F.nanvl(column, F.lit(math.inf))) * _BANDS_PER_UNIT)
+    band = F.floor(signed_log(F.nanvl(column, F.lit(math.inf))) / band_width)
     banded = counts.select(*by, column, "count", band.alias("_band"))
 
     group = Window.partitionBy(*by)
@@ -53,20 +59,20 @@ def quantiles_of_counts(
     )
 
 
-def exact_quantiles(df: DataFrame, column: str, fractions: Mapping[str, float], by: Sequence[str] = ()) -> DataFrame:
+def exact_quantiles(
+    df: DataFrame, column: str, fractions: Mapping[str, float], by: Sequence[str] = (), band_width: float = NARROW_BANDS
+) -> DataFrame:
     """Per group, the `count` n of non-null values and, under each name, the value at position `ceil(fraction * n)`."""
     counts = df.where(F.isnotnull(column)).groupBy(*by, column).count()
-    return quantiles_of_counts(counts, column, fractions, by)
+    return quantiles_of_counts(counts, column, fractions, by, band_width)
 
 
-def fences_of_counts(
-    counts: DataFrame, column: str, by: Sequence[str] = (), rule: FenceRule = NARROW_FENCES
+def quantile_fences(
+    df: DataFrame,
+    column: str,
+    by: Sequence[str] = (),
+    rule: FenceRule = NARROW_FENCES,
+    band_width: float = NARROW_BANDS,
 ) -> DataFrame:
-    """Like `quantile_fences`, for values that are already counted."""
-    quantiles = quantiles_of_counts(counts, column, {"q_lo": rule.lo, "q_hi": rule.hi}, by)
-    return quantiles.withColumns(rule.bounds("q_lo", "q_hi"))
-
-
-def quantile_fences(df: DataFrame, column: str, by: Sequence[str] = (), rule: FenceRule = NARROW_FENCES) -> DataFrame:
     """Per group: (count, q_lo, q_hi, lower_bound, upper_bound). Without groups or values, one row of null bounds."""
-    return fences_of_counts(df.where(F.isnotnull(column)).groupBy(*by, column).count(), column, by, rule)
+    return exact_quantiles(df, column, rule.fractions, by, band_width).withColumns(rule.bounds())

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from flagfall.fleets import ROUTE
 from flagfall.functions.rules import duration_seconds, has_route
 from flagfall.functions.times import month_start
-from flagfall.operators.quantiles import exact_quantiles
+from flagfall.operators.quantiles import WIDE_BANDS, exact_quantiles
 from flagfall.operators.ranking import top_k
 from flagfall.operators.totals import count_trip_ends, count_trips, trip_ends
 from flagfall.operators.zones import enrich_trips
@@ -45,7 +45,7 @@ def route_travel_times(trips: DataFrame) -> DataFrame:
     measures = timed_trips(trips).selectExpr(
         *ROUTE, "stack(2, true, double(seconds), false, trip_distance) AS (is_time, value)"
     )
-    quantiles = exact_quantiles(measures, "value", {"median": 0.5, "p90": 0.9}, [*ROUTE, "is_time"])
+    quantiles = exact_quantiles(measures, "value", {"median": 0.5, "p90": 0.9}, [*ROUTE, "is_time"], WIDE_BANDS)
     return quantiles.groupBy(*ROUTE).agg(
         F.expr("max(count) AS trip_count"),
         F.expr("bigint(max(median) FILTER (WHERE is_time)) AS median_seconds"),

@@ -106,4 +106,4 @@ def test_zone_communities_are_as_good_as_greedy_merging(spark, small_dir):
 def test_two_cliques_with_a_bridge_are_two_communities(spark):
     edges = [(a, b, 1) for clique in ((1, 2, 3, 4), (5, 6, 7, 8)) for a, b in combinations(clique, 2)] + [(4, 5, 1)]
     found = communities(frame(spark, edges, "src bigint, dst bigint, weight bigint"))
-    assert [community for _, community in rows_of(found)] == [1, 1, 1, 1, 5, 5, 5, 5]
+    assert [community for _, community in rows_of(found, "id", "community")] == [1, 1, 1, 1, 5, 5, 5, 5]

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from flagfall.functions.columns import ColumnOrName, as_column
-from flagfall.functions.numbers import DECIMAL_PATTERN, INTEGER_PATTERN, matches_whole
+from flagfall.functions.numbers import DECIMAL_PATTERN, INTEGER_PATTERN, matches_whole, parse_number
 
 # A quoted or a bare field with the comma behind it. Nothing backtracks, so very long fields are safe.
 _FIELD_PATTERN = '((?:"[^"]*+")++|[^,]*+),'
@@ -26,6 +26,14 @@ def field_value(field: ColumnOrName) -> Column:
     return F.when(field.isin("", '""'), None).when(is_quoted, inner).otherwise(field)
 
 
+def typed_field(field: ColumnOrName, data_type: str) -> Column:
+    """A field as `string`, `bigint` or `double`; null if it is empty or not of that type."""
+    if data_type == "string":
+        return field_value(field)
+    # A number has no quotes inside. Trimming them keeps the generated code small enough for the JVM to compile.
+    return parse_number(F.btrim(field, F.lit('"')), data_type)
+
+
 def value_type(value: ColumnOrName) -> Column:
     """The narrowest of `integer`, `double`, `timestamp` and `string` that fits a value; null for null."""
     value = as_column(value)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall.fleets import FLEETS, SOURCE_NUMBERS, TRIP_TYPES
-from flagfall.functions.csv_fields import field_value, split_fields, value_type
+from flagfall.functions.csv_fields import field_value, split_fields, typed_field, value_type
 from flagfall.functions.numbers import parse_number
 from flagfall.operators.joins import broadcast_if_small
 from flagfall.operators.zones import normalize_zones
@@ -108,8 +108,7 @@ def scan_trips_csv(files: CsvFiles, further: Mapping[str, str] | None = None) ->
         .withColumn("fields", split_fields("line"))
         # As a generator's output, the fields are split once even when later filters read them.
         .select("file", "taxi_type", F.inline(F.array(picked)))
-        .withColumns({name: field_value(name) for name in types})
-        .withColumns({name: parse_number(name, kind) for name, kind in types.items() if kind != "string"})
+        .withColumns({name: typed_field(name, data_type) for name, data_type in types.items()})
     )
 
 

@@ -22,6 +22,7 @@ from flagfall.operators.inspection import table_profile
 from flagfall.operators.passengers import solo_trip_share
 from flagfall.operators.volumes import daily_counts, peak_month, weekday_counts
 from flagfall.operators.zones import enrich_trips, normalize_zones
+from flagfall.sources.batch_table import BatchTable
 from flagfall.sources.csv_files import read_csv_files, scan_trips_csv, scan_zones_csv, unrecognised_files
 from flagfall.sources.json_results import ArrayResult, ResultFolder, Results, RunFolder
 from flagfall.sources.workspace import materialize
@@ -68,34 +69,34 @@ class ReportSettings:
 DEFAULT_SETTINGS = ReportSettings()
 
 
-@dataclass(frozen=True)
-class Digest:
-    """All that the report needs to know about the trips, as two stored tables of counts per fleet.
-
-    `routes` counts by both location ids. `days` counts by pickup day, passenger count, whether the trip is expensive
-    and short, and, for the trips of the fare chart, `fare_per_mile`.
-    """
-
-    routes: DataFrame
-    days: DataFrame
-
-
-def digest_trips(trips: DataFrame, settings: ReportSettings = DEFAULT_SETTINGS) -> Digest:
-    """Make the report's one pass over the trips. Only counts are shuffled and stored."""
+def digest_trips(trips: DataFrame, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The report's one pass over the trips: all that it needs to know about them, as a table of counts."""
     is_charted = F.expr(_IS_YELLOW) & within_month("pickup_ts", settings.year, settings.fare_month)
     keyed = trips.withColumns(
         {
+            "day": F.to_date("pickup_ts"),
             "is_expensive_short": is_expensive_short(),
             "fare_per_mile": F.when(is_charted & has_distance(settings.truncate), fare_rate()),
-            "day": F.to_date("pickup_ts"),
         }
     )
     by_day = ("day", "passenger_count", "is_expensive_short", "fare_per_mile")
     groups = keyed.groupingSets([["taxi_type", *ROUTE], ["taxi_type", *by_day]], "taxi_type", *ROUTE, *by_day)
-    counts = materialize(groups.agg(F.count("*").alias("trip_count"))).selectExpr(
-        "*", "cast(day AS timestamp_ntz) AS pickup_ts", "cast(NULL AS timestamp_ntz) AS dropoff_ts"
-    )
-    return Digest(routes=counts.where("day IS NULL"), days=counts.where("day IS NOT NULL"))
+    return groups.agg(F.count("*").alias("trip_count"))
+
+
+class Digest:
+    """The two halves of a stored `digest_trips`. The operators take either as trips that are already counted.
+
+    `routes` counts each fleet's trips by both location ids. `days` counts them by pickup day, passenger count,
+    whether they are expensive and short, and, for those of the fare chart, `fare_per_mile`.
+    """
+
+    def __init__(self, counts: DataFrame):
+        as_trips = counts.selectExpr(
+            "*", "cast(day AS timestamp_ntz) AS pickup_ts", "cast(NULL AS timestamp_ntz) AS dropoff_ts"
+        )
+        self.routes = as_trips.where("day IS NULL")
+        self.days = as_trips.where("day IS NOT NULL")
 
 
 def report_results(digest: Digest, zones: DataFrame, settings: ReportSettings = DEFAULT_SETTINGS) -> Results:
@@ -135,12 +136,17 @@ def run_report(
 ) -> RunFolder:
     """Validate normalised records, publish whatever `run` still lacks, and mark it complete.
 
+    The digest of the trips is kept with the run. A restart therefore does not count them again, and its results agree
+    with those already published even if more trips have arrived since.
+
     `fleet_columns` tells the summary which columns each taxi type has, if not all of them.
     """
     run.begin(asdict(settings))
     if not run.is_complete():
         trips = keep_valid(records, settings.truncate)
-        digest = digest_trips(trips, settings)
+        stored = BatchTable(records.sparkSession, (run.location / "_digest").uri)
+        stored.append(1, digest_trips(trips, settings))
+        digest = Digest(stored.read())
         run.publish(report_results(digest, zones, settings))
         enriched = {
             taxi_type: enrich_trips(trips.where(F.col("taxi_type") == taxi_type).select(*map(quoted, columns)), zones)

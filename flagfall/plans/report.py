@@ -6,6 +6,7 @@ from flagfall.fleets import FLEETS
 from flagfall.jobs import chart_results as charts
 from flagfall.jobs.report import (
     DEFAULT_SETTINGS,
+    Digest,
     digest_trips,
     published_row_counts,
     read_report,
@@ -61,8 +62,8 @@ TRIP_REPORT_SQL = WITH_TRIPS + REPORT_RECORDS
 
 def sink_json_results(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish just the twelve results, without the report's summary, and count the records written to each."""
-    results = report_results(digest_trips(load_trips(spark, data_dir)), load_zones(spark, data_dir))
-    return published_row_counts(publish(spark, results, output_dir))
+    digest = Digest(materialize(digest_trips(load_trips(spark, data_dir))))
+    return published_row_counts(publish(spark, report_results(digest, load_zones(spark, data_dir)), output_dir))
 
 
 SINK_JSON_RESULTS_SQL = f"""

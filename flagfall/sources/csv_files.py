@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from flagfall.fleets import FLEETS, SOURCE_NUMBERS, TRIP_TYPES
 from flagfall.functions.csv_fields import field_value, split_fields, typed_field, value_type
-from flagfall.functions.numbers import parse_number
 from flagfall.operators.joins import broadcast_if_small
 from flagfall.operators.zones import normalize_zones
 from flagfall.sources.workspace import materialize

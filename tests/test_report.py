@@ -64,7 +64,7 @@ def test_the_summary_describes_each_fleet(finished):
     assert [share["solo_pct"] for share in load(finished, "summary/solo_share")] == [66.67]
 
 
-def test_a_stopped_run_is_finished_without_touching_finished_results(spark, tmp_path, finished):
+def test_a_stopped_run_is_finished_as_it_began_though_more_trips_have_come(spark, tmp_path, finished):
     stopped = RunFolder(spark, str(tmp_path))
     with stopped_before("top5.json"):
         report(spark, stopped)
@@ -75,7 +75,7 @@ def test_a_stopped_run_is_finished_without_touching_finished_results(spark, tmp_
     # A made-up remnant of a write that was cut off.
     (stopped.location / DEFAULT_SETTINGS.fare_result / "part-0.json").write_text('{"fare_per_mile": 1')
 
-    resumed = report(spark, RunFolder(spark, str(tmp_path), stopped.run_id))
+    resumed = report(spark, RunFolder(spark, str(tmp_path), stopped.run_id), rows=ROWS * 2)
     assert resumed.is_complete() and written.items() <= files_of(resumed).items()
     assert rows_of(read_report(resumed)) == rows_of(read_report(finished))
 

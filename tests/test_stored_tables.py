@@ -1,3 +1,4 @@
+import os
 from datetime import date, datetime
 
 import pytest
@@ -15,7 +16,7 @@ from tests.stops import stopped_before
 
 
 def test_a_batch_is_applied_whole_and_once(spark, tmp_path):
-    table = BatchTable(spark, str(tmp_path), ["kind"])
+    table = BatchTable(spark, os.path.relpath(tmp_path / "année 2023"), ["kind"])
 
     def rows(*values):
         return frame(spark, values, "kind string, x int")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flagfall.operators.joins import broadcast_if_small
+from flagfall.operators.joins import MAX_FILE_LIST_BYTES, broadcast_if_small
 from flagfall.operators.volumes import daily_counts
 from flagfall.operators.zones import with_pickup_borough
 from flagfall.sources.batch_table import BatchTable
@@ -16,7 +16,7 @@ _DAILY_SCHEMA = "pickup_date date, borough string, trip_count bigint"
 
 def _latest_versions(resent: DataFrame) -> DataFrame:
     versions = resent.groupBy("source_file").agg(F.max("delivered_at").alias("delivered_at"))
-    return broadcast_if_small(materialize(versions))
+    return broadcast_if_small(materialize(versions), MAX_FILE_LIST_BYTES)
 
 
 def apply_versions(original: DataFrame, resent: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall.operators.cleaning import keep_valid
-from flagfall.operators.joins import broadcast_if_small
+from flagfall.operators.joins import MAX_FILE_LIST_BYTES, broadcast_if_small
 from flagfall.sources.batch_table import BatchTable
 from flagfall.sources.workspace import materialize
 
@@ -46,7 +46,7 @@ class FileLoader:
         count = new_files.count()
         if count or run == 1:
             load = f"load-{run}-{uuid.uuid4().hex}"
-            trips = keep_valid(records).join(broadcast_if_small(new_files), FILE_KEY, "semi")
+            trips = keep_valid(records).join(broadcast_if_small(new_files, MAX_FILE_LIST_BYTES), FILE_KEY, "semi")
             trips.drop("pickup_text", "dropoff_text").write.parquet(f"{self._trips_dir}/{load}")
             self._ledger.append(run, new_files.withColumns({"loaded_in_run": F.lit(run), "load": F.lit(load)}))
         return count

@@ -30,7 +30,8 @@ def fit_weekly_rates(hourly: DataFrame, first: date, last: date, prior_trips: fl
     of the week reaches in one week out of ten, plus `prior_trips`.
     """
     weekdays = Counter(day.weekday() for day in days_from(first, last))
-    ceiling = f"2 * zeroifnull(get(weeks, {weekdays.total() // 70})) + {prior_trips!r}D"
+    week_count = weekdays.total() // 7
+    ceiling = f"2 * zeroifnull(get(weeks, {week_count // 10})) + {prior_trips!r}D"
     weekly = materialize(
         hourly.where(F.col("day").between(first, last))
         .groupBy("pu_location_id", F.weekday("day").alias("weekday"), "hour")

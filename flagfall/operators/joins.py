@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from flagfall.functions.columns import quoted
 
 MAX_BROADCAST_BYTES = 10 * 1024 * 1024
+# A table with one row per file may be larger, a few million files: the alternative is to shuffle all their rows.
+MAX_FILE_LIST_BYTES = 64 * 1024 * 1024
 
 
 def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:

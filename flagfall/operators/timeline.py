@@ -30,10 +30,8 @@ def busiest_span_per_zone(trips: DataFrame, span_seconds: int = HOUR) -> DataFra
     )
     block = window_by("pu_location_id", "block").orderBy("second")
     # Spark sums a sliding frame afresh for every row; the difference of two running sums takes one pass.
-    to_end, to_start = (
-        F.sum("trip_count").over(block.rangeBetween(Window.unboundedPreceding, reach))
-        for reach in (span_seconds - 1, 0)
-    )
+    to_end = F.sum("trip_count").over(block.rangeBetween(Window.unboundedPreceding, span_seconds - 1))
+    to_start = F.sum("trip_count").over(block.rowsBetween(Window.unboundedPreceding, 0))
     return (
         _in_day_blocks(per_second, behind=span_seconds - 1)
         .withColumn("in_span", to_end - to_start + F.col("trip_count"))
@@ -56,9 +54,10 @@ def peak_concurrent_trips(trips: DataFrame) -> DataFrame:
     added afterwards from one row per day.
     """
     per_second = count_trip_ends(trip_ends(trips.where("dropoff_ts > pickup_ts")), "taxi_type", "ts")
+    day_so_far = window_by("taxi_type", "pickup_date").orderBy("ts").rowsBetween(Window.unboundedPreceding, 0)
     daily = (
         per_second.withColumns({"pickup_date": F.to_date("ts"), "change": F.expr("pickups - dropoffs")})
-        .withColumn("running", F.sum("change").over(window_by("taxi_type", "pickup_date").orderBy("ts")))
+        .withColumn("running", F.sum("change").over(day_so_far))
         .groupBy("taxi_type", "pickup_date")
         .agg(
             F.sum("change").alias("change"),

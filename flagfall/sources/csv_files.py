@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from flagfall.fleets import FLEETS, SOURCE_NUMBERS, TRIP_TYPES
 from flagfall.functions.csv_fields import field_value, split_fields, typed_field, value_type
-from flagfall.operators.joins import broadcast_if_small
+from flagfall.operators.joins import MAX_FILE_LIST_BYTES, broadcast_if_small
 from flagfall.operators.zones import normalize_zones
 from flagfall.sources.workspace import materialize
 
@@ -33,6 +33,9 @@ class CsvFiles:
 
 def read_csv_files(spark: SparkSession, pattern: str | list[str]) -> CsvFiles:
     """Open all files that match a folder, a glob or a list of them. Only first splits are read for the headers."""
+    # With a separator that no line can contain, the reader only drops each file's header and its blank lines.
+    lines = spark.read.schema("line string").csv(pattern, header=True, sep="\n", quote="", recursiveFileLookup=True)
+    # Headers are listed second, so that a file which lands just now cannot have lines without a header.
     headers = (
         spark.read.text(pattern, recursiveFileLookup=True)
         .where("_metadata.file_block_start = 0")
@@ -40,8 +43,6 @@ def read_csv_files(spark: SparkSession, pattern: str | list[str]) -> CsvFiles:
         .groupBy("file")
         .agg(F.min_by("value", "line_no").alias("header"))
     )
-    # With a separator that no line can contain, the reader only drops each file's header and its blank lines.
-    lines = spark.read.schema("line string").csv(pattern, header=True, sep="\n", quote="", recursiveFileLookup=True)
     return CsvFiles(materialize(headers), lines.selectExpr("_metadata.file_path AS file", "line"))
 
 
@@ -51,9 +52,8 @@ def csv_files_from_lines(numbered: DataFrame) -> CsvFiles:
     headers = materialize(
         lines.groupBy("file").agg(F.min_by("line", "line_no").alias("header"), F.min("line_no").alias("header_no"))
     )
-    below = lines.join(broadcast_if_small(headers.drop("header")), "file").where(
-        "line_no > header_no AND trim(line) != ''"
-    )
+    header_numbers = broadcast_if_small(headers.drop("header"), MAX_FILE_LIST_BYTES)
+    below = lines.join(header_numbers, "file").where("line_no > header_no AND trim(line) != ''")
     return CsvFiles(headers.drop("header_no"), below.select("file", "line"))
 
 
@@ -103,7 +103,7 @@ def scan_trips_csv(files: CsvFiles, further: Mapping[str, str] | None = None) ->
     layouts = trip_layouts(files, further).where("taxi_type IS NOT NULL").drop("header")
     picked = F.struct(*(F.get("fields", name).alias(name) for name in types))
     return (
-        files.lines.join(broadcast_if_small(layouts), "file")
+        files.lines.join(broadcast_if_small(layouts, MAX_FILE_LIST_BYTES), "file")
         .withColumn("fields", split_fields("line"))
         # As a generator's output, the fields are split once even when later filters read them.
         .select("file", "taxi_type", F.inline(F.array(picked)))

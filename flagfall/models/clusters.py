@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flagfall.models.features import in_repeatable_order
 from flagfall.operators.totals import count_trips
 from flagfall.sources.workspace import materialize
 
@@ -30,10 +31,12 @@ def demand_profiles(trips: DataFrame, min_trips: int = 20) -> DataFrame:
 def cluster_profiles(profiles: DataFrame, k: int = 4, restarts: int = 3) -> DataFrame:
     """Divide `demand_profiles` into `k` clusters with k-means, keeping the best of several seeded starts.
 
-    A cluster is named after its smallest location id. Sorting the input makes the seeded starts repeatable.
+    A cluster is named after its smallest location id. There are fewer clusters only if fewer profiles differ.
     """
-    profiles = materialize(profiles.orderBy("pu_location_id")).withColumn("features", array_to_vector("profile"))
-    k = profiles.select("profile").distinct().limit(k).count()
+    stored = materialize(profiles)
+    count, different = stored.selectExpr("count(*)", "count(DISTINCT profile)").first()
+    profiles = in_repeatable_order(stored, count).withColumn("features", array_to_vector("profile"))
+    k = min(k, different)
     if k < 2:
         only_cluster = profiles.selectExpr("min(pu_location_id)").scalar().alias("cluster_id")
         return profiles.select("pu_location_id", "trip_count", only_cluster, F.lit(0.0).alias("centre_distance"))

@@ -5,12 +5,20 @@ import math
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.fleets import ROUTE
 from flagfall.functions.rules import duration_seconds
-from flagfall.models.features import MAX_SECONDS, MIN_SECONDS, category_hasher, cell_weight, is_weekend, plausible_trips
+from flagfall.models.features import (
+    MAX_SECONDS,
+    MIN_SECONDS,
+    category_hasher,
+    cell_weight,
+    in_repeatable_order,
+    is_weekend,
+    plausible_trips,
+)
 from flagfall.sources.workspace import materialize
 
 _CATEGORIES = ("taxi_type", *ROUTE, "_time_slot", "_distance_band")
@@ -28,6 +36,11 @@ def _with_features(trips: DataFrame) -> DataFrame:
     )
 
 
+def _steady_mean(value: Column) -> Column:
+    """A mean over whole millionths, which add up to the same in any order."""
+    return F.avg(F.rint(value * 1e6)) / 1e6
+
+
 def fit_duration_model(trips: DataFrame, ridge: float = 10.0) -> PipelineModel:
     """Fit a ridge regression of log duration on log distance, fleet, zones and time of day to the plausible trips.
 
@@ -38,8 +51,8 @@ def fit_duration_model(trips: DataFrame, ridge: float = 10.0) -> PipelineModel:
         _with_features(plausible_trips(trips))
         .groupBy(*_CATEGORIES)
         .agg(
-            F.avg("_log_miles").alias("_log_miles"),
-            F.avg(F.log(duration_seconds())).alias("label"),
+            _steady_mean(F.col("_log_miles")).alias("_log_miles"),
+            _steady_mean(F.log(duration_seconds())).alias("label"),
             cell_weight(limit=100).alias("weight"),
         )
     )
@@ -48,7 +61,7 @@ def fit_duration_model(trips: DataFrame, ridge: float = 10.0) -> PipelineModel:
         "double(id) AS _log_miles", f"id + ln({_PRIOR_SECONDS_PER_MILE}) AS label", "1D AS weight"
     )
     cells = averages.unionByName(prior, allowMissingColumns=True)
-    (total_weight,) = cells.selectExpr("sum(weight)").first()
+    count, total_weight = cells.selectExpr("count(*)", "sum(cast(weight AS decimal(28, 6)))").first()
     stages = [
         category_hasher(_CATEGORIES, "_categories", size=1024),
         VectorAssembler(inputCols=["_log_miles", "_categories"], outputCol="_features"),
@@ -57,11 +70,11 @@ def fit_duration_model(trips: DataFrame, ridge: float = 10.0) -> PipelineModel:
             predictionCol="_log_seconds",
             weightCol="weight",
             solver="normal",
-            regParam=ridge / total_weight,
+            regParam=ridge / float(total_weight),
             standardization=False,
         ),
     ]
-    return Pipeline(stages=stages).fit(cells)
+    return Pipeline(stages=stages).fit(in_repeatable_order(cells, count))
 
 
 def predict_durations(model: PipelineModel, trips: DataFrame) -> DataFrame:

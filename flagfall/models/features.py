@@ -14,6 +14,8 @@ MAX_MILES = 100
 MIN_SECONDS = 60
 MAX_SECONDS = 3 * 3600
 
+_ROWS_PER_TASK = 50_000
+
 
 def plausible_trips(trips: DataFrame) -> DataFrame:
     """Trips whose distance and duration could be real."""
@@ -33,6 +35,11 @@ def cell_weight(limit: float) -> Column:
     return F.expr(f"count(*) / (1 + count(*) / {limit!r}D)")
 
 
+def in_repeatable_order(table: DataFrame, row_count: int) -> DataFrame:
+    """Lay out a table by its values alone. Seeded starts and floating-point sums of a fit depend on the layout."""
+    return table.repartition(row_count // _ROWS_PER_TASK + 1, *table.columns).sortWithinPartitions(*table.columns)
+
+
 def category_hasher(columns: Sequence[str], output: str, size: int) -> FeatureHasher:
     """One-hot encoding by hashing: it needs no vocabulary, has a fixed size and accepts null and unseen values."""
     return FeatureHasher(inputCols=list(columns), categoricalCols=list(columns), outputCol=output, numFeatures=size)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions.rules import party
-from flagfall.models.features import category_hasher, cell_weight, is_weekend
+from flagfall.models.features import category_hasher, cell_weight, in_repeatable_order, is_weekend
 from flagfall.sources.workspace import materialize
 
 _CATEGORIES = ("taxi_type", "pu_location_id", "_hour", "_is_weekend")
@@ -40,7 +40,7 @@ def fit_solo_model(trips: DataFrame, ridge: float = 4.0) -> PipelineModel:
     # One example of each class (Laplace's rule) keeps the model defined when a class, or everything, is missing.
     prior = trips.sparkSession.range(2, numPartitions=1).selectExpr("double(id) AS label", "1D AS weight")
     cells = shares.unionByName(prior, allowMissingColumns=True)
-    (total_weight,) = cells.selectExpr("sum(weight)").first()
+    count, total_weight = cells.selectExpr("count(*)", "sum(cast(weight AS decimal(28, 6)))").first()
     classifier = LogisticRegression(
         featuresCol="_features",
         probabilityCol="_chances",
@@ -48,10 +48,11 @@ def fit_solo_model(trips: DataFrame, ridge: float = 4.0) -> PipelineModel:
         rawPredictionCol="",
         weightCol="weight",
         family="binomial",
-        regParam=ridge / total_weight,
+        regParam=ridge / float(total_weight),
         standardization=False,
     )
-    return Pipeline(stages=[category_hasher(_CATEGORIES, "_features", size=4096), classifier]).fit(cells)
+    stages = [category_hasher(_CATEGORIES, "_features", size=4096), classifier]
+    return Pipeline(stages=stages).fit(in_repeatable_order(cells, count))
 
 
 def predict_solo(model: PipelineModel, trips: DataFrame) -> DataFrame:

@@ -71,6 +71,11 @@ def test_unmatched_and_null_ids_keep_their_trips(spark):
     assert rows_of(enriched, "pickup_borough", "dropoff_borough") == [("Unknown", "East"), *[(None, "East")] * 2]
 
 
+def test_a_key_listed_twice_in_the_lookup_doubles_its_trips(spark):
+    lookup = zones(spark, {1: "East"}).union(zones(spark, {1: "West"}))
+    assert values_of(enrich_trips(trips(spark, [trip()]), lookup), "pickup_borough") == ["East", "West"]
+
+
 def test_a_lookup_without_its_columns_is_refused(spark):
     with pytest.raises(ValueError, match="zone_name"):
         normalize_zones(frame(spark, [], "LocationID int, Borough string, service_zone string"))

@@ -66,6 +66,13 @@ def test_predictions_need_no_training_trips_and_ignore_the_outcome(spark):
     assert chances == pytest.approx([0.5, 0.5])
 
 
+def test_a_fit_does_not_depend_on_how_its_input_is_split(spark, small_dir):
+    table = load_trips(spark, small_dir)
+    models = (duration.fit_duration_model(layout) for layout in (table, table.repartition(3)))
+    first, second = (model.stages[-1].coefficients for model in models)
+    assert first == second
+
+
 def test_unknown_parties_are_counted_by_the_habit_of_their_zone(spark):
     known = [trip(pu_location_id=1, passenger_count=1.0)] * 400 + [trip(pu_location_id=2, passenger_count=3.0)] * 400
     table = trips(spark, known + [trip(pu_location_id=1, passenger_count=count) for count in (None, 0.0)] * 100)

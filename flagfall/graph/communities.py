@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions.numbers import hashed_fraction
-from flagfall.sources.workspace import materialize
+from flagfall.sources.workspace import discard, materialize, supersede
 
 # If all nodes moved at once, neighbours could swap places for ever.
 _MOVING_SHARE = 0.8
@@ -25,8 +25,9 @@ def communities(edges: DataFrame, min_gain: float = 0.005) -> DataFrame:
     members, best, boldness = materialize(graph.singletons()), -1.0, 1.0
     for number in count():
         merged = materialize(graph.merge_communities(members, hashed_fraction(number, "community") <= boldness))
-        moved = materialize(graph.move_nodes(merged, hashed_fraction(number, "id") <= boldness * _MOVING_SHARE))
+        moved = supersede(merged, graph.move_nodes(merged, hashed_fraction(number, "id") <= boldness * _MOVING_SHARE))
         gain = graph.modularity(moved) - best
+        discard(members if gain > 0 else moved)
         if gain > 0:
             members, best = moved, best + gain
         if gain < -min_gain and boldness > _MIN_BOLDNESS:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flagfall.graph.iteration import nodes_of, until_stable
 from flagfall.operators.joins import broadcast_if_small
-from flagfall.sources.workspace import materialize
+from flagfall.sources.workspace import materialize, supersede
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,7 +20,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges.where("src != dst").selectExpr("greatest(src, dst) AS id", "least(src, dst) AS parent").distinct()
     )
     while not _only_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
+        links = supersede(links, _large_star(links))
+        links = supersede(links, _small_star(links))
     return links.selectExpr("explode(array(id, parent)) AS id", "parent AS component").distinct()
 
 

@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from flagfall.sources.workspace import materialize
+from flagfall.sources.workspace import supersede
 
 
 def nodes_of(edges: DataFrame) -> DataFrame:
@@ -17,9 +17,10 @@ def until_stable(state: DataFrame, step: Callable[[DataFrame], DataFrame], steps
 
     The state is stored after every few steps, which keeps plans short and limits what a lost executor costs.
     """
+    stored = None
     while True:
         for _ in range(steps_per_pass):
             state = step(state)
-        state = materialize(state)
+        state = stored = supersede(stored, state)
         if state.where("changed").isEmpty():
             return state.drop("changed")

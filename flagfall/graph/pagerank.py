@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from flagfall.graph.iteration import nodes_of
 from flagfall.operators.joins import broadcast_if_small
-from flagfall.sources.workspace import materialize
+from flagfall.sources.workspace import materialize, supersede
 
 _STEPS_PER_PASS = 8
 _STEP_PAIRS = list(combinations_with_replacement(range(_STEPS_PER_PASS), 2))
@@ -25,13 +25,13 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     """
     arcs = _arcs(edges, damping)
     trails = arcs.where("is_own").selectExpr("id", f"array({1 / (1 - damping)!r}D) AS trail")
-    small_arcs, previous_change, blending = broadcast_if_small(arcs), math.inf, True
+    small_arcs, stored, previous_change, blending = broadcast_if_small(arcs), None, math.inf, True
     moves = [f"(trail[{step + 1}] - trail[{step}])" for step in range(_STEPS_PER_PASS)]
     products = ", ".join(f"sum({moves[i]} * {moves[j]})" for i, j in _STEP_PAIRS)
     while True:
         for step in range(_STEPS_PER_PASS):
             trails = _step(trails, small_arcs, step)
-        trails = materialize(trails)
+        trails = stored = supersede(stored, trails)
         total, change, inner_products = trails.selectExpr(
             f"coalesce(sum(trail[{_STEPS_PER_PASS}]), 1)", f"zeroifnull(sum(abs({moves[-1]})))", f"array({products})"
         ).first()

@@ -12,13 +12,17 @@ MAX_BROADCAST_BYTES = 10 * 1024 * 1024
 MAX_FILE_LIST_BYTES = 64 * 1024 * 1024
 
 
+def is_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Whether the files of a stored table are small enough for every executor to get a copy."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= max_bytes
+
+
 def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Mark a stored table for broadcast if its files are small; a larger one is shuffled like any other.
 
     In the shuffled join, Spark's adaptive execution splits the partitions of hot keys.
     """
-    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return F.broadcast(df) if size <= max_bytes else df
+    return F.broadcast(df) if is_small(df, max_bytes) else df
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

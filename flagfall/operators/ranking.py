@@ -29,11 +29,11 @@ def with_row_index(df: DataFrame, order_by: Sequence[str], name: str) -> DataFra
     """Number all rows from 0 in ascending order, without gaps.
 
     Rows are range-partitioned and numbered within each range; each range then adds the sizes of the ranges before
-    it. A salt behind the sort key lets a run of equal rows span many ranges.
+    it. A salt behind the sort key lets a run of equal rows span many ranges. `df` must come from files without a
+    shuffle on the way, so that a repeated task gives each row the same salt; `materialize` any other table first.
     """
     ranged = materialize(
-        materialize(df)
-        .withColumn("_salt", F.monotonically_increasing_id())
+        df.withColumn("_salt", F.monotonically_increasing_id())
         .repartitionByRange(*order_by, "_salt")
         .sortWithinPartitions(*order_by)
         .withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})

@@ -1,9 +1,14 @@
-"""A Spark session for command-line runs. The library itself works in whatever session it is given."""
+"""A Spark session for command-line runs, and the one setting that the library needs of any session it is given."""
 
+import tempfile
 from collections.abc import Mapping
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+CHECKPOINT_DIR = "spark.checkpoint.dir"
+
 
 def build_session(
     app_name: str = "flagfall", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -14,3 +19,17 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The folder that every executor can reach. Only a local session may leave it unnamed; it is not changed."""
+    if named := spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir():
+        return named
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
+    return _folder_for_local_sessions()
+
+
+@cache
+def _folder_for_local_sessions() -> str:
+    return Path(tempfile.mkdtemp(prefix="flagfall-")).as_uri()

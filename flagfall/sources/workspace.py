@@ -1,29 +1,22 @@
 """Intermediate tables in the shared folder that the cluster names in `spark.checkpoint.dir`."""
 
-import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flagfall.session import checkpoint_dir
 from flagfall.sources.files import Location, TemporaryFolder
 
-CHECKPOINT_DIR = "spark.checkpoint.dir"
-
 _made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_scope")
+_folder_of: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> Location:
-    """The folder that every executor can reach. Only a local session may leave it unnamed."""
-    shared = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if spark.sparkContext.master.partition("[")[0] != "local":
-            raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="flagfall-"))
-        shared = spark.sparkContext.getCheckpointDir()
-    return Location(spark, shared)
+    return Location(spark, checkpoint_dir(spark))
 
 
 def default_output(spark: SparkSession, label: str) -> str:
@@ -33,30 +26,62 @@ def default_output(spark: SparkSession, label: str) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder in the shared folder. It lasts as long as the application or the `scratch_scope`."""
-    folder = TemporaryFolder(shared_folder(spark), f"flagfall-{label}")
-    _made_in_scope.get([]).append(folder)
-    return folder.location.uri
+    return _new_folder(spark, label).location.uri
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders and tables made inside the block at its end, for applications that keep running."""
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the scratch folders and tables made inside the block at its end.
+
+    The block gets a function that works like `materialize`, for a result that is to outlast it.
+    """
     folders: list[TemporaryFolder] = []
+    outer = _made_in_scope.get([])
+
+    def keep(df: DataFrame) -> DataFrame:
+        table = materialize(df)
+        folders.remove(_folder_of[table])
+        outer.append(_folder_of[table])
+        return table
+
     token = _made_in_scope.set(folders)
     try:
-        yield
+        yield keep
     finally:
         _made_in_scope.reset(token)
         for folder in folders:
             folder.remove()
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, *partition_by: str) -> DataFrame:
     """Compute `df` once, store it in the shared folder and return the stored table.
 
     The table survives lost executors and has no lineage. Unlike a checkpoint it is columnar, and Spark knows its true
     size when it plans a join.
     """
-    path = f"{scratch_folder(df.sparkSession, 'table')}/rows"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    folder = _new_folder(df.sparkSession, "table")
+    path = (folder.location / "rows").uri
+    df.write.parquet(path, partitionBy=list(partition_by))
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _folder_of[table] = folder
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free the space of tables that `materialize` returned and that nothing will read again."""
+    for table in tables:
+        _folder_of.pop(table).remove()
+
+
+def supersede(old: DataFrame | None, new: DataFrame) -> DataFrame:
+    """Store the next pass of an iteration, then discard the stored pass that it was made from, if there is one."""
+    table = materialize(new)
+    if old is not None:
+        discard(old)
+    return table
+
+
+def _new_folder(spark: SparkSession, label: str) -> TemporaryFolder:
+    folder = TemporaryFolder(shared_folder(spark), f"flagfall-{label}")
+    _made_in_scope.get([]).append(folder)
+    return folder

@@ -9,14 +9,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from flagfall.plans.inputs import WITH_TRIPS
-from flagfall.sources.tables import SCHEMAS, table_path
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(table_path(data_dir, name))
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection
 
 

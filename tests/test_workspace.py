@@ -4,7 +4,9 @@ from urllib.parse import urlparse
 
 import pytest
 
-from flagfall.sources.workspace import CHECKPOINT_DIR, materialize, scratch_folder, scratch_scope
+from flagfall.graph.components import connected_components
+from flagfall.session import CHECKPOINT_DIR, checkpoint_dir
+from flagfall.sources.workspace import discard, materialize, scratch_folder, scratch_scope, shared_folder
 
 
 def stored_file(table) -> Path:
@@ -14,14 +16,32 @@ def stored_file(table) -> Path:
 def test_tables_go_to_the_shared_folder_and_a_scope_removes_only_its_own(spark):
     lasting = stored_file(materialize(spark.range(1)))
     with scratch_scope():
-        passing = stored_file(materialize(spark.range(1)))
-        assert passing.exists()
-    shared = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
-    assert passing.is_relative_to(urlparse(shared).path)
-    assert lasting.exists() and not passing.exists()
+        with scratch_scope() as keep:
+            passing, kept = stored_file(materialize(spark.range(1))), stored_file(keep(spark.range(1)))
+            assert passing.exists()
+        assert kept.exists() and not passing.exists()
+    assert passing.is_relative_to(urlparse(checkpoint_dir(spark)).path)
+    assert lasting.exists() and not kept.exists()
+
+
+def test_only_a_table_of_the_workspace_can_be_discarded(spark, tmp_path):
+    spark.range(1).write.parquet(str(tmp_path / "own"))
+    with pytest.raises(KeyError):
+        discard(spark.read.parquet(str(tmp_path / "own")))
+
+
+def test_an_iteration_leaves_only_its_last_pass(spark):
+    before = shared_folder(spark).glob("flagfall-table-*")
+    assert connected_components(spark.range(20).selectExpr("id AS src", "id + 1 AS dst")).count() == 21
+    assert len(shared_folder(spark).glob("flagfall-table-*")) == len(before) + 1
 
 
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "table")
+
+
+def test_a_local_session_may_leave_it_unnamed_and_is_not_changed():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    assert Path(urlparse(checkpoint_dir(SimpleNamespace(conf={}, sparkContext=context))).path).is_dir()

@@ -1,0 +1,12 @@
+import pytest
+
+from flagfall.llm import rows
+from flagfall.operators import joins
+
+
+@pytest.fixture
+def nothing_is_small(monkeypatch, configure) -> None:
+    """Make every join take the way that it takes for large tables."""
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    for module in (rows, joins):
+        monkeypatch.setattr(module, "is_small", lambda *_: False)

@@ -1,5 +1,6 @@
 """Listing, renaming and marker files on the file systems that Spark itself reads and writes."""
 
+import math
 import uuid
 from dataclasses import dataclass
 from functools import cached_property
@@ -34,13 +35,19 @@ class Location:
         matches = self._file_system.globStatus((self / pattern)._path) or []
         return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
-    def read_text(self) -> str:
+    def read_bytes(self, max_bytes: float = math.inf) -> bytes:
+        """The whole of a small file. One of more than `max_bytes` is refused."""
+        if self._file_system.getFileStatus(self._path).getLen() > max_bytes:
+            raise ValueError(f"{self.uri} is larger than {max_bytes} bytes")
         stream = self._file_system.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_text(self) -> str:
+        return self.read_bytes().decode()
+
     def write_text(self, text: str) -> None:
         """Create a small file that appears whole or not at all."""
         folder, _, name = self.uri.rpartition("/")

@@ -5,15 +5,21 @@ Each applies one operator to all documents and reports on every one, with digest
 
 import string
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall.llm.decontamination import find_contamination
 from flagfall.llm.expressions import whole_text, word_count
+from flagfall.llm.fertility import MEASURES
 from flagfall.llm.line_dedup import deduplicate_lines
 from flagfall.llm.mixing import allocate_copies, cycled_weights
+from flagfall.llm.pii import fit_detector
+from flagfall.llm.pii_examples import invented_examples
+from flagfall.llm.quality_ranker import classify_quality
+from flagfall.llm.quality_rules import QualityRules
 from flagfall.llm.sharding import assign_shards, rendezvous_shard
 from flagfall.llm.simhash import near_duplicate_groups
+from flagfall.llm.toxicity import fit_toxicity
 from flagfall.sources.tables import read_table_as_stored
 from flagfall.sources.workspace import materialize
 
@@ -23,12 +29,27 @@ SOURCE_WEIGHTS = (5, 2, 1)
 MAX_COPIES = 3
 SIMHASH_SHINGLE = 3
 SIMHASH_DISTANCE = 3
+TOXIC_SCORE = 0.7
+GOOD_SCORE = 0.3
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table_as_stored(spark, data_dir, "documents")
 
 
+def _is_in_fold(fold: int, folds: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
+
+
+def _training_labels(spark: SparkSession, data_dir: str, name: str, held_out: Column) -> DataFrame:
+    return read_table_as_stored(spark, data_dir, "labels").where(~held_out).select("doc_id", F.col(name).alias("label"))
+
+
+def _predictions(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove lines of 20 characters or more that three documents share, and show what each document lost."""
     cleaned = deduplicate_lines(_documents(spark, data_dir), min_length=20, min_docs=3)
@@ -113,3 +134,42 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its SimHash fingerprint and the smallest id among its near-duplicates."""
     groups = near_duplicate_groups(_documents(spark, data_dir), SIMHASH_SHINGLE, SIMHASH_DISTANCE)
     return groups.select("doc_id", F.format_string("%016x", "fingerprint").alias("fingerprint"), "component_id")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity. The labels of a third of them are held out, to measure the model by."""
+    docs, held_out = _documents(spark, data_dir), _is_in_fold(1, 3)
+    model = fit_toxicity(docs, _training_labels(spark, data_dir, "toxic", held_out))
+    return _predictions(model.score(docs), held_out, TOXIC_SCORE)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for quality. The labels of a fifth of them are held out, to measure the model by."""
+    docs, held_out = _documents(spark, data_dir), _is_in_fold(0, 5)
+    scored = classify_quality(docs, _training_labels(spark, data_dir, "quality", held_out), pass_mark=GOOD_SCORE)
+    return _predictions(scored, held_out, GOOD_SCORE)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure every document's length, repetition and fit to public vocabularies, and say whether it is kept."""
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    judged = QualityRules().judge(_documents(spark, data_dir))
+    return judged.select("doc_id", *counts, "base_failed", "kept", "script", *MEASURES)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the spans of personal data in every document, and count those of the four well-formed kinds."""
+
+    def listed(spans: str) -> Column:
+        return F.expr(f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')")
+
+    found = fit_detector(invented_examples(spark)).find(_documents(spark, data_dir))
+    return found.withColumn("base", F.expr("filter(spans, s -> s.is_base)")).select(
+        "doc_id",
+        *(
+            F.expr(f"bigint(size(filter(base, s -> s.kind = '{kind}'))) AS n_{kind}")
+            for kind in ("email", "ip", "card", "phone")
+        ),
+        F.sha2(listed("base"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )

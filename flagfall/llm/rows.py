@@ -1,8 +1,9 @@
 """Carrying documents through an operator: telling rows apart, hiding their columns, and joining results back."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall.operators.joins import broadcast_if_small, is_small, join_null_safe
@@ -59,3 +60,8 @@ def look_up(
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(*spread_by), F.lit(_SALTS)))
     copies = join_null_safe(salted.select(*keys, "salt").distinct(), table, keys)
     return join_null_safe(salted, copies, [*keys, "salt"], how).drop("salt")
+
+
+def literal_table(spark: SparkSession, rows: Sequence[Mapping], fields: str) -> DataFrame:
+    """A few rows as a table. Unlike `createDataFrame`, reading it starts no Python on the executors."""
+    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), f"array<{fields}>")))

@@ -127,3 +127,8 @@ def tally(owner: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each distinct id within a text: the number of the text, and how often the id occurs there."""
     keys, counts = np.unique(owner << 32 | ids, return_counts=True)
     return keys >> 32, counts
+
+
+def byte_counts(texts: Sequence[bytes]) -> np.ndarray:
+    """A row per text of how often each of the 256 bytes occurs in it."""
+    return np.array([np.bincount(np.frombuffer(text, np.uint8), minlength=256) for text in texts])

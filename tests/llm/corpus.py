@@ -11,7 +11,7 @@ from tests.builders import frame
 
 DOCUMENT_SCHEMA = "doc_id bigint, text string, lang string, source string"
 ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "\n\n", "One", "ÉCOLE İ K ß 😀\x00 x\x1cy z", "x" * 100_000]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "\n\n", "One", "ÉCOLE İ K\u00a0ß 😀\x00 x\x1cy\u2028z", "x" * 100_000]
 
 # Names that operators return or use while they work.
 _CLASHING = (

@@ -51,7 +51,7 @@ def test_a_line_of_three_documents_stays_only_in_the_newest(spark):
 def test_odd_rows_and_a_hot_line_match_a_count_by_hand(spark, nothing_is_small):
     chance = random.Random(1)
     pool = [f"line number {n} of the pool" for n in range(150)]
-    pool += ["😀" * 19, "😀" * 20, "É" * 20, "é" * 20, " " + "a" * 20, "A" * 20 + "\x0b", "short", ""] * 2
+    pool += ["😀" * 19, "😀" * 20, "É" * 20, "é" * 20, "\u00a0" + "a" * 20, "A" * 20 + "\x0b", "short", ""] * 2
     rows = [(n - 20, "\n".join([*chance.choices(pool, k=6), FOOTER])) for n in range(70)]
     rows += [*enumerate(ODD_TEXTS, 100), rows[0], rows[69], (7, pool[3]), (None, FOOTER), (2**62, pool[0])]
     rows += [(None, "No row with an id holds this")] * 3 + [(200, "\n".join(pool[::2] * 200))]

@@ -16,8 +16,8 @@ def weights_of(spark, **weights):
 
 
 def test_weights_cycle_in_code_point_order_with_null_last(spark):
-    docs = documents(spark, [(0, "", "en", source) for source in ["b", None, "😀", "B", "￿", "b"]])
-    assert dict(cycled_weights(docs, [5, 2, 1]).collect()) == {"B": 5, "b": 2, "￿": 1, "😀": 5, None: 2}
+    docs = documents(spark, [(0, "", "en", source) for source in ["b", None, "😀", "B", "\uffff", "b"]])
+    assert dict(cycled_weights(docs, [5, 2, 1]).collect()) == {"B": 5, "b": 2, "\uffff": 1, "😀": 5, None: 2}
 
 
 def test_what_a_small_source_cannot_supply_is_shared_again(spark):

@@ -39,3 +39,30 @@ def test_every_source_comes_within_half_a_document_of_its_target(spark, medium_d
     assert sources.target.sum() == pytest.approx(rows["size"].sum())
     assert ((sources.taken - sources.target).abs() <= sources["size"] / 2).all()
     assert (rows.taken <= 3 * rows["size"]).all()
+
+
+@pytest.mark.parametrize(
+    ("query", "label", "folds", "fold", "least_recall"),
+    [(queries.toxicity_scores, "toxic", 3, 1, 0.7), (queries.quality_scores, "quality", 5, 0, 0.97)],
+)
+def test_classifiers_are_right_about_held_out_labels(spark, medium_dir, query, label, folds, fold, least_recall):
+    rows = beside_input(query, spark, medium_dir)
+    assert list(rows.held_out) == [zlib.crc32(str(doc_id).encode()) % folds == fold for doc_id in rows.doc_id]
+    share_predicted = rows[rows.held_out].groupby(label).predicted.mean()
+    assert share_predicted[1] >= least_recall and share_predicted[0] <= 0.03
+    assert rows.score.between(0, 1).all()
+
+
+def test_quality_rules_keep_good_documents_and_reject_poor_ones(spark, medium_dir):
+    rows = beside_input(queries.quality_verdicts, spark, medium_dir)
+    share_kept = rows[~rows.base_failed].groupby("quality").kept.mean()
+    assert share_kept[1] >= 0.99 and share_kept[0] <= 0.05
+
+
+def test_personal_data_is_listed_where_it_stands(spark, medium_dir):
+    rows = beside_input(queries.personal_data, spark, medium_dir)
+    for row in rows.itertuples():
+        spans = [span.split(":") for span in row.spans.split(",") if span]
+        emails = [row.text[int(start) : int(end)] for kind, start, end in spans if kind == "email"]
+        assert len(emails) == row.n_email and all("@" in email for email in emails)
+    assert rows[["n_email", "n_ip", "n_card", "n_phone"]].any().all()

@@ -14,9 +14,9 @@ from flagfall.models.features import (
     MAX_SECONDS,
     MIN_SECONDS,
     category_hasher,
-    cell_weight,
     in_repeatable_order,
     is_weekend,
+    own_terms,
     plausible_trips,
 )
 from flagfall.sources.workspace import materialize
@@ -44,8 +44,9 @@ def _steady_mean(value: Column) -> Column:
 def fit_duration_model(trips: DataFrame, ridge: float = 10.0) -> PipelineModel:
     """Fit a ridge regression of log duration on log distance, fleet, zones and time of day to the plausible trips.
 
-    Trips that share all categories are averaged first, so the solver sees a table that does not grow with the data.
-    `ridge` is about the number of trips that a category needs to count for half of its apparent effect.
+    Trips that share all categories are averaged first and weigh their number. That table grows more and more slowly,
+    up to the number of combinations, and is summed in parallel. `ridge` is about the number of trips that a category
+    needs to count for half of its apparent effect.
     """
     averages = materialize(
         _with_features(plausible_trips(trips))
@@ -53,7 +54,7 @@ def fit_duration_model(trips: DataFrame, ridge: float = 10.0) -> PipelineModel:
         .agg(
             _steady_mean(F.col("_log_miles")).alias("_log_miles"),
             _steady_mean(F.log(duration_seconds())).alias("label"),
-            cell_weight(limit=100).alias("weight"),
+            F.count("*").alias("weight"),
         )
     )
     # A faint belief in an ordinary city pace keeps the model defined when there is little or nothing to learn from.
@@ -62,9 +63,11 @@ def fit_duration_model(trips: DataFrame, ridge: float = 10.0) -> PipelineModel:
     )
     cells = averages.unionByName(prior, allowMissingColumns=True)
     count, total_weight = cells.selectExpr("count(*)", "sum(cast(weight AS decimal(28, 6)))").first()
+    add_own_terms, own = own_terms(averages, _CATEGORIES)
     stages = [
+        add_own_terms,
         category_hasher(_CATEGORIES, "_categories", size=1024),
-        VectorAssembler(inputCols=["_log_miles", "_categories"], outputCol="_features"),
+        VectorAssembler(inputCols=["_log_miles", "_categories", *own], outputCol="_features"),
         LinearRegression(
             featuresCol="_features",
             predictionCol="_log_seconds",

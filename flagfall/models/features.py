@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import FeatureHasher, SQLTransformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +15,9 @@ MIN_SECONDS = 60
 MAX_SECONDS = 3 * 3600
 
 _ROWS_PER_TASK = 50_000
+_CROWDED_ONE_IN = 100
+# A larger feature needs a smaller coefficient, so the penalty prefers it to the shared effects.
+_OWN_TERM_SCALE = 10
 
 
 def plausible_trips(trips: DataFrame) -> DataFrame:
@@ -27,12 +30,18 @@ def is_weekend(ts: ColumnOrName) -> Column:
     return F.weekday(ts) >= 5
 
 
-def cell_weight(limit: float) -> Column:
-    """The weight of a group of like trips in a fit: their number, levelling off at `limit`.
+def own_terms(cells: DataFrame, categories: Sequence[str]) -> tuple[SQLTransformer, list[str]]:
+    """A stage that adds a feature for each crowded cell, and the names of those features.
 
-    More trips make a group's average more certain but no more typical, so a flood of copies cannot bend the model.
+    `cells` has a row per combination of `categories`, with its trips as `weight`. A cell with over a hundredth of
+    all trips would otherwise bend every effect that it shares with others. There are fewer than a hundred such cells.
     """
-    return F.expr(f"count(*) / (1 + count(*) / {limit!r}D)")
+    cell = f"xxhash64(string(struct({', '.join(categories)})))"
+    is_crowded = F.col("weight") * _CROWDED_ONE_IN > cells.select(F.sum("weight")).scalar()
+    crowded = sorted(code for (code,) in cells.where(is_crowded).selectExpr(cell).collect())
+    terms = {f"_own_{at}": f"if({cell} = {code}, {_OWN_TERM_SCALE}D, 0D)" for at, code in enumerate(crowded)}
+    columns = ", ".join(["*", *(f"{sql} AS {name}" for name, sql in terms.items())])
+    return SQLTransformer(statement=f"SELECT {columns} FROM __THIS__"), list(terms)
 
 
 def in_repeatable_order(table: DataFrame, row_count: int) -> DataFrame:

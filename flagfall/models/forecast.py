@@ -11,6 +11,9 @@ from flagfall.operators.joins import broadcast_if_small
 from flagfall.operators.totals import count_trips
 from flagfall.sources.workspace import materialize
 
+# Independent pickups have a variance equal to their mean; over a year of weeks it may well come out at three times.
+_CHANCE_VARIANCE = 3
+
 
 def hourly_pickups(trips: DataFrame) -> DataFrame:
     """(pu_location_id, day, hour, trip_count) for the hours that had pickups."""
@@ -26,18 +29,26 @@ def fit_weekly_rates(hourly: DataFrame, first: date, last: date, prior_trips: fl
     that is then scaled by what the zone really had. `prior_trips` is added to both sides of this ratio (a
     gamma-Poisson estimate), so busy zones get their own rhythm while quiet ones keep the city's.
 
-    A one-off burst must not be expected every week. An hour therefore counts for no more than twice what that hour
-    of the week reaches in one week out of ten, plus `prior_trips`.
+    Every pickup counts, but a one-off burst must not be expected every week. The more an hour of the week varies,
+    beyond what chance explains, the further its mean is shrunk toward its median week.
     """
     weekdays = Counter(day.weekday() for day in days_from(first, last))
-    week_count = weekdays.total() // 7
-    ceiling = f"2 * zeroifnull(get(weeks, {week_count // 10})) + {prior_trips!r}D"
+    days_seen = F.get(F.lit([max(weekdays[weekday], 1) for weekday in range(7)]), "weekday")
+    excess_variance = f"greatest(squares / days - mean * mean - {_CHANCE_VARIANCE} * mean, 0)"
+    # The ratio is about the share of the weeks that the pickups are spread over.
+    trust = F.expr(f"pow(mean * mean / (mean * mean + {excess_variance}), 4)")
+    median = F.expr("zeroifnull(get(weeks, int(days DIV 2)))")
     weekly = materialize(
         hourly.where(F.col("day").between(first, last))
         .groupBy("pu_location_id", F.weekday("day").alias("weekday"), "hour")
-        .agg(F.sort_array(F.collect_list("trip_count"), asc=False).alias("weeks"))
-        .withColumn("seen", F.expr(f"reduce(weeks, 0D, (total, trips) -> total + least(trips, {ceiling}))"))
-        .drop("weeks")
+        .agg(
+            F.sort_array(F.collect_list("trip_count"), asc=False).alias("weeks"),
+            F.sum("trip_count").alias("total"),
+            F.sum(F.pow("trip_count", 2)).alias("squares"),
+        )
+        .withColumns({"days": days_seen, "mean": F.col("total") / days_seen})
+        .withColumn("seen", trust * F.col("total") + (1 - trust) * median * days_seen)
+        .select("pu_location_id", "weekday", "hour", "seen")
     )
     city = weekly.groupBy("weekday", "hour").agg(F.sum("seen").alias("city_trips"))
     slots = (
@@ -51,7 +62,6 @@ def fit_weekly_rates(hourly: DataFrame, first: date, last: date, prior_trips: fl
     )
     alike = "OVER (PARTITION BY pu_location_id, weekday >= 5, hour)"
     scale = F.expr(f"(sum(seen) {alike} + {prior_trips!r}D) / (sum(expected) {alike} + {prior_trips!r}D)")
-    days_seen = F.get(F.lit([max(weekdays[weekday], 1) for weekday in range(7)]), "weekday")
     return slots.select("pu_location_id", "weekday", "hour", (F.col("expected") * scale / days_seen).alias("rate"))
 
 

@@ -2,12 +2,13 @@
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions.rules import party
-from flagfall.models.features import category_hasher, cell_weight, in_repeatable_order, is_weekend
+from flagfall.models.features import category_hasher, in_repeatable_order, is_weekend, own_terms
 from flagfall.sources.workspace import materialize
 
 _CATEGORIES = ("taxi_type", "pu_location_id", "_hour", "_is_weekend")
@@ -26,17 +27,15 @@ def _with_features(trips: DataFrame) -> DataFrame:
 def fit_solo_model(trips: DataFrame, ridge: float = 4.0) -> PipelineModel:
     """Fit a logistic regression on fleet, pickup zone, hour and weekend to the trips with a known party.
 
-    It iterates over the solo share of each combination of those, a table that does not grow with the data. Nor does
-    the penalty `ridge`, so it steadies rare zones and fades for busy ones.
+    It iterates over the counts of each combination of those, so every trip weighs the same at any size. The penalty
+    `ridge` does not grow with the data: it steadies rare zones and fades for busy ones.
     """
-    shares = materialize(
-        _with_features(trips)
-        .withColumn("solo", is_solo().cast("int"))
-        .where("solo IS NOT NULL")
+    counts = materialize(
+        _with_features(trips.where(is_solo().isNotNull()))
         .groupBy(*_CATEGORIES)
-        .agg(F.avg("solo").alias("share"), cell_weight(limit=1000).alias("trips"))
-        .selectExpr(*_CATEGORIES, "stack(2, 1D, trips * share, 0D, trips * (1 - share)) AS (label, weight)")
+        .agg(F.count_if(is_solo()).alias("solos"), F.count("*").alias("weight"))
     )
+    shares = counts.selectExpr(*_CATEGORIES, "stack(2, 1D, solos, 0D, weight - solos) AS (label, weight)")
     # One example of each class (Laplace's rule) keeps the model defined when a class, or everything, is missing.
     prior = trips.sparkSession.range(2, numPartitions=1).selectExpr("double(id) AS label", "1D AS weight")
     cells = shares.unionByName(prior, allowMissingColumns=True)
@@ -51,7 +50,9 @@ def fit_solo_model(trips: DataFrame, ridge: float = 4.0) -> PipelineModel:
         regParam=ridge / float(total_weight),
         standardization=False,
     )
-    stages = [category_hasher(_CATEGORIES, "_features", size=4096), classifier]
+    add_own_terms, own = own_terms(counts, _CATEGORIES)
+    assembler = VectorAssembler(inputCols=["_categories", *own], outputCol="_features")
+    stages = [add_own_terms, category_hasher(_CATEGORIES, "_categories", size=4096), assembler, classifier]
     return Pipeline(stages=stages).fit(in_repeatable_order(cells, count))
 
 
@@ -62,14 +63,22 @@ def predict_solo(model: PipelineModel, trips: DataFrame) -> DataFrame:
 
 
 def imputed_solo_share(model: PipelineModel, trips: DataFrame) -> DataFrame:
-    """Each fleet's solo share twice: as recorded, and with each trip of unknown party counted by its chance."""
+    """Each fleet's solo share twice: as recorded, and with each trip of unknown party counted by its chance.
+
+    `margin_pct` is the 95% margin of error of the second, in percentage points, if counts go missing regardless of
+    the party. It covers the luck of the unknown trips and that of the known ones from which the chances were learnt.
+    """
     totals = trips.groupBy("taxi_type").agg(
         F.count("*").alias("total_trips"), F.count_if(is_solo()).alias("solo_trips")
     )
     unknown = (
         predict_solo(model, trips.where(is_solo().isNull()))
         .groupBy("taxi_type")
-        .agg(F.count("*").alias("unknown_trips"), F.sum("solo_probability").alias("expected_solo"))
+        .agg(
+            F.count("*").alias("unknown_trips"),
+            F.sum("solo_probability").alias("expected_solo"),
+            F.expr("sum(solo_probability * (1 - solo_probability)) AS variance"),
+        )
     )
     return totals.join(unknown, "taxi_type", "left").selectExpr(
         "taxi_type",
@@ -78,4 +87,5 @@ def imputed_solo_share(model: PipelineModel, trips: DataFrame) -> DataFrame:
         "zeroifnull(unknown_trips) AS unknown_trips",
         "100 * solo_trips / total_trips AS recorded_pct",
         "100 * (solo_trips + zeroifnull(expected_solo)) / total_trips AS imputed_pct",
+        "zeroifnull(196 * sqrt(variance / total_trips / greatest(total_trips - unknown_trips, 1))) AS margin_pct",
     )

@@ -5,11 +5,13 @@ from datetime import date, datetime, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from flagfall.models import anomaly_scores, clusters, duration, forecast, solo, tariff
 from flagfall.plans import predictions
 from flagfall.plans.inputs import load_trips
-from tests.builders import after, frame, rows_of, trip, trips, values_of
+from flagfall.sources.tables import read_table, table_path
+from tests.builders import after, frame, raw_row, raw_table, rows_of, trip, trips, values_of
 from tests.sql_oracle import fetch
 
 PLAUSIBLE = "trip_distance > 0 AND trip_distance <= 100 AND seconds BETWEEN 60 AND 10800"
@@ -77,7 +79,35 @@ def test_unknown_parties_are_counted_by_the_habit_of_their_zone(spark):
     known = [trip(pu_location_id=1, passenger_count=1.0)] * 400 + [trip(pu_location_id=2, passenger_count=3.0)] * 400
     table = trips(spark, known + [trip(pu_location_id=1, passenger_count=count) for count in (None, 0.0)] * 100)
     ((_, *figures),) = solo.imputed_solo_share(solo.fit_solo_model(table), table).collect()
-    assert figures == [1000, 400, 200, 40.0, pytest.approx(60, abs=1)]
+    assert figures == [1000, 400, 200, 40.0, pytest.approx(60, abs=1), pytest.approx(0, abs=0.5)]
+
+
+def test_hidden_passenger_counts_are_made_up_for_within_the_stated_margin(spark, medium_dir):
+    known = load_trips(spark, medium_dir).where(solo.is_solo().isNotNull())
+    truth = dict(known.groupBy("taxi_type").agg(100 * F.avg(solo.is_solo().cast("int"))).collect())
+    is_hidden = "pmod(xxhash64(pickup_ts), 10) < if(hour(pickup_ts) >= 18, 6, 1)"
+    table = known.withColumn("passenger_count", F.expr(f"if({is_hidden}, NULL, passenger_count)"))
+    for fleet in solo.imputed_solo_share(solo.fit_solo_model(table), table).collect():
+        assert abs(fleet.imputed_pct - truth[fleet.taxi_type]) <= fleet.margin_pct <= 1
+        assert fleet.recorded_pct < truth[fleet.taxi_type] - 10
+
+
+@pytest.fixture(scope="module", params=[365, 1], ids=["hot cell all year", "flood in training only"])
+def flooded_dir(spark, medium_dir, tmp_path_factory, request) -> str:
+    """The medium tables, and half as many made-up slow group trips again: one route and hour, on so many days."""
+    folder = str(tmp_path_factory.mktemp("flooded"))
+    ((zone,),) = fetch("SELECT mode(pu_location_id) FROM trips", medium_dir).values
+    starts = (datetime(2023, 1, 1, 8) + timedelta(days=(100 + n % request.param) % 365) for n in range(23_000))
+    flood = raw_table(spark, (raw_row(start, 2400, pulocationid=int(zone), passenger_count=4.0) for start in starts))
+    read_table(spark, medium_dir, "yellow_trips").union(flood).write.parquet(table_path(folder, "yellow_trips"))
+    read_table(spark, medium_dir, "green_trips").write.parquet(table_path(folder, "green_trips"))
+    return folder
+
+
+def test_the_models_keep_their_promises_when_one_cell_has_a_third_of_the_trips(spark, flooded_dir):
+    test_predicted_durations_halve_the_error_of_the_mean(spark, flooded_dir)
+    test_the_solo_classifier_ranks_and_is_calibrated(spark, flooded_dir)
+    test_the_forecast_beats_a_flat_rate(spark, flooded_dir)
 
 
 def test_the_forecast_beats_a_flat_rate(spark, medium_dir):

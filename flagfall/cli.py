@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from flagfall.jobs.csv_tables import load_csv_exports
 from flagfall.jobs.report import DEFAULT_SETTINGS, ReportSettings, report_from_csv, report_from_parquet
 from flagfall.operators.zones import normalize_zones
 from flagfall.plans.catalog import named_queries
@@ -34,7 +35,7 @@ STREAMS = {
 
 
 def run_report(spark: SparkSession, args: argparse.Namespace) -> None:
-    settings = ReportSettings(args.year, args.anomaly_month, args.fare_month, args.top, args.truncate)
+    settings = ReportSettings(args.year, args.anomaly_month, args.fare_month, args.top, args.truncate, args.infer_types)
     run = REPORTS[args.format](spark, args.trips, args.zones, args.output, args.run_id, settings)
     for name in run.summary.location.glob("*.json"):
         print(name.removesuffix(".json"))
@@ -42,6 +43,10 @@ def run_report(spark: SparkSession, args: argparse.Namespace) -> None:
     print(run.location.uri)
 
 
+def run_load(spark: SparkSession, args: argparse.Namespace) -> None:
+    print(load_csv_exports(spark, args.exports, args.data, args.zones).location.uri)
+
+
 def run_query(spark: SparkSession, args: argparse.Namespace) -> None:
     query = named_queries()[args.name]
     result = query(spark, args.data, **({"output_dir": args.output} if args.output else {}))
@@ -75,8 +80,17 @@ def build_parser() -> argparse.ArgumentParser:
     report.add_argument("--fare-month", type=int, choices=range(1, 13), default=DEFAULT_SETTINGS.fare_month)
     report.add_argument("--top", type=int, default=DEFAULT_SETTINGS.top, help="length of the borough rankings")
     report.add_argument("--truncate", action="store_true", help="drop fractions in comparisons, as older runs did")
+    report.add_argument(
+        "--no-infer-types", dest="infer_types", action="store_false", help="show further CSV columns as text"
+    )
     report.set_defaults(run=run_report)
 
+    load = commands.add_parser("load", help="turn CSV exports into a data folder that any query can read")
+    load.add_argument("--exports", nargs="+", required=True, help="folders or globs of headered CSV files")
+    load.add_argument("--data", required=True, help="folder that gets a Parquet table per fleet")
+    load.add_argument("--zones", help="the zone lookup as CSV, to store beside them")
+    load.set_defaults(run=run_load)
+
     query = commands.add_parser("query", help="run one ready-made query")
     query.add_argument("name", choices=named_queries(), metavar="NAME", help="one of the names that `list` shows")
     query.add_argument("--data", required=True, help="folder that holds the Parquet tables")

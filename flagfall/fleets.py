@@ -57,3 +57,8 @@ def detect_fleet(columns: Iterable[str]) -> Fleet:
             return fleet
     pairs = " or ".join(f"{fleet.pickup_column} and {fleet.dropoff_column}" for fleet in FLEETS)
     raise ValueError(f"Not a trip table: expected the time columns {pairs}, but found {sorted(names)}")
+
+
+def trip_schema(columns: Iterable[str]) -> str:
+    """The schema of these columns, where any that a cleaned trip does not have is text."""
+    return ", ".join(f"{name} {TRIP_TYPES.get(name, 'string')}" for name in columns)

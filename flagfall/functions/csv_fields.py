@@ -44,3 +44,13 @@ def value_type(value: ColumnOrName) -> Column:
         .when(matches_whole(value, _TIMESTAMP_PATTERN) & value.try_cast("timestamp_ntz").isNotNull(), "timestamp")
         .otherwise("string")
     )
+
+
+def widest_type(kinds: ColumnOrName) -> Column:
+    """The type of a column, from the array of the different `value_type`s in it. One without values is a string."""
+    kinds = F.array_join(F.sort_array(kinds), ",")
+    return (
+        F.when(kinds.isin("integer", "timestamp"), kinds)
+        .when(kinds.isin("double", "double,integer"), "double")
+        .otherwise("string")
+    )

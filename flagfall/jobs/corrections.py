@@ -37,8 +37,14 @@ class CorrectableTrips:
         self._original = BatchTable(spark, f"{folder}/original")
         self._resent = BatchTable(spark, f"{folder}/resent")
 
-    def store(self, raw: DataFrame, batch: int = 1) -> None:
-        """Add a numbered batch of first deliveries; a batch that was stored before is skipped."""
+    def store(self, raw: DataFrame) -> None:
+        """Add the original rows of the deliveries, told by `source_file` and `delivered_at`, that are not held yet."""
+        batch = self._original.next_batch()
+        if batch > 1:
+            (earliest,) = raw.select(F.min("delivered_at").cast("string")).first()
+            recent = self._original.read().where(F.col("delivered_at") >= F.lit(earliest).cast("timestamp_ntz"))
+            held = materialize(recent.select("source_file", "delivered_at").distinct())
+            raw = raw.join(broadcast_if_small(held, MAX_FILE_LIST_BYTES), held.columns, "anti").to(raw.schema)
         self._original.append(batch, raw.withColumn("resent", F.lit(False)))
 
     def apply(self, resent: DataFrame) -> None:

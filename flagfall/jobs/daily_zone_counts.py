@@ -1,25 +1,41 @@
 """A stored table of daily pickups per zone, which late trips keep updating."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall.functions.times import month_start
+from flagfall.operators.joins import MAX_FILE_LIST_BYTES, broadcast_if_small
 from flagfall.operators.totals import add_totals, total_trips
 from flagfall.sources.batch_table import BatchTable
-from flagfall.sources.workspace import materialize
+from flagfall.sources.workspace import materialize, scratch_scope
 
 _KEY = ("taxi_type", "pickup_date", "pu_location_id")
+_DELIVERY = ("source_file", "delivered_at")
 
 
 class DailyZoneCounts:
-    """Trips and fares per fleet, day and pickup location at `path`. A batch rewrites only the months it touches."""
+    """Trips and fares per fleet, day and pickup location at `path`. A batch rewrites only the months it touches.
+
+    The same table lists the deliveries that it has counted, so the list and the counts change in one step. A
+    delivery is all rows of a fleet with one `source_file` and `delivered_at`, and one that is listed is skipped.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = BatchTable(spark, path, ["month"])
+        self._table = BatchTable(spark, path, ["kind", "month"])
 
-    def merge(self, batch: int, trips: DataFrame) -> None:
-        """Add a batch of trips. Batch numbers must rise; a number that was merged before is skipped."""
-        self._merge_totals(batch, _daily_totals(trips.withColumn("last_batch", F.lit(batch))))
+    def merge(self, batch: int | Column, trips: DataFrame) -> None:
+        """Add the trips of new deliveries. A column may deal whole deliveries to batches, which are merged in turn."""
+        dated = trips.withColumns({"pickup_date": F.to_date("pickup_ts"), "last_batch": F.lit(batch)})
+        if self._table.last_batch() is not None:
+            counted = self._table.read().where("kind = 'deliveries'").select("taxi_type", *_DELIVERY)
+            dated = dated.join(broadcast_if_small(counted, MAX_FILE_LIST_BYTES), counted.columns, "anti")
+        with scratch_scope():
+            changes = materialize(_changes(dated))
+            batches = sorted(number for (number,) in changes.select("last_batch").distinct().collect())
+            for number in batches:
+                self._table.merge(self._table.next_batch(), changes.where(F.col("last_batch") == number), _add_up)
+            if self._table.last_batch() is None:
+                self._table.append(1, changes)
 
     def backfill(self, trips: DataFrame, year: int) -> None:
         """Merge a year's deliveries as batches 1 to 12, by month of delivery, reading the trips only once.
@@ -27,22 +43,23 @@ class DailyZoneCounts:
         Earlier deliveries join the first batch and later ones the last.
         """
         month_number = f"(year(delivered_at) - {year:d}) * 12 + month(delivered_at)"
-        numbered = trips.withColumn("last_batch", F.expr(f"least(greatest({month_number}, 1), 12)"))
-        totals = materialize(_daily_totals(numbered))
-        for batch in range(1, 13):
-            self._merge_totals(batch, totals.where(f"last_batch = {batch}"))
+        self.merge(F.expr(f"least(greatest({month_number}, 1), 12)"), trips)
 
     def read(self) -> DataFrame:
-        return self._table.read().select(*_KEY, "trip_count", "fare_total", "last_batch")
-
-    def _merge_totals(self, batch: int, totals: DataFrame) -> None:
-        self._table.merge(batch, totals, _add_up)
+        return self._table.read().where("kind = 'counts'").select(*_KEY, "trip_count", "fare_total", "last_batch")
 
 
-def _daily_totals(trips: DataFrame) -> DataFrame:
-    dated = trips.withColumn("pickup_date", F.to_date("pickup_ts"))
-    return total_trips(dated, *_KEY, "last_batch").withColumn("month", month_start("pickup_date"))
+def _changes(trips: DataFrame) -> DataFrame:
+    """Each batch's totals by key, of `kind` counts, and by delivery, of `kind` deliveries."""
+    kinds = """stack(2, 'counts', pickup_date, pu_location_id, NULL, NULL, 'deliveries', NULL, NULL, source_file,
+        delivered_at) AS (kind, pickup_date, pu_location_id, source_file, delivered_at)"""
+    both = (
+        total_trips(trips, *_KEY, *_DELIVERY, "last_batch")
+        .selectExpr("taxi_type", kinds, "last_batch", "trip_count", "fare_total")
+        .withColumn("month", F.coalesce(month_start("pickup_date"), month_start("delivered_at")))
+    )
+    return add_totals(both, *_KEY, *_DELIVERY, "kind", "month", "last_batch")
 
 
 def _add_up(stored: DataFrame, totals: DataFrame) -> DataFrame:
-    return add_totals(stored.unionByName(totals), *_KEY, "month", last_batch=F.max("last_batch"))
+    return add_totals(stored.unionByName(totals), *_KEY, *_DELIVERY, "kind", "month", last_batch=F.max("last_batch"))

@@ -45,9 +45,9 @@ class FileLoader:
         new_files = materialize(files)
         count = new_files.count()
         if count or run == 1:
-            load = f"load-{run}-{uuid.uuid4().hex}"
+            load = f"run-{run}-{uuid.uuid4().hex}"
             trips = keep_valid(records).join(broadcast_if_small(new_files, MAX_FILE_LIST_BYTES), FILE_KEY, "semi")
-            trips.drop("pickup_text", "dropoff_text").write.parquet(f"{self._trips_dir}/{load}")
+            trips.drop("pickup_text", "dropoff_text").write.parquet(f"{self._trips_dir}/_load={load}")
             self._ledger.append(run, new_files.withColumns({"loaded_in_run": F.lit(run), "load": F.lit(load)}))
         return count
 
@@ -57,5 +57,5 @@ class FileLoader:
 
     def trips(self) -> DataFrame:
         """The valid trips of all files in the ledger."""
-        loads = [f"{self._trips_dir}/{row.load}" for row in self.ledger().select("load").distinct().collect()]
-        return self._spark.read.parquet(*loads) if loads else self._spark.read.parquet(f"{self._trips_dir}/*").limit(0)
+        loads = materialize(self.ledger().selectExpr("load AS _load").distinct())
+        return self._spark.read.parquet(self._trips_dir).join(broadcast_if_small(loads), "_load", "semi").drop("_load")

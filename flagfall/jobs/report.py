@@ -1,30 +1,37 @@
 """The trip report: from both fleets' trips and the zone lookup to twelve published results."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flagfall.fleets import FLEETS, ROUTE, YELLOW, detect_fleet
-from flagfall.functions.columns import quoted
+from flagfall.fleets import ROUTE, YELLOW, Fleet, detect_fleet
 from flagfall.functions.rules import fare_rate, has_distance, is_expensive_short
 from flagfall.functions.times import within_month
 from flagfall.jobs import chart_results as charts
 from flagfall.operators.anomalies import daily_anomalies
-from flagfall.operators.boroughs import borough_counts, rank_boroughs
+from flagfall.operators.boroughs import borough_totals, rank_boroughs
 from flagfall.operators.cleaning import keep_valid, normalize_fleet, read_times
 from flagfall.operators.fares import fare_per_mile_with_avg
 from flagfall.operators.filters import filter_calendar_month, filter_pickup_days
-from flagfall.operators.inspection import table_profile
+from flagfall.operators.inspection import enriched_source_rows, table_profile
 from flagfall.operators.passengers import solo_trip_share
 from flagfall.operators.volumes import daily_counts, peak_month, weekday_counts
-from flagfall.operators.zones import enrich_trips, normalize_zones
+from flagfall.operators.zones import normalize_zones
 from flagfall.sources.batch_table import BatchTable
-from flagfall.sources.csv_files import read_csv_files, scan_trips_csv, scan_zones_csv, unrecognised_files
-from flagfall.sources.json_results import ArrayResult, ResultFolder, Results, RunFolder
+from flagfall.sources.csv_columns import scan_all_columns
+from flagfall.sources.csv_files import (
+    CsvFiles,
+    read_csv_files,
+    report_unrecognised_files,
+    scan_trips_csv,
+    scan_zones_csv,
+)
+from flagfall.sources.json_results import ArrayResult, Results, RunFolder
 from flagfall.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -32,17 +39,23 @@ log = logging.getLogger(__name__)
 PREVIEW_ROWS = 20
 
 _IS_YELLOW = f"taxi_type = '{YELLOW.taxi_type}'"
+_TRIPS = "trip_count"
 
 
 @dataclass(frozen=True)
 class ReportSettings:
-    """What the report covers. Expensive short trips are counted over the first seven days of `year`."""
+    """What the report covers. Expensive short trips are counted over the first seven days of `year`.
+
+    With `infer_types`, the summary of CSV files takes a pass of its own to type the columns that no result uses.
+    Without, it shows them as text.
+    """
 
     year: int = 2023
     anomaly_month: int = 6
     fare_month: int = 3
     top: int = 5
     truncate: bool = False
+    infer_types: bool = True
 
     @property
     def first_week(self) -> tuple[date, date]:
@@ -79,52 +92,50 @@ def digest_trips(trips: DataFrame, settings: ReportSettings = DEFAULT_SETTINGS)
             "fare_per_mile": F.when(is_charted & has_distance(settings.truncate), fare_rate()),
         }
     )
-    by_day = ("day", "passenger_count", "is_expensive_short", "fare_per_mile")
-    groups = keyed.groupingSets([["taxi_type", *ROUTE], ["taxi_type", *by_day]], "taxi_type", *ROUTE, *by_day)
-    return groups.agg(F.count("*").alias("trip_count"))
+    views = [*([end] for end in ROUTE), ["day", "passenger_count", "is_expensive_short"], ["fare_per_mile"]]
+    groups = keyed.groupingSets([["taxi_type", *view] for view in views], "taxi_type", *chain(*views))
+    is_pickup = F.when(F.grouping("pu_location_id") == 0, True).when(F.grouping("do_location_id") == 0, False)
+    return groups.agg(is_pickup.alias("is_pickup"), F.count("*").alias(_TRIPS))
 
 
 class Digest:
-    """The two halves of a stored `digest_trips`. The operators take either as trips that are already counted.
+    """The three parts of a stored `digest_trips`, each with a `trip_count`.
 
-    `routes` counts each fleet's trips by both location ids. `days` counts them by pickup day, passenger count,
-    whether they are expensive and short, and, for those of the fare chart, `fare_per_mile`.
+    `locations` counts each fleet's pickups and drop-offs by location id. `days` counts its trips by pickup day,
+    passenger count and whether they are expensive and short. `rates` counts those of the fare chart by their rate.
     """
 
     def __init__(self, counts: DataFrame):
-        as_trips = counts.selectExpr(
-            "*", "cast(day AS timestamp_ntz) AS pickup_ts", "cast(NULL AS timestamp_ntz) AS dropoff_ts"
-        )
-        self.routes = as_trips.where("day IS NULL")
-        self.days = as_trips.where("day IS NOT NULL")
+        self.locations = counts.where("is_pickup IS NOT NULL").withColumn("location_id", F.coalesce(*ROUTE))
+        self.days = counts.where("day IS NOT NULL").selectExpr("*", "cast(day AS timestamp_ntz) AS pickup_ts")
+        self.rates = counts.where("fare_per_mile IS NOT NULL").select("fare_per_mile", _TRIPS)
 
 
 def report_results(digest: Digest, zones: DataFrame, settings: ReportSettings = DEFAULT_SETTINGS) -> Results:
     """The twelve named results, ready to publish."""
-    by_borough = materialize(rank_boroughs(borough_counts(digest.routes, zones)))
+    by_borough = materialize(rank_boroughs(borough_totals(digest.locations, zones)))
     yellow = digest.days.where(_IS_YELLOW)
     expensive_short = filter_pickup_days(yellow.where("is_expensive_short"), *settings.first_week)
-    daily = daily_counts(filter_calendar_month(yellow, settings.year, settings.anomaly_month))
+    daily = daily_counts(filter_calendar_month(yellow, settings.year, settings.anomaly_month), weight=_TRIPS)
     return {
         **charts.borough_results(by_borough),
         **charts.borough_results(by_borough.where(F.col("rank") <= settings.top), settings.top),
-        charts.WEEKDAY_RESULT: charts.weekday_result(weekday_counts(expensive_short)),
+        charts.WEEKDAY_RESULT: charts.weekday_result(weekday_counts(expensive_short, _TRIPS)),
         settings.anomaly_result: charts.anomaly_result(daily_anomalies(daily)),
-        charts.PEAK_MONTH_RESULT: charts.peak_month_result(peak_month(digest.days)),
-        settings.fare_result: fare_per_mile_with_avg(yellow.where("fare_per_mile IS NOT NULL")),
+        charts.PEAK_MONTH_RESULT: charts.peak_month_result(peak_month(digest.days, _TRIPS)),
+        settings.fare_result: fare_per_mile_with_avg(digest.rates, _TRIPS),
     }
 
 
-def publish_summary(
-    folder: ResultFolder, digest: Digest, enriched: Mapping[str, DataFrame], settings: ReportSettings
-) -> None:
-    """Publish each fleet's solo share, and the schema, size and first rows of its `enriched` table."""
-    results = {"solo_share": ArrayResult(solo_trip_share(digest.days, truncate=settings.truncate))}
-    for taxi_type, table in enriched.items():
-        profile = table_profile(digest.days.where(F.col("taxi_type") == taxi_type), table.dtypes)
-        results[f"{taxi_type}_profile"] = ArrayResult(profile.selectExpr("*", "position AS order"), "order")
-        folder.publish_first_rows(f"{taxi_type}_preview", table, PREVIEW_ROWS)
-    folder.publish(results)
+def summary_results(digest: Digest, enriched: Mapping[Fleet, DataFrame], settings: ReportSettings) -> Results:
+    """Each fleet's solo share, and the schema and size of its `enriched` table."""
+    shares = solo_trip_share(digest.days, truncate=settings.truncate, weight=_TRIPS)
+    results = {"summary/solo_share": ArrayResult(shares)}
+    for fleet, table in enriched.items():
+        profile = table_profile(digest.days.where(F.col("taxi_type") == fleet.taxi_type), table.dtypes, _TRIPS)
+        in_order = ArrayResult(profile.selectExpr("*", "position AS order"), "order")
+        results[f"summary/{fleet.taxi_type}_profile"] = in_order
+    return results
 
 
 def run_report(
@@ -132,27 +143,26 @@ def run_report(
     zones: DataFrame,
     run: RunFolder,
     settings: ReportSettings = DEFAULT_SETTINGS,
-    fleet_columns: Mapping[str, Sequence[str]] | None = None,
+    source_tables: Callable[[], Mapping[Fleet, DataFrame]] = dict,
 ) -> RunFolder:
     """Validate normalised records, publish whatever `run` still lacks, and mark it complete.
 
     The digest of the trips is kept with the run. A restart therefore does not count them again, and its results agree
     with those already published even if more trips have arrived since.
 
-    `fleet_columns` tells the summary which columns each taxi type has, if not all of them.
+    `source_tables` gives the fleets' rows under their own column names, for the summary to describe and preview.
     """
     run.begin(asdict(settings))
     if not run.is_complete():
-        trips = keep_valid(records, settings.truncate)
         stored = BatchTable(records.sparkSession, (run.location / "_digest").uri)
-        stored.append(1, digest_trips(trips, settings))
+        stored.append(1, digest_trips(keep_valid(records, settings.truncate), settings))
         digest = Digest(stored.read())
-        run.publish(report_results(digest, zones, settings))
         enriched = {
-            taxi_type: enrich_trips(trips.where(F.col("taxi_type") == taxi_type).select(*map(quoted, columns)), zones)
-            for taxi_type, columns in (fleet_columns or {fleet.taxi_type: trips.columns for fleet in FLEETS}).items()
+            fleet: enriched_source_rows(raw, fleet, zones, settings.truncate) for fleet, raw in source_tables().items()
         }
-        publish_summary(run.summary, digest, enriched, settings)
+        run.publish({**report_results(digest, zones, settings), **summary_results(digest, enriched, settings)})
+        for fleet, table in enriched.items():
+            run.summary.publish_first_rows(f"{fleet.taxi_type}_preview", table, PREVIEW_ROWS)
         run.complete(settings.results)
     log.info("Report %s is complete in %s", run.run_id, run.location.uri)
     return run
@@ -168,24 +178,30 @@ def report_from_parquet(
 ) -> RunFolder:
     """Report on one raw Parquet table per fleet. Pass the `run_id` of a stopped run to finish it."""
     raw = [spark.read.parquet(path) for path in trip_paths]
-    zones = normalize_zones(spark.read.parquet(zones_path))
-    fleet_columns = {detect_fleet(table.columns).taxi_type: normalize_fleet(table).columns for table in raw}
-    return run_report(normalize_fleet(*raw), zones, RunFolder(spark, output_dir, run_id), settings, fleet_columns)
+    zones, run = normalize_zones(spark.read.parquet(zones_path)), RunFolder(spark, output_dir, run_id)
+    by_fleet = {detect_fleet(table.columns): table for table in raw}
+    return run_report(normalize_fleet(*raw), zones, run, settings, lambda: by_fleet)
 
 
 def report_from_csv(
     spark: SparkSession,
-    trip_paths: Sequence[str],
+    exports: Sequence[str] | CsvFiles,
     zones_path: str,
     output_dir: str,
     run_id: str | None = None,
     settings: ReportSettings = DEFAULT_SETTINGS,
 ) -> RunFolder:
     """Report on folders or globs of headered CSV files. Files without trips are listed in the run's summary."""
-    files = read_csv_files(spark, list(trip_paths))
+    files = exports if isinstance(exports, CsvFiles) else read_csv_files(spark, list(exports))
     run = RunFolder(spark, output_dir, run_id)
-    run.summary.publish({"unrecognised_files": unrecognised_files(files)})
-    return run_report(read_times(scan_trips_csv(files)), scan_zones_csv(spark, zones_path), run, settings)
+    report_unrecognised_files(files, run.summary)
+
+    def source_tables() -> dict[Fleet, DataFrame]:
+        trips = scan_all_columns(files).cleaned(settings.truncate)
+        return trips.typed_tables(trips.infer_types() if settings.infer_types else {})
+
+    records = read_times(scan_trips_csv(files))
+    return run_report(records, scan_zones_csv(spark, zones_path), run, settings, source_tables)
 
 
 def read_report(run: RunFolder, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flagfall.fleets import FLEETS
+from flagfall.functions.columns import ColumnOrName
 from flagfall.functions.times import day_name, month_start
 from flagfall.operators.joins import broadcast_if_small
 from flagfall.operators.ranking import top_k
@@ -11,23 +12,40 @@ from flagfall.operators.totals import count_trips, share_of, total_trips, trip_e
 from flagfall.operators.zones import look_up_zone, with_pickup_borough
 
 
-def pickup_borough_counts(enriched: DataFrame) -> DataFrame:
-    return count_trips(enriched, "taxi_type", "pickup_borough")
+def pickup_borough_counts(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    return _count_by_borough(trips, zones, "taxi_type", pickup_borough="pu_location_id")
 
 
-def dropoff_borough_counts(enriched: DataFrame) -> DataFrame:
-    return count_trips(enriched, "taxi_type", "dropoff_borough")
+def dropoff_borough_counts(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    return _count_by_borough(trips, zones, "taxi_type", dropoff_borough="do_location_id")
 
 
-def borough_counts(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Pickups and drop-offs in one pass: (taxi_type, trip_end, borough, trip_count).
+def _count_by_borough(trips: DataFrame, zones: DataFrame, *by: ColumnOrName, **locations: str) -> DataFrame:
+    """Count per group and borough, given as `name="location_column"`. Only the totals per location are joined."""
+    counts = count_trips(trips, *by, *locations.values())
+    groups = counts.columns[: len(by)]
+    for name, location in locations.items():
+        counts = look_up_zone(counts, zones, location, **{name: "borough"})
+    return count_trips(counts, *groups, *locations, weight="trip_count")
+
+
+def location_counts(trips: DataFrame) -> DataFrame:
+    """Pickups and drop-offs in one pass: (taxi_type, is_pickup, location_id, trip_count)."""
+    return count_trips(trip_ends(trips), "taxi_type", "is_pickup", "location_id")
+
+
+def borough_totals(by_location: DataFrame, zones: DataFrame) -> DataFrame:
+    """Add up `location_counts` as (taxi_type, trip_end, borough, trip_count).
 
     Trips without a known borough form one null group; `Unknown` is an ordinary borough.
     """
-    ends = look_up_zone(trip_ends(trips), zones, "location_id", borough="borough")
-    return count_trips(ends, "taxi_type", "is_pickup", "borough").selectExpr(
-        "taxi_type", "if(is_pickup, 'pickup', 'dropoff') AS trip_end", "borough", "trip_count"
-    )
+    located = look_up_zone(by_location, zones, "location_id", borough="borough")
+    trip_end = F.expr("if(is_pickup, 'pickup', 'dropoff') AS trip_end")
+    return count_trips(located, "taxi_type", trip_end, "borough", weight="trip_count")
+
+
+def borough_counts(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    return borough_totals(location_counts(trips), zones)
 
 
 def busiest_first(borough: str = "borough") -> list[Column]:
@@ -46,29 +64,25 @@ def top_boroughs(counts: DataFrame, k: int = 5) -> DataFrame:
     return rank_boroughs(counts).where(F.col("rank") <= k)
 
 
-def top_pickup_boroughs(enriched: DataFrame, k: int = 5) -> DataFrame:
-    return top_k(pickup_borough_counts(enriched), k, ["taxi_type"], busiest_first("pickup_borough"))
+def top_pickup_boroughs(trips: DataFrame, zones: DataFrame, k: int = 5) -> DataFrame:
+    return top_k(pickup_borough_counts(trips, zones), k, ["taxi_type"], busiest_first("pickup_borough"))
 
 
-def top_dropoff_boroughs(enriched: DataFrame, k: int = 5) -> DataFrame:
-    return top_k(dropoff_borough_counts(enriched), k, ["taxi_type"], busiest_first("dropoff_borough"))
+def top_dropoff_boroughs(trips: DataFrame, zones: DataFrame, k: int = 5) -> DataFrame:
+    return top_k(dropoff_borough_counts(trips, zones), k, ["taxi_type"], busiest_first("dropoff_borough"))
 
 
-def borough_flow_matrix(enriched: DataFrame) -> DataFrame:
+def borough_flow_matrix(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Each fleet's trips between every pair of boroughs, with the destination's share of the origin."""
-    flows = count_trips(enriched, "taxi_type", "pickup_borough", "dropoff_borough")
+    ends = {"pickup_borough": "pu_location_id", "dropoff_borough": "do_location_id"}
+    flows = _count_by_borough(trips, zones, "taxi_type", **ends)
     return flows.withColumn("origin_share", share_of("taxi_type", "pickup_borough"))
 
 
 def weekday_hour_demand(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Pickups per fleet, borough, weekday and hour, with their share of the fleet's pickups in that borough."""
-    counts = count_trips(
-        with_pickup_borough(trips, zones),
-        "taxi_type",
-        "borough",
-        F.dayofweek("pickup_ts").alias("day_of_week"),
-        F.hour("pickup_ts").alias("hour_of_day"),
-    )
+    slot = F.dayofweek("pickup_ts").alias("day_of_week"), F.hour("pickup_ts").alias("hour_of_day")
+    counts = _count_by_borough(trips, zones, "taxi_type", *slot, borough="pu_location_id")
     return counts.select(
         "taxi_type",
         "borough",
@@ -82,9 +96,9 @@ def weekday_hour_demand(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 def monthly_borough_trend(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Monthly pickups per fleet and borough, against the calendar month before and summed over the year so far."""
-    monthly = count_trips(
-        with_pickup_borough(trips, zones), "taxi_type", "borough", month_start("pickup_ts").alias("month_start")
-    )
+    month = month_start("pickup_ts").alias("month_start")
+    counts = _count_by_borough(trips, zones, "taxi_type", month, borough="pu_location_id")
+    monthly = counts.select("taxi_type", "borough", "month_start", "trip_count")
     month_number = F.expr("year(month_start) * 12 + month(month_start)")
     month_before = Window.partitionBy("taxi_type", "borough").orderBy(month_number).rangeBetween(-1, -1)
     year_so_far = Window.partitionBy("taxi_type", "borough", F.year("month_start")).orderBy("month_start")

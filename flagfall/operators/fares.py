@@ -10,7 +10,7 @@ from flagfall.functions.times import month_start
 from flagfall.operators.joins import join_null_safe
 from flagfall.operators.quantiles import quantiles_of_counts
 from flagfall.operators.ranking import repeat_rows, with_row_index
-from flagfall.operators.totals import count_trips, trip_weight
+from flagfall.operators.totals import count_trips, trips_per_row
 from flagfall.sources.workspace import materialize
 
 
@@ -19,20 +19,20 @@ def fare_per_mile(trips: DataFrame, truncate: bool = False) -> DataFrame:
     return trips.where(has_distance(truncate)).withColumn("fare_per_mile", fare_rate())
 
 
-def avg_fare_per_mile(rates: DataFrame) -> DataFrame:
+def avg_fare_per_mile(rates: DataFrame, weight: str | None = None) -> DataFrame:
     """One row with the plain mean of the per-trip rates, which is not total fare over total distance."""
-    weight = trip_weight(rates)
-    return rates.agg((F.sum(F.col("fare_per_mile") * weight) / F.sum(weight)).alias("avg_fare_per_mile"))
+    trips = trips_per_row(weight)
+    return rates.agg((F.sum(F.col("fare_per_mile") * trips) / F.sum(trips)).alias("avg_fare_per_mile"))
 
 
-def fare_per_mile_with_avg(rates: DataFrame) -> DataFrame:
-    """Every trip's rate beside the mean of all. This reads `rates`, which may be counts per rate, twice."""
-    per_trip = repeat_rows(rates, "trip_count") if "trip_count" in rates.columns else rates
-    return per_trip.select("fare_per_mile", avg_fare_per_mile(rates).scalar().alias("avg_fare_per_mile"))
+def fare_per_mile_with_avg(rates: DataFrame, weight: str | None = None) -> DataFrame:
+    """Every trip's rate beside the mean of all. `rates` is read twice; `weight` names its counts, if it has any."""
+    per_trip = rates if weight is None else repeat_rows(rates, weight)
+    return per_trip.select("fare_per_mile", avg_fare_per_mile(rates, weight).scalar().alias("avg_fare_per_mile"))
 
 
 def fare_series_index(rates: DataFrame) -> DataFrame:
-    """The rates numbered from 0 in order of pickup time, then of rate."""
+    """The rates, as read from files, numbered from 0 in order of pickup time, then of rate."""
     order = ["pickup_ts", "fare_per_mile"]
     return with_row_index(rates.select(*order), order, "trip_index").select("trip_index", "fare_per_mile")
 

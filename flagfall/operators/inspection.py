@@ -4,23 +4,28 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, NumericType
 
-from flagfall.fleets import FLEETS, TRIP_COLUMNS
-from flagfall.operators.cleaning import union_fleets
+from flagfall.fleets import FLEETS, SOURCE_NUMBERS, TRIP_COLUMNS, Fleet
+from flagfall.functions.columns import quoted
+from flagfall.functions.numbers import is_finite
+from flagfall.operators.cleaning import clean_trips, union_fleets
 from flagfall.operators.ranking import preview_rows
 from flagfall.operators.totals import count_trips
 from flagfall.operators.zones import DROPOFF_ZONE_COLUMNS, ENRICHED_COLUMNS, PICKUP_ZONE_COLUMNS, enrich_trips
 
 
-def table_profile(df: DataFrame, dtypes: Sequence[tuple[str, str]] | None = None) -> DataFrame:
+def table_profile(
+    df: DataFrame, dtypes: Sequence[tuple[str, str]] | None = None, weight: str | None = None
+) -> DataFrame:
     """One row per column, with its position and type and the size of the table.
 
-    Pass `dtypes` when `df` has the rows of the table to describe, or counts of them, but not its columns.
+    Pass `dtypes` when `df` lacks the columns of the table to describe, and `weight` when it only counts its rows.
     """
     dtypes = df.dtypes if dtypes is None else dtypes
     names, types = (F.lit(list(values)) for values in zip(*dtypes))
     return (
-        count_trips(df)
+        count_trips(df, weight=weight)
         .select("trip_count", F.posexplode(names).alias("index", "column_name"))
         .select(
             F.expr("index + 1 AS position"),
@@ -32,6 +37,39 @@ def table_profile(df: DataFrame, dtypes: Sequence[tuple[str, str]] | None = None
     )
 
 
+def value_profile(df: DataFrame) -> DataFrame:
+    """Per column: the table's `n_rows`, its non-null and its different values, and the total of its finite numbers."""
+    cells = [
+        F.struct(
+            F.lit(field.name).alias("column_name"),
+            F.expr("NULL" if field.dataType == DoubleType() else quoted(field.name)).cast("string").alias("text"),
+            F.expr(quoted(field.name) if isinstance(field.dataType, NumericType) else "NULL").cast("double").alias("x"),
+        )
+        for field in df.schema
+    ]
+    every_column = df.sparkSession.tvf.explode(F.lit(df.columns)).selectExpr("col AS column_name", "0L AS count")
+    counts = df.select(F.inline(F.array(*cells))).groupBy("column_name", "text", "x").count()
+    has_value = F.expr("text IS NOT NULL OR x IS NOT NULL")
+    return (
+        counts.unionByName(every_column, allowMissingColumns=True)
+        .groupBy("column_name")
+        .agg(
+            F.sum("count").alias("n_rows"),
+            F.sum(F.when(has_value, F.col("count")).otherwise(0)).alias("n_values"),
+            F.count_if(has_value).alias("n_distinct"),
+            F.sum(F.when(is_finite("x"), F.expr("x * count"))).alias("value_total"),
+        )
+    )
+
+
+def enriched_source_rows(raw: DataFrame, fleet: Fleet, zones: DataFrame, truncate: bool = False) -> DataFrame:
+    """A fleet's valid trips with just their source's columns, as they were, and then the six zone columns."""
+    needed = {fleet.pickup_column, fleet.dropoff_column, *SOURCE_NUMBERS}
+    carrying = raw.select(F.struct("*").alias("source"), *(name for name in raw.columns if name.lower() in needed))
+    enriched = enrich_trips(clean_trips(carrying, truncate=truncate), zones)
+    return enriched.select("source.*", *PICKUP_ZONE_COLUMNS, *DROPOFF_ZONE_COLUMNS)
+
+
 def enriched_table_profile(
     trips: DataFrame, zones: DataFrame, source_columns: Mapping[str, Sequence[tuple[str, str]]]
 ) -> DataFrame:

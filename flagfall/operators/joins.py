@@ -11,6 +11,9 @@ MAX_BROADCAST_BYTES = 10 * 1024 * 1024
 # A table with one row per file may be larger, a few million files: the alternative is to shuffle all their rows.
 MAX_FILE_LIST_BYTES = 64 * 1024 * 1024
 
+_SALTS = 4096
+_FILTER_BLOCK_BITS = 20
+
 
 def is_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
     """Whether the files of a stored table are small enough for every executor to get a copy."""
@@ -30,3 +33,31 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     renamed = {key: f"_right_{key}" for key in keys}
     condition = " AND ".join(f"{quoted(key)} <=> {quoted(other)}" for key, other in renamed.items())
     return left.join(right.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
+
+
+def look_up(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join `rows`, in which one key may have any share, with a stored `table`. Null keys equal one another.
+
+    A small table is broadcast. Otherwise each key's rows are salted by `spread_by`, and the table's entries are
+    copied to just those salts that occur.
+    """
+    if is_small(table):
+        return join_null_safe(rows, F.broadcast(table), keys, how)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(_SALTS)))
+    copies = join_null_safe(salted.select(*keys, "_salt").distinct(), table, keys)
+    return join_null_safe(salted, copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def possible_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All `rows` whose keys are among those of `others`, and few besides, without shuffling `rows`.
+
+    What is broadcast is a Bloom filter of at most 2^20 blocks. Ten million keys let about 7% of other rows through.
+    """
+    key = f"xxhash64({', '.join(map(quoted, keys))})"
+    block = F.expr(f"shiftrightunsigned({key}, {64 - _FILTER_BLOCK_BITS})")
+    bits = F.expr(f"shiftleft(1L, int({key} & 63)) | shiftleft(1L, int(shiftright({key}, 6) & 63))")
+    blocks = others.groupBy(block.alias("_block")).agg(F.bit_or(bits).alias("_bits"))
+    is_listed = (block == F.col("_block")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(F.broadcast(blocks), is_listed, "semi")

@@ -4,16 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions.rules import carries, party
-from flagfall.operators.totals import count_trips, share_of, trip_weight
+from flagfall.operators.totals import count_trips, share_of, trips_per_row
 from flagfall.operators.zones import with_pickup_borough
 
 
-def solo_trip_share(trips: DataFrame, passengers: int = 1, truncate: bool = False) -> DataFrame:
+def solo_trip_share(
+    trips: DataFrame, passengers: int = 1, truncate: bool = False, weight: str | None = None
+) -> DataFrame:
     """Each fleet's percentage of one-passenger trips, to two decimals. Unrecorded counts stay in the total."""
-    weight = trip_weight(trips)
     counts = trips.groupBy("taxi_type").agg(
-        F.sum(F.when(carries(passengers, truncate), weight).otherwise(0)).alias("solo_trips"),
-        F.sum(weight).alias("total_trips"),
+        F.sum(F.when(carries(passengers, truncate), trips_per_row(weight)).otherwise(0)).alias("solo_trips"),
+        F.sum(trips_per_row(weight)).alias("total_trips"),
     )
     # Whole numbers keep an exact half exact, so that it always goes up.
     return counts.withColumn("solo_pct", F.expr("((20000 * solo_trips + total_trips) DIV (2 * total_trips)) / 100"))

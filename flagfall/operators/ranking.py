@@ -49,10 +49,14 @@ def with_row_index(df: DataFrame, order_by: Sequence[str], name: str) -> DataFra
 
 
 def repeat_rows(df: DataFrame, times: str, chunk: int = 100_000) -> DataFrame:
-    """Replace the positive count in column `times` by that many copies of the row, made in chunks across tasks."""
-    chunks = df.withColumn("_done", F.expr(f"explode(sequence(0L, {times} - 1, {chunk}L))"))
+    """Replace the positive count in column `times` of a stored table by that many copies of the row.
+
+    Up to `chunk` copies are made where the row lies. Only larger counts are cut into chunks and dealt across tasks.
+    """
+    few = df.where(F.col(times) <= chunk).withColumn("_done", F.lit(0))
+    many = df.where(F.col(times) > chunk).withColumn("_done", F.expr(f"explode(sequence(0L, {times} - 1, {chunk}L))"))
     return (
-        chunks.repartition(df.sparkSession.sparkContext.defaultParallelism)
+        few.union(many.repartition(df.sparkSession.sparkContext.defaultParallelism))
         .withColumn("_copy", F.expr(f"explode(sequence(1L, least({times} - _done, {chunk}L)))"))
         .drop(times, "_done", "_copy")
     )

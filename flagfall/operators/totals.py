@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from flagfall.functions.columns import ColumnOrName
 
 
-def trip_weight(trips: DataFrame) -> Column:
-    """The number of trips that a row stands for: its `trip_count` in a table that is already counted, else one."""
-    return F.col("trip_count") if "trip_count" in trips.columns else F.lit(1)
+def trips_per_row(weight: str | None) -> Column:
+    """One, unless the table is already counted and `weight` names the column with each row's number of trips."""
+    return F.lit(1) if weight is None else F.col(weight)
 
 
-def count_trips(trips: DataFrame, *by: ColumnOrName) -> DataFrame:
-    """One row per group, with its `trip_count`. Counts by finer groups may stand in for the trips."""
-    return trips.groupBy(*by).agg(F.sum(trip_weight(trips)).alias("trip_count"))
+def count_trips(trips: DataFrame, *by: ColumnOrName, weight: str | None = None) -> DataFrame:
+    """One row per group, with its `trip_count`. Given their `weight`, counts by finer groups may stand in for trips."""
+    return trips.groupBy(*by).agg(F.sum(trips_per_row(weight)).alias("trip_count"))
 
 
 def total_trips(trips: DataFrame, *by: ColumnOrName) -> DataFrame:
@@ -34,14 +34,13 @@ def trip_ends(trips: DataFrame) -> DataFrame:
         "is_pickup",
         F.expr("if(is_pickup, pu_location_id, do_location_id) AS location_id"),
         F.expr("if(is_pickup, pickup_ts, dropoff_ts) AS ts"),
-        trip_weight(trips).alias("trip_count"),
     )
 
 
 def count_trip_ends(ends: DataFrame, *by: ColumnOrName) -> DataFrame:
     """One row per group of `trip_ends`, with its `pickups` and `dropoffs`."""
     return ends.groupBy(*by).agg(
-        F.expr("sum(if(is_pickup, trip_count, 0)) AS pickups"), F.expr("sum(if(is_pickup, 0, trip_count)) AS dropoffs")
+        F.expr("count_if(is_pickup) AS pickups"), F.expr("count_if(NOT is_pickup) AS dropoffs")
     )
 
 

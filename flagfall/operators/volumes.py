@@ -1,4 +1,4 @@
-"""Trip volumes by weekday, day and month."""
+"""Trip volumes by weekday, day and month. A `weight` names the column that counts the trips behind each row."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -25,19 +25,19 @@ def calendar_fields(df: DataFrame, ts: str = "pickup_ts") -> DataFrame:
     )
 
 
-def weekday_counts(trips: DataFrame) -> DataFrame:
+def weekday_counts(trips: DataFrame, weight: str | None = None) -> DataFrame:
     """Trips per pickup weekday, where 1 is Sunday."""
-    return count_trips(trips, F.dayofweek("pickup_ts").alias("day_of_week"))
+    return count_trips(trips, F.dayofweek("pickup_ts").alias("day_of_week"), weight=weight)
 
 
-def daily_counts(trips: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def daily_counts(trips: DataFrame, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
     """Trips per group and `pickup_date`. Days without trips have no row."""
-    return count_trips(trips, *by, F.to_date("pickup_ts").alias("pickup_date"))
+    return count_trips(trips, *by, F.to_date("pickup_ts").alias("pickup_date"), weight=weight)
 
 
-def monthly_counts(trips: DataFrame) -> DataFrame:
+def monthly_counts(trips: DataFrame, weight: str | None = None) -> DataFrame:
     """Trips per fleet and month number. The same month of different years is one group."""
-    return count_trips(trips, "taxi_type", F.month("pickup_ts").alias("month"))
+    return count_trips(trips, "taxi_type", F.month("pickup_ts").alias("month"), weight=weight)
 
 
 def label_weekdays(df: DataFrame) -> DataFrame:
@@ -50,9 +50,9 @@ def label_months(df: DataFrame) -> DataFrame:
     return df.withColumn("month_name", month_name("month"))
 
 
-def peak_month(trips: DataFrame) -> DataFrame:
+def peak_month(trips: DataFrame, weight: str | None = None) -> DataFrame:
     """Each fleet's busiest month of `monthly_counts`. The earlier month wins a tie."""
-    peaks = top_k(monthly_counts(trips), 1, ["taxi_type"], [F.desc("trip_count"), "month"])
+    peaks = top_k(monthly_counts(trips, weight), 1, ["taxi_type"], [F.desc("trip_count"), "month"])
     return label_months(peaks).select("taxi_type", "month", "month_name", "trip_count")
 
 

@@ -5,13 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from flagfall.jobs.chart_results import borough_results
 from flagfall.jobs.report import DEFAULT_SETTINGS
 from flagfall.operators import boroughs
-from flagfall.plans.inputs import WITH_TRIPS, load_enriched, load_trips, load_zones, publish
+from flagfall.plans.inputs import WITH_TRIPS, load_trips, load_zones, publish
 from flagfall.sources.workspace import materialize
 
 
 def pickup_borough_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each fleet's pickups per borough."""
-    return boroughs.pickup_borough_counts(load_enriched(spark, data_dir))
+    return boroughs.pickup_borough_counts(load_trips(spark, data_dir), load_zones(spark, data_dir))
 
 
 PICKUP_BOROUGH_COUNTS_SQL = f"""{WITH_TRIPS}
@@ -21,7 +21,7 @@ SELECT taxi_type, pickup_borough, count(*) AS trip_count FROM enriched GROUP BY
 
 def dropoff_borough_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each fleet's drop-offs per borough."""
-    return boroughs.dropoff_borough_counts(load_enriched(spark, data_dir))
+    return boroughs.dropoff_borough_counts(load_trips(spark, data_dir), load_zones(spark, data_dir))
 
 
 DROPOFF_BOROUGH_COUNTS_SQL = f"""{WITH_TRIPS}
@@ -44,7 +44,7 @@ UNION ALL SELECT taxi_type, 'dropoff', dropoff_borough, count(*) FROM enriched G
 
 def top_pickup_boroughs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each fleet's five busiest pickup boroughs."""
-    return boroughs.top_pickup_boroughs(load_enriched(spark, data_dir))
+    return boroughs.top_pickup_boroughs(load_trips(spark, data_dir), load_zones(spark, data_dir))
 
 
 TOP_PICKUP_BOROUGHS_SQL = f"""
@@ -55,7 +55,7 @@ FROM ({PICKUP_BOROUGH_COUNTS_SQL}) QUALIFY rank <= 5
 
 def top_dropoff_boroughs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each fleet's five busiest drop-off boroughs."""
-    return boroughs.top_dropoff_boroughs(load_enriched(spark, data_dir))
+    return boroughs.top_dropoff_boroughs(load_trips(spark, data_dir), load_zones(spark, data_dir))
 
 
 TOP_DROPOFF_BOROUGHS_SQL = f"""
@@ -82,7 +82,7 @@ FROM ({BOROUGH_TRIP_COUNTS_SQL}) QUALIFY rank <= 5
 
 def borough_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each fleet's trips between every pair of boroughs, with each destination's share of the origin."""
-    return boroughs.borough_flow_matrix(load_enriched(spark, data_dir))
+    return boroughs.borough_flow_matrix(load_trips(spark, data_dir), load_zones(spark, data_dir))
 
 
 BOROUGH_FLOW_MATRIX_SQL = f"""{WITH_TRIPS}

@@ -19,6 +19,13 @@ WITH split AS (
 ), headers AS (SELECT file_name, fields AS names FROM split WHERE is_header
 ), bodies AS (SELECT file_name, fields FROM split WHERE NOT is_header AND trim(line_text, ' ') <> '')"""
 
+NARROWEST_TYPE_OF_CELLS = f"""
+CASE WHEN bool_and(regexp_full_match(cell, '[+-]?[0-9]+')) THEN 'integer'
+    WHEN bool_and(regexp_full_match(cell, '{DECIMAL_NUMERAL}|NaN')) THEN 'double'
+    WHEN bool_and(cell = coalesce(try_strptime(cell, '%Y-%m-%d %H:%M:%S')::TEXT, '') AND cell LIKE '%:%')
+        THEN 'timestamp'
+    ELSE 'string' END"""
+
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each CSV file's column names and types from all its records, to show where layouts and types drift."""
@@ -31,12 +38,6 @@ INFER_CSV_SCHEMA_SQL = f"""{WITH_CSV_FIELDS}, cells AS (
     FROM (SELECT file_name, generate_subscripts(names, 1)::INT AS position, unnest(names) AS column_name FROM headers)
     LEFT JOIN bodies USING (file_name)
 )
-SELECT file_name, position, column_name,
-    CASE WHEN bool_and(regexp_full_match(cell, '[+-]?[0-9]+')) THEN 'integer'
-        WHEN bool_and(regexp_full_match(cell, '{DECIMAL_NUMERAL}|NaN')) THEN 'double'
-        WHEN bool_and(cell = coalesce(try_strptime(cell, '%Y-%m-%d %H:%M:%S')::TEXT, '') AND cell LIKE '%:%')
-            THEN 'timestamp'
-        ELSE 'string' END AS data_type,
-    count(cell) AS n_values
+SELECT file_name, position, column_name, {NARROWEST_TYPE_OF_CELLS} AS data_type, count(cell) AS n_values
 FROM cells GROUP BY 1, 2, 3
 """

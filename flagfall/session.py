@@ -1,11 +1,11 @@
-"""A Spark session for command-line runs, and the one setting that the library needs of any session it is given."""
+"""A Spark session for command-line runs, and what the library needs of any session that it is given."""
 
 import tempfile
 from collections.abc import Mapping
 from functools import cache
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameReader, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -30,6 +30,19 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return _folder_for_local_sessions()
 
 
+def reader_with_task_per_split(spark: SparkSession) -> DataFrameReader:
+    """A reader that never packs several small files into one task, and otherwise has all the session's settings.
+
+    Spark takes such choices only from a session, so the reader has one of its own and the caller's stays as it is.
+    """
+    own = spark.newSession()
+    for key, value in spark.conf.getAll.items() - own.conf.getAll.items():
+        own.conf.set(key, value)
+    own.conf.set("spark.sql.files.openCostInBytes", own.conf.get("spark.sql.files.maxPartitionBytes"))
+    own.conf.unset("spark.sql.files.maxPartitionNum")
+    return own.read
+
+
 @cache
 def _folder_for_local_sessions() -> str:
     return Path(tempfile.mkdtemp(prefix="flagfall-")).as_uri()

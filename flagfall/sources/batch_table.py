@@ -11,6 +11,7 @@ from collections.abc import Callable, Collection, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flagfall.operators.joins import join_null_safe
@@ -18,6 +19,8 @@ from flagfall.sources.files import Location
 
 Partitions = Collection[Sequence]
 
+_WRITERS_PER_PARTITION = 16
+
 
 class BatchTable:
     """A table at `path`, in folders by the columns `partition_by`, which must be few-valued and never null."""
@@ -26,10 +29,15 @@ class BatchTable:
         self._spark = spark
         self._root = Location(spark, path)
         self._partition_by = list(partition_by)
+        self._known_batch: int | None = None
 
     def last_batch(self) -> int | None:
-        """The number of the latest batch, or None before the first."""
-        return max(map(int, (self._root / "_commits").glob("[0-9]*")), default=None)
+        """The number of the latest batch, or None before the first. Numbers have no gaps, so one listing is enough."""
+        if self._known_batch is None:
+            self._known_batch = max(map(int, (self._root / "_commits").glob("[0-9]*")), default=None)
+        while self._known_batch is not None and (self._root / f"_commits/{self._known_batch + 1}").exists():
+            self._known_batch += 1
+        return self._known_batch
 
     def next_batch(self) -> int:
         return (self.last_batch() or 0) + 1
@@ -82,9 +90,10 @@ class BatchTable:
     def _commit(self, batch: int, rows: DataFrame, keep: Callable[[list[str]], list[str]]) -> None:
         if self.has_batch(batch):
             return
+        if self.last_batch() not in (None, batch - 1):
+            raise ValueError(f"Batch {batch} cannot follow batch {self.last_batch()} of {self._root.uri}")
         name = f"write_id={batch}-{uuid.uuid4().hex}"
-        # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
-        balanced = rows.hint("rebalance", *self._partition_by) if self._partition_by else rows
+        balanced = _spread(rows, self._partition_by) if self._partition_by else rows
         balanced.write.partitionBy(*self._partition_by).parquet((self._root / name).uri)
         written = self._root.glob("/".join([name, *(f"{column}=*" for column in self._partition_by)]))
         folders = keep(self._last_commit().get("folders", [])) + written
@@ -92,6 +101,12 @@ class BatchTable:
         (self._root / f"_commits/{batch}").write_text(json.dumps(commit))
 
 
+def _spread(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Give each partition to a few tasks, by where its rows come from. Spark then evens out their sizes."""
+    salted = rows.withColumn("_salt", F.spark_partition_id() % _WRITERS_PER_PARTITION)
+    return salted.hint("rebalance", *partition_by, "_salt").drop("_salt")
+
+
 def _folders_in(folders: list[str], partitions: Partitions) -> list[str]:
     wanted = {tuple(map(str, values)) for values in partitions}
     return [

@@ -6,44 +6,55 @@ tasks, and the plan is the same however many layouts there are.
 """
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall.fleets import FLEETS, SOURCE_NUMBERS, TRIP_TYPES
-from flagfall.functions.csv_fields import field_value, split_fields, typed_field, value_type
+from flagfall.functions.csv_fields import field_value, split_fields, typed_field, value_type, widest_type
 from flagfall.operators.joins import MAX_FILE_LIST_BYTES, broadcast_if_small
 from flagfall.operators.zones import normalize_zones
+from flagfall.session import reader_with_task_per_split
+from flagfall.sources.json_results import ResultFolder
 from flagfall.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-_LOGGED_FILES = 10
+_IS_NOT_BLANK = "trim(line) != ''"
+# The low 33 bits of this id count the rows of a task.
+_STARTS_FILE = f"monotonically_increasing_id() % {2**33} = 0 AND _metadata.file_block_start = 0"
 
 
 @dataclass(frozen=True)
 class CsvFiles:
-    """`headers` (file, header) has one row per file; `lines` (file, line) has the non-blank lines below them."""
+    """`headers` (file, file_name, header) has a row per file; `lines` (file, line) has the non-blank lines below them.
+
+    `file` joins the two. `file_name` is what records and reports call the file, by default its whole path.
+    """
 
     headers: DataFrame
     lines: DataFrame
 
 
 def read_csv_files(spark: SparkSession, pattern: str | list[str]) -> CsvFiles:
-    """Open all files that match a folder, a glob or a list of them. Only first splits are read for the headers."""
-    # With a separator that no line can contain, the reader only drops each file's header and its blank lines.
-    lines = spark.read.schema("line string").csv(pattern, header=True, sep="\n", quote="", recursiveFileLookup=True)
-    # Headers are listed second, so that a file which lands just now cannot have lines without a header.
-    headers = (
-        spark.read.text(pattern, recursiveFileLookup=True)
-        .where("_metadata.file_block_start = 0")
-        .selectExpr("_metadata.file_path AS file", "value", "monotonically_increasing_id() AS line_no")
-        .groupBy("file")
-        .agg(F.min_by("value", "line_no").alias("header"))
-    )
-    return CsvFiles(materialize(headers), lines.selectExpr("_metadata.file_path AS file", "line"))
+    """Open all files that match a folder, a glob or a list of them. To find the headers, tasks stop after one line."""
+    splits = reader_with_task_per_split(spark).text(pattern, recursiveFileLookup=True)
+    marked = splits.selectExpr("_metadata.file_path", "value", _STARTS_FILE)
+    # A union belongs to the session of its first table.
+    lines = spark.range(0).selectExpr("'' AS file", "'' AS line", "false AS is_header").limit(0).union(marked)
+    firsts = _first_row_of_each_task(lines)
+    headers = firsts.where("is_header").selectExpr("file", "file AS file_name", "line AS header")
+    below = lines.where(f"NOT is_header AND {_IS_NOT_BLANK}")
+    return CsvFiles(materialize(headers.hint("rebalance")), below.drop("is_header"))
+
+
+def _first_row_of_each_task(df: DataFrame) -> DataFrame:
+    """`limit` first ends each task's scan early, and then picks among the tasks. This is that first half alone."""
+    spark = df.sparkSession
+    datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(datasets.ofRows(spark._jsparkSession, df.limit(1)._jdf.logicalPlan().child()), spark)
 
 
 def csv_files_from_lines(numbered: DataFrame) -> CsvFiles:
@@ -53,64 +64,66 @@ def csv_files_from_lines(numbered: DataFrame) -> CsvFiles:
         lines.groupBy("file").agg(F.min_by("line", "line_no").alias("header"), F.min("line_no").alias("header_no"))
     )
     header_numbers = broadcast_if_small(headers.drop("header"), MAX_FILE_LIST_BYTES)
-    below = lines.join(header_numbers, "file").where("line_no > header_no AND trim(line) != ''")
-    return CsvFiles(headers.drop("header_no"), below.select("file", "line"))
-
+    below = lines.join(header_numbers, "file").where(f"line_no > header_no AND {_IS_NOT_BLANK}")
+    return CsvFiles(headers.selectExpr("file", "file AS file_name", "header"), below.select("file", "line"))
 
-def trip_layouts(files: CsvFiles, further: Iterable[str] = ()) -> DataFrame:
-    """Each file's fleet and the index of each trip field in its lines. `taxi_type` is null for other files.
-
-    Header names match in any letter case, and the first of equal names wins.
-    """
 
-    def index_of(name: str) -> Column:
-        return F.expr(f"int(array_position(names, '{name}')) - 1")
-
-    def by_fleet(*choices: Column) -> Column:
-        return F.coalesce(*(F.when(found, choice) for found, choice in zip(has_times, choices)))
-
-    has_times = [(index_of(fleet.pickup_column) >= 0) & (index_of(fleet.dropoff_column) >= 0) for fleet in FLEETS]
+def trip_layouts(files: CsvFiles) -> DataFrame:
+    """The `headers` with their column `names` in lower case, and the `taxi_type` that these tell, if any."""
     names = F.transform(split_fields("header"), lambda field: F.lower(field_value(field)))
-    return files.headers.withColumn("names", names).select(
-        "file",
-        "header",
-        by_fleet(*(F.lit(fleet.taxi_type) for fleet in FLEETS)).alias("taxi_type"),
-        by_fleet(*(index_of(fleet.pickup_column) for fleet in FLEETS)).alias("pickup_text"),
-        by_fleet(*(index_of(fleet.dropoff_column) for fleet in FLEETS)).alias("dropoff_text"),
-        *(index_of(source).alias(name) for source, name in SOURCE_NUMBERS.items()),
-        *(index_of(name.lower()).alias(name) for name in further),
+    fleets = (
+        F.when((_index_of(fleet.pickup_column) >= 0) & (_index_of(fleet.dropoff_column) >= 0), fleet.taxi_type)
+        for fleet in FLEETS
     )
+    return files.headers.withColumn("names", names).withColumn("taxi_type", F.coalesce(*fleets))
 
 
-def unrecognised_files(files: CsvFiles) -> DataFrame:
-    """The (file, header) of files that have neither fleet's time columns and so give no trips."""
-    return trip_layouts(files).where("taxi_type IS NULL").select("file", "header")
+def report_unrecognised_files(files: CsvFiles, folder: ResultFolder) -> DataFrame:
+    """Publish as `unrecognised_files`, and return, the (file_name, header) of every file without a fleet's times."""
+    name = "unrecognised_files"
+    folder.publish({name: trip_layouts(files).where("taxi_type IS NULL").select("file_name", "header")})
+    skipped = folder.read_lines(name, "file_name string, header string")
+    if not skipped.isEmpty():
+        log.warning("Skipping files that have neither fleet's time columns: see %s", (folder.location / name).uri)
+    return skipped
 
 
 def scan_trips_csv(files: CsvFiles, further: Mapping[str, str] | None = None) -> DataFrame:
-    """One record per line of a trip file: its file and fleet, both times as text, and the typed numbers.
+    """One record per line of a trip file: its `file_name` and fleet, both times as text, and the typed numbers.
 
-    `further` names other columns to read, each with the type `string`, `bigint` or `double`.
+    `further` names other columns to read, each as `string`, `bigint` or `double`. They come in the struct `fields`.
 
-    No line is dropped for being damaged. Fields that are missing, empty or not a number are null. Files that give
-    no trips are reported in the log; `unrecognised_files` lists them all.
+    Header names match in any letter case, and the first of equal names wins. No line is dropped for being damaged.
+    Fields that are missing, empty or not a number are null. `report_unrecognised_files` lists the files left out.
     """
-    if examples := [row.file for row in unrecognised_files(files).select("file").take(_LOGGED_FILES)]:
-        log.warning("Skipping files that have neither fleet's time columns, among them %s", ", ".join(examples))
     further = further or {}
-    types = {"pickup_text": "string", "dropoff_text": "string"}
-    types |= {name: TRIP_TYPES[name] for name in SOURCE_NUMBERS.values()} | dict(further)
-    layouts = trip_layouts(files, further).where("taxi_type IS NOT NULL").drop("header")
-    picked = F.struct(*(F.get("fields", name).alias(name) for name in types))
+    indexes = {
+        "pickup_text": _index_by_fleet({fleet.taxi_type: fleet.pickup_column for fleet in FLEETS}),
+        "dropoff_text": _index_by_fleet({fleet.taxi_type: fleet.dropoff_column for fleet in FLEETS}),
+        **{name: _index_of(source) for source, name in SOURCE_NUMBERS.items()},
+    }
+    usual = [typed_field(name, TRIP_TYPES.get(name, "string")).alias(name) for name in indexes]
+    others = [typed_field(f"_{at}", further[name]).alias(name) for at, name in enumerate(further)]
+    indexes |= {f"_{at}": _index_of(name.lower()) for at, name in enumerate(further)}
+    layouts = trip_layouts(files).where("taxi_type IS NOT NULL").withColumns(indexes).drop("header", "names")
+    picked = F.struct(*(F.get("fields", name).alias(name) for name in indexes))
     return (
         files.lines.join(broadcast_if_small(layouts, MAX_FILE_LIST_BYTES), "file")
         .withColumn("fields", split_fields("line"))
         # As a generator's output, the fields are split once even when later filters read them.
-        .select("file", "taxi_type", F.inline(F.array(picked)))
-        .withColumns({name: typed_field(name, data_type) for name, data_type in types.items()})
+        .select("file_name", "taxi_type", F.inline(F.array(picked)))
+        .select("file_name", "taxi_type", *usual, *([F.struct(*others).alias("fields")] if others else []))
     )
 
 
+def _index_of(name: str) -> Column:
+    return F.array_position("names", name).cast("int") - 1
+
+
+def _index_by_fleet(names: Mapping[str, str]) -> Column:
+    return F.coalesce(*(F.when(F.col("taxi_type") == taxi_type, _index_of(name)) for taxi_type, name in names.items()))
+
+
 def infer_csv_schema(files: CsvFiles) -> DataFrame:
     """One row per file and header field, with the narrowest type that fits all of the column's values."""
     named = files.headers.select("file", F.posexplode(split_fields("header")).alias("index", "field"))
@@ -121,14 +134,13 @@ def infer_csv_schema(files: CsvFiles) -> DataFrame:
         .count()
         .where("kind IS NOT NULL")
         .groupBy("file", "index")
-        .agg(F.sort_array(F.collect_list("kind")).alias("kinds"), F.sum("count").alias("n_values"))
+        .agg(F.collect_list("kind").alias("kinds"), F.sum("count").alias("n_values"))
     )
-    widest = "CASE WHEN size(kinds) = 1 THEN kinds[0] WHEN kinds = array('double', 'integer') THEN 'double' END"
     return named.join(tallies, ["file", "index"], "left").select(
         "file",
         F.expr("index + 1").alias("position"),
         field_value("field").alias("column_name"),
-        F.expr(f"coalesce({widest}, 'string')").alias("data_type"),
+        widest_type("kinds").alias("data_type"),
         F.zeroifnull("n_values").alias("n_values"),
     )
 

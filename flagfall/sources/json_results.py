@@ -11,6 +11,7 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -46,7 +47,9 @@ class ResultFolder:
         self.location = location
 
     def is_published(self, name: str) -> bool:
-        return (self.location / f"{_plain(name)}.json").exists() or (self.location / name / "_PUBLISHED").exists()
+        """`name` may lead through subfolders, as `summary/solo_share` does."""
+        path = "/".join(map(_plain, name.split("/")))
+        return (self.location / f"{path}.json").exists() or (self.location / path / "_PUBLISHED").exists()
 
     def publish(self, results: Results) -> None:
         """Write the results that are not published yet, and leave the others untouched."""
@@ -133,7 +136,7 @@ def write_json_arrays(
     """
     if not results:
         return
-    records = reduce(DataFrame.union, (_as_records(_plain(name), result) for name, result in results.items()))
+    records = reduce(DataFrame.union, (_as_records(name, result) for name, result in results.items()))
     number = F.row_number().over(Window.partitionBy("name").orderBy("position", "record"))
     too_many = F.concat("name", F.lit(f" has over {max_records} records; publish it as JSON Lines"))
     arrays = (
@@ -144,7 +147,7 @@ def write_json_arrays(
     temporary = TemporaryFolder(folder, "_staging")
     staging = temporary.location / "arrays"
     arrays.write.partitionBy("name").text(staging.uri, compression="none")
-    parts = {part.split("/")[0].removeprefix("name="): part for part in staging.glob("name=*/part-*")}
+    parts = {unquote(part.split("/")[0].removeprefix("name=")): part for part in staging.glob("name=*/part-*")}
     for name in results:
         if name in parts:
             (staging / parts[name]).rename_to(folder / f"{name}.json")
@@ -156,7 +159,7 @@ def write_json_arrays(
 def _as_records(name: str, result: ArrayResult) -> DataFrame:
     fields = ", ".join(quoted(column) for column in result.rows.columns if column != result.position_column)
     return result.rows.selectExpr(
-        f"'{name}' AS name",
+        f"{name!r} AS name",
         f"bigint({quoted(result.position_column) if result.position_column else 0}) AS position",
         f"to_json(struct({fields}), map('ignoreNullFields', 'false')) AS record",
     )

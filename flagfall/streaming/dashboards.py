@@ -1,6 +1,6 @@
 """Streams that publish a whole small table after every batch.
 
-Their state is one row per borough or day, whatever the number of trips. No trip is too late for them: it changes
+Their state is one row per location or day, whatever the number of trips. No trip is too late for them: it changes
 its count, and everything derived from the counts is worked out again.
 """
 
@@ -10,16 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall.operators.anomalies import anomalies_against_previous_month
-from flagfall.operators.boroughs import borough_counts, top_boroughs
+from flagfall.operators.boroughs import borough_totals, location_counts, top_boroughs
 from flagfall.operators.cleaning import keep_valid
 from flagfall.operators.fares import fare_per_mile
 from flagfall.operators.volumes import daily_counts
 from flagfall.operators.zones import with_pickup_borough
 from flagfall.sources.workspace import materialize
-from flagfall.streaming.job import StreamJob
+from flagfall.streaming.job import MergingJob
 
 
-class Dashboard(StreamJob, ABC):
+class Dashboard(MergingJob, ABC):
     """A job whose `transform` is an aggregation, of which every batch gets all rows."""
 
     output_mode = "complete"
@@ -35,10 +35,10 @@ class TopBoroughs(Dashboard):
         self.k = k
 
     def transform(self, records: DataFrame) -> DataFrame:
-        return borough_counts(keep_valid(records), self.zones)
+        return location_counts(keep_valid(records))
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        self.table.replace(batch, top_boroughs(rows, self.k))
+        self.table.replace(batch, top_boroughs(borough_totals(rows, self.zones), self.k))
 
 
 class SlidingFareRate(Dashboard):

@@ -1,46 +1,38 @@
 """Watching the deliveries themselves."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions.rules import is_late, rejection_reason
-from flagfall.functions.times import from_wall_seconds, wall_seconds
 from flagfall.sources.workspace import materialize
-from flagfall.streaming.job import StreamJob
+from flagfall.streaming.job import MergingJob
 
+_KEY = ("taxi_type", "delivery_date", "year")
+_COUNTS = ("n_rows", "n_invalid", "n_late")
 
-class DeliveryHealth(StreamJob):
+
+class DeliveryHealth(MergingJob):
     """How many rows each fleet delivered per day, and how many of them were invalid or late.
 
-    Unlike pickup times, delivery times only move forward, so here a watermark is safe. A day leaves the state once
-    deliveries have gone `grace` beyond it, and files must therefore be read in order of delivery, give or take that.
+    Each batch's counts are added to the stored ones, so a file counts however far out of order it is read.
     """
 
-    output_mode = "update"
     partition_by = ("year",)
-    state_partitions = 2
-
-    def __init__(self, spark: SparkSession, folder: str, grace: str = "30 days"):
-        super().__init__(spark, folder)
-        self.grace = grace
 
     def transform(self, records: DataFrame) -> DataFrame:
         is_valid = rejection_reason().isNull()
-        return (
-            # A watermark needs an instant. Reading the wall clock as UTC keeps days the same in every session zone.
-            records.withColumn("arrival", F.timestamp_seconds(wall_seconds("delivered_at")))
-            .withWatermark("arrival", self.grace)
-            .groupBy("taxi_type", F.window("arrival", "1 day"))
-            .agg(
-                F.count("*").alias("n_rows"),
-                F.count_if(~is_valid).alias("n_invalid"),
-                F.count_if(is_valid & is_late()).alias("n_late"),
-            )
+        return records.select(
+            "taxi_type",
+            F.to_date("delivered_at").alias("delivery_date"),
+            F.year("delivered_at").alias("year"),
+            F.lit(1).alias("n_rows"),
+            (~is_valid).cast("int").alias("n_invalid"),
+            (is_valid & is_late()).cast("int").alias("n_late"),
         )
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        day = from_wall_seconds(F.unix_seconds("window.start")).cast("date")
-        days = rows.select(
-            "taxi_type", day.alias("delivery_date"), "n_rows", "n_invalid", "n_late", F.year(day).alias("year")
-        )
-        self.table.upsert(batch, materialize(days), ["taxi_type", "delivery_date"])
+        self.table.merge(batch, materialize(_add_up(rows)), lambda old, new: _add_up(old.unionByName(new)))
+
+
+def _add_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*_KEY).agg(*(F.sum(name).alias(name) for name in _COUNTS))

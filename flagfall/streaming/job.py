@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from flagfall.sources.batch_table import BatchTable
 from flagfall.sources.workspace import scratch_scope
@@ -16,31 +16,29 @@ _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 class StreamJob(ABC):
     """A stream of records feeding a stored table under `folder`. Starting it again there resumes where it stopped.
 
-    Spark replays the batch that was under way at a stop with the same number and the same rows. The tables skip a
-    number that they already hold, so no trip is lost or counted twice.
+    Spark replays the batch that was under way at a stop with the same number and the same rows. Every sink takes
+    such a batch only once, so no trip is lost or counted twice.
     """
 
     output_mode = "append"
-    partition_by: tuple[str, ...] = ()
     # Spark keeps one state store per shuffle partition; a job with little state should not have a cluster's worth.
     state_partitions: int | None = None
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self.table = BatchTable(spark, f"{folder}/table", self.partition_by)
 
     @abstractmethod
     def transform(self, records: DataFrame) -> DataFrame:
         """The streaming part of the job."""
 
     @abstractmethod
-    def write_batch(self, rows: DataFrame, batch: int) -> None:
-        """Store one batch of the output of `transform`. The write to `self.table` must come last."""
+    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        """Say where the output of `transform` goes."""
 
+    @abstractmethod
     def result(self) -> DataFrame:
-        """The job's table as of its latest finished batch."""
-        return self.table.read().drop(*self.partition_by)
+        """The job's table as it stands."""
 
     def start(self, records: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop or, given an interval such as `5 minutes`, keep going."""
@@ -50,22 +48,48 @@ class StreamJob(ABC):
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
-            .foreachBatch(self._on_batch)
         )
         with _shuffle_partitions(records.sparkSession, self.state_partitions):
-            return writer.start()
+            return self.sink(writer).start()
 
     def drain(self, records: DataFrame) -> None:
         """Process everything that has arrived, and wait for it."""
         self.start(records).awaitTermination()
 
+
+class BatchwiseJob(StreamJob):
+    """A job that stores each batch itself. Scratch tables last for one batch."""
+
+    @abstractmethod
+    def write_batch(self, rows: DataFrame, batch: int) -> None:
+        """Store one batch of the output of `transform`."""
+
+    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        return writer.foreachBatch(self._on_batch)
+
+    def _on_batch(self, rows: DataFrame, batch: int) -> None:
+        with scratch_scope():
+            self.write_batch(rows, batch)
+
+
+class MergingJob(BatchwiseJob):
+    """A job that changes rows already stored. Its `write_batch` must end with one write to `self.table`."""
+
+    partition_by: tuple[str, ...] = ()
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.table = BatchTable(spark, f"{folder}/table", self.partition_by)
+
+    def result(self) -> DataFrame:
+        return self.table.read().drop(*self.partition_by)
+
     def _on_batch(self, rows: DataFrame, batch: int) -> None:
         if self.table.has_batch(batch):
             # Spark saves the state of a batch only when its rows are consumed.
             rows.write.format("noop").mode("append").save()
         else:
-            with scratch_scope():
-                self.write_batch(rows, batch)
+            super()._on_batch(rows, batch)
 
 
 @contextmanager

@@ -1,60 +1,56 @@
 """Pairing fare reversals with their charges as both arrive."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flagfall.functions.times import days_from, month_start, within_days
+from flagfall.fleets import trip_schema
 from flagfall.operators.joins import broadcast_if_small
 from flagfall.operators.ranking import repeat_rows
 from flagfall.operators.reversals import MATCH_COLUMNS, count_deliveries, fare_entries, match_reversals
-from flagfall.sources.batch_table import BatchTable
+from flagfall.sources.day_table import DayTable
 from flagfall.sources.workspace import materialize
-from flagfall.streaming.job import StreamJob
+from flagfall.streaming.job import BatchwiseJob
+
+_TRIP = trip_schema(MATCH_COLUMNS)
+_ENTRY = f"{_TRIP}, delivered_at timestamp_ntz, copies bigint, batch bigint"
+_PAIR = f"{_TRIP}, charged_at timestamp_ntz, reversed_at timestamp_ntz, pairs bigint, batch bigint"
 
 
-class FareReversals(StreamJob):
-    """Append one row for every reversal and charge that it takes back, delivered up to `within_hours` before.
+class FareReversals(BatchwiseJob):
+    """Append every pair of a reversal and a charge that it takes back, delivered up to `within_hours` before.
 
-    Charges and reversals are kept as counts, by month of delivery, and a batch is matched with those delivered within
-    reach of it. Unlike a stream-to-stream join, this also finds the pairs of files that arrive out of order, and many
-    copies of one trip cost one row.
+    Charges, reversals and pairs are stored as counts per batch, by pickup day. Both sides of a pair share their
+    pickup time, so a batch opens the charges only of its reversals' days, and the reversals only of its charges'.
+    Unlike a stream-to-stream join, this also finds the pairs of files that arrive out of order.
     """
 
     def __init__(self, spark: SparkSession, folder: str, within_hours: int = 14 * 24):
         super().__init__(spark, folder)
         self.within_hours = within_hours
-        self._entries = BatchTable(spark, f"{folder}/entries", ["kind", "month"])
+        self._charges = DayTable(spark, f"{folder}/charges", _ENTRY)
+        self._reversals = DayTable(spark, f"{folder}/reversals", _ENTRY)
+        self._pairs = DayTable(spark, f"{folder}/table", _PAIR)
 
     def transform(self, records: DataFrame) -> DataFrame:
         return fare_entries(records).select(*MATCH_COLUMNS, "is_reversal", "delivered_at")
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        labels = {
-            "kind": F.expr("if(is_reversal, 'reversal', 'charge')"),
-            "month": month_start("delivered_at"),
-            "batch": F.lit(batch),
-        }
-        entries = materialize(count_deliveries(rows).withColumns(labels))
-        self._entries.append(batch, entries)
-
-        charges, reversals = self._in_reach_of(entries)
-        is_new = F.col("batch") == batch
-        pairs = match_reversals(charges, broadcast_if_small(reversals.where(is_new)), self.within_hours).union(
-            match_reversals(charges.where(is_new), broadcast_if_small(reversals.where(~is_new)), self.within_hours)
+        number = F.lit(batch).cast("bigint")
+        entries = materialize(count_deliveries(rows).withColumn("batch", number))
+        charges = entries.where("NOT is_reversal").drop("is_reversal")
+        reversals = materialize(entries.where("is_reversal").drop("is_reversal"))
+
+        def earlier(table: DayTable, partners: DataFrame) -> DataFrame:
+            return table.like(partners, list(MATCH_COLUMNS)).where(F.col("batch") < number)
+
+        all_charges = charges.union(earlier(self._charges, reversals))
+        pairs = match_reversals(all_charges, broadcast_if_small(reversals), self.within_hours).union(
+            match_reversals(charges, earlier(self._reversals, charges), self.within_hours)
         )
-        self.table.append(batch, repeat_rows(pairs, "pairs"))
-
-    def _in_reach_of(self, entries: DataFrame) -> list[DataFrame]:
-        """The stored charges, and the stored reversals, that were delivered close enough to pair with `entries`."""
-        first, last = entries.selectExpr("date(min(delivered_at))", "date(max(delivered_at))").first()
-        if first is None:
-            return [entries, entries]
-        reach = timedelta(days=self.within_hours // 24 + 1)
-        first, last = first - reach, last + reach
-        months = {day.replace(day=1) for day in days_from(first, last)}
-        return [
-            self._entries.read([(kind, month) for month in months]).where(within_days("delivered_at", first, last))
-            for kind in ("charge", "reversal")
-        ]
+        counted = pairs.groupBy(*pairs.drop("pairs").columns).agg(F.sum("pairs").alias("pairs"), number.alias("batch"))
+        self._pairs.add(materialize(counted))
+        self._charges.add(charges)
+        self._reversals.add(reversals)
+
+    def result(self) -> DataFrame:
+        return repeat_rows(self._pairs.read().drop("batch"), "pairs")

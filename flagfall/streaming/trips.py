@@ -1,18 +1,18 @@
 """Streams that pass single trips on to a stored table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
-from flagfall.fleets import TRIP_COLUMNS
-from flagfall.functions.times import month_start
+from flagfall.fleets import TRIP_COLUMNS, trip_schema
 from flagfall.operators.cleaning import keep_valid
-from flagfall.operators.joins import broadcast_if_small, join_null_safe
 from flagfall.operators.zones import ENRICHED_COLUMNS, enrich_trips
+from flagfall.sources.day_table import DayTable
 from flagfall.sources.workspace import materialize
-from flagfall.streaming.job import StreamJob
+from flagfall.streaming.job import BatchwiseJob, StreamJob
 
 
 class EnrichedTrips(StreamJob):
-    """Append every valid trip, with its zones, exactly once. The job keeps no state."""
+    """Append every valid trip, with its zones, exactly once, through Spark's own Parquet sink. There is no state."""
 
     def __init__(self, spark: SparkSession, folder: str, zones: DataFrame):
         super().__init__(spark, folder)
@@ -21,25 +21,29 @@ class EnrichedTrips(StreamJob):
     def transform(self, records: DataFrame) -> DataFrame:
         return enrich_trips(keep_valid(records), self.zones).select(*ENRICHED_COLUMNS)
 
-    def write_batch(self, rows: DataFrame, batch: int) -> None:
-        self.table.append(batch, rows)
+    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        return writer.format("parquet").option("path", f"{self.folder}/table")
+
+    def result(self) -> DataFrame:
+        return self.spark.read.schema(trip_schema(ENRICHED_COLUMNS)).parquet(f"{self.folder}/table")
 
 
-class DistinctTrips(StreamJob):
+class DistinctTrips(BatchwiseJob):
     """Append each valid trip the first time it is delivered, however much later its copies come.
 
     No watermark could ever clear such state, so the table itself is the memory: a batch is compared with the stored
-    trips of the pickup months that it touches.
+    trips of the pickup days that it touches.
     """
 
-    partition_by = ("month",)
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self._trips = DayTable(spark, f"{folder}/table", trip_schema(TRIP_COLUMNS))
 
     def transform(self, records: DataFrame) -> DataFrame:
         return keep_valid(records).select(*TRIP_COLUMNS)
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        arrived = materialize(rows.distinct().withColumn("month", month_start("pickup_ts")))
-        _, stored = self.table.beside(arrived)
-        # Picking the repeats first lets a small batch be broadcast, so that stored trips are scanned but not shuffled.
-        repeats = join_null_safe(stored, broadcast_if_small(arrived), TRIP_COLUMNS, "semi")
-        self.table.append(batch, join_null_safe(arrived, repeats, TRIP_COLUMNS, "anti"))
+        self._trips.add(materialize(rows.distinct()))
+
+    def result(self) -> DataFrame:
+        return self._trips.read()

@@ -12,10 +12,10 @@ from flagfall.operators.totals import add_totals, total_trips
 from flagfall.operators.zones import look_up_zone
 from flagfall.sources.batch_table import BatchTable
 from flagfall.sources.workspace import materialize
-from flagfall.streaming.job import StreamJob
+from flagfall.streaming.job import MergingJob
 
 
-class HourlyZoneCounts(StreamJob):
+class HourlyZoneCounts(MergingJob):
     """Pickups and fares per zone and clock hour, of the trips delivered within `late_after_hours` of their pickup.
 
     Each trip's own delivery time decides whether it is on time. A watermark would instead depend on where batches
@@ -48,7 +48,7 @@ class HourlyZoneCounts(StreamJob):
         return self._set_aside.read()
 
 
-class ExpensiveShortAlerts(StreamJob):
+class ExpensiveShortAlerts(MergingJob):
     """One alert per day and pickup zone that had expensive short trips, updated as more arrive."""
 
     output_mode = "update"
@@ -75,7 +75,7 @@ class ExpensiveShortAlerts(StreamJob):
         self.table.upsert(batch, materialize(alerts), key)
 
 
-class ZoneBusySpells(StreamJob):
+class ZoneBusySpells(MergingJob):
     """Spells in which a zone's pickups follow one another by at most `max_gap_seconds`.
 
     A trip may come at any time and extend a spell or join two. A session window could then never let go of its

@@ -2,11 +2,22 @@
 
 import gzip
 
+import pytest
+from pyspark.sql import SparkSession
+
+from flagfall import cli
+from flagfall.jobs.csv_tables import describe_exports, load_csv_exports
+from flagfall.plans.boroughs import pickup_borough_counts
 from flagfall.sources import csv_files
+from flagfall.sources.files import Location
+from flagfall.sources.json_results import ResultFolder
+from flagfall.sources.tables import read_table_as_stored
 from tests.awkward_data import CSV_FILES
 from tests.builders import rows_of, values_of
 
 HEADER = "tpep_pickup_datetime,tpep_dropoff_datetime,PULocationID"
+TRIP_HEADER = f"{HEADER},trip_distance,fare_amount"
+TRIP = "2023-03-01 12:00:00,2023-3-1T12:10:00,1,2,10"
 
 
 def test_fields_bind_by_the_header_of_their_own_file(spark, tmp_path, caplog):
@@ -22,9 +33,28 @@ def test_fields_bind_by_the_header_of_their_own_file(spark, tmp_path, caplog):
         *[("green_taxi", None, None, None, None)] * 2,
         *[("yellow_taxi", "2023-06-01 10:00:00", None, None, None)] * 2,
     ]
-    skipped = values_of(csv_files.unrecognised_files(files), "file")
-    assert [name[-5:] for name in skipped] == ["2.csv", "3.csv"]
-    assert all(name in caplog.text for name in skipped)
+    skipped = csv_files.report_unrecognised_files(files, ResultFolder(Location(spark, f"{tmp_path}/notes")))
+    assert [name[-5:] for name in values_of(skipped, "file_name")] == ["2.csv", "3.csv"]
+    assert f"{tmp_path}/notes/unrecognised_files" in caplog.text
+
+
+def test_only_empty_lines_and_lines_of_spaces_are_blank(spark, tmp_path):
+    for number in range(30):
+        (tmp_path / f"{number}.csv").write_text("\n".join([HEADER, "\t", "", "  ", " \t\t", "\x01", HEADER, "a,b,1"]))
+    usual = spark.conf.getAll
+    records = csv_files.scan_trips_csv(csv_files.read_csv_files(spark, str(tmp_path)))
+    assert values_of(records, "pickup_text") == sorted(["\t", " \t\t", "\x01", "tpep_pickup_datetime", "a"] * 30)
+    assert records.sparkSession is spark and spark.conf.getAll == usual
+    assert SparkSession.getActiveSession().conf.getAll == SparkSession.builder.getOrCreate().conf.getAll == usual
+
+
+def test_finding_a_header_does_not_read_the_file_to_its_end(spark, tmp_path):
+    packed = gzip.compress(f"{HEADER}\n".encode() + b"a,b,1 and a long remark\n" * 5_000_000, compresslevel=1)
+    (tmp_path / "cut short.csv.gz").write_bytes(packed[:-100])
+    files = csv_files.read_csv_files(spark, str(tmp_path))
+    assert values_of(files.headers, "header") == [HEADER]
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        files.lines.count()
 
 
 def test_a_file_split_over_many_tasks_loses_only_its_header(spark, tmp_path, configure):
@@ -47,7 +77,7 @@ def test_further_columns_can_be_read_by_name(spark, tmp_path):
     (tmp_path / "b.csv").write_text(f"{HEADER}\na,b,2\n")
     files = csv_files.read_csv_files(spark, str(tmp_path))
     records = csv_files.scan_trips_csv(files, {"tip_amount": "double", "remarks": "string"})
-    assert rows_of(records, "pu_location_id", "tip_amount", "remarks") == [(1, 2.5, "wet, slow"), (2, None, None)]
+    assert rows_of(records, "pu_location_id", "fields.*") == [(1, 2.5, "wet, slow"), (2, None, None)]
 
 
 def test_types_are_inferred_from_every_line(spark, tmp_path):
@@ -67,3 +97,37 @@ def test_the_zone_file_keeps_its_values(spark, tmp_path):
     path.write_text('"Zone","LocationID","Borough","service_zone"\n"Quay, ""Old""",1, Éast ,N/A\n"",2,,a\\b\n')
     zones = csv_files.scan_zones_csv(spark, str(path))
     assert rows_of(zones) == [(1, " Éast ", 'Quay, "Old"', "N/A"), (2, None, "", "a\\b")]
+
+
+def test_loaded_exports_serve_any_query_and_every_skipped_file_is_named(spark, tmp_path):
+    exports, data_dir = tmp_path / "exports", str(tmp_path / "data")
+    exports.mkdir()
+    (tmp_path / "zones.csv").write_text("LocationID,Borough,Zone,service_zone\n1,East,Quay,Inner\n")
+    (exports / "a.csv").write_text(f"{TRIP_HEADER},Tip_Amount,It's.odd,source_file\n{TRIP}, 2.5 ,007,x\ndamaged\n")
+    cli.main(["load", "--exports", str(exports), "--data", data_dir, "--zones", f"{tmp_path}/zones.csv"])
+    assert rows_of(pickup_borough_counts(spark, data_dir)) == [("yellow_taxi", "East", 1)]
+
+    (exports / "b.csv").write_text(f"VendorID,{TRIP_HEADER.replace('tpep', 'lpep')}\n1.0,{TRIP}\n")
+    notes = [f"note-{number:02d}.csv" for number in range(14)]
+    for name in notes:
+        (exports / name).write_text("no,trips\n")
+    load = load_csv_exports(spark, [str(exports)], data_dir)
+    assert rows_of(pickup_borough_counts(spark, data_dir)) == [("green_taxi", "East", 1), ("yellow_taxi", "East", 1)]
+    yellow = read_table_as_stored(spark, data_dir, "yellow_trips")
+    assert rows_of(yellow, "tip_amount", "`it's.odd`", "exported_source_file") == [(2.5, "007", "x"), (None,) * 3]
+    skipped = values_of(load.read_lines("unrecognised_files", "file_name string"), "file_name")
+    assert [path.rpartition("/")[2] for path in skipped] == notes
+
+
+def test_further_columns_are_typed_by_the_valid_trips_of_their_fleet(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(f"{TRIP_HEADER},tip,code\n{TRIP},-0.0,+7\n{TRIP},NaN,07\nno,time,1,2,3,text,text\n")
+    (tmp_path / "b.csv").write_text(f"CODE,Tip,seen,{TRIP_HEADER}\n{10**20},0,2023-01-01 10:00:00,{TRIP}\n")
+    (tmp_path / "c.csv").write_text("lpep_pickup_datetime,lpep_dropoff_datetime,tip\n")
+    described = describe_exports(csv_files.read_csv_files(spark, str(tmp_path)))
+    assert rows_of(described.where("column_name IN ('tip', 'code', 'seen', 'tpep_dropoff_datetime')")) == [
+        ("green_taxi", "tip", "string", 0, 0, 0, None),
+        ("yellow_taxi", "code", "integer", 3, 3, 2, 1e20),
+        ("yellow_taxi", "seen", "timestamp", 3, 1, 1, None),
+        ("yellow_taxi", "tip", "double", 3, 3, 2, 0.0),
+        ("yellow_taxi", "tpep_dropoff_datetime", "timestamp", 3, 3, 1, None),
+    ]

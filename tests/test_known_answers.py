@@ -5,7 +5,7 @@ from datetime import date, datetime
 import pytest
 
 from flagfall.functions.fences import QUARTILE_FENCES
-from flagfall.operators import anomalies, boroughs, fares, passengers, quantiles, volumes
+from flagfall.operators import anomalies, boroughs, fares, inspection, passengers, quantiles, volumes
 from tests.builders import frame, rows_of, trip, trips, values_of
 
 DAILY_SCHEMA = "pickup_date date, trip_count bigint"
@@ -98,3 +98,12 @@ def test_without_trips_global_figures_are_null(spark):
     rates = fares.fare_per_mile(trips(spark, []))
     assert rows_of(fares.avg_fare_per_mile(rates)) == [(None,)]
     assert rows_of(quantiles.quantile_fences(rates, "fare_per_mile")) == [(0, None, None, None, None)]
+
+
+def test_a_column_named_trip_count_is_a_weight_only_when_it_is_called_one(spark):
+    table = fares.fare_per_mile(trips(spark, [trip(), trip(passenger_count=2.0)])).selectExpr("*", "7 AS trip_count")
+    assert set(values_of(inspection.table_profile(table), "n_rows")) == {2}
+    assert values_of(passengers.solo_trip_share(table), "total_trips") == [2]
+    assert fares.fare_per_mile_with_avg(table).count() == 2
+    assert values_of(volumes.daily_counts(table), "trip_count") == [2]
+    assert values_of(volumes.daily_counts(table, weight="trip_count"), "trip_count") == [14]

@@ -63,3 +63,10 @@ def test_trips_are_scanned_once_and_never_paired_blindly(spark, small_dir, query
     }
     assert len(scanning_exchanges) == 1
     assert not re.search("CartesianProduct|NestedLoopJoin|Python", plan)
+
+
+@pytest.mark.parametrize("query", [boroughs.pickup_borough_counts, boroughs.top_dropoff_boroughs])
+def test_zones_are_joined_once_and_to_counts_rather_than_trips(spark, small_dir, query):
+    plan = query(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    (below_join,) = plan.split("Join ")[1:]
+    assert below_join.splitlines()[1].lstrip(" :+-").startswith("Aggregate")

@@ -5,13 +5,16 @@ from pathlib import Path
 import pytest
 
 from flagfall import cli
+from flagfall.fleets import GREEN, YELLOW
 from flagfall.jobs.report import DEFAULT_SETTINGS, ReportSettings, published_row_counts, read_report, run_report
 from flagfall.operators.cleaning import normalize_fleet
+from flagfall.operators.zones import DROPOFF_ZONE_COLUMNS, PICKUP_ZONE_COLUMNS
 from flagfall.sources.files import Location
 from flagfall.sources.json_results import ArrayResult, RunFolder, sink_json_results, write_json_arrays
 from tests.builders import frame, raw_row, raw_table, rows_of, zones
 from tests.stops import stopped_before
 
+ZONE_COLUMNS = [*PICKUP_ZONE_COLUMNS, *DROPOFF_ZONE_COLUMNS]
 ROWS = [
     raw_row(datetime(2023, 1, 1), fare_amount=60.0, trip_distance=0.0),
     raw_row(trip_distance=1.0),
@@ -23,7 +26,9 @@ ROWS = [
 
 
 def report(spark, run, rows=ROWS, settings=DEFAULT_SETTINGS) -> RunFolder:
-    return run_report(normalize_fleet(raw_table(spark, rows)), zones(spark, {1: "Éast", 2: "West"}), run, settings)
+    # A source column that happens to be called `trip_count` must not count.
+    raw = {YELLOW: raw_table(spark, rows).selectExpr("*", "9 AS trip_count"), GREEN: raw_table(spark, [], GREEN)}
+    return run_report(normalize_fleet(*raw.values()), zones(spark, {1: "Éast", 2: "West"}), run, settings, lambda: raw)
 
 
 def files_of(run: RunFolder) -> dict[Path, tuple[int, bytes]]:
@@ -56,9 +61,10 @@ def test_results_have_the_names_and_fields_that_charts_read(finished):
     assert finished.is_complete()
 
 
-def test_the_summary_describes_each_fleet(finished):
+def test_the_summary_describes_each_fleet(spark, finished):
     profile, preview = load(finished, "summary/yellow_taxi_profile"), load(finished, "summary/yellow_taxi_preview")
     assert [column["column_name"] for column in profile] == list(preview[0])
+    assert list(preview[0]) == [*raw_table(spark, []).columns, "trip_count", *ZONE_COLUMNS]
     assert (profile[0]["n_rows"], profile[0]["n_columns"], len(preview)) == (6, len(profile), 6)
     assert load(finished, "summary/green_taxi_profile")[0]["n_rows"] == 0
     assert [share["solo_pct"] for share in load(finished, "summary/solo_share")] == [66.67]
@@ -109,14 +115,17 @@ def test_names_cannot_leave_the_run_folder(spark, tmp_path, name):
 def test_the_command_line_reports_on_csv_files_with_other_settings(spark, tmp_path, capsys):
     (tmp_path / "zones.csv").write_text("LocationID,Borough,Zone,service_zone\n1,East,Quay,Inner\n")
     (tmp_path / "trips-1.csv").write_text(
-        "tpep_pickup_datetime,tpep_dropoff_datetime,PULocationID,trip_distance,fare_amount\n"
-        "2024-02-01 10:00:00,2024-02-01 10:10:00,1,2,-0.5\n"
+        "tpep_pickup_datetime,tpep_dropoff_datetime,PULocationID,trip_distance,fare_amount,VendorID\n"
+        "2024-02-01 10:00:00,2024-02-01 10:10:00,1,2,-0.5,2\n"
     )
     paths = ["--trips", f"{tmp_path}/trips-*.csv", "--zones", f"{tmp_path}/zones.csv", "--output", str(tmp_path)]
     cli.main(["report", *paths, *"--format csv --run-id night --year 2024 --anomaly-month 2 --truncate".split()])
     run = RunFolder(spark, str(tmp_path), "night")
     assert load(run, "yellow_february_2024_anomalies") == [{"date": "2024-02-01", "count": 1, "anomaly": "Normal"}]
     assert load(run, "yellow_pickup") == [{"Pickup_Borough": "East", "count": 1}]
+    profile, (trip,) = load(run, "summary/yellow_taxi_profile"), load(run, "summary/yellow_taxi_preview")
+    assert [column["column_name"] for column in profile[4:]] == ["fare_amount", "vendorid", *ZONE_COLUMNS]
+    assert (profile[5]["data_type"], trip["vendorid"]) == ("bigint", 2)
     assert run.location.uri in capsys.readouterr().out
 
 

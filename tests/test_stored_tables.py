@@ -10,8 +10,14 @@ from flagfall.jobs.monthly_trips import MonthlyTrips
 from flagfall.jobs.quarantine import split_records
 from flagfall.operators.cleaning import normalize_fleet
 from flagfall.operators.zones import enrich_trips
+from flagfall.plans import storage
+from flagfall.plans.catalog import sql_of
 from flagfall.sources.batch_table import BatchTable
+from flagfall.sources.day_table import DayTable
+from flagfall.sources.files import Location
+from flagfall.sources.tables import read_table, table_path
 from tests.builders import after, frame, raw_row, raw_table, rows_of, trip, trips, values_of, zones
+from tests.sql_oracle import assert_matches_sql
 from tests.stops import stopped_before
 
 
@@ -23,7 +29,7 @@ def test_a_batch_is_applied_whole_and_once(spark, tmp_path):
 
     with pytest.raises(FileNotFoundError):
         table.read()
-    table.append(0, rows())
+    table.append(8, rows())
     assert rows_of(table.read()) == []
     table.append(9, rows(("a/b", 1), ("07", 2)))
     table.append(9, rows(("a/b", 1)))
@@ -33,6 +39,31 @@ def test_a_batch_is_applied_whole_and_once(spark, tmp_path):
     table.replace(10, rows(("07", 4)), [("07",)])
     assert rows_of(table.read()) == [("07", 4), ("a/b", 1)]
     assert rows_of(table.read([("a/b",)])) == [("a/b", 1)]
+    with pytest.raises(ValueError, match="cannot follow"):
+        table.append(12, rows())
+
+
+def test_commits_are_listed_once_and_another_writers_batches_are_still_seen(spark, tmp_path, monkeypatch):
+    table, other = (BatchTable(spark, str(tmp_path)) for _ in range(2))
+    table.append(1, spark.range(1))
+    assert table.last_batch() == other.last_batch() == 1
+    glob, listed = Location.glob, []
+    monkeypatch.setattr(Location, "glob", lambda folder, pattern: listed.append(folder.uri) or glob(folder, pattern))
+    for batch in (2, 3):
+        other.append(batch, spark.range(1))
+    assert table.read().count() == 3
+    assert not any(folder.endswith("_commits") for folder in listed)
+
+
+def test_a_hot_partition_and_a_hot_day_are_written_by_several_tasks(spark, tmp_path, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = spark.range(4000, numPartitions=8).selectExpr("id", "TIMESTAMP_NTZ '2023-03-01' AS pickup_ts", "3 AS month")
+    by_month = BatchTable(spark, f"{tmp_path}/months", ["month"])
+    by_day = DayTable(spark, f"{tmp_path}/days", "id bigint, pickup_ts timestamp_ntz, month int")
+    by_month.append(1, rows)
+    by_day.add(rows)
+    for table in (by_month.read(), by_day.read()):
+        assert table.count() == 4000 and len(table.inputFiles()) >= 3
 
 
 def test_accepted_and_quarantined_rows_add_up(spark, tmp_path):
@@ -80,10 +111,13 @@ def test_a_stop_between_trips_and_ledger_neither_loses_nor_repeats(spark, tmp_pa
 
 
 def test_late_trips_update_daily_counts_and_a_replay_does_not(spark, tmp_path):
+    def delivery(name, *rows):
+        return trips(spark, rows).selectExpr("*", f"'{name}' AS source_file")
+
     table = DailyZoneCounts(spark, str(tmp_path))
-    table.merge(1, trips(spark, [trip(pu_location_id=None), trip(datetime(2023, 1, 1))]))
+    table.merge(1, delivery("first", trip(pu_location_id=None), trip(datetime(2023, 1, 1))))
     january = [name for name in table.read().inputFiles() if "month=2023-01-01" in name]
-    late = trips(spark, [trip(pu_location_id=None), trip()])
+    late = delivery("late", trip(pu_location_id=None), trip())
     with stopped_before("_commits/2"):
         table.merge(2, late)
     table.merge(2, late)
@@ -110,3 +144,13 @@ def test_the_latest_version_of_a_file_wins_in_any_order(spark, tmp_path, order):
         table.apply(version(number))
     corrected = rows_of(table.read(), "source_file", "fare_amount", "resent")
     assert corrected == [("a.csv", 2.0, True), ("a.csv", 2.0, True), ("b.csv", 10.0, False)]
+
+
+@pytest.mark.parametrize("query", [storage.upsert_daily_zone_counts, storage.apply_resent_files])
+def test_a_table_loaded_up_to_mid_june_takes_the_later_deliveries_once(spark, small_dir, tmp_path, query):
+    for name in ("yellow_trips", "green_trips", "yellow_resent_trips"):
+        early = read_table(spark, small_dir, name).where("delivered_at < '2023-06-15'")
+        early.write.parquet(table_path(tmp_path, name))
+    query(spark, str(tmp_path), f"{tmp_path}/table")
+    for _ in range(2):
+        assert_matches_sql(query(spark, small_dir, f"{tmp_path}/table"), sql_of(query), small_dir)

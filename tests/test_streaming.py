@@ -16,7 +16,6 @@ from flagfall.streaming.source import read_record_stream
 from flagfall.streaming.trips import DistinctTrips, EnrichedTrips
 from flagfall.streaming.zone_activity import ExpensiveShortAlerts, HourlyZoneCounts, ZoneBusySpells
 from tests.builders import NOON, after, arrow_table, raw_row, rows_of, values_of, zones
-from tests.stops import stopped_before
 
 
 class Landing:
@@ -31,6 +30,18 @@ class Landing:
         self._files += 1
         pq.write_table(arrow_table(rows, SCHEMAS[fleet.table]), self.path / fleet.table / f"{self._files}.parquet")
 
+    def forget_batch(self, batch: int) -> None:
+        """Leave the checkpoint as after a stop between storing a batch and noting that it is done."""
+        for name in (f"{batch}", f".{batch}.crc"):
+            Path(self.job_folder, "checkpoint/commits", name).unlink()
+
+    def spoil_days(self, *days: str) -> None:
+        """Deliberately corrupt the stored files of these pickup days, so that opening one fails the job."""
+        files = [file for day in days for file in Path(self.job_folder).glob(f"*/pickup_day={day}/part-*")]
+        assert files
+        for file in files:
+            file.write_text("no longer Parquet")
+
     def deliver(self, job, *rows: dict):
         """Land the rows, let the job catch up, and return its table."""
         if rows:
@@ -54,8 +65,8 @@ def test_each_file_is_a_batch_and_a_stop_loses_nothing(spark, landing, lookup):
     landing.land(raw_row(), raw_row("no time"))
     landing.land(raw_row())
     landing.land(raw_row(fleet=GREEN, pulocationid=9), fleet=GREEN)
-    with stopped_before("_commits/1"):
-        job.drain(read_record_stream(spark, str(landing.path), max_files_per_batch=1))
+    job.drain(read_record_stream(spark, str(landing.path), max_files_per_batch=1))
+    landing.forget_batch(1)
     stored = rows_of(landing.deliver(job), "taxi_type", "pickup_borough")
     assert stored == [("green_taxi", None), ("yellow_taxi", "East"), ("yellow_taxi", "East")]
 
@@ -142,13 +153,31 @@ def test_reversals_pair_across_restarts_in_either_order(spark, landing):
     assert landing.deliver(job, entry(10.0, 0), entry(10.0, 0), entry(-7.0, 10)).count() == 0
     pairs = landing.deliver(job, entry(-10.0, 14), entry(-10.0, 14.001), entry(7.0, 0), entry(5.0, 1), entry(-5.0, 1))
     assert values_of(pairs, "fare_amount") == [5.0, 7.0, 10.0, 10.0]
-
-
-def test_old_delivery_days_leave_the_state_but_not_the_table(spark, landing):
-    job = DeliveryHealth(spark, landing.job_folder)
-    landing.deliver(job, raw_row(delivered_at=datetime(2023, 3, 2, 23, 59)))
-    landing.land(raw_row("no time", delivered_at=datetime(2023, 3, 2)), raw_row(delivered_at=datetime(2023, 6, 1)))
-    query = job.start(read_record_stream(spark, str(landing.path)))
-    query.awaitTermination()
-    assert rows_of(job.result().drop("taxi_type")) == [(date(2023, 3, 2), 2, 1, 0), (date(2023, 6, 1), 1, 0, 1)]
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+    landing.forget_batch(1)
+    assert values_of(landing.deliver(job, entry(-5.0, 2)), "fare_amount") == [5.0, 5.0, 7.0, 10.0, 10.0]
+
+
+@pytest.mark.parametrize(("job_type", "days"), [(DistinctTrips, [3, 9]), (FareReversals, [3, 3])])
+def test_a_batch_with_one_late_trip_opens_only_the_days_that_it_touches(spark, landing, job_type, days):
+    def on(day, **changes):
+        return raw_row(datetime(2023, 3, day), **changes)
+
+    job = job_type(spark, landing.job_folder)
+    landing.deliver(job, on(2), on(3), on(4), on(4, fare_amount=-1.0))
+    landing.spoil_days("2023-03-02", "2023-03-04")
+    landing.land(on(9), on(3), on(3, fare_amount=-10.0))
+    job.drain(read_record_stream(spark, str(landing.path)))
+    for file in Path(landing.job_folder).glob("*/pickup_day=2023-03-0[24]/part-*"):
+        file.unlink()
+    assert [pickup.day for pickup in values_of(job.result(), "pickup_ts")] == days
+
+
+def test_files_read_months_out_of_order_count_for_their_delivery_day(spark, landing):
+    job, march = DeliveryHealth(spark, landing.job_folder), datetime(2023, 3, 2, 23, 59)
+    landing.deliver(job, raw_row(delivered_at=march), raw_row(delivered_at=datetime(2023, 6, 1)))
+    landing.land(*[raw_row(fleet=GREEN, delivered_at=march)] * 5, fleet=GREEN)
+    assert rows_of(landing.deliver(job, raw_row("no time", delivered_at=march))) == [
+        ("green_taxi", march.date(), 5, 0, 0),
+        ("yellow_taxi", march.date(), 2, 1, 0),
+        ("yellow_taxi", date(2023, 6, 1), 1, 0, 1),
+    ]

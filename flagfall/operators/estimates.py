@@ -1,6 +1,7 @@
 """Figures estimated from sketches and samples, for when an exact answer is not worth its cost."""
 
 from collections.abc import Sequence
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -65,13 +66,15 @@ def sample_fare_series(rates: DataFrame, per_day: int = 50, seed: int = 0) -> Da
     return join_null_safe(drawn.select("pickup_date", "pickup_ts", "fare_per_mile"), weights, ["pickup_date"])
 
 
-def sample_stored_rows(table: DataFrame, fraction: float, seed: int = 0) -> DataFrame:
-    """Keep each row of a table read from Parquet with the chance `fraction`.
+def sample_stored_rows(table: DataFrame, path: str, fraction: float, seed: int = 0) -> DataFrame:
+    """Keep each row of the Parquet table that was read from `path` with the chance `fraction`.
 
-    A row's file name and position decide, so equal rows are drawn independently. Unlike `DataFrame.sample`, the
-    result does not change with the size of the cluster.
+    A row's position and the path of its file within the table decide, so equal rows are drawn independently. Unlike
+    that of `DataFrame.sample`, the result changes neither with the size of the cluster nor when the table is moved.
     """
-    return table.where(hashed_fraction(seed, "_metadata.file_name", "_metadata.row_index") <= fraction)
+    own_name = quote(path.rstrip("/").rpartition("/")[2])
+    within_table = f"substr(_metadata.file_path, instr(_metadata.file_path, '/{own_name}'))"
+    return table.where(hashed_fraction(seed, within_table, "_metadata.row_index") <= fraction)
 
 
 def solo_share_with_margin(sample: DataFrame, z: float = 1.96) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Spark's own exact percentiles gather all distinct values of a group in one task. Here values are counted, and the
 counts are summed in narrow bands of the number line. The band totals show which band holds each wanted position,
-and only that band's distinct values are put in order.
+and that band is cut again, between its own extremes, in case it is crowded. Only the distinct values of the one part
+that holds the position are put in order.
 """
 
 import math
@@ -10,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flagfall.functions.fences import NARROW_FENCES, FenceRule, quantile_position
@@ -21,6 +22,12 @@ from flagfall.operators.joins import join_null_safe
 # groups, and wide bands keep the table of bands short when there are many groups.
 NARROW_BANDS = 0.001
 WIDE_BANDS = 0.1
+_PARTS_PER_BAND = 1024
+
+
+def band_of(column: str, band_width: float = NARROW_BANDS) -> Column:
+    """A whole number that never falls as the value rises."""
+    return F.floor(signed_log(F.nanvl(column, F.lit(math.inf))) / band_width)
 
 
 def quantiles_of_counts(
@@ -32,24 +39,31 @@ def quantiles_of_counts(
 ) -> DataFrame:
     """Like `exact_quantiles`, for a table with one row per group and non-null value, and its frequency in `count`."""
     positions = {name: quantile_position("_total", fraction) for name, fraction in fractions.items()}
-    band = F.floor(signed_log(F.nanvl(column, F.lit(math.inf))) / band_width)
-    banded = counts.select(*by, column, "count", band.alias("_band"))
+    banded = counts.select(*by, column, "count", band_of(column, band_width).alias("_band"))
+    is_wanted = reduce(or_, ((at - F.col("_before")).between(1, F.col("_size")) for at in positions.values()))
+
+    def earlier(group: Sequence[str], order: str) -> Column:
+        return F.sum("_size").over(Window.partitionBy(*group).orderBy(order)) - F.col("_size")
 
-    group = Window.partitionBy(*by)
-    wanted = (
+    number = F.col(column).cast("double")
+    bands = (
         banded.groupBy(*by, "_band")
-        .agg(F.sum("count").alias("_size"))
-        .withColumns(
-            {
-                "_before": F.sum("_size").over(group.orderBy("_band")) - F.col("_size"),
-                "_total": F.sum("_size").over(group),
-            }
-        )
-        .where(reduce(or_, ((at - F.col("_before")).between(1, F.col("_size")) for at in positions.values())))
+        .agg(F.sum("count").alias("_size"), F.min(number).alias("_least"), F.max(number).alias("_most"))
+        .withColumns({"_before": earlier(by, "_band"), "_total": F.sum("_size").over(Window.partitionBy(*by))})
+        .where(is_wanted)
+    )
+    part = F.floor(F.try_divide(number - F.col("_least"), F.col("_most") - F.col("_least")) * _PARTS_PER_BAND)
+    parted = join_null_safe(banded, bands, [*by, "_band"]).withColumn("_part", part)
+    parts = (
+        parted.groupBy(*by, "_band", "_part", "_before")
+        .agg(F.sum("count").alias("_size"), F.max("_total").alias("_total"))
+        .withColumn("_before", F.col("_before") + earlier([*by, "_band"], "_part"))
+        .where(is_wanted)
     )
-    reached = F.col("_before") + F.sum("count").over(Window.partitionBy(*by, "_band").orderBy(column))
+    cell = [*by, "_band", "_part"]
+    reached = F.col("_before") + F.sum("count").over(Window.partitionBy(*cell).orderBy(column))
     return (
-        join_null_safe(banded, wanted, [*by, "_band"])
+        join_null_safe(parted.select(*cell, column, "count"), parts, cell)
         .withColumn("_reached", reached)
         .groupBy(*by)
         .agg(

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flagfall.fleets import FLEETS, GREEN, TRIP_COLUMNS, YELLOW
+from flagfall.fleets import FLEETS, TRIP_COLUMNS, YELLOW
 from flagfall.operators import cleaning, zones
 from flagfall.plans.inputs import (
     ENRICHED_LIST,
@@ -13,18 +13,15 @@ from flagfall.plans.inputs import (
     load_trips,
     load_zones,
 )
-from flagfall.sources.tables import read_table, read_table_as_stored
+from flagfall.sources.tables import read_table_as_stored
 
 
 def normalize_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show every green row in the common schema, beside the time texts and the fleet label that it came with."""
-    records = cleaning.normalize_fleet(read_table(spark, data_dir, GREEN.table))
-    return records.select(*TRIP_COLUMNS, "pickup_text", "dropoff_text", "source_taxi_type")
+    """Show every row of both fleets in the common schema, beside the time texts and the label that it came with."""
+    return load_records(spark, data_dir).select(*TRIP_COLUMNS, "pickup_text", "dropoff_text", "source_taxi_type")
 
 
-NORMALIZE_FLEET_SQL = f"""{WITH_TRIPS}
-SELECT {TRIP_LIST}, pickup_text, dropoff_text, source_taxi_type FROM records WHERE taxi_type = 'green_taxi'
-"""
+NORMALIZE_FLEET_SQL = f"{WITH_TRIPS} SELECT {TRIP_LIST}, pickup_text, dropoff_text, source_taxi_type FROM records"
 
 
 def union_fleets(spark: SparkSession, data_dir: str) -> DataFrame:

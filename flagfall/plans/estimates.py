@@ -8,7 +8,7 @@ from flagfall.operators.cleaning import clean_trips
 from flagfall.operators.routes import heavy_routes
 from flagfall.plans.inputs import WITH_TRIPS, load_march_rates, load_rates, load_trips
 from flagfall.sources.batch_table import BatchTable
-from flagfall.sources.tables import read_table
+from flagfall.sources.tables import read_table, table_path
 from flagfall.sources.workspace import default_output
 
 
@@ -42,5 +42,8 @@ def sample_fare_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampled_solo_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each fleet's solo share from a ten percent sample. Only sampled rows are cleaned."""
-    samples = (estimates.sample_stored_rows(read_table(spark, data_dir, fleet.table), 0.1) for fleet in FLEETS)
+    samples = (
+        estimates.sample_stored_rows(read_table(spark, data_dir, fleet.table), table_path(data_dir, fleet.table), 0.1)
+        for fleet in FLEETS
+    )
     return estimates.solo_share_with_margin(clean_trips(*samples))

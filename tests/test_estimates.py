@@ -73,3 +73,11 @@ def test_the_sampled_solo_share_is_close_and_repeatable(spark, medium_dir, confi
         assert margin == pytest.approx(1.96 * math.sqrt(percent * (100 - percent) / size))
     configure("spark.sql.files.maxPartitionBytes", "100k")
     assert rows_of(plans.sampled_solo_share(spark, medium_dir)) == found
+
+
+def test_files_of_one_name_in_different_folders_are_sampled_independently(spark, tmp_path):
+    path = f"{tmp_path}/trips.parquet"
+    spark.range(1000, numPartitions=1).selectExpr("id DIV 20 AS day", "id % 20 AS row").write.parquet(path, None, "day")
+    sample = estimates.sample_stored_rows(spark.read.parquet(path), path, 0.1).collect()
+    assert len(sample) == pytest.approx(100, abs=1.5 * math.sqrt(1000))
+    assert len({row.row for row in sample}) > 15

@@ -19,6 +19,11 @@ SHORT_MILES = 1.0
 # A trip is late when its file arrives more than this many hours after the pickup.
 LATE_AFTER_HOURS = 72
 
+# Beyond these limits a reading is taken for a meter glitch.
+MAX_MILES = 100
+MIN_SECONDS = 60
+MAX_SECONDS = 3 * 3600
+
 
 def is_non_negative(value: ColumnOrName, truncate: bool = False) -> Column:
     """Whether a value is finite and at least zero."""
@@ -74,6 +79,11 @@ def duration_seconds() -> Column:
     return seconds_between("pickup_ts", "dropoff_ts")
 
 
+def is_plausible() -> Column:
+    """Whether a trip's distance and duration could be real."""
+    return has_distance() & (F.col("trip_distance") <= MAX_MILES) & duration_seconds().between(MIN_SECONDS, MAX_SECONDS)
+
+
 def rejection_reason() -> Column:
     """The first rule of cleaning that a record breaks; null for a valid trip."""
     return (

@@ -9,16 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.fleets import ROUTE
-from flagfall.functions.rules import duration_seconds
-from flagfall.models.features import (
-    MAX_SECONDS,
-    MIN_SECONDS,
-    category_hasher,
-    in_repeatable_order,
-    is_weekend,
-    own_terms,
-    plausible_trips,
-)
+from flagfall.functions.rules import MAX_SECONDS, MIN_SECONDS, duration_seconds
+from flagfall.models.features import category_hasher, in_repeatable_order, is_weekend, own_terms, plausible_trips
 from flagfall.sources.workspace import materialize
 
 _CATEGORIES = ("taxi_type", *ROUTE, "_time_slot", "_distance_band")

@@ -7,12 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions.columns import ColumnOrName
-from flagfall.functions.rules import duration_seconds, has_distance
-
-# Beyond these limits a reading is taken for a meter glitch.
-MAX_MILES = 100
-MIN_SECONDS = 60
-MAX_SECONDS = 3 * 3600
+from flagfall.functions.rules import is_plausible
 
 _ROWS_PER_TASK = 50_000
 _CROWDED_ONE_IN = 100
@@ -21,9 +16,7 @@ _OWN_TERM_SCALE = 10
 
 
 def plausible_trips(trips: DataFrame) -> DataFrame:
-    """Trips whose distance and duration could be real."""
-    in_range = (F.col("trip_distance") <= MAX_MILES) & duration_seconds().between(MIN_SECONDS, MAX_SECONDS)
-    return trips.where(has_distance() & in_range)
+    return trips.where(is_plausible())
 
 
 def is_weekend(ts: ColumnOrName) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from flagfall.functions.fences import NARROW_FENCES, FenceRule, anomaly_label
 from flagfall.functions.times import month_start
 from flagfall.operators.joins import join_null_safe
+from flagfall.operators.totals import count_trips
 
 
 def daily_anomalies(daily: DataFrame, by: Sequence[str] = (), rule: FenceRule = NARROW_FENCES) -> DataFrame:
@@ -52,3 +53,25 @@ def anomaly_streaks(labelled: DataFrame, by: Sequence[str], min_days: int = 2) -
         .where(F.col("n_days") >= min_days)
         .select(*by, "start_date", "end_date", "n_days", "anomaly", "trip_count")
     )
+
+
+def anomaly_shares(parts: DataFrame, by: Sequence[str], part: str, rule: FenceRule = NARROW_FENCES) -> DataFrame:
+    """Explain each group's unusual days from a stored table of its daily counts per `part`, such as a zone.
+
+    Every part with trips that month gets a row: its `usual_trips` on the month's normal days, its `excess_trips` on
+    the day, and that as an `excess_share` of the whole group's excess.
+    """
+    month, dated = [*by, "_month"], parts.withColumn("_month", month_start("pickup_date"))
+    days = daily_anomalies(count_trips(dated, *month, "pickup_date", weight="trip_count"), by, rule)
+    grid = join_null_safe(days.select(*month, "pickup_date", "anomaly"), dated.select(*month, part).distinct(), month)
+    usual = F.avg(F.expr("if(anomaly = 'Normal', trip_count, NULL)")).over(Window.partitionBy(*month, part))
+    share = F.col("excess_trips") / F.sum("excess_trips").over(Window.partitionBy(*by, "pickup_date"))
+    return (
+        join_null_safe(grid, parts, [*by, "pickup_date", part], "left")
+        .select(*month, "pickup_date", part, "anomaly", F.zeroifnull("trip_count").alias("trip_count"))
+        .withColumn("usual_trips", usual)
+        .where("anomaly != 'Normal'")
+        .withColumn("excess_trips", F.expr("trip_count - usual_trips"))
+        .withColumn("excess_share", share)
+        .drop("_month")
+    )

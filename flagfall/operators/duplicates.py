@@ -8,6 +8,7 @@ from flagfall.functions.columns import window_by
 from flagfall.functions.rules import has_route
 from flagfall.functions.times import from_wall_seconds, wall_seconds
 from flagfall.graph.components import connected_components
+from flagfall.operators.joins import broadcast_if_small
 from flagfall.sources.workspace import materialize
 
 _SHARED = ("taxi_type", *ROUTE, "trip_distance", "fare_amount")
@@ -28,18 +29,9 @@ def near_duplicate_trip_groups(trips: DataFrame, tolerance: int = 60) -> DataFra
     is everything connected by links. Records are never paired. They are placed on a grid of pickup time by drop-off
     time whose cells are so small that all records of a cell are linked, and only touching cells are compared.
     """
-    cells = materialize(
-        _without_loners(_slices(trips, tolerance), tolerance)
-        .groupBy(*_SHARED, "x", "y")
-        .agg(
-            F.expr("collect_list(struct(pickup, first_dropoff, last_dropoff)) AS slices"),
-            F.sum("records").alias("records"),
-        )
-        .withColumn("id", F.monotonically_increasing_id())
-    )
     return (
-        cells.join(connected_components(_linked_cells(cells, tolerance)), "id", "left")
-        .groupBy(*_SHARED, F.coalesce("component", "id"))
+        _grouped_cells(trips, tolerance)
+        .groupBy(*_SHARED, "group")
         .agg(
             F.expr("min(array_min(slices.pickup)) AS first_pickup"),
             F.expr("max(array_max(slices.pickup)) AS last_pickup"),
@@ -57,19 +49,46 @@ def near_duplicate_trip_groups(trips: DataFrame, tolerance: int = 60) -> DataFra
     )
 
 
+def near_duplicate_members(trips: DataFrame, tolerance: int = 60) -> DataFrame:
+    """Of a stored table of distinct trips, all those linked with another, and a few loners, with their `group`."""
+    cells = materialize(_grouped_cells(trips, tolerance).select(*_SHARED, "x", "y", "group"))
+    members = _on_grid(trips, tolerance).join(broadcast_if_small(cells), [*_SHARED, "x", "y"])
+    return members.select(*trips.columns, "group")
+
+
+def _grouped_cells(trips: DataFrame, tolerance: int) -> DataFrame:
+    """The cells that may hold linked records, with their `slices`, their number of `records` and their `group`."""
+    cells = materialize(
+        _without_loners(_slices(trips, tolerance), tolerance)
+        .groupBy(*_SHARED, "x", "y")
+        .agg(
+            F.expr("collect_list(struct(pickup, first_dropoff, last_dropoff)) AS slices"),
+            F.sum("records").alias("records"),
+        )
+        .withColumn("id", F.monotonically_increasing_id())
+    )
+    connected = cells.join(connected_components(_linked_cells(cells, tolerance)), "id", "left")
+    return connected.withColumn("group", F.coalesce("component", "id"))
+
+
+def _on_grid(trips: DataFrame, tolerance: int) -> DataFrame:
+    """The trips that have a route, with `pickup` and `dropoff` in seconds and their cell (x, y)."""
+    pickup, dropoff, side = wall_seconds("pickup_ts"), wall_seconds("dropoff_ts"), tolerance + 1
+    return trips.where(has_route()).withColumns(
+        {"pickup": pickup, "dropoff": dropoff, "x": F.floor(pickup / side), "y": F.floor(dropoff / side)}
+    )
+
+
 def _slices(trips: DataFrame, tolerance: int) -> DataFrame:
     """One row per cell (x, y) and pickup second, so a cell has at most `tolerance + 1` rows."""
-    side = tolerance + 1
     return (
-        trips.where(has_route())
-        .withColumns({"pickup": wall_seconds("pickup_ts"), "dropoff": wall_seconds("dropoff_ts")})
-        .groupBy(*_SHARED, "pickup", F.floor(F.col("dropoff") / side).alias("y"))
+        _on_grid(trips, tolerance)
+        .groupBy(*_SHARED, "x", "y", "pickup")
         .agg(
             F.min("dropoff").alias("first_dropoff"),
             F.max("dropoff").alias("last_dropoff"),
             F.count("*").alias("records"),
         )
-        .withColumn("x", F.floor(F.col("pickup") / side))
     )
 
 
@@ -80,9 +99,7 @@ def _without_loners(slices: DataFrame, tolerance: int) -> DataFrame:
     pickup = F.col("pickup")
     nearest = F.least(pickup - F.lag(pickup).over(tile), F.lead(pickup).over(tile) - pickup)
     on_rim = " OR ".join(f"pmod({axis} + 1, {_CELLS_PER_TILE}) < 2" for axis in "xy")
-    return tiled.withColumn("nearest", nearest).where(
-        f"nearest <= {tolerance:d} OR first_dropoff < last_dropoff OR {on_rim}"
-    )
+    return tiled.withColumn("nearest", nearest).where(f"nearest <= {tolerance:d} OR records > 1 OR {on_rim}")
 
 
 def _linked_cells(cells: DataFrame, tolerance: int) -> DataFrame:

@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.fleets import ROUTE
-from flagfall.functions.rules import duration_seconds, has_route
-from flagfall.functions.times import month_start
+from flagfall.functions.rules import duration_seconds, has_route, is_plausible
+from flagfall.functions.times import HOUR, month_start
+from flagfall.operators.joins import look_up
 from flagfall.operators.quantiles import WIDE_BANDS, exact_quantiles
 from flagfall.operators.ranking import top_k
 from flagfall.operators.totals import count_trip_ends, count_trips, trip_ends
-from flagfall.operators.zones import enrich_trips
+from flagfall.operators.zones import enrich_trips, with_pickup_borough
+from flagfall.sources.workspace import materialize
 
 
 def route_counts(trips: DataFrame) -> DataFrame:
@@ -59,3 +61,36 @@ def zone_net_flow(trips: DataFrame) -> DataFrame:
     ends = trip_ends(trips).where("location_id IS NOT NULL")
     counts = count_trip_ends(ends, "location_id", F.hour("ts").alias("hour_of_day"))
     return counts.withColumn("net_inflow", F.expr("dropoffs - pickups"))
+
+
+def traffic_delay_by_hour(trips: DataFrame, zones: DataFrame, free_quantile: float = 0.1) -> DataFrame:
+    """Per pickup borough, weekday and hour: the speed of plausible trips, and the time that they lost to traffic.
+
+    A route's free pace is the exact `free_quantile` of its trips' seconds per mile. `lost_hours` adds up what the
+    slower trips took beyond it, and `delay_index` is the time of all trips over their time at that pace.
+    """
+    paced = timed_trips(trips).where(is_plausible()).withColumn("pace", F.expr("seconds / trip_distance"))
+    free = materialize(exact_quantiles(paced, "pace", {"free_pace": free_quantile}, ROUTE, WIDE_BANDS).drop("count"))
+    sums = {
+        "trip_count": "1",
+        "miles": "trip_distance",
+        "seconds": "seconds",
+        "free_seconds": "trip_distance * free_pace",
+        "lost_seconds": "trip_distance * greatest(pace - free_pace, 0)",
+    }
+    slot = F.dayofweek("pickup_ts").alias("day_of_week"), F.hour("pickup_ts").alias("hour_of_day")
+    by_location = (
+        look_up(paced, free, ROUTE, ["pickup_ts"])
+        .groupBy("pu_location_id", *slot)
+        .agg(*(F.expr(f"sum({value}) AS {name}") for name, value in sums.items()))
+    )
+    return (
+        with_pickup_borough(by_location, zones)
+        .groupBy("borough", "day_of_week", "hour_of_day")
+        .agg(
+            F.expr("sum(trip_count) AS trip_count"),
+            F.expr(f"sum(miles) / sum(seconds) * {HOUR} AS speed_mph"),
+            F.expr(f"sum(lost_seconds) / {HOUR} AS lost_hours"),
+            F.expr("sum(seconds) / sum(free_seconds) AS delay_index"),
+        )
+    )

@@ -10,7 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flagfall.fleets import ROUTE, TRIP_COLUMNS
 from flagfall.functions.columns import window_by
+from flagfall.functions.rules import carries
 from flagfall.functions.times import DAY, HOUR, from_wall_seconds, seconds_between, wall_seconds
 from flagfall.operators.totals import count_trip_ends, count_trips, trip_ends
 
@@ -93,12 +95,12 @@ def zone_turnaround_times(trips: DataFrame, max_gap_seconds: int = HOUR) -> Data
     )
 
 
-def spell_pieces(trips: DataFrame, max_gap_seconds: int) -> DataFrame:
-    """Reduce pickups to one piece of a spell per location and slot of `max_gap_seconds`; see `merge_spells`."""
+def spell_pieces(trips: DataFrame, max_gap_seconds: int, by: Sequence[str] = ("pu_location_id",)) -> DataFrame:
+    """Reduce pickups to one piece of a spell per known place and slot of `max_gap_seconds`; see `merge_spells`."""
     slot = F.floor(wall_seconds("pickup_ts") / max_gap_seconds).alias("slot")
     return (
-        trips.where("pu_location_id IS NOT NULL")
-        .groupBy("pu_location_id", slot)
+        trips.dropna(subset=list(by))
+        .groupBy(*by, slot)
         .agg(
             F.min("pickup_ts").alias("first_pickup_ts"),
             F.max("pickup_ts").alias("last_pickup_ts"),
@@ -125,3 +127,19 @@ def merge_spells(pieces: DataFrame, max_gap_seconds: int, by: Sequence[str] = ("
         )
         .drop("_spell")
     )
+
+
+def solo_trip_pooling(trips: DataFrame, within_seconds: int = 300) -> DataFrame:
+    """Per route, the cab trips saved if solo riders who start at most `within_seconds` apart shared in twos.
+
+    Copies of a trip count once. Riders are never paired one by one: nobody can share across a longer gap, and within
+    an unbroken spell each can share with the next, so a spell of n trips saves n / 2, rounded down.
+    """
+    solo = trips.where(carries(1)).select(*TRIP_COLUMNS).distinct()
+    spells = merge_spells(spell_pieces(solo, within_seconds, ROUTE), within_seconds, ROUTE)
+    routes = spells.groupBy(*ROUTE).agg(
+        F.expr("sum(trip_count) AS solo_trips"),
+        F.expr("sum(if(trip_count > 1, trip_count, 0)) AS shareable_trips"),
+        F.expr("sum(trip_count DIV 2) AS saved_trips"),
+    )
+    return routes.withColumn("saved_share", F.expr("saved_trips / solo_trips"))

@@ -92,3 +92,19 @@ SELECT location_id, hour_of_day, count(*) AS pickups, count(*) FILTER (gap <= 36
     avg(gap) FILTER (gap <= 3600) AS avg_gap_seconds
 FROM gaps GROUP BY ALL
 """
+
+
+def traffic_delay_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show where and when traffic slows cabs, as hours lost against each route's free-flowing pace."""
+    return routes.traffic_delay_by_hour(load_trips(spark, data_dir), load_zones(spark, data_dir))
+
+
+TRAFFIC_DELAY_BY_HOUR_SQL = f"""{WITH_TRIPS}, paced AS (
+    SELECT *, seconds / trip_distance AS pace FROM rates WHERE trip_distance <= 100 AND seconds BETWEEN 60 AND 10800
+), free AS (SELECT pu_location_id, do_location_id, {quantile_sql("pace", 10)} AS free_pace FROM paced GROUP BY 1, 2)
+SELECT pickup_borough AS borough, dayofweek(pickup_ts)::INT + 1 AS day_of_week, hour(pickup_ts)::INT AS hour_of_day,
+    count(*) AS trip_count, 3600 * sum(trip_distance) / sum(seconds) AS speed_mph,
+    sum(trip_distance * greatest(pace - free_pace, 0)) / 3600 AS lost_hours,
+    sum(seconds) / sum(trip_distance * free_pace) AS delay_index
+FROM paced JOIN free USING (pu_location_id, do_location_id) GROUP BY 1, 2, 3
+"""

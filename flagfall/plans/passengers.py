@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flagfall.operators import passengers
-from flagfall.plans.inputs import WITH_TRIPS, load_trips, load_zones
+from flagfall.operators import passengers, timeline
+from flagfall.plans.inputs import TRIP_LIST, WITH_TRIPS, load_trips, load_zones
 
 
 def solo_trip_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,3 +30,22 @@ SELECT taxi_type, pickup_borough AS borough,
     count(*) AS trip_count, 100 * count(*) / sum(count(*)) OVER (PARTITION BY taxi_type, pickup_borough) AS pct
 FROM enriched GROUP BY 1, 2, 3
 """
+
+
+def solo_trip_pooling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find how many trips each route would save if solo riders starting within five minutes shared a cab."""
+    return timeline.solo_trip_pooling(load_trips(spark, data_dir))
+
+
+SOLO_TRIP_POOLING_SQL = f"""{WITH_TRIPS}, gaps AS (
+    SELECT *, pickup_ts - lag(pickup_ts) OVER (PARTITION BY pu_location_id, do_location_id ORDER BY pickup_ts) AS gap
+    FROM (SELECT DISTINCT {TRIP_LIST} FROM routed WHERE passenger_count = 1)
+), numbered AS (
+    SELECT *, count(*) FILTER (gap > INTERVAL 300 SECOND)
+        OVER (PARTITION BY pu_location_id, do_location_id ORDER BY pickup_ts) AS spell
+    FROM gaps
+)
+SELECT pu_location_id, do_location_id, sum(n)::BIGINT AS solo_trips, sum(if(n > 1, n, 0))::BIGINT AS shareable_trips,
+    sum(n // 2)::BIGINT AS saved_trips, saved_trips / solo_trips AS saved_share
+FROM (SELECT pu_location_id, do_location_id, spell, count(*) AS n FROM numbered GROUP BY ALL) GROUP BY 1, 2
+"""

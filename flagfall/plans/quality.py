@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flagfall.fleets import FLEETS, TRIP_COLUMNS
 from flagfall.jobs.report import DEFAULT_SETTINGS
-from flagfall.operators import duplicates, inspection, quality, ranking
+from flagfall.operators import drift, duplicates, inspection, quality, ranking
 from flagfall.operators.cleaning import clean_trips
 from flagfall.operators.zones import ENRICHED_COLUMNS
 from flagfall.plans.inputs import (
@@ -179,3 +179,29 @@ SELECT taxi_type, pu_location_id, do_location_id, trip_distance, fare_amount,
 FROM points JOIN (SELECT id, min(other) AS root FROM reach GROUP BY id) USING (id)
 GROUP BY 1, 2, 3, 4, 5, root HAVING count(*) > 1
 """
+
+
+def monthly_trip_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far each fleet's fares, distances, durations and rates move from one month to the next."""
+    return drift.monthly_drift(load_trips(spark, data_dir), drift.trip_measures())
+
+
+MONTHLY_TRIP_DRIFT_SQL = f"""{WITH_TRIPS}, measured AS (
+    SELECT taxi_type, month_start,
+        unnest(['fare_amount', 'trip_distance', 'duration_seconds', 'fare_per_mile']) AS measure,
+        unnest([fare_amount, trip_distance, seconds, if(trip_distance > 0, fare_amount / trip_distance, NULL)]) AS x
+    FROM trips
+), sides AS (
+    SELECT taxi_type, measure, x, unnest([true, false]) AS is_now,
+        unnest([month_start, (month_start + INTERVAL 1 MONTH)::DATE]) AS month_start
+    FROM measured WHERE x IS NOT NULL
+), gaps AS (
+    SELECT *, count(*) FILTER (is_now) OVER whole AS trip_count, count(*) OVER whole - trip_count AS previous_count,
+        abs(count_if(is_now) OVER so_far * previous_count - count_if(NOT is_now) OVER so_far * trip_count) AS gap
+    FROM sides WINDOW whole AS (PARTITION BY taxi_type, measure, month_start), so_far AS (whole ORDER BY x)
+)
+SELECT taxi_type, measure, month_start, trip_count, previous_count, gap / trip_count / previous_count AS drift,
+    x AS drift_at
+FROM gaps WHERE trip_count > 0 AND previous_count > 0
+QUALIFY row_number() OVER (PARTITION BY taxi_type, measure, month_start ORDER BY gap DESC, x) = 1
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from flagfall.fleets import FLEETS, YELLOW
 from flagfall.functions.rules import rejection_reason
 from flagfall.functions.times import midnight
+from flagfall.jobs import settlement
 from flagfall.jobs.corrections import CorrectableTrips, apply_versions, compare_runs, publish_daily_borough_counts
 from flagfall.jobs.daily_zone_counts import DailyZoneCounts
 from flagfall.jobs.file_loader import FILE_KEY, FileLoader, list_files
@@ -167,3 +168,15 @@ FROM (
 )
 GROUP BY 1, 2 HAVING old_count <> new_count
 """
+
+
+def settle_trips(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the trips really driven and paid apart from all other rows, and total both by day and outcome."""
+    raw = (read_table_as_stored(spark, data_dir, fleet.table) for fleet in FLEETS)
+    folder = f"{output_dir or default_output(spark, 'settled-trips')}/settlement_{new_run_id()}"
+    tables = settlement.settle_trips(*raw, folder=folder)
+    return (
+        tables.settled.union(tables.others)
+        .groupBy("taxi_type", F.to_date("pickup_ts").alias("pickup_date"), "outcome")
+        .agg(F.count("*").alias("row_count"), F.expr("sum(if(outcome = 'invalid', NULL, fare_amount)) AS fare_total"))
+    )

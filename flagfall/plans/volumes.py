@@ -198,3 +198,24 @@ SELECT *, avg(trip_count) OVER (days ROWS 6 PRECEDING) AS mean_7d,
     trip_count - lag(trip_count, 7) OVER days AS week_change
 FROM filled WINDOW days AS (PARTITION BY location_id ORDER BY pickup_date)
 """
+
+
+def anomaly_day_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain each fleet's unusually high or low days by how much every pickup zone added or took away."""
+    zone_days = materialize(volumes.daily_counts(load_trips(spark, data_dir), _FLEET_AND_ZONE))
+    return anomalies.anomaly_shares(zone_days, ["taxi_type"], "pu_location_id")
+
+
+ANOMALY_DAY_DRIVERS_SQL = f"""{WITH_TRIPS}, days AS (
+    SELECT taxi_type, pickup_date, date_trunc('month', pickup_date)::DATE AS month_start, anomaly,
+        count(*) FILTER (anomaly = 'Normal') OVER (PARTITION BY taxi_type, month_start) AS normal_days
+    FROM ({DAILY_ANOMALIES_SQL})
+), labelled AS (SELECT * FROM trips JOIN days USING (taxi_type, pickup_date, month_start)), excesses AS (
+    SELECT taxi_type, d.pickup_date, pu_location_id, d.anomaly,
+        count(*) FILTER (t.pickup_date = d.pickup_date) AS trip_count,
+        count(*) FILTER (t.anomaly = 'Normal') / max(d.normal_days) AS usual_trips,
+        trip_count - usual_trips AS excess_trips
+    FROM days d JOIN labelled t USING (taxi_type, month_start) WHERE d.anomaly <> 'Normal' GROUP BY 1, 2, 3, 4
+)
+SELECT *, excess_trips / sum(excess_trips) OVER (PARTITION BY taxi_type, pickup_date) AS excess_share FROM excesses
+"""

@@ -43,9 +43,9 @@ class ExportedRecords:
         return self.records.where(F.col("taxi_type") == fleet.taxi_type)
 
     def infer_types(self) -> InferredTypes:
-        """By taxi type and name, the narrowest type that fits all values of each text column that has any."""
-        names = sorted({name for fleet, own in self.columns.items() for name in own if name not in _cleaned_as(fleet)})
-        if not names:
+        """By taxi type and name, the narrowest type that fits all values of each column that cleaning leaves."""
+        further = {fleet.taxi_type: set(names) - _cleaned_as(fleet).keys() for fleet, names in self.columns.items()}
+        if not (names := sorted(set().union(*further.values()))):
             return {}
         values = F.explode(F.create_map(*(part for name in names for part in (F.lit(name), F.col("fields")[name]))))
         # Whole numbers that overflow a bigint are still whole numbers.
@@ -59,7 +59,7 @@ class ExportedRecords:
             .agg(widest_type(F.collect_list("kind")).alias("kind"), F.max("longest").alias("longest"))
             .selectExpr("taxi_type", "name", "kind", holder)
         )
-        return {(taxi_type, name): InferredType(*found) for taxi_type, name, *found in types.collect()}
+        return {row[:2]: InferredType(*row[2:]) for row in types.collect() if row.name in further[row.taxi_type]}
 
     def typed_tables(self, types: InferredTypes) -> dict[Fleet, DataFrame]:
         """Each fleet's `cleaned` trips under its own column names. Columns without an inferred type stay text."""

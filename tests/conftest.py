@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from flagfall.operators import joins
 from flagfall.session import build_session
 from tests.awkward_data import write_awkward_tables
 
@@ -59,3 +60,10 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
     yield change
     for key, value in usual.items():
         spark.conf.set(key, value)
+
+
+@pytest.fixture
+def nothing_is_small(monkeypatch: pytest.MonkeyPatch, configure: Callable[[str, str], None]) -> None:
+    """Make every join take the way that it takes for large tables."""
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(joins, "is_small", lambda *_: False)

@@ -25,7 +25,10 @@ def empty_dir(small_dir, tmp_path_factory) -> str:
         network.zone_communities,
         predictions.zone_demand_clusters,
         predictions.trip_anomaly_scores,
+        quality.monthly_trip_drift,
         storage.load_new_files,
+        storage.settle_trips,
+        storage.upsert_daily_zone_counts,
         storage.store_trips_by_month,
     ],
 )

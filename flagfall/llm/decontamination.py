@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.llm.expressions import ascii_lower, whole_text
-from flagfall.llm.rows import ROW_KEY, look_up, row_key, without
+from flagfall.llm.rows import ROW_KEY, row_key, without
 from flagfall.llm.words import LETTERS_AND_DIGITS, Words, as_lists, map_texts
-from flagfall.operators.joins import broadcast_if_small, join_null_safe
+from flagfall.operators.joins import broadcast_if_small, join_null_safe, look_up
 from flagfall.sources.workspace import materialize, scratch_scope
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from flagfall.llm.expressions import let, whole_text
 from flagfall.llm.license_templates import RESERVED, TEMPLATES
-from flagfall.llm.rows import literal_table, look_up, pack, unpack
-from flagfall.operators.joins import broadcast_if_small
+from flagfall.llm.rows import literal_table, pack, unpack
+from flagfall.operators.joins import broadcast_if_small, look_up
 from flagfall.sources.workspace import materialize
 
 UNRECOGNISED = "NOASSERTION"
@@ -22,6 +22,8 @@ _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/]*|\.(txt|md|rst|les
 _TERM = r"[\p{L}0-9]++(?:\.[0-9]++)*+"
 _SENTENCE_END = r"[.!?]\s|\n"
 _BREAK = "|"
+# One rare term can carry a cosine alone, and "mit" is also a German word.
+_MIN_SHARED_TERMS = 2
 
 
 def scan_licenses(
@@ -132,9 +134,9 @@ def _best_matches(wordings: DataFrame, weights: DataFrame, rarest: Column, min_s
     return (
         look_up(vectors, weights.drop("rarity"), ["term"], ["wording"])
         .groupBy("wording", "passage", "length", "template", "spdx")
-        .agg(F.sum(F.col("value") * F.col("weight")).alias("common"))
+        .agg(F.sum(F.col("value") * F.col("weight")).alias("common"), F.count("*").alias("shared_terms"))
         .withColumn("similarity", F.round(F.col("common") / F.col("length"), 6))
-        .where(F.col("similarity") >= min_similarity)
+        .where((F.col("similarity") >= min_similarity) & (F.col("shared_terms") >= _MIN_SHARED_TERMS))
         .groupBy("wording")
         .agg(F.min(preference).alias("best"))
         .selectExpr("wording", "best.spdx AS own_license", "best.similarity")

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall.llm.expressions import BLANKS, ascii_lower, let, whole_text
-from flagfall.llm.rows import ROW_KEY, join_results, look_up, row_key, unpack
+from flagfall.llm.rows import ROW_KEY, join_results, row_key, unpack
+from flagfall.operators.joins import look_up
 from flagfall.sources.files import Location
 from flagfall.sources.workspace import materialize, scratch_folder, scratch_scope
 

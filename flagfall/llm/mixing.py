@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from flagfall.functions.numbers import is_finite
 from flagfall.llm.expressions import uniform_draw, whole_text, word_count
-from flagfall.llm.rows import look_up, pack, unpack
-from flagfall.operators.joins import join_null_safe
+from flagfall.llm.rows import pack, unpack
+from flagfall.operators.joins import join_null_safe, look_up
 from flagfall.operators.ranking import with_row_index
 from flagfall.sources.workspace import materialize, scratch_scope
 

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from flagfall.graph.components import connected_components
 from flagfall.llm.gray_index import link_fingerprints
-from flagfall.llm.rows import ROW_KEY, join_results, look_up, row_key, unpack, without
+from flagfall.llm.rows import ROW_KEY, join_results, row_key, unpack, without
 from flagfall.llm.words import Words, hash_each, map_texts
+from flagfall.operators.joins import look_up
 from flagfall.sources.workspace import materialize, scratch_scope
 
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(float)

@@ -30,6 +30,8 @@ def test_headers_and_notices_anywhere_in_a_text_are_recognised(spark):
         "// SPDX-License-Identifier: LGPL-2.1": "LGPL-2.1",
         "Licensed under CC BY-NC-SA 4.0.": "CC-BY-NC-SA-4.0",
         "She studied at MIT and lost her driving license there.": None,
+        "Ohne Zucker? Mit.": None,
+        "MIT License": "MIT",
         "The Apache helicopter flew under the bridge.": None,
         **dict.fromkeys([*ODD_TEXTS, prose(3)]),
     }
@@ -49,7 +51,8 @@ def test_similarities_equal_dense_cosines(spark):
         return {term: value / math.hypot(*values.values()) for term, value in values.items()}
 
     def best(text):
-        cosine = max(sum(vector(text).get(term, 0) * x for term, x in vector(other).items()) for _, other in templates)
+        products = ([x * vector(other)[t] for t, x in vector(text).items() if t in other] for _, other in templates)
+        cosine = max(sum(shared) * (len(shared) > 1) for shared in products)
         return pytest.approx(cosine, abs=1e-6) if cosine >= 0.6 else None
 
     scanned = scan_licenses(files(spark, zip(texts, texts)), templates, min_similarity=0.6)

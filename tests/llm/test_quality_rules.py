@@ -10,22 +10,21 @@ from tests.builders import rows_of, values_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 
 PROSE = {
-    "en": "The harbour was quiet that morning, and the fishermen mended their nets while they waited for the tide to "
-    "turn. Nobody expected the storm that arrived before noon.",
+    "en": "The harbour was quiet that morning, and the fishermen mended their nets while they waited for the "
+    "tide to turn. Nobody expected the storm that arrived before noon.",
     "de": "Der Hafen war an diesem Morgen still, und die Fischer flickten ihre Netze, während sie auf die Flut "
     "warteten. Niemand rechnete mit dem Sturm, der noch vor Mittag kam.",
-    "vi": "Sáng hôm đó bến cảng rất yên tĩnh, và những người đánh cá vá lưới trong khi chờ thủy triều lên. Không ai ngờ "
-    "rằng cơn bão sẽ đến trước buổi trưa.",
-    "ru": "В то утро в гавани было тихо, и рыбаки чинили свои сети, пока ждали прилива. Никто не ожидал шторма, который "
-    "пришёл ещё до полудня и не стихал до вечера.",
-    "el": "Το λιμάνι ήταν ήσυχο εκείνο το πρωί και οι ψαράδες μπάλωναν τα δίχτυα τους περιμένοντας την παλίρροια. Κανείς "
-    "δεν περίμενε την καταιγίδα που ήρθε πριν από το μεσημέρι.",
-    "ar": "كان الميناء هادئا في ذلك الصباح وكان الصيادون يصلحون شباكهم وهم ينتظرون المد ولم يتوقع أحد العاصفة التي وصلت "
-    "قبل الظهر واستمرت حتى المساء",
-    "hi": "उस सुबह बंदरगाह शांत था और मछुआरे ज्वार की प्रतीक्षा करते हुए अपने जाल ठीक कर रहे थे। "
-    "किसी को उस तूफान की उम्मीद नहीं थी जो दोपहर से पहले आ गया।",
-    "ko": "그날 아침 항구는 조용했고 어부들은 밀물을 기다리며 그물을 고치고 있었다. "
-    "정오가 되기 전에 큰 폭풍이 올 것이라고 생각한 사람은 마을에 아무도 없었다.",
+    "vi": "Sáng hôm đó bến cảng rất yên tĩnh, và những người đánh cá vá lưới trong khi chờ thủy triều lên. "
+    "Không ai ngờ rằng cơn bão sẽ đến trước buổi trưa.",
+    "ru": "В то утро в гавани было тихо, и рыбаки чинили свои сети, пока ждали прилива. Никто не ожидал шторма,"
+    " который пришёл ещё до полудня и не стихал до вечера.",
+    "el": "Το λιμάνι ήταν ήσυχο εκείνο το πρωί και οι ψαράδες μπάλωναν τα δίχτυα τους περιμένοντας την "
+    "παλίρροια. Κανείς δεν περίμενε την καταιγίδα που ήρθε πριν από το μεσημέρι.",
+    "ar": "كان الميناء هادئا في ذلك الصباح وكان الصيادون يصلحون شباكهم وهم ينتظرون المد ولم يتوقع أحد العاصفة "
+    "التي وصلت قبل الظهر واستمرت حتى المساء",
+    "hi": "उस सुबह बंदरगाह शांत था और मछुआरे ज्वार की प्रतीक्षा करते हुए अपने जाल ठीक कर रहे थे। किसी को उस "
+    "तूफान की उम्मीद नहीं थी जो दोपहर से पहले आ गया।",
+    "ko": "그날 아침 항구는 조용했고 어부들은 밀물을 기다리며 그물을 고치고 있었다. 정오가 되기 전에 큰 폭풍이 올 것이라고 생각한 사람은 마을에 아무도 없었다.",
 }
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 

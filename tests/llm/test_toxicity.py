@@ -1,4 +1,7 @@
 import random
+import re
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -55,15 +58,40 @@ def test_odd_rows_score_by_their_whole_text_alone(spark, model):
     assert scored.columns.count("score") == 1 and rows_of(scored.select("row").distinct()) == [("theirs",)]
 
 
-@pytest.mark.parametrize("max_entries", [10**6, 50])
-def test_both_models_are_distributions_after_any_word_even_when_pruned(corpus, max_entries):
-    tables = fit_toxicity(*corpus, max_entries=max_entries).tables.value
-    assert max(len(tables["words"]), len(tables["pairs"])) <= max_entries
-    np.testing.assert_allclose(tables["continuation"].sum(axis=0), 1, atol=1e-4)
-    leading = tables["pairs"] >> 32 & 0xFFFFFFFF
-    for word, backoff in zip(tables["words"], tables["backoff"]):
-        np.testing.assert_allclose(tables["own"][:-1][leading == word].sum(axis=0) + backoff, 1, atol=1e-4)
-    assert (tables["backoff"] > 0).all() and tables["own"].any()
+def kneser_ney_by_hand(texts_by_class: list[list[str]]):
+    """`chance(label, context, word)`, straight from the definition."""
+    pairs = [Counter(pair for text in texts for pair in set(pairwise(["", *text.split()]))) for texts in texts_by_class]
+    words = [Counter(word for _, word in counts) for counts in pairs]
+    stems = [Counter(word[:4] for word in counts) for counts in words]
+    shared = Counter(stem for counts in stems for stem in counts)
+
+    def chance(label: int, context: str, word: str) -> float:
+        stem, after = word[:4], [n for (first, _), n in pairs[label].items() if first == context]
+        of_shared = (shared[stem] + 1) / (shared.total() + len(shared) + 1)
+        of_stem = (max(stems[label][stem] - 1, 0) + (len(stems[label]) + 1) * of_shared) / (stems[label].total() + 1)
+        of_stem /= stems[0][stem] + stems[1][stem] + 1
+        of_word = (max(words[label][word] - 1, 0) + (len(words[label]) + 1) * of_stem) / (words[label].total() + 1)
+        left = sum(min(n, 2) for n in after) + 1000
+        return (max(pairs[label][context, word] - 2, 0) + left * of_word) / (sum(after) + 1000)
+
+    return chance
+
+
+def test_likelihoods_are_those_of_kneser_ney_worked_by_hand(spark):
+    texts = [" ".join(re.findall(r"\w+", insulting(n) if n % 2 else prose(n))) for n in range(42)]
+    chance, unseen = kneser_ney_by_hand([texts[:40:2], texts[1:40:2]]), f"{texts[41]} grobniks étrange"
+    model = fit_toxicity(documents(spark, enumerate(texts)), labels_of(spark, [(n, n % 2) for n in range(40)]))
+    (row,) = model.score(documents(spark, [(1, unseen)])).collect()
+    ordinary, toxic = np.log([[chance(label, *pair) for pair in pairwise(["", *unseen.split()])] for label in (0, 1)])
+    expected = [logs.sum() / (len(logs) + 10) for logs in (ordinary, np.maximum(ordinary, toxic - 2))]
+    assert [row.ordinary_log_likelihood, row.toxic_log_likelihood] == pytest.approx(expected, rel=1e-4)
+
+
+def test_pruned_models_stay_within_their_bound_and_still_tell_texts_apart(spark, corpus):
+    model = fit_toxicity(*corpus, max_entries=60)
+    assert {len(keys) for keys, _ in model.tables.value.values()} == {60}
+    scores = rows_of(model.score(documents(spark, enumerate([prose(900), insulting(901)]))), "doc_id", "score")
+    assert scores[0][1] < 0.3 and scores[1][1] > 0.7
 
 
 def test_the_sample_of_labels_is_bounded_and_weighted_back(spark):

@@ -101,6 +101,8 @@ _GENERATORS = (
         r"(?<![\w+/-])(?=[A-Za-z_+/-]*+[0-9])(?=[0-9_+/-]*+[A-Za-z])[\w+/-]{20,}+",
         "c.value RLIKE '^(AKIA|gh[pousr]_|sk[-_]|xox[abp]-)'",
     ),
+    # Shorter values too, where they are assigned to a name.
+    _Generator("secret", "[=:]", r"""(?<=[=:] ?["']?)(?=[A-Za-z_+!-]*+[0-9])[\w+!-]{8,19}+(?![\w+/-])""", "false"),
 )
 
 # Words that announce each kind, and words that announce numbers and codes which are nobody's personal data.

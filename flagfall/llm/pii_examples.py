@@ -20,6 +20,7 @@ _CARDS = ["4{9:15}", "5{9:3} {9:4} {9:4} {9:4}", "4{9:3}-{9:4}-{9:4}-{9:4}", "4{
 _PLAIN_NUMBERS = ["{9:9}", "{9:10}", "{9:11}", "{9:3} {9:3} {9:3}", "{9:3} {9:3} {9:4}"]
 _IBANS = ["DE00{9:18}", "GB00 {A:4} {9:4} {9:4} {9:4} {9:2}", "ES00 {9:4} {9:4} {9:4} {9:4} {9:4}", "NL00{A:4}{9:10}"]
 _TOKENS = ["{x:32}", "{x:40}", "{x:64}", "{w:23}7", "{w:39}4", "{x:8}-{x:4}-{x:4}-{x:4}-{x:12}"]
+_SHORT_TOKENS = ["{x:11}3", "{x:17}5", "{w:9}2", "{A:1}{a:6}{9:2}!", "{w:14}8"]
 _HARMLESS_LEADS = ["order ", "invoice no. ", "tracking number ", "serial: ", "part ", "SKU ", "id=", "ref ", "order #"]
 
 # Rows of: the kind, or None for a look-alike; whether the check digits are right; the formats; what leads up to them.
@@ -51,6 +52,8 @@ _RECIPES = [
     ("secret", False, _TOKENS, ['token = "', "api_key: ", "password=", "Bearer ", "SECRET_KEY='"]),
     ("secret", False, ["AKIA{A:12}{9:4}", "ghp_{w:35}1", "sk-{w:47}2"], ["", "key "]),
     (None, False, [*_TOKENS, "{a:9}/{a:8}/{9:4}", "{a:12}_{a:9}{9:1}"], ["", "", "commit ", "checksum ", "id: "]),
+    ("secret", False, _SHORT_TOKENS, ["password=", "passwd: ", "secret = '", 'DB_PASSWORD="', "api_key="]),
+    (None, False, [*_SHORT_TOKENS, "20{9:2}-0{9:1}-1{9:1}"], ["id=", "commit: ", "page=", 'name = "', "updated: "]),
 ]
 _FILLER = "the of and we you is was for please see here now new our this that with from und der que les por".split()
 _ENDINGS = [" ", " ", ", ", ". ", "\n", '" ', ") ", "! "]

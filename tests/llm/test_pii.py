@@ -65,6 +65,7 @@ def test_context_decides_between_equal_formats(spark, detector):
         "the parcel 4111111111111112 is late": "the parcel 4111111111111112 is late",
         "ask jo [at] example [dot] org at 12:30:45": "ask [EMAIL] at 12:30:45",
         f"token = '{'3fa9' * 10}'": "token = '[SECRET]'",
+        "log in with password=hunter2hunter2 on page=chapter12": "log in with password=[SECRET] on page=chapter12",
         f"fixed in commit {'3fa9' * 10}": f"fixed in commit {'3fa9' * 10}",
         "\ufeff😀 +1 (202) 555-0143\ufeff é 192.0.2.1@example.org": "\ufeff😀 [PHONE]\ufeff é [EMAIL]",
         "4111111111111111 5555555555554444": "[CARD] [CARD]",

@@ -11,6 +11,7 @@ from flagfall.llm.words import Words, hash_each, map_texts
 from flagfall.operators.joins import look_up
 from flagfall.sources.workspace import materialize, scratch_scope
 
+_SHINGLES_PER_STEP = 2**18
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(float)
 
 
@@ -24,18 +25,22 @@ def simhash(shingle: int = 3) -> Column:
     def fingerprints(texts: list[bytes]) -> tuple[np.ndarray]:
         words = Words([text.lower() for text in texts])
         starts = np.flatnonzero((words.remaining >= shingle) | (words.position == 0))
-        hashes = hash_each(words.phrases(starts, np.minimum(words.remaining[starts], shingle)))
-        owner = words.owner[starts]
-        half = words.total(owner=owner)[:, None] / 2
-        majorities = [
-            np.bincount(owner * 256 + byte, minlength=len(texts) * 256).reshape(-1, 256) @ _BITS_OF_BYTE > half
-            for byte in hashes.view(np.uint8).reshape(-1, 8).T
-        ]
-        return (np.packbits(np.hstack(majorities)).view(np.int64),)
+        votes = np.zeros((len(texts), 64))
+        for part in np.array_split(starts, len(starts) // _SHINGLES_PER_STEP + 1):
+            hashes = hash_each(words.phrases(part, np.minimum(words.remaining[part], shingle)))
+            votes += _count_set_bits(hashes, words.owner[part], len(texts))
+        return (np.packbits(votes > words.total(owner=words.owner[starts])[:, None] / 2).view(np.int64),)
 
     return map_texts(lambda: fingerprints, "fingerprint bigint")["fingerprint"]
 
 
+def _count_set_bits(hashes: np.ndarray, owner: np.ndarray, n_texts: int) -> np.ndarray:
+    """Per text, how many of its hashes have each bit, counted a byte at a time in the order of memory."""
+    by_byte = hashes.view(np.uint8).reshape(-1, 8).T
+    counts = (np.bincount(owner * 256 + byte, minlength=n_texts * 256).reshape(-1, 256) for byte in by_byte)
+    return np.hstack([of_values @ _BITS_OF_BYTE for of_values in counts])
+
+
 def near_duplicate_groups(docs: DataFrame, shingle: int = 3, max_distance: int = 3) -> DataFrame:
     """Per input row: its key, `fingerprint`, `component_id`, `group_size` and whether it `is_first` in its group.
 

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
-from flagfall.llm import gray_index
+from flagfall.llm import gray_index, simhash
 from flagfall.llm.gray_index import link_fingerprints
 from flagfall.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from flagfall.sources.workspace import materialize
@@ -58,7 +58,8 @@ def test_upper_nodes_leave_each_page_only_a_few_partners(spark):
     assert gray_index._close_pages(pages, 300, 3).count() < 4 * pages.count()
 
 
-def test_groups_of_odd_and_edited_texts_match_brute_force(spark, nothing_is_small):
+def test_groups_of_odd_and_edited_texts_match_brute_force(spark, monkeypatch, nothing_is_small):
+    monkeypatch.setattr(simhash, "_SHINGLES_PER_STEP", 5000)
     texts = [*ODD_TEXTS, "a b", "A  B", "a b c d", "a a a a a b", prose(99, 20_000)]
     texts += [prose(seed % 6, 600) + f" edit {seed // 12}" for seed in range(48)]
     rows = list(enumerate(texts, -3))

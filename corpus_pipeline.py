@@ -4,14 +4,18 @@ Each stage takes (spark, docs, sf_dir) and works on all that the stage before it
 with exactly the columns that they were given, whatever those are called. An empty table passes through every stage.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from flagfall.llm.decontamination import drop_contaminated
 from flagfall.llm.mixing import cycled_weights, mix_sources
 from flagfall.llm.quality_rules import QualityRules
 from flagfall.llm.queries import BENCHMARK_WINDOW, MAX_COPIES, SHARDS, SIMHASH_DISTANCE, SIMHASH_SHINGLE, SOURCE_WEIGHTS
-from flagfall.llm.sharding import assign_shards
+from flagfall.llm.sharding import assign_shards, write_shards
 from flagfall.llm.simhash import drop_near_duplicates
+from flagfall.session import build_session
 from flagfall.sources.tables import read_table_as_stored
 from flagfall.sources.workspace import discard, scratch_scope
 
@@ -59,3 +63,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         discard(*stored)
         stored = [docs]
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn a folder's documents into training shards.")
+    parser.add_argument("--data", required=True, help="folder that holds the Parquet tables documents and benchmark")
+    parser.add_argument("--output", required=True, help="new folder that gets one subfolder per shard")
+    args = parser.parse_args(argv)
+    write_shards(run(build_session("corpus pipeline"), args.data), args.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -1,6 +1,6 @@
 """Rejecting documents that are short, repeat themselves, or tokenise unlike prose in their language or script."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from flagfall.llm.expressions import let
 from flagfall.llm.fertility import MEASURES, FertilityMeter, Vocabularies
 from flagfall.llm.rows import with_fields
-from flagfall.llm.words import Words, byte_counts, map_texts
+from flagfall.llm.words import TextFunction, Words, byte_counts, map_texts
 
 
 @dataclass(frozen=True)
@@ -110,7 +110,7 @@ class QualityRules:
         spark, window = docs.sparkSession, self.repeat_window
         files = spark.sparkContext.broadcast((self.vocabularies or Vocabularies.in_folder()).read(spark))
 
-        def prepare() -> Callable:
+        def prepare() -> TextFunction:
             meter = FertilityMeter(*files.value)
 
             def measure(texts: list[bytes]) -> list:

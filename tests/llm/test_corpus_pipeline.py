@@ -38,3 +38,10 @@ def test_each_stage_removes_what_it_is_for_and_keeps_the_columns(spark, tmp_path
 
 def test_a_corpus_of_which_nothing_is_kept_runs_to_the_end(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(spark, tmp_path, JUNK)).collect() == []
+
+
+def test_the_command_line_writes_a_folder_per_shard(spark, tmp_path):
+    corpus_pipeline.main(["--data", data_folder(spark, tmp_path, CLEAN + LEAKS), "--output", f"{tmp_path}/shards"])
+    shards = spark.read.parquet(f"{tmp_path}/shards")
+    assert set(values_of(shards, "text")) <= {row[1] for row in CLEAN}
+    assert len(list(tmp_path.glob("shards/shard=*"))) == shards.where("slot = 0").count() > 12

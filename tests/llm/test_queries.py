@@ -6,6 +6,7 @@ import pandas as pd
 import pytest
 
 from flagfall.llm import queries
+from flagfall.llm.__main__ import main
 from flagfall.plans.catalog import sql_of
 from flagfall.sources.tables import table_path
 from tests.sql_oracle import assert_matches_sql
@@ -66,3 +67,11 @@ def test_personal_data_is_listed_where_it_stands(spark, medium_dir):
         emails = [row.text[int(start) : int(end)] for kind, start, end in spans if kind == "email"]
         assert len(emails) == row.n_email and all("@" in email for email in emails)
     assert rows[["n_email", "n_ip", "n_card", "n_phone"]].any().all()
+
+
+def test_the_command_line_saves_a_query(spark, small_dir, tmp_path):
+    main(["simhash_groups", "--data", small_dir, "--save", f"{tmp_path}/rows"])
+    rows = pd.read_parquet(f"{tmp_path}/rows").merge(pd.read_parquet(table_path(small_dir, "documents")))
+    assert rows.fingerprint.str.fullmatch("[0-9a-f]{16}").all()
+    assert (rows.groupby("text").component_id.nunique() == 1).all()
+    assert (rows.groupby("component_id").doc_id.transform("min") == rows.component_id).all()

@@ -80,7 +80,7 @@ class Words:
         encoded = lists.flatten().dictionary_encode()
         self.vocabulary = encoded.dictionary.view(pa.large_binary())
         self.ids = encoded.indices.to_numpy()
-        self.counts = pc.list_value_length(lists).fill_null(0).to_numpy()
+        self.counts = pc.list_value_length(lists).fill_null(0).to_numpy().astype(np.int64)
         self.owner = np.repeat(np.arange(len(texts)), self.counts)
 
     @cached_property

@@ -45,7 +45,7 @@ def test_the_line_is_drawn_at_the_share_expected_to_be_poor_or_at_the_one_given(
 
 
 def test_odd_rows_each_get_a_score_and_equal_texts_tie(spark):
-    rows = [*enumerate([*ODD_TEXTS, prose(1), spoiled(2, 1)]), (7, prose(1)), (None, prose(1))]
+    rows = [*enumerate([*ODD_TEXTS, prose(1), spoiled(2, 1), prose(3, 50_000)]), (7, prose(1)), (None, prose(1))]
     labels = labels_of(spark, [(0, 1), (7, 1), (7, 1), (8, 0), (2, None), (None, 0), (99, 0)])
     scored = rows_of(classify_quality(with_clashing_columns(documents(spark, rows)), labels), "doc_id", "score")
     assert len(scored) == len(rows) and all(0 <= score <= 1 for _, score in scored)

@@ -6,22 +6,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.graph.iteration import nodes_of, until_stable
-from flagfall.operators.joins import broadcast_if_small
-from flagfall.sources.workspace import materialize, supersede
+from flagfall.operators.joins import broadcast_if_small, look_up
+from flagfall.sources.workspace import discard, materialize, supersede
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """(id, component) for every node that has an edge to another, ignoring direction.
 
     This is the alternating algorithm of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Each
-    pass shortens chains by a constant factor, until every component is a star around its smallest id.
+    pass shortens chains by a constant factor, until every component is a star around its smallest id. The centre of a
+    huge component is a hot key, so the joins are salted.
     """
     links = materialize(
         edges.where("src != dst").selectExpr("greatest(src, dst) AS id", "least(src, dst) AS parent").distinct()
     )
     while not _only_stars(links):
-        links = supersede(links, _large_star(links))
-        links = supersede(links, _small_star(links))
+        for step in (_large_star, _small_star):
+            lowest = materialize(links.groupBy("id").agg(F.min("parent").alias("lowest")))
+            links = supersede(links, step(links, lowest))
+            discard(lowest)
     return links.selectExpr("explode(array(id, parent)) AS id", "parent AS component").distinct()
 
 
@@ -30,16 +33,16 @@ def _only_stars(links: DataFrame) -> bool:
     return roles.groupBy("node").agg(F.expr("any(is_child) AND count(*) > 1 AS is_inner")).where("is_inner").isEmpty()
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, lowest: DataFrame) -> DataFrame:
     """Hang every node's larger neighbours on the smallest node around it."""
-    lowest = links.groupBy("id").agg(F.min("parent").alias("lowest")).withColumnRenamed("id", "parent")
-    return links.join(lowest, "parent", "left").selectExpr("id", "coalesce(lowest, parent) AS parent")
+    around = look_up(links, lowest.withColumnRenamed("id", "parent"), ["parent"], ["id"], "left")
+    return around.selectExpr("id", "coalesce(lowest, parent) AS parent")
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, lowest: DataFrame) -> DataFrame:
     """Hang every node and its smaller neighbours on the smallest of them."""
-    lowest = links.groupBy("id").agg(F.min("parent").alias("lowest"))
-    return links.join(lowest, "id").selectExpr("if(parent = lowest, id, parent) AS id", "lowest AS parent").distinct()
+    around = look_up(links, lowest, ["id"], ["parent"])
+    return around.selectExpr("if(parent = lowest, id, parent) AS id", "lowest AS parent").distinct()
 
 
 def strongly_connected_components(edges: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import uuid
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 @dataclass(frozen=True)
@@ -83,3 +83,12 @@ class TemporaryFolder:
         """Remove the folder now rather than when the application ends."""
         self.location._file_system.delete(self.location._path, True)
         self.location._file_system.cancelDeleteOnExit(self.location._path)
+
+
+def write_once(rows: DataFrame, target: Location) -> None:
+    """Make `target` a Parquet folder of `rows` that appears whole, unless an earlier attempt already has."""
+    if not target.exists():
+        staging = TemporaryFolder(Location(target.spark, target.uri.rpartition("/")[0]), "_staging")
+        rows.write.parquet((staging.location / "rows").uri)
+        (staging.location / "rows").rename_to(target)
+        staging.remove()

@@ -10,7 +10,7 @@ from flagfall.operators.cleaning import keep_valid
 from flagfall.operators.timeline import merge_spells, spell_pieces
 from flagfall.operators.totals import add_totals, total_trips
 from flagfall.operators.zones import look_up_zone
-from flagfall.sources.batch_table import BatchTable
+from flagfall.sources.files import Location, write_once
 from flagfall.sources.workspace import materialize
 from flagfall.streaming.job import MergingJob
 
@@ -27,7 +27,7 @@ class HourlyZoneCounts(MergingJob):
     def __init__(self, spark: SparkSession, folder: str, late_after_hours: int = LATE_AFTER_HOURS):
         super().__init__(spark, folder)
         self.late_after_hours = late_after_hours
-        self._set_aside = BatchTable(spark, f"{folder}/set_aside")
+        self._set_aside = Location(spark, f"{folder}/set_aside")
 
     def transform(self, records: DataFrame) -> DataFrame:
         reason = F.when(is_future(), "future").when(is_late(self.late_after_hours), "late")
@@ -39,13 +39,13 @@ class HourlyZoneCounts(MergingJob):
             {"month": month_start("pickup_ts"), "hour_start": hour_start("pickup_ts")}
         )
         # The batch is read twice, which costs less than storing all of it for the few rows that are set aside.
-        self._set_aside.append(batch, rows.where("reason IS NOT NULL"))
+        write_once(rows.where("reason IS NOT NULL"), self._set_aside / f"batch={batch}")
         totals = materialize(total_trips(on_time, *key))
         self.table.merge(batch, totals, lambda old, new: add_totals(old.unionByName(new), *key))
 
     def set_aside(self) -> DataFrame:
         """The trips that were not counted, with the `reason`: `late` or `future`."""
-        return self._set_aside.read()
+        return self.spark.read.parquet(self._set_aside.uri).drop("batch")
 
 
 class ExpensiveShortAlerts(MergingJob):

@@ -22,6 +22,7 @@ _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/]*|\.(txt|md|rst|les
 _TERM = r"[\p{L}0-9]++(?:\.[0-9]++)*+"
 _SENTENCE_END = r"[.!?]\s|\n"
 _BREAK = "|"
+_SHORT_WORD = 4
 # One rare term can carry a cosine alone, and "mit" is also a German word.
 _MIN_SHARED_TERMS = 2
 
@@ -38,10 +39,10 @@ def scan_licenses(
     letting a farther one through. A null or empty text matches nothing, a null path inherits nothing, and repeated
     rows and paths each get their result.
     """
-    weights = _weigh_templates(files.sparkSession, templates)
+    weights = _weigh_templates(files.sparkSession, templates, min_similarity)
     rarest = _rarity(len({spdx for spdx, _ in templates}), F.lit(0))
     is_license_file = F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False))
-    passages = _legal_passages(whole_text(), is_license_file, weights, min_similarity)
+    passages = _legal_passages(whole_text(), is_license_file, weights)
     scanned = materialize(
         pack(files, "path", is_license_file.alias("is_license_file"), passages.alias("passages")).withColumns(
             {
@@ -74,8 +75,12 @@ def _rarity(licenses: int, using_term: Column) -> Column:
     return 1 + math.log1p(licenses) - F.log1p(using_term)
 
 
-def _weigh_templates(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
-    """A stored table (term, template, spdx, rarity, weight), in which the weights of a template have length 1."""
+def _weigh_templates(spark: SparkSession, templates: Sequence[tuple[str, str]], min_similarity: float) -> DataFrame:
+    """A stored table (term, template, spdx, rarity, weight, tells), in which the weights of a template have length 1.
+
+    A passage that shares only a template's shortest and commonest terms cannot reach `min_similarity`. It must hold
+    one of the others, which are marked as `tells`.
+    """
     rows = [{"template": number, "spdx": spdx, "text": text} for number, (spdx, text) in enumerate(templates)]
     counts = (
         literal_table(spark, rows, "struct<template: int, spdx: string, text: string>")
@@ -87,20 +92,19 @@ def _weigh_templates(spark: SparkSession, templates: Sequence[tuple[str, str]])
     weighed = counts.withColumn("rarity", _rarity(len({row["spdx"] for row in rows}), using_term))
     weighed = weighed.withColumn("weight", (1 + F.log("count")) * F.col("rarity")).drop("count")
     length = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("template")))
-    return materialize(weighed.withColumn("weight", F.col("weight") / length))
+    commonest_first = Window.partitionBy("template").orderBy(F.length("term") > _SHORT_WORD, "rarity", "term")
+    tells = F.sum(F.col("weight") ** 2).over(commonest_first) >= min_similarity**2 - 1e-6
+    return materialize(weighed.withColumn("weight", F.col("weight") / length).withColumn("tells", tells))
 
 
-def _legal_passages(text: Column, is_license_file: Column, weights: DataFrame, min_similarity: float) -> Column:
-    """The distinct passages of a text that could match a template, each as its terms joined by spaces.
+def _legal_passages(text: Column, is_license_file: Column, weights: DataFrame) -> Column:
+    """The distinct passages of a text that hold a telling term, each as its terms joined by spaces.
 
     A sentence is legal if the templates know at least half its terms. Passages are the legal sentences, each unbroken
-    run of them, such as a header, and the whole of a licence file. A passage that shares only a template's commonest
-    terms cannot reach `min_similarity`, so it must hold one of the others, the telling terms.
+    run of them, such as a header, and the whole of a licence file.
     """
-    commonest_first = Window.partitionBy("template").orderBy("rarity", F.length("term"), "term")
-    is_telling = F.sum(F.col("weight") ** 2).over(commonest_first) >= min_similarity**2 - 1e-6
-    terms = weights.select("term", is_telling.alias("tells")).groupBy("term").agg(F.max("tells")).collect()
-    known, telling = [term for term, _ in terms], [term for term, tells in terms if tells]
+    vocabulary = dict(weights.groupBy("term").agg(F.max("tells")).collect())
+    known, telling = list(vocabulary), [term for term, tells in vocabulary.items() if tells]
 
     def legal_or_break(terms: Column) -> Column:
         is_legal = 2 * F.size(F.filter(terms, lambda term: term.isin(known))) >= F.size(terms)
@@ -123,16 +127,20 @@ def _best_matches(wordings: DataFrame, weights: DataFrame, rarest: Column, min_s
     vectors = (
         wordings.select("wording", F.posexplode("passages").alias("passage", "terms"))
         .select("wording", "passage", F.explode(F.split("terms", " ")).alias("term"))
-        .repartition("wording")
+        .repartition("wording", "passage")
         .groupBy("wording", "passage", "term")
         .count()
         .join(broadcast_if_small(rarities), "term", "left")
         .withColumn("value", (1 + F.log("count")) * F.coalesce("rarity", rarest))
         .withColumn("length", F.sqrt(F.sum(F.col("value") ** 2).over(Window.partitionBy("wording", "passage"))))
+        .where("rarity IS NOT NULL")
     )
+    telling = broadcast_if_small(weights.where("tells").select("term", "template"))
+    candidates = vectors.join(telling, "term").select("wording", "passage", "template").distinct()
     preference = F.struct(F.col("spdx") == RESERVED, -F.round("common", 6), "spdx", -F.col("similarity"), "similarity")
     return (
-        look_up(vectors, weights.drop("rarity"), ["term"], ["wording"])
+        vectors.join(candidates, ["wording", "passage"])
+        .join(broadcast_if_small(weights.drop("rarity")), ["term", "template"])
         .groupBy("wording", "passage", "length", "template", "spdx")
         .agg(F.sum(F.col("value") * F.col("weight")).alias("common"), F.count("*").alias("shared_terms"))
         .withColumn("similarity", F.round(F.col("common") / F.col("length"), 6))

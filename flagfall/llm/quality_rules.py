@@ -126,7 +126,8 @@ class QualityRules:
 
             return measure
 
-        return map_texts(prepare, ", ".join(f"{name} {kind}" for name, kind in _FIELDS.items()))
+        # The more text at a time, the more of its words are repeats that need no tokenising.
+        return map_texts(prepare, ", ".join(f"{name} {kind}" for name, kind in _FIELDS.items()), slice_bytes=2**21)
 
 
 def _duplicate_lines(text: bytes) -> int:

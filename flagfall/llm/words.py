@@ -18,19 +18,19 @@ from flagfall.functions.columns import ColumnOrName, as_column
 # For `bytes.translate`: lower-cases A-Z, and blanks all other ASCII but letters and digits.
 LETTERS_AND_DIGITS = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)).lower()
 
-# A task holds the words of this much text at a time, or those of one text that is longer.
-_SLICE_BYTES = 2 * 1024 * 1024
 _HASH_SEED = 42
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 TextFunction = Callable[[list[bytes]], Sequence[np.ndarray | pa.Array | list]]
 
 
-def map_texts(prepare: Callable[[], TextFunction], fields: str, text: ColumnOrName = "text") -> Column:
+def map_texts(
+    prepare: Callable[[], TextFunction], fields: str, text: ColumnOrName = "text", slice_bytes: int = 2**19
+) -> Column:
     """A struct of `fields` for each whole text.
 
     Each task calls `prepare` once. The function that it returns gets lists of UTF-8 texts, with null as empty, and
-    returns one array per field.
+    returns one array per field. A list ends with the text that brings it to `slice_bytes`, which bounds memory.
     """
     schema = StructType.fromDDL(fields)
     arrow_type = to_arrow_type(schema)
@@ -39,18 +39,18 @@ def map_texts(prepare: Callable[[], TextFunction], fields: str, text: ColumnOrNa
         function = None
         for batch in batches:
             function = function or prepare()
-            for texts in _slices(batch):
+            for texts in _slices(batch, slice_bytes):
                 yield pa.StructArray.from_arrays(function(texts), schema.names).cast(arrow_type)
 
     return F.arrow_udf(apply, schema)(as_column(text).cast("string").cast("binary"))
 
 
-def _slices(batch: pa.Array) -> Iterator[list[bytes]]:
+def _slices(batch: pa.Array, slice_bytes: int) -> Iterator[list[bytes]]:
     texts, size = [], 0
     for text in batch:
         texts.append(text.as_py() or b"")
         size += len(texts[-1])
-        if size >= _SLICE_BYTES:
+        if size >= slice_bytes:
             yield texts
             texts, size = [], 0
     if texts:

@@ -26,6 +26,9 @@ class Location:
     def _file_system(self):
         return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    def absolute(self) -> "Location":
+        return Location(self.spark, self._file_system.makeQualified(self._path).toString())
+
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 

@@ -76,8 +76,12 @@ def _shingles(item_windows: DataFrame, shingle: int) -> DataFrame:
 
 
 def _runs_of_words(length: Column) -> Column:
-    starts = F.sequence(F.lit(1), F.size("words") - length + 1)
-    return F.transform(starts, lambda start: F.array_join(F.slice("words", start, length), " "))
+    """Every `length` consecutive `words`, picked by index because `slice` would copy the whole array for each."""
+
+    def run_from(start: Column) -> Column:
+        return F.array_join(F.transform(F.sequence(start, start + length - 1), lambda at: F.col("words")[at]), " ")
+
+    return F.transform(F.sequence(F.lit(0), F.size("words") - length), run_from)
 
 
 def _rarest_shingles(window_shingles: DataFrame, docs: DataFrame, widths: Sequence[int]) -> DataFrame:

@@ -7,6 +7,7 @@ import json
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +22,7 @@ from flagfall.sources.workspace import materialize, scratch_folder, scratch_scop
 _HASH = ("high", "low")
 _RUN_COLUMNS = "high bigint, low bigint, n_docs bigint, keeper bigint"
 _BELOW_ALL_IDS = -(2**63)
+_COMPLETE = "_COMPLETE"
 
 
 def deduplicate_lines(docs: DataFrame, min_length: int = 20, min_docs: int = 3, batches: int = 4) -> DataFrame:
@@ -67,6 +69,18 @@ def drop_lines(docs: DataFrame, repeats: DataFrame) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class Run:
+    """The hashes of some `batches`. Each attempt to write them has its own folder, so a failed one does no harm."""
+
+    batches: range
+    attempt: str = field(default_factory=lambda: uuid.uuid4().hex)
+
+    @property
+    def folder(self) -> str:
+        return f"batches-{self.batches.start}-{self.batches.stop}-{self.attempt}"
+
+
 class LineIndex:
     """The line hashes of all batches so far, as sorted runs in a folder that a later application can open again.
 
@@ -78,7 +92,7 @@ class LineIndex:
     """
 
     def __init__(self, spark: SparkSession, folder: str, min_docs: int = 3, buckets: int | None = None):
-        self.spark, self.folder = spark, Location(spark, folder)
+        self.spark, self.folder = spark, Location(spark, folder).absolute()
         settings = self.folder / "_settings.json"
         if not settings.exists():
             buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -88,13 +102,15 @@ class LineIndex:
             raise ValueError(f"The index in {folder} was built for min_docs={stored['min_docs']}")
         self.min_docs, self.buckets = min_docs, stored["buckets"]
 
-    def runs(self) -> list[range]:
-        """The batch numbers that each current run covers, oldest first."""
-        bounds = (name.split("/")[0].split("-")[1:] for name in self.folder.glob("batches-*/_SUCCESS"))
-        widest = dict(sorted((int(start), int(stop)) for start, stop in bounds))
+    def runs(self) -> list[Run]:
+        """The current runs, oldest first."""
+        names = (marker.split("/")[0].split("-") for marker in self.folder.glob(f"batches-*/{_COMPLETE}"))
+        complete = (Run(range(int(start), int(stop)), attempt) for _, start, stop, attempt in names)
+        widest = {run.batches.start: run for run in sorted(complete, key=lambda run: run.batches.stop)}
         runs, start = [], 0
         while start in widest:
-            runs.append(range(start, start := widest[start]))
+            runs.append(widest[start])
+            start = widest[start].batches.stop
         return runs
 
     def add(self, hashed: DataFrame, batch: int) -> None:
@@ -104,11 +120,11 @@ class LineIndex:
         in the merge. The rest become the batch's own run.
         """
         runs = self.runs()
-        expected = runs[-1].stop if runs else 0
+        expected = runs[-1].batches.stop if runs else 0
         if batch > expected:
             raise ValueError(f"Batch {expected} must be added before batch {batch}")
         if batch == expected:
-            self._write(reduce(self._without_settled, runs, _count_documents(hashed)), range(batch, batch + 1))
+            self._write(reduce(self._without_settled, runs, _count_documents(hashed)), Run(range(batch, batch + 1)))
         self._compact()
 
     def repeats_in(self, hashed: DataFrame) -> DataFrame:
@@ -124,28 +140,29 @@ class LineIndex:
             .agg(F.collect_set("line_no").alias("line_nos"))
         )
 
-    def _without_settled(self, entries: DataFrame, run: range) -> DataFrame:
+    def _without_settled(self, entries: DataFrame, run: Run) -> DataFrame:
         settled = self._read(run).where(F.col("n_docs") >= self.min_docs).hint("merge").alias("run")
         is_settled = F.expr("run.high = new.high AND run.low = new.low AND run.keeper >= new.keeper")
         return entries.alias("new").join(settled, is_settled, "left_anti")
 
     def _compact(self) -> None:
         """Merge the two newest runs for as long as they are of one level."""
-        while len(runs := self.runs()) > 1 and len(runs[-2]) <= len(runs[-1]):
-            self._write(_merge(*map(self._read, runs[-2:])), range(runs[-2].start, runs[-1].stop))
+        while len(newest := self.runs()[-2:]) == 2 and len(newest[0].batches) <= len(newest[1].batches):
+            self._write(_merge(*map(self._read, newest)), Run(range(newest[0].batches.start, newest[1].batches.stop)))
 
-    def _write(self, entries: DataFrame, run: range) -> None:
+    def _write(self, entries: DataFrame, run: Run) -> None:
         with self._catalogued(run) as table:
             entries.write.insertInto(table)
+        (self.folder / run.folder / _COMPLETE).write_text("")
 
-    def _read(self, run: range) -> DataFrame:
+    def _read(self, run: Run) -> DataFrame:
         with self._catalogued(run) as table:
             return self.spark.table(table)
 
     @contextmanager
-    def _catalogued(self, run: range) -> Iterator[str]:
+    def _catalogued(self, run: Run) -> Iterator[str]:
         """Spark knows files to be bucketed only through a table. This one is external: dropping it leaves them."""
-        table, location = f"flagfall_lines_{uuid.uuid4().hex}", self.folder / f"batches-{run.start}-{run.stop}"
+        table, location = f"flagfall_lines_{uuid.uuid4().hex}", self.folder / run.folder
         location.make_folder()
         self.spark.sql(
             f"CREATE TABLE {table} ({_RUN_COLUMNS}) USING parquet CLUSTERED BY (high, low) SORTED BY (high, low) "

@@ -78,3 +78,9 @@ def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), benchmark(spark, [(1, QUESTION)])).collect() == []
     found = find_contamination(documents(spark, [(1, QUESTION)]), benchmark(spark, []))
     assert rows_of(found, "n_words", "hit_words", "item_ids") == [(12, [], [])]
+
+
+def test_the_end_of_a_very_long_item_is_found(spark):
+    item = f"{prose(5, 100_000)} {QUESTION}"
+    found = find_contamination(documents(spark, [(1, f"Quiz: {QUESTION}")]), benchmark(spark, [(7, item)]))
+    assert rows_of(found, "hit_words", "item_ids") == [(list(range(1, 13)), [7])]

@@ -1,3 +1,4 @@
+import os
 import random
 from collections import defaultdict
 
@@ -8,6 +9,7 @@ from flagfall.llm.line_dedup import LineIndex, _count_documents, deduplicate_lin
 from flagfall.sources.workspace import materialize
 from tests.builders import in_order, rows_of
 from tests.llm.corpus import ASCII_LOWER, ODD_TEXTS, documents, runs_python, with_clashing_columns
+from tests.stops import stopped_before
 
 FOOTER = "Subscribe to our newsletter"
 
@@ -60,19 +62,22 @@ def test_odd_rows_and_a_hot_line_match_a_count_by_hand(spark, nothing_is_small):
     assert rows_of(cleaned.select("lines", "batch").distinct()) == [("theirs", "theirs")]
 
 
-def test_an_index_is_compacted_reopened_and_skips_a_replayed_batch(spark, tmp_path):
+def test_an_index_is_compacted_and_reopened_and_counts_a_stopped_or_replayed_batch_once(spark, tmp_path):
     batches = [documents(spark, [(9 - n, f"{FOOTER}\nA line that only batch {n} brings")]) for n in range(5)]
     for number, batch in enumerate(batches):
-        index = LineIndex(spark, str(tmp_path / "the index"))
+        index = LineIndex(spark, os.path.relpath(tmp_path / "the index"))
+        if number == 1:
+            with stopped_before("_COMPLETE"):
+                index.add(hash_lines(batch), number)
         index.add(hash_lines(batch), number)
         index.add(hash_lines(batch), number)
         dropped = drop_lines(batch, materialize(index.repeats_in(hash_lines(batch))))
         assert rows_of(dropped, "n_dropped") == [(int(number >= 2),)]
-    assert index.runs() == [range(0, 4), range(4, 5)]
+    assert [run.batches for run in index.runs()] == [range(0, 4), range(4, 5)]
     assert [index._read(run).count() for run in index.runs()] == [5, 1]
 
     entries = _count_documents(hash_lines(batches[0]))
-    plan = index._without_settled(entries, range(0, 4))._jdf.queryExecution().executedPlan().toString()
+    plan = index._without_settled(entries, index.runs()[0])._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "LeftAnti" in plan and "Bucketed: true" in plan
     assert plan.count("Exchange") == 1
     with pytest.raises(ValueError, match="Batch 5"):

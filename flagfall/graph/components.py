@@ -53,16 +53,14 @@ def strongly_connected_components(edges: DataFrame) -> DataFrame:
     that differ are cut, and the search starts again on what remains.
     """
     remaining = materialize(edges.select("src", "dst"))
-    nodes, settled = nodes_of(remaining), []
+    nodes, settled = materialize(nodes_of(remaining)), []
     while True:
         labels = _lowest_reachable(remaining)
         settled.append(labels.where("upstream = downstream").selectExpr("id", "upstream AS component"))
         unsettled = labels.where("upstream != downstream")
-        remaining = materialize(
-            remaining.join(unsettled.withColumnRenamed("id", "src"), "src")
-            .join(unsettled.withColumnRenamed("id", "dst"), ["dst", "upstream", "downstream"])
-            .select("src", "dst")
-        )
+        leaving = remaining.join(unsettled.withColumnRenamed("id", "src"), "src")
+        uncut = leaving.join(unsettled.withColumnRenamed("id", "dst"), ["dst", "upstream", "downstream"])
+        remaining = supersede(remaining, uncut.select("src", "dst"))
         if remaining.isEmpty():
             found = nodes.join(reduce(DataFrame.union, settled), "id", "left")
             return found.selectExpr("id", "coalesce(component, id) AS component")
@@ -92,4 +90,6 @@ def _lowest_reachable(edges: DataFrame) -> DataFrame:
         )
 
     own_ids = arcs.where("forward AND backward").selectExpr("id", "id AS upstream", "id AS downstream")
-    return until_stable(own_ids, spread)
+    labels = until_stable(own_ids, spread)
+    discard(arcs)
+    return labels

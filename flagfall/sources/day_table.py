@@ -33,9 +33,12 @@ class DayTable:
         stored = self._reader.parquet(*((self._root / folder).uri for folder in folders))
         return possible_matches(stored, rows, keys) if folders else stored.limit(0)
 
-    def add(self, rows: DataFrame) -> None:
-        """Add what is new in a stored table of distinct rows. A crowded day is written by several tasks."""
-        new = materialize(join_null_safe(rows, self.like(rows, rows.columns), rows.columns, "anti"))
+    def add(self, rows: DataFrame, among: str = "true") -> None:
+        """Add what is new in a stored table of distinct rows. A crowded day is written by several tasks.
+
+        `among` is a condition that all of `rows` meet. It lets Parquet skip the files that cannot hold a copy.
+        """
+        new = materialize(join_null_safe(rows, self.like(rows, rows.columns).where(among), rows.columns, "anti"))
         (
             new.withColumn(_DAY, F.to_date("pickup_ts"))
             .repartitionByRange("pickup_ts", F.xxhash64(*rows.columns))

@@ -8,19 +8,20 @@ from flagfall.operators.joins import broadcast_if_small
 from flagfall.operators.ranking import repeat_rows
 from flagfall.operators.reversals import MATCH_COLUMNS, count_deliveries, fare_entries, match_reversals
 from flagfall.sources.day_table import DayTable
+from flagfall.sources.files import Location, write_once
 from flagfall.sources.workspace import materialize
 from flagfall.streaming.job import BatchwiseJob
 
 _TRIP = trip_schema(MATCH_COLUMNS)
 _ENTRY = f"{_TRIP}, delivered_at timestamp_ntz, copies bigint, batch bigint"
-_PAIR = f"{_TRIP}, charged_at timestamp_ntz, reversed_at timestamp_ntz, pairs bigint, batch bigint"
+_PAIR = f"{_TRIP}, charged_at timestamp_ntz, reversed_at timestamp_ntz"
 
 
 class FareReversals(BatchwiseJob):
     """Append every pair of a reversal and a charge that it takes back, delivered up to `within_hours` before.
 
-    Charges, reversals and pairs are stored as counts per batch, by pickup day. Both sides of a pair share their
-    pickup time, so a batch opens the charges only of its reversals' days, and the reversals only of its charges'.
+    Charges and reversals are stored as counts per batch, by pickup day. Both sides of a pair share their pickup
+    time, so a batch reads the charges only of its reversals' days, and the reversals only of its charges'.
     Unlike a stream-to-stream join, this also finds the pairs of files that arrive out of order.
     """
 
@@ -29,7 +30,7 @@ class FareReversals(BatchwiseJob):
         self.within_hours = within_hours
         self._charges = DayTable(spark, f"{folder}/charges", _ENTRY)
         self._reversals = DayTable(spark, f"{folder}/reversals", _ENTRY)
-        self._pairs = DayTable(spark, f"{folder}/table", _PAIR)
+        self._pairs = Location(spark, f"{folder}/table")
 
     def transform(self, records: DataFrame) -> DataFrame:
         return fare_entries(records).select(*MATCH_COLUMNS, "is_reversal", "delivered_at")
@@ -47,10 +48,9 @@ class FareReversals(BatchwiseJob):
         pairs = match_reversals(all_charges, broadcast_if_small(reversals), self.within_hours).union(
             match_reversals(charges, earlier(self._reversals, charges), self.within_hours)
         )
-        counted = pairs.groupBy(*pairs.drop("pairs").columns).agg(F.sum("pairs").alias("pairs"), number.alias("batch"))
-        self._pairs.add(materialize(counted))
-        self._charges.add(charges)
-        self._reversals.add(reversals)
+        write_once(repeat_rows(materialize(pairs), "pairs"), self._pairs / f"batch={batch}")
+        for table, new in ((self._charges, charges), (self._reversals, reversals)):
+            table.add(new, among=f"batch = {batch:d}")
 
     def result(self) -> DataFrame:
-        return repeat_rows(self._pairs.read().drop("batch"), "pairs")
+        return self.spark.read.schema(_PAIR).parquet(self._pairs.uri).drop("batch")

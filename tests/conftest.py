@@ -19,6 +19,10 @@ SETTINGS = {
     "spark.driver.memory": "4g",
     "spark.buffer.pageSize": "1m",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Without Hadoop's native library, the default manager starts several processes for every checkpoint file.
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 

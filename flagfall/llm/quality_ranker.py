@@ -75,10 +75,10 @@ def classify_quality(
     return ranked.withColumns({"score": score, "kept": F.col("strength") >= cut})
 
 
-def preferences_from_labels(sample: DataFrame, rounds: int = 4) -> DataFrame:
-    """Pairs of ids (better, worse) from a bounded sample of labels. Each round pairs every document anew."""
+def preferences_from_labels(sample: DataFrame, deals: int = 4) -> DataFrame:
+    """Pairs of ids (better, worse) from a bounded sample of labels. Each deal pairs every document anew."""
     counts = dict(sample.groupBy("label").count().collect())
-    dealt = sample.select("doc_id", "label", F.explode(F.sequence(F.lit(1), F.lit(rounds))).alias("deal"))
+    dealt = sample.select("doc_id", "label", F.explode(F.sequence(F.lit(1), F.lit(deals))).alias("deal"))
     place = F.row_number().over(Window.partitionBy("deal", "label").orderBy(F.xxhash64("deal", "doc_id")))
     seated = dealt.withColumn("seat", place % min(counts.values(), default=1))
     better = seated.where("label = 1").selectExpr("deal", "seat", "doc_id AS better")

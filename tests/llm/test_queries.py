@@ -1,4 +1,4 @@
-"""The ready-made queries, on the given tables."""
+"""The ready-made queries, from stored tables to their reports."""
 
 import zlib
 
@@ -6,9 +6,11 @@ import pandas as pd
 import pytest
 
 from flagfall.llm import queries
-from flagfall.llm.__main__ import main
+from flagfall.llm.__main__ import QUERIES, main
 from flagfall.plans.catalog import sql_of
 from flagfall.sources.tables import table_path
+from tests.builders import frame, in_order
+from tests.llm.corpus import documents, with_clashing_columns
 from tests.sql_oracle import assert_matches_sql
 
 
@@ -75,3 +77,18 @@ def test_the_command_line_saves_a_query(spark, small_dir, tmp_path):
     assert rows.fingerprint.str.fullmatch("[0-9a-f]{16}").all()
     assert (rows.groupby("text").component_id.nunique() == 1).all()
     assert (rows.groupby("component_id").doc_id.transform("min") == rows.component_id).all()
+
+
+@pytest.mark.parametrize("query", QUERIES.values(), ids=QUERIES)
+def test_every_query_reports_on_each_row_even_if_there_is_nothing_to_go_on(spark, tmp_path, query):
+    rows = [(1, None), (1, None), (None, ""), (2, " ", "xx", "")]
+    tables = {
+        "documents": documents(spark, rows),
+        "labels": frame(spark, [row[:1] for row in rows], "doc_id bigint, quality int, toxic int"),
+        "benchmark": frame(spark, [row[:2] for row in rows], "item_id bigint, text string"),
+    }
+    for name, table in tables.items():
+        with_clashing_columns(table).write.parquet(table_path(tmp_path, name))
+    found = query(spark, str(tmp_path)).collect()
+    assert in_order(row[:1] for row in found) == in_order(row[:1] for row in rows)
+    assert all(value is not None for row in found for value in row[1:5])

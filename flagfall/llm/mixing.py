@@ -3,7 +3,8 @@
 A source that must supply 2.4 times its size gives two copies of every document for certain. The rest is a Pareto
 order sample (Rosén, "On sampling with probability proportional to size", 1997): documents are ranked by the odds of
 a random number divided by their odds of inclusion, and taken from the front. The size of the sample is fixed in the
-unit of the targets, words, so a source misses its target by at most half of one document.
+unit of the targets, words. Where a long document does not fit, the order goes on with those that do, so even a small
+source comes close to its target, and none misses it by more than half of one document.
 """
 
 from collections.abc import Sequence
@@ -20,6 +21,8 @@ from flagfall.sources.workspace import materialize, scratch_scope
 
 # A source's ranking is summed in this many bands, and only the band in which its sample ends is sorted.
 _BANDS = 4096
+# One pass down the ranking for each: the share of its last document that must fit into what is left of the sample.
+_SHARES_TO_FIT = (1.0, 1.0, 0.5)
 
 
 def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -61,15 +64,16 @@ def allocate_copies(
     )
     with scratch_scope() as keep:
         sized = materialize(packed.select("source", "size", "importance", "draw"))
-        quotas = _quotas(sized, weights, total_share, max_copies)
-        plan = keep(join_null_safe(quotas, _last_ranks(sized, quotas), ["source"], "left"))
-    is_sampled = F.coalesce(_rank() <= F.col("last_rank"), F.lit(False))
+        plan = _quotas(sized, weights, total_share, max_copies)
+        for share in _SHARES_TO_FIT:
+            plan = _extend_samples(sized, materialize(plan), share)
+        plan = keep(plan)
     return unpack(
         look_up(packed, plan, ["source"], ["doc_id"], "left"),
         size=F.col("size"),
         source_size=F.col("source_size"),
         target=F.col("target"),
-        copies=F.when(F.col("size") > 0, F.col("whole_copies") + is_sampled.cast("int")).otherwise(0).cast("int"),
+        copies=F.when(F.col("size") > 0, F.col("whole_copies") + _is_sampled().cast("int")).otherwise(0).cast("int"),
     )
 
 
@@ -83,7 +87,7 @@ def mix_sources(
 
 
 def _quotas(sized: DataFrame, weights: DataFrame, total_share: float, max_copies: int) -> DataFrame:
-    """Per source: its `target`, as `whole_copies` of everything and a sampled `fraction` of one more copy."""
+    """Per source: its `target`, as `whole_copies` of everything and a `fraction` of one more copy, of size `room`."""
     totals = sized.groupBy("source").agg(
         F.sum("size").alias("source_size"), F.expr("try_divide(sum(size * importance), sum(size)) AS usual_importance")
     )
@@ -95,7 +99,9 @@ def _quotas(sized: DataFrame, weights: DataFrame, total_share: float, max_copies
     )
     target = F.least("ceiling", F.col("weight") * _size_per_weight(sources, total_share))
     rate = F.zeroifnull(F.try_divide(target, "source_size"))
-    return materialize(sources.withColumns({"target": target, "whole_copies": F.floor(rate), "fraction": rate % 1}))
+    quotas = sources.withColumns({"target": target, "whole_copies": F.floor(rate), "fraction": rate % 1})
+    no_cuts = F.array().cast("array<struct<last_rank: double, max_size: double>>")
+    return quotas.withColumns({"room": F.expr("fraction * source_size"), "cuts": no_cuts})
 
 
 def _size_per_weight(sources: DataFrame, total_share: float) -> float:
@@ -110,7 +116,17 @@ def _size_per_weight(sources: DataFrame, total_share: float) -> float:
         level = raised
 
 
+def _is_indispensable() -> Column:
+    """Whether a document is so long that all the others of its source could not fill the sample."""
+    return F.expr("size > (1 - fraction) * source_size")
+
+
 def _rank() -> Column:
+    """The Pareto order, with the indispensable documents in front."""
+    return F.when(_is_indispensable(), F.try_divide(F.lit(-1), _odds_ratio())).otherwise(_odds_ratio())
+
+
+def _odds_ratio() -> Column:
     """Random odds over odds of inclusion; null in a source that needs no sample."""
     inclusion_odds = F.try_divide(_odds("fraction") * F.col("importance"), "usual_importance")
     return F.try_divide(_odds("draw"), inclusion_odds)
@@ -120,13 +136,20 @@ def _odds(chance: str) -> Column:
     return F.col(chance) / (1 - F.col(chance))
 
 
-def _last_ranks(sized: DataFrame, quotas: DataFrame) -> DataFrame:
-    """Per source, the `last_rank` up to which the sample comes nearest to its size."""
-    band = F.floor(_BANDS - _BANDS / (1 + _rank() * _odds("fraction")))
+def _is_sampled() -> Column:
+    """Each pass took the documents up to some rank and size."""
+    is_taken = F.exists("cuts", lambda cut: (_rank() <= cut["last_rank"]) & (F.col("size") <= cut["max_size"]))
+    return F.coalesce(is_taken, F.lit(False))
+
+
+def _extend_samples(sized: DataFrame, plan: DataFrame, share_to_fit: float) -> DataFrame:
+    """Take the front of each source's remaining documents that could fit its `room`, and add that to its `cuts`."""
+    max_size = F.col("room") / share_to_fit
+    band = F.floor(-_BANDS / (1 + _odds_ratio() * _odds("fraction"))) - _BANDS * _is_indispensable().cast("int")
     ranked = (
-        look_up(sized.where("size > 0"), quotas.where("fraction > 0"), ["source"], ["draw"])
-        .withColumns({"rank": _rank(), "band": band})
-        .select("source", "band", "rank", "size", F.expr("fraction * source_size AS wanted"))
+        look_up(sized.where("size > 0"), plan.where("room > 0"), ["source"], ["draw"])
+        .where((F.col("size") <= max_size) & ~_is_sampled())
+        .select("source", band.alias("band"), _rank().alias("rank"), "size", F.col("room").alias("wanted"))
     )
     before = F.sum("size").over(Window.partitionBy("source").orderBy("band")) - F.col("size")
     bands = materialize(
@@ -135,13 +158,16 @@ def _last_ranks(sized: DataFrame, quotas: DataFrame) -> DataFrame:
         .withColumn("room", F.col("wanted") - before)
     )
     last_bands = materialize(bands.where("room > 0 AND room < size").select("source", "band", "room"))
-    middle = F.sum("size").over(Window.partitionBy("source").orderBy("rank")) - F.col("size") / 2
+    needed = F.sum("size").over(Window.partitionBy("source").orderBy("rank")) - F.col("size") * (1 - share_to_fit)
     fitting = (
         look_up(ranked, last_bands, ["source", "band"], ["rank"])
         .groupBy("source", "room", "rank")
         .agg(F.sum("size").alias("size"))
-        .withColumn("middle", middle)
-        .where("middle <= room")
+        .withColumn("needed", needed)
+        .where("needed <= room")
     )
-    taken = bands.where("size <= room").select("source", "rank").union(fitting.select("source", "rank"))
-    return taken.groupBy("source").agg(F.max("rank").alias("last_rank"))
+    taken = bands.where("size <= room").unionByName(fitting, allowMissingColumns=True).groupBy("source")
+    totals = taken.agg(F.max("rank").alias("last_rank"), F.sum("size").alias("taken"))
+    cuts = F.array_append("cuts", F.struct("last_rank", max_size.alias("max_size")))
+    extended = join_null_safe(plan, totals, ["source"], "left")
+    return extended.withColumns({"cuts": cuts, "room": F.col("room") - F.zeroifnull("taken")}).select(*plan.columns)

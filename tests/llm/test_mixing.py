@@ -39,14 +39,27 @@ def test_the_sample_is_the_front_of_the_pareto_order(spark, monkeypatch, nothing
         by_source[row.source].append(row)
     for members in by_source.values():
         whole, room = divmod(members[0].target, members[0].source_size)
-        for row in sorted(members, key=lambda row: row.u / (1 - row.u) / row.merit):
-            assert row.copies == whole + (row.size / 2 <= room)
-            room -= row.size
+        waiting = sorted(members, key=lambda row: row.u / (1 - row.u) / row.merit)
+        for share in (1, 1, 0.5):
+            for row in [row for row in waiting if row.size * share <= room]:
+                if row.size * share > room:
+                    break
+                waiting.remove(row)
+                room -= row.size
+        assert all(row.copies == whole + (row not in waiting) for row in members)
         assert abs(sum(row.size * row.copies for row in members) - members[0].target) <= 200
         drawn = Counter((row.merit, row.copies - whole) for row in members)
         assert 6 < (drawn[9, 1] / drawn[9, 0]) / (drawn[1, 1] / drawn[1, 0]) < 13
 
 
+def test_a_huge_document_does_not_keep_a_small_source_from_its_target(spark):
+    rows = [(source * 100 + n, str(source), 10 if n else 1000) for source in range(20) for n in range(100)]
+    docs = frame(spark, rows, "doc_id bigint, source string, words bigint")
+    mixed = allocate_copies(docs, cycled_weights(docs, [5, 2, 1]), size=F.col("words"))
+    taken = mixed.groupBy("source", "target").agg(F.expr("sum(size * copies)")).collect()
+    assert all(abs(words - target) <= 5 for _, target, words in taken)
+
+
 def test_odd_rows_are_mixed_with_their_columns_unchanged(spark):
     rows = [(n, text, None, None) for n, text in enumerate(ODD_TEXTS)] + [(None, "a b", "en", None)] * 2
     rows += [(n, "word " * 50, "en", "unweighted") for n in range(10, 20)]

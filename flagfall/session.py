@@ -2,9 +2,11 @@
 
 import tempfile
 from collections.abc import Mapping
+from contextlib import suppress
 from functools import cache
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrameReader, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -37,7 +39,9 @@ def reader_with_task_per_split(spark: SparkSession) -> DataFrameReader:
     """
     own = spark.newSession()
     for key, value in spark.conf.getAll.items() - own.conf.getAll.items():
-        own.conf.set(key, value)
+        # A builder that joins a running session leaves settings there that only a new application could use.
+        with suppress(AnalysisException):
+            own.conf.set(key, value)
     own.conf.set("spark.sql.files.openCostInBytes", own.conf.get("spark.sql.files.maxPartitionBytes"))
     own.conf.unset("spark.sql.files.maxPartitionNum")
     return own.read

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from flagfall.operators.duplicates import near_duplicate_trip_groups
+from flagfall.operators.joins import possible_matches
 from flagfall.operators.outliers import clipped_fare_per_mile
 from flagfall.operators.quantiles import exact_quantiles
 from flagfall.operators.ranking import repeat_rows, with_row_index
@@ -95,3 +96,16 @@ def test_near_duplicate_groups(spark):
         for group in group_by_hand(points, 60)
         if len(set(group)) > 1
     )
+
+
+def test_quantiles_are_exact_when_all_values_crowd_into_one_band(spark):
+    crowded = spark.range(5000).selectExpr("7 + id * 1e-9 AS x")
+    found = exact_quantiles(crowded, "x", {"low": 0.0002, "median": 0.5, "top": 1.0})
+    assert rows_of(found) == [(5000, 7.0, 7 + 2499 * 1e-9, 7 + 4999 * 1e-9)]
+
+
+def test_possible_matches_hold_every_match_and_few_other_rows(spark):
+    rows = spark.range(20_000).selectExpr("id", "nullif(id % 3, 0) AS part", "0D AS fare")
+    wanted = rows.where("id % 100 = 0").selectExpr("id", "part", "-fare AS fare")
+    found = values_of(possible_matches(rows, wanted, rows.columns), "id")
+    assert set(found) >= set(range(0, 20_000, 100)) and len(found) < 210

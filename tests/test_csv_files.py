@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 from flagfall import cli
 from flagfall.jobs.csv_tables import describe_exports, load_csv_exports
 from flagfall.plans.boroughs import pickup_borough_counts
+from flagfall.session import build_session
 from flagfall.sources import csv_files
 from flagfall.sources.files import Location
 from flagfall.sources.json_results import ResultFolder
@@ -38,9 +39,11 @@ def test_fields_bind_by_the_header_of_their_own_file(spark, tmp_path, caplog):
     assert f"{tmp_path}/notes/unrecognised_files" in caplog.text
 
 
-def test_only_empty_lines_and_lines_of_spaces_are_blank(spark, tmp_path):
+def test_only_empty_lines_and_lines_of_spaces_are_blank_whatever_the_settings(spark, tmp_path, configure):
     for number in range(30):
         (tmp_path / f"{number}.csv").write_text("\n".join([HEADER, "\t", "", "  ", " \t\t", "\x01", HEADER, "a,b,1"]))
+    configure("spark.sql.files.openCostInBytes", "0")
+    build_session(settings={"spark.executor.memory": "2g"})
     usual = spark.conf.getAll
     records = csv_files.scan_trips_csv(csv_files.read_csv_files(spark, str(tmp_path)))
     assert values_of(records, "pickup_text") == sorted(["\t", " \t\t", "\x01", "tpep_pickup_datetime", "a"] * 30)
@@ -62,6 +65,7 @@ def test_a_file_split_over_many_tasks_loses_only_its_header(spark, tmp_path, con
     (tmp_path / "long.csv").write_text("\n".join([HEADER, *(f"a,b,{number}" for number in range(1000))]))
     records = csv_files.scan_trips_csv(csv_files.read_csv_files(spark, str(tmp_path)))
     assert values_of(records, "pu_location_id") == list(range(1000))
+    assert records.selectExpr("spark_partition_id()").distinct().count() > 5
 
 
 def test_compression_byte_order_marks_windows_line_ends_and_empty_files(spark, tmp_path):

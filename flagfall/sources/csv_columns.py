@@ -12,6 +12,8 @@ from flagfall.operators.cleaning import keep_valid, read_times
 from flagfall.sources.csv_files import CsvFiles, scan_trips_csv, trip_layouts
 from flagfall.sources.workspace import materialize
 
+_SHORT_VALUE_BYTES = 6
+
 
 @dataclass(frozen=True)
 class InferredType:
@@ -47,16 +49,20 @@ class ExportedRecords:
         further = {fleet.taxi_type: set(names) - _cleaned_as(fleet).keys() for fleet, names in self.columns.items()}
         if not (names := sorted(set().union(*further.values()))):
             return {}
-        values = F.explode(F.create_map(*(part for name in names for part in (F.lit(name), F.col("fields")[name]))))
+        values = F.posexplode(F.array(*(F.col("fields")[name] for name in names))).alias("at", "value")
+        # Short values repeat a lot, so they are typed only after being counted.
+        is_short = F.octet_length("value") <= _SHORT_VALUE_BYTES
+        keys = F.when(is_short, F.col("value")).alias("short"), F.when(~is_short, value_type("value")).alias("kind")
+        kinds = F.collect_set(F.coalesce("kind", value_type("short")))
         # Whole numbers that overflow a bigint are still whole numbers.
         holder = """CASE WHEN kind = 'timestamp' THEN 'timestamp_ntz' WHEN kind != 'integer' THEN kind
             WHEN longest <= 18 THEN 'bigint' WHEN longest <= 38 THEN 'decimal(38)' ELSE 'double' END"""
         types = (
-            self.records.select("taxi_type", values.alias("name", "value"))
-            .groupBy("taxi_type", "name", value_type("value").alias("kind"))
-            .agg(F.max(F.length("value")).alias("longest"))
-            .groupBy("taxi_type", "name")
-            .agg(widest_type(F.collect_list("kind")).alias("kind"), F.max("longest").alias("longest"))
+            self.records.select("taxi_type", values)
+            .groupBy("taxi_type", "at", *keys)
+            .agg(F.max(F.octet_length("value")).alias("longest"))
+            .groupBy("taxi_type", F.lit(names)[F.col("at")].alias("name"))
+            .agg(widest_type(kinds).alias("kind"), F.max("longest").alias("longest"))
             .selectExpr("taxi_type", "name", "kind", holder)
         )
         return {row[:2]: InferredType(*row[2:]) for row in types.collect() if row.name in further[row.taxi_type]}

@@ -112,10 +112,18 @@ def scan_trips_csv(files: CsvFiles, further: Mapping[str, str] | None = None) ->
         .withColumn("fields", split_fields("line"))
         # As a generator's output, the fields are split once even when later filters read them.
         .select("file_name", "taxi_type", F.inline(F.array(picked)))
-        .select("file_name", "taxi_type", *usual, *([F.struct(*others).alias("fields")] if others else []))
+        .select("file_name", "taxi_type", *usual, *([_wide_struct(others).alias("fields")] if others else []))
     )
 
 
+def _wide_struct(columns: list[Column]) -> Column:
+    """A struct that halves the time of a wide scan by passing through a function over an array.
+
+    That keeps it out of the stage's one generated method, which would otherwise be too long for the JVM to compile.
+    """
+    return F.transform(F.array(F.struct(*columns)), lambda struct: struct)[0]
+
+
 def _index_of(name: str) -> Column:
     return F.array_position("names", name).cast("int") - 1
 

@@ -17,13 +17,12 @@ from pyspark.sql import functions as F
 
 from flagfall.llm.expressions import ascii_lower, whole_text
 from flagfall.llm.rows import ROW_KEY, row_key, without
+from flagfall.llm.sieve import PLACE_FIELDS, fill_sieve, may_hold, sieve_places
 from flagfall.llm.words import LETTERS_AND_DIGITS, Words, as_lists, map_texts
 from flagfall.operators.joins import broadcast_if_small, join_null_safe, look_up
 from flagfall.sources.workspace import materialize, scratch_scope
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-# 16 MB, whatever the benchmark's size. With ten million shingles, under 2% of other shingles get through.
-_SIEVE_BLOCK_BITS = 21
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, shingle: int = 3) -> DataFrame:
@@ -127,8 +126,7 @@ def _sift(wanted: DataFrame, widths: Sequence[int], margin: int) -> Column:
         passes = np.zeros((len(words.ids), max(widths, default=0) + 1), bool)
         for width in widths:
             starts, hashes = words.shingles(width)
-            block, bits = _sieve_bits(hashes)
-            passes[starts[sieve.value[block] & bits == bits], width] = True
+            passes[starts[may_hold(sieve.value, hashes)], width] = True
         starts, lengths = np.nonzero(passes)
         position, remaining = words.position[starts], words.remaining[starts]
         before = np.minimum(position, margin)
@@ -149,17 +147,7 @@ def _build_sieve(wanted: DataFrame, widths: Sequence[int]) -> np.ndarray:
         for width in sorted(widths):
             starts, of_width = words.shingles(width)
             hashes[words.owner[starts]] = of_width
-        return _sieve_bits(hashes)
+        return sieve_places(hashes)
 
-    places = wanted.select(map_texts(lambda: place, "block bigint, bits bigint", "shingle").alias("place"))
-    blocks = places.groupBy("place.block").agg(F.bit_or("place.bits").alias("bits")).toArrow()
-    sieve = np.zeros(1 << _SIEVE_BLOCK_BITS, np.int64)
-    sieve[blocks["block"].to_numpy()] = blocks["bits"].to_numpy()
-    return sieve
-
-
-def _sieve_bits(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The 64-bit block of the sieve in which each hash lies, and its three bits there."""
-    signed = hashes.view(np.int64)
-    bits = 1 << (signed & 63) | 1 << (signed >> 6 & 63) | 1 << (signed >> 12 & 63)
-    return (hashes >> (64 - _SIEVE_BLOCK_BITS)).view(np.int64), bits
+    places = wanted.select(map_texts(lambda: place, PLACE_FIELDS, "shingle").alias("place"))
+    return fill_sieve(places.select("place.*"))

@@ -1,10 +1,5 @@
 """Toxicity from two Kneser-Ney models of word pairs, one of toxic and one of ordinary text.
 
-Each model discounts its own counts and backs off: from a pair of words, to the number of different words that a word
-follows, to the number of different words that start like it, to counts that both models share. The shared counts are
-what the discounts took away, so a rare expression is about as likely in one model as in the other, whichever class it
-happened to be seen in.
-
 Most of a toxic text is ordinary. Its likelihood therefore takes each word from the ordinary model, or at a fixed cost
 from the toxic one, whichever is likelier. Without that cost, a language or topic that is a little more common among
 the toxic examples would outweigh a few insults.
@@ -13,45 +8,30 @@ the toxic examples would outweigh a few insults.
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.llm.expressions import let
-from flagfall.llm.rows import with_fields
-from flagfall.llm.training import calibrate, sample_labels
-from flagfall.llm.words import LETTERS_AND_DIGITS, TextFunction, Words, as_lists, hash_each, map_texts
-from flagfall.operators.joins import broadcast_if_small
-from flagfall.sources.workspace import materialize, scratch_scope
-
-_PAIR_DISCOUNT = 2
-_WORD_DISCOUNT = 1
-_STEM_DISCOUNT = 1
-_STEM_CHARS = 4
-# As many unseen uses of a word as this go to the backoff, so that what follows a rare word is hardly trusted.
-_CONTEXT_PRIOR = 1000
+from flagfall.llm.kneser_ney import KneserNey, count_levels
+from flagfall.llm.rows import unpack
+from flagfall.llm.training import calibrate, sample_labels, usable_labels
+from flagfall.operators.joins import broadcast_if_small, possible_matches
+from flagfall.sources.workspace import scratch_scope
+
 # In nats: a word counts as toxic only if the toxic model makes it over seven times as likely.
 _SWITCH_COST = 2.0
 # Added to each text's length, so that one doubtful word does not condemn a very short text.
 _LENGTH_PRIOR = 10
 _CALIBRATION_PARTS = 4
 
+# In the order of their labels.
 _CLASSES = ("ordinary", "toxic")
 # The same counts without the examples that are held back to calibrate the score.
 _TRIAL_CLASSES = ("trial_ordinary", "trial_toxic")
-_ALL_CLASSES = (*_CLASSES, *_TRIAL_CLASSES)
-
-# A pair is one number with three hashes: of the word before (the context), of the word's stem, and of the word.
-_HASH_BITS, _STEM_BITS = 22, 20
-_WORD_BITS = _STEM_BITS + _HASH_BITS
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    tables: Broadcast
+    models: KneserNey
     intercept: float
     slope: float
 
@@ -60,139 +40,51 @@ class ToxicityModel:
 
         Only the text counts, so repeated rows score alike. A text without words gets the lowest score.
         """
-
-        def with_score(likelihoods: Column) -> Column:
-            score = 1 / (1 + F.exp(-self.intercept - self.slope * _evidence(likelihoods)))
-            named = (likelihoods[name].alias(f"{name}_log_likelihood") for name in _CLASSES)
-            return F.struct(score.alias("score"), *named)
-
-        return with_fields(docs, let(_log_likelihoods(self.tables), with_score))
+        score = 1 / (1 + F.exp(-self.intercept - self.slope * _evidence()))
+        named = {f"{name}_log_likelihood": F.col(name) for name in _CLASSES}
+        return unpack(_log_likelihoods(self.models, docs), score=score, **named)
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_per_label: int = 30_000, max_entries: int = 1_000_000
+    docs: DataFrame, labels: DataFrame, max_per_label: int = 30_000, max_broadcast: int = 1_000_000
 ) -> ToxicityModel:
-    """Learn from `labels` (doc_id, label), where 1 is toxic, and the whole texts of up to `max_per_label` of each.
+    """Learn from `labels` (doc_id, label), where 1 is toxic, and the whole texts of all labelled documents.
 
-    Null labels are ignored. Equal texts count once, and a pair once per text. The models keep the `max_entries` most
-    frequent each of pairs, contexts, words and stems, at 16 bytes an entry, and leave the rest to the backoff.
+    Null labels are ignored. Equal texts count once, and a pair once per text. The counts grow with the labelled text
+    and none is pruned: `max_broadcast` of them go to the executors, and the rest are joined. Only the two numbers
+    that turn likelihoods into a score are fitted to a sample, of up to `max_per_label` documents of each label.
     Without labels every score is 0.5.
     """
+    held_back = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_PARTS)) == 0
+    classes = {name: F.col("label") == label for label, name in enumerate(_CLASSES)}
+    classes |= {name: (F.col("label") == label) & ~held_back for label, name in enumerate(_TRIAL_CLASSES)}
+    counts = count_levels(_examples(docs, usable_labels(labels)), classes)
     with scratch_scope():
-        sample = broadcast_if_small(sample_labels(labels, max_per_label))
-        examples = materialize(docs.select("doc_id", "text").join(sample, "doc_id").drop("doc_id").distinct())
-        held_back = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_PARTS)) == 0
-        counts = _count_levels(examples.withColumn("held_back", held_back), max_entries)
-
-        broadcast = docs.sparkSession.sparkContext.broadcast
-        trial = broadcast(_smooth(counts, _TRIAL_CLASSES))
-        tried = examples.where(held_back).withColumn("evidence", let(_log_likelihoods(trial), _evidence))
+        trial = KneserNey(counts, _TRIAL_CLASSES, max_broadcast)
+        sample = _examples(docs.where(held_back), sample_labels(labels, max_per_label)).withColumn("doc_id", F.lit(0))
+        tried = unpack(_log_likelihoods(trial, sample), evidence=_evidence())
         intercept, slope = calibrate(tried, "evidence")
-        trial.destroy()
-    return ToxicityModel(broadcast(_smooth(counts, _CLASSES)), intercept, max(slope, 1.0))
-
-
-def _evidence(likelihoods: Column) -> Column:
-    """How much likelier a text is as toxic than as ordinary, on a scale where a few insults reach about 1."""
-    return 5 * F.sqrt(F.greatest(likelihoods["toxic"] - likelihoods["ordinary"], F.lit(0.0)))
-
-
-def _word_pairs(texts: list[bytes]) -> tuple[Words, np.ndarray]:
-    """The pair that ends in each word. The first word of a text has context zero."""
-    words = Words([text.translate(LETTERS_AND_DIGITS).decode(errors="replace").encode() for text in texts])
-    stems = pc.utf8_slice_codeunits(words.vocabulary.view(pa.large_string()), 0, _STEM_CHARS)
-    hashes = words.vocabulary_hashes >> (64 - _HASH_BITS)
-    codes = hash_each(stems.view(pa.large_binary())) >> (64 - _STEM_BITS) << _HASH_BITS | hashes
-    contexts = np.where(words.position == 0, 0, np.roll(hashes[words.ids], 1))
-    return words, (contexts << _WORD_BITS | codes[words.ids]).view(np.int64)
-
-
-def _count_levels(examples: DataFrame, max_entries: int) -> dict[str, pd.DataFrame]:
-    """Per class: the texts that hold each pair, their sum per context, each word's pairs, and each stem's words."""
-
-    def list_pairs(texts: list[bytes]) -> tuple[pa.Array]:
-        words, pairs = _word_pairs(texts)
-        return (as_lists(pairs, words.counts),)
-
-    def totals(table: DataFrame, key: str, value: str) -> DataFrame:
-        sums = (F.expr(f"sum({value.format(name)}) AS {name}") for name in _ALL_CLASSES)
-        return materialize(table.groupBy(F.expr(key).alias("key")).agg(*sums))
-
-    keys = F.array_distinct(map_texts(lambda: list_pairs, "keys array<bigint>")["keys"])
-    tests = ("label = 0", "label = 1", "label = 0 AND NOT held_back", "label = 1 AND NOT held_back")
-    in_class = (F.expr(f"int({test}) AS {name}") for name, test in zip(_ALL_CLASSES, tests))
-    pairs = totals(examples.select(F.explode(keys).alias("key"), *in_class), "key", "{}")
-    words = totals(pairs, f"key & {2**_WORD_BITS - 1}", "least({}, 1)")
-    return {
-        "pairs": _most_frequent(pairs, _PAIR_DISCOUNT, max_entries),
-        "contexts": _most_frequent(totals(pairs, f"key >> {_WORD_BITS}", "{}"), _PAIR_DISCOUNT, max_entries),
-        "words": _most_frequent(words, _WORD_DISCOUNT, max_entries),
-        "stems": _most_frequent(totals(words, f"key >> {_HASH_BITS}", "least({}, 1)"), 0, max_entries),
-    }
-
-
-def _most_frequent(counts: DataFrame, discount: int, max_entries: int) -> pd.DataFrame:
-    """By key, up to `max_entries` rows whose counts outlast the discount, and a last one with the sum of all others."""
-    everything = counts.select(*(F.zeroifnull(F.sum(name)).alias(name) for name in _ALL_CLASSES)).toArrow().to_pandas()
-    listed = counts.where(F.greatest(*_CLASSES) > discount)
-    if listed.count() > max_entries:
-        share_of_a_class = F.greatest(*(F.col(name) / float(everything[name][0] + 1) for name in _CLASSES))
-        listed = materialize(listed.orderBy(share_of_a_class.desc(), "key").limit(max_entries))
-    table = listed.toArrow().to_pandas().set_index("key").sort_index()
-    return pd.concat([table, everything - table.sum()])
-
-
-def _smooth(counts: dict[str, pd.DataFrame], classes: tuple[str, str]) -> dict[str, tuple[np.ndarray, np.ndarray]]:
-    """Each level's keys, and its terms with a column per class and a last row for all that is not listed, such that
-
-    `P(word | context) = pairs[pair] + contexts[context] * (words[word] + stems[stem])`.
-    """
-    keys = {level: table.index.to_numpy()[:-1] for level, table in counts.items()}
-    pairs, contexts, words, stems = (table[list(classes)].to_numpy(float) for table in counts.values())
+        trial.broadcast.destroy()
+    return ToxicityModel(KneserNey(counts, _CLASSES, max_broadcast), intercept, max(slope, 1.0))
 
-    def discounted(table: np.ndarray, discount: int) -> np.ndarray:
-        return np.vstack([np.maximum(table[:-1] - discount, 0), [0, 0]])
 
-    context_of = np.append(pd.Index(keys["contexts"]).get_indexer(keys["pairs"] >> _WORD_BITS), -1)
-    of_pairs = discounted(pairs, _PAIR_DISCOUNT) / (contexts[context_of] + _CONTEXT_PRIOR)
-    of_pairs[context_of < 0] = 0
-    left_by_pairs = np.ones_like(contexts)
-    np.subtract.at(left_by_pairs, context_of, of_pairs)
+def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each distinct text with its label. A Bloom filter keeps unlabelled texts out of a shuffled join."""
+    ids = labels.select(F.col("doc_id").try_cast(docs.schema["doc_id"].dataType))
+    texts = possible_matches(docs.select("doc_id", "text"), ids, ["doc_id"])
+    return texts.join(broadcast_if_small(labels), "doc_id").drop("doc_id").distinct()
 
-    of_words = discounted(words, _WORD_DISCOUNT) / (words.sum(axis=0) + 1)
-    of_stems = discounted(stems, _STEM_DISCOUNT) / (stems.sum(axis=0) + 1)
-    shared = (stems - discounted(stems, _STEM_DISCOUNT)).sum(axis=1, keepdims=True) + 1
-    of_stems += (1 - of_stems.sum(axis=0)) * shared / shared.sum()
-    # A stem's chance is split evenly among as many words as both classes have with it, and one more.
-    per_word_of_stem = (1 - of_words.sum(axis=0)) * of_stems / (stems.sum(axis=1, keepdims=True) + 1)
-    terms = (of_pairs, left_by_pairs, of_words, per_word_of_stem)
-    return {level: (keys[level], values.astype(np.float32)) for level, values in zip(counts, terms)}
 
+def _log_likelihoods(models: KneserNey, docs: DataFrame) -> DataFrame:
+    """The packed documents with their log-likelihood per word as `ordinary` and as `toxic` text."""
+    summed = models.sum_words(
+        docs,
+        ordinary=lambda chances: np.log(chances[0]),
+        toxic=lambda chances: np.log(np.maximum(chances[0], chances[1] * np.exp(-_SWITCH_COST))),
+    )
+    return summed.withColumns({name: F.col(name) / (F.col("n_words") + _LENGTH_PRIOR) for name in _CLASSES})
 
-def _chances(model: dict[str, tuple[pd.Index, np.ndarray]], pairs: np.ndarray) -> np.ndarray:
-    """For each pair, the chance of its word after its context in the ordinary and in the toxic model."""
 
-    def term(level: str, keys: np.ndarray) -> np.ndarray:
-        listed, values = model[level]
-        return values.take(listed.get_indexer(keys), axis=0)
-
-    words = pairs & (2**_WORD_BITS - 1)
-    backed_off = term("words", words) + term("stems", words >> _HASH_BITS)
-    return term("pairs", pairs) + term("contexts", pairs >> _WORD_BITS) * backed_off
-
-
-def _log_likelihoods(tables: Broadcast) -> Column:
-    """A text's log-likelihood per word as `ordinary` and as `toxic` text."""
-
-    def prepare() -> TextFunction:
-        model = {level: (pd.Index(keys), values) for level, (keys, values) in tables.value.items()}
-
-        def measure(texts: list[bytes]) -> list[np.ndarray]:
-            words, pairs = _word_pairs(texts)
-            ordinary, toxic = np.log(_chances(model, pairs)).T
-            either = np.maximum(ordinary, toxic - _SWITCH_COST)
-            return [words.total(logs) / (words.counts + _LENGTH_PRIOR) for logs in (ordinary, either)]
-
-        return measure
-
-    return map_texts(prepare, "ordinary double, toxic double")
+def _evidence() -> Column:
+    """How much likelier a text is as toxic than as ordinary, on a scale where a few insults reach about 1."""
+    return 5 * F.sqrt(F.greatest(F.col("toxic") - F.col("ordinary"), F.lit(0.0)))

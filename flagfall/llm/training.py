@@ -10,13 +10,18 @@ from flagfall.sources.workspace import materialize
 _NEWTON_STEPS = 100
 
 
+def usable_labels(labels: DataFrame) -> DataFrame:
+    """The rows (doc_id, label) that have an id and a label of 0 or 1."""
+    return labels.select("doc_id", F.col("label").try_cast("int")).where("doc_id IS NOT NULL AND label IN (0, 1)")
+
+
 def sample_labels(labels: DataFrame, max_per_label: int) -> DataFrame:
     """A stored, repeatable sample of (doc_id, label) with at most `max_per_label` rows each of labels 0 and 1.
 
     `weight` restores the labels' true proportions, and is 1 for the rarer. Rows with a null id or another label are
     ignored, and repeated rows are drawn once.
     """
-    usable = labels.select("doc_id", F.col("label").try_cast("int")).where("doc_id IS NOT NULL AND label IN (0, 1)")
+    usable = usable_labels(labels)
     counts = dict(usable.groupBy("label").count().collect())
     stands_for = [max(1.0, counts.get(label, 0) / max_per_label) for label in (0, 1)]
     draw = uniform_draw(F.col("doc_id").cast("string"))

@@ -80,18 +80,30 @@ def kneser_ney_by_hand(texts_by_class: list[list[str]]):
 def test_likelihoods_are_those_of_kneser_ney_worked_by_hand(spark):
     texts = [" ".join(re.findall(r"\w+", insulting(n) if n % 2 else prose(n))) for n in range(42)]
     chance, unseen = kneser_ney_by_hand([texts[:40:2], texts[1:40:2]]), f"{texts[41]} grobniks étrange"
-    model = fit_toxicity(documents(spark, enumerate(texts)), labels_of(spark, [(n, n % 2) for n in range(40)]))
+    labels = labels_of(spark, [(n, n % 2) for n in range(40)])
+    # All labelled texts are counted, however few of them calibrate the score.
+    model = fit_toxicity(documents(spark, enumerate(texts)), labels, max_per_label=3)
     (row,) = model.score(documents(spark, [(1, unseen)])).collect()
     ordinary, toxic = np.log([[chance(label, *pair) for pair in pairwise(["", *unseen.split()])] for label in (0, 1)])
     expected = [logs.sum() / (len(logs) + 10) for logs in (ordinary, np.maximum(ordinary, toxic - 2))]
     assert [row.ordinary_log_likelihood, row.toxic_log_likelihood] == pytest.approx(expected, rel=1e-4)
 
 
-def test_pruned_models_stay_within_their_bound_and_still_tell_texts_apart(spark, corpus):
-    model = fit_toxicity(*corpus, max_entries=60)
-    assert {len(keys) for keys, _ in model.tables.value.values()} == {60}
-    scores = rows_of(model.score(documents(spark, enumerate([prose(900), insulting(901)]))), "doc_id", "score")
-    assert scores[0][1] < 0.3 and scores[1][1] > 0.7
+def test_counts_beyond_the_broadcast_are_joined_and_give_the_same_scores(spark, corpus, model, nothing_is_small):
+    joined = fit_toxicity(*corpus, max_broadcast=60)
+    frequent, _ = joined.models.broadcast.value
+    assert 0 < sum(len(keys) for keys, _ in frequent) <= 60
+    assert joined.models.has_rare_entries and not model.models.has_rare_entries
+
+    rows = [*enumerate([prose(900), insulting(901), *ODD_TEXTS]), *[(None, insulting(902))] * 2, (None, prose(903))]
+    docs = with_clashing_columns(documents(spark, rows))
+    columns = ("score", "ordinary_log_likelihood", "toxic_log_likelihood")
+    expected, found = (
+        np.array(each.score(docs).orderBy(F.asc_nulls_last("doc_id"), "text").select(*columns).collect())
+        for each in (model, joined)
+    )
+    assert found.shape == (len(rows), 3) and found == pytest.approx(expected, rel=1e-6)
+    assert found[0, 0] < 0.3 and found[1, 0] > 0.7
 
 
 def test_the_sample_of_labels_is_bounded_and_weighted_back(spark):

@@ -30,6 +30,8 @@ _STEM_CHARS = 4
 # As many unseen uses of a word as this go to the backoff, so that what follows a rare word is hardly trusted.
 _CONTEXT_PRIOR = 1000
 _TIERS_PER_DOUBLING = 8
+# Every partition of pairs holds much of the vocabulary, so a task sums up to this many before it shuffles the words.
+_PARTITIONS_PER_TASK = 32
 
 # A pair is one number with three hashes: of the word before (the context), of the word's stem, and of the word.
 _HASH_BITS, _STEM_BITS = 22, 20
@@ -58,10 +60,13 @@ def count_levels(examples: DataFrame, classes: Mapping[str, Column]) -> DataFram
     held = F.array_distinct(map_texts(lambda: list_pairs, "pairs array<bigint>")["pairs"])
     in_class = (test.cast("int").alias(name) for name, test in classes.items())
     kept = {f"kept_{name}": F.greatest(F.col(f"seen_{name}") - _PAIR_DISCOUNT, F.lit(0)) for name in classes}
+    spark = examples.sparkSession
+    fewest_tasks = int(spark.conf.get("spark.sql.shuffle.partitions")) // _PARTITIONS_PER_TASK + 1
     pairs = (
         examples.select(F.explode(held).alias("key"), *in_class)
         .groupBy("key")
         .agg(*(F.sum(name).alias(f"seen_{name}") for name in classes))
+        .coalesce(max(fewest_tasks, spark.sparkContext.defaultParallelism))
         .withColumns(kept)
         .withColumn("level", F.explode(F.lit([_PAIRS, _CONTEXTS, _WORDS])))
         .where((F.col("level") != _PAIRS) | (sum(map(F.col, kept)) > 0))
@@ -74,26 +79,29 @@ def count_levels(examples: DataFrame, classes: Mapping[str, Column]) -> DataFram
 class KneserNey:
     """The models of some `classes` of `count_levels`.
 
-    At most `max_broadcast` entries, of 8 bytes and 16 a class, go to every executor. That changes the work, never
-    the result.
+    Counts of at most `max_broadcast_bytes` go to every executor. That changes the work, never the result.
     """
 
-    def __init__(self, counts: DataFrame, classes: Sequence[str], max_broadcast: int = 1_000_000):
+    def __init__(self, counts: DataFrame, classes: Sequence[str], max_broadcast_bytes: int):
         seen, kept = ([f"{kind}_{name}" for name in classes] for kind in ("seen", "kept"))
-        self.columns = seen + kept
+        self.columns = {_PAIRS: kept, _CONTEXTS: seen + kept, _WORDS: kept, _STEMS: seen + kept}
         # A context or word of which the discount leaves nothing has the same chances as an unseen one.
         matters = (F.col("level") == _STEMS) | (sum(map(F.col, kept)) > 0)
-        tier = F.when(matters, F.floor(_TIERS_PER_DOUBLING * F.log2(1 + sum(map(F.col, seen)))))
-        tiered = counts.select("level", "key", *self.columns, tier.alias("tier"))
-        sums = (F.sum(name).alias(name) for name in self.columns)
-        summary = tiered.groupBy("level", "tier").agg(F.count("*").alias("entries"), *sums).toArrow().to_pandas()
-        self.totals = summary.groupby("level").sum().reindex(_LEVELS, fill_value=0)[["entries", *self.columns]]
-
-        from_the_top = summary.groupby("tier")["entries"].sum().sort_index(ascending=False).cumsum()
-        last_rare_tier = int(max(from_the_top.index[from_the_top > max_broadcast], default=-1))
-        self.entries, self.has_rare_entries = tiered.where("tier IS NOT NULL"), last_rare_tier >= 0
-        frequent = self._collect(tiered.where(F.col("tier") > last_rare_tier))
-        sieve = _sieve_of(tiered.where(F.col("tier") <= last_rare_tier)) if self.has_rare_entries else None
+        tier = F.when(matters, F.floor(_TIERS_PER_DOUBLING * F.log2(1 + sum(map(F.col, seen))))).alias("tier")
+        floats = (F.col(name).cast("float") for name in seen + kept)
+        self.entries = counts.where(matters).select("level", "key", tier, *floats)
+
+        sums = (F.sum(name).alias(name) for name in seen + kept)
+        summary = counts.groupBy("level", tier).agg(F.count("*").alias("entries"), *sums).toArrow().to_pandas()
+        self.totals = summary.groupby("level").sum().reindex(_LEVELS, fill_value=0)[["entries", *seen, *kept]]
+        sizes = summary["entries"] * [8 + 4 * len(self.columns[level]) for level in summary["level"]]
+        from_the_top = sizes.groupby(summary["tier"]).sum().sort_index(ascending=False).cumsum()
+        last_rare_tier = int(max(from_the_top.index[from_the_top > max_broadcast_bytes], default=-1))
+
+        self.has_rare_entries = last_rare_tier >= 0
+        is_rare = F.col("tier") <= last_rare_tier
+        frequent = [self._collect(self.entries.where(~is_rare), level) for level in _LEVELS]
+        sieve = _sieve_of(self.entries.where(is_rare)) if self.has_rare_entries else None
         self.broadcast = counts.sparkSession.sparkContext.broadcast((frequent, sieve))
 
     def sum_words(self, docs: DataFrame, **measures: WordMeasure) -> DataFrame:
@@ -102,19 +110,19 @@ class KneserNey:
         if not self.has_rare_entries:
             return pack(docs, scan)
         with scratch_scope() as keep:
-            scanned = materialize(docs.select(*row_key(), scan).dropDuplicates(list(ROW_KEY)))
+            scanned = materialize(docs.select(*row_key(), scan))
             uses = scanned.select(*ROW_KEY, F.explode("unsettled").alias("pair"))
             values = materialize(self._measure_pairs(materialize(uses.select("pair").distinct()), measures))
             parts = scanned.unionByName(look_up(uses, values, ["pair"], ROW_KEY), allowMissingColumns=True)
-            sums = keep(parts.groupBy(*ROW_KEY).agg(*(F.sum(name).alias(name) for name in ("n_words", *measures))))
+            # Repeated rows share a key, and each brings the same parts.
+            per_row = ((F.sum(name) / F.count("n_words")).alias(name) for name in measures)
+            sums = keep(parts.groupBy(*ROW_KEY).agg(F.max("n_words").alias("n_words"), *per_row))
         return join_results(docs, sums)
 
-    def _collect(self, entries: DataFrame) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Per level, the keys and their counts, with a last row of zeros for all other keys."""
-        table = entries.drop("tier").toArrow().to_pandas()
-        levels = (table[table["level"] == level] for level in _LEVELS)
-        zeros = np.zeros(len(self.columns))
-        return [(rows["key"].to_numpy(), np.vstack([rows[self.columns].to_numpy(float), zeros])) for rows in levels]
+    def _collect(self, entries: DataFrame, level: int) -> tuple[np.ndarray, np.ndarray]:
+        """The keys of a level and their counts, with a last row of zeros for all other keys."""
+        keys, *counts = entries.where(F.col("level") == level).select("key", *self.columns[level]).toArrow().columns
+        return keys.to_numpy(), np.pad(np.column_stack(counts), [(0, 1), (0, 0)])
 
     def _scan(self, measures: Mapping[str, WordMeasure]) -> Column:
         """A text's `n_words`, the sums over the words that the broadcast settles, and the `unsettled` pairs."""
@@ -143,17 +151,17 @@ class KneserNey:
 
     def _measure_pairs(self, pairs: DataFrame, measures: Mapping[str, WordMeasure]) -> DataFrame:
         """The `measures` of each distinct `pair`, from its counts in the table."""
-        totals = self.totals
+        totals, starts = self.totals, np.cumsum([len(names) for names in self.columns.values()])[:-1]
 
         def measure_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 pair, *counts = batch.columns
-                chances = _chances(np.hsplit(np.column_stack(counts).astype(float), len(_LEVELS)), totals)
+                chances = _chances(np.hsplit(np.column_stack(counts), starts), totals)
                 yield pa.record_batch({"pair": pair} | {name: measure(chances) for name, measure in measures.items()})
 
         wanted = pairs.withColumn("level", F.explode(F.lit(_LEVELS))).withColumn("key", _key_at_level("pair"))
         found = look_up(wanted, self.entries, ["level", "key"], ["pair"], "left")
-        at_level = (F.when(F.col("level") == level, F.col(name)) for level in _LEVELS for name in self.columns)
+        at_level = (F.when(F.col("level") == level, F.col(name)) for level in _LEVELS for name in self.columns[level])
         side_by_side = found.groupBy("pair").agg(*(F.zeroifnull(F.max(count)) for count in at_level))
         return side_by_side.mapInArrow(measure_all, f"pair bigint, {_fields(measures)}")
 
@@ -186,15 +194,13 @@ def _sum_by_level(rows: DataFrame, classes: Mapping[str, Column]) -> DataFrame:
 def _chances(counts: Sequence[np.ndarray], totals: pd.DataFrame) -> np.ndarray:
     """A row per class of the chance of each pair's word after its context, from its counts at each level."""
 
-    def seen_and_kept(rows: np.ndarray) -> list[np.ndarray]:
-        return np.vsplit(np.ascontiguousarray(rows.T), 2)
-
     def interpolate(own: np.ndarray, all_seen: np.ndarray, all_kept: np.ndarray, backoff: np.ndarray) -> np.ndarray:
         return (own + (all_seen - all_kept) * backoff) / all_seen
 
-    (_, pair), (context_seen, context_kept), (_, word), (stem_seen, stem) = map(seen_and_kept, counts)
+    pair, of_context, word, of_stem = (np.ascontiguousarray(rows.T, float) for rows in counts)
+    (context_seen, context_kept), (stem_seen, stem) = np.split(of_context, 2), np.split(of_stem, 2)
     entries, sums = np.hsplit(totals.to_numpy(float), [1])
-    (words_seen, words_kept), (stems_seen, stems_kept) = (seen_and_kept(sums[[level]]) for level in (_WORDS, _STEMS))
+    (words_seen, words_kept), (stems_seen, stems_kept) = sums[[_WORDS, _STEMS]].reshape(2, 2, -1, 1)
     shared = ((stem_seen - stem).sum(axis=0) + 1) / ((stems_seen - stems_kept).sum() + entries[_STEMS] + 1)
     # A stem's chance is split evenly among as many words as all classes have with it, and one more.
     by_stem = interpolate(stem, stems_seen + 1, stems_kept, shared) / (stem_seen.sum(axis=0) + 1)
@@ -203,7 +209,8 @@ def _chances(counts: Sequence[np.ndarray], totals: pd.DataFrame) -> np.ndarray:
 
 
 def _entry_hashes(levels: np.ndarray | int, keys: np.ndarray) -> np.ndarray:
-    return chain_hashes(keys.view(np.uint64), np.asarray(levels, np.uint64))
+    hashes = chain_hashes(keys.view(np.uint64), np.asarray(levels, np.uint64))
+    return hashes ^ hashes >> 32
 
 
 def _sieve_of(entries: DataFrame) -> np.ndarray:

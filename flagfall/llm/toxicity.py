@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.llm.kneser_ney import KneserNey, count_levels
-from flagfall.llm.rows import unpack
+from flagfall.llm.rows import ROW_KEY, row_key, unpack
 from flagfall.llm.training import calibrate, sample_labels, usable_labels
 from flagfall.operators.joins import broadcast_if_small, possible_matches
-from flagfall.sources.workspace import scratch_scope
+from flagfall.sources.workspace import materialize, scratch_scope
 
 # In nats: a word counts as toxic only if the toxic model makes it over seven times as likely.
 _SWITCH_COST = 2.0
@@ -46,12 +46,12 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_per_label: int = 30_000, max_broadcast: int = 1_000_000
+    docs: DataFrame, labels: DataFrame, max_per_label: int = 30_000, max_broadcast_bytes: int = 40_000_000
 ) -> ToxicityModel:
     """Learn from `labels` (doc_id, label), where 1 is toxic, and the whole texts of all labelled documents.
 
     Null labels are ignored. Equal texts count once, and a pair once per text. The counts grow with the labelled text
-    and none is pruned: `max_broadcast` of them go to the executors, and the rest are joined. Only the two numbers
+    and none is pruned: `max_broadcast_bytes` go to the executors, and the rest are joined. Only the two numbers
     that turn likelihoods into a score are fitted to a sample, of up to `max_per_label` documents of each label.
     Without labels every score is 0.5.
     """
@@ -60,19 +60,23 @@ def fit_toxicity(
     classes |= {name: (F.col("label") == label) & ~held_back for label, name in enumerate(_TRIAL_CLASSES)}
     counts = count_levels(_examples(docs, usable_labels(labels)), classes)
     with scratch_scope():
-        trial = KneserNey(counts, _TRIAL_CLASSES, max_broadcast)
-        sample = _examples(docs.where(held_back), sample_labels(labels, max_per_label)).withColumn("doc_id", F.lit(0))
+        trial = KneserNey(counts, _TRIAL_CLASSES, max_broadcast_bytes)
+        sample = _examples(docs.where(held_back), sample_labels(labels, max_per_label))
         tried = unpack(_log_likelihoods(trial, sample), evidence=_evidence())
         intercept, slope = calibrate(tried, "evidence")
         trial.broadcast.destroy()
-    return ToxicityModel(KneserNey(counts, _CLASSES, max_broadcast), intercept, max(slope, 1.0))
+    return ToxicityModel(KneserNey(counts, _CLASSES, max_broadcast_bytes), intercept, max(slope, 1.0))
 
 
 def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Each distinct text with its label. A Bloom filter keeps unlabelled texts out of a shuffled join."""
+    """Each distinct text once per label. Copies are told by their keys, so a text is shuffled only in a large join."""
     ids = labels.select(F.col("doc_id").try_cast(docs.schema["doc_id"].dataType))
-    texts = possible_matches(docs.select("doc_id", "text"), ids, ["doc_id"])
-    return texts.join(broadcast_if_small(labels), "doc_id").drop("doc_id").distinct()
+    texts = possible_matches(docs.select("doc_id", "text"), ids, ["doc_id"]).select(*row_key(), "text")
+    keys = texts.groupBy(*ROW_KEY).count().join(labels, "doc_id")
+    copies = keys.groupBy("text_hash", *labels.drop("doc_id").columns)
+    chosen = copies.agg(F.min(F.struct("count", "doc_id")).alias("first")).select("*", "first.*").drop("first")
+    examples = texts.join(broadcast_if_small(materialize(chosen)), list(ROW_KEY))
+    return examples.where("count = 1").union(examples.where("count > 1").distinct())
 
 
 def _log_likelihoods(models: KneserNey, docs: DataFrame) -> DataFrame:

@@ -80,9 +80,10 @@ def kneser_ney_by_hand(texts_by_class: list[list[str]]):
 def test_likelihoods_are_those_of_kneser_ney_worked_by_hand(spark):
     texts = [" ".join(re.findall(r"\w+", insulting(n) if n % 2 else prose(n))) for n in range(42)]
     chance, unseen = kneser_ney_by_hand([texts[:40:2], texts[1:40:2]]), f"{texts[41]} grobniks étrange"
-    labels = labels_of(spark, [(n, n % 2) for n in range(40)])
-    # All labelled texts are counted, however few of them calibrate the score.
-    model = fit_toxicity(documents(spark, enumerate(texts)), labels, max_per_label=3)
+    docs = documents(spark, [*enumerate(texts), *[(1, texts[1]), (100, texts[2])] * 3, (103, texts[3])])
+    labels = labels_of(spark, [(n, n % 2) for n in [*range(40), 5, 100, 103]])
+    # Every labelled text is counted once, however often it is repeated and however few calibrate the score.
+    model = fit_toxicity(docs, labels, max_per_label=3)
     (row,) = model.score(documents(spark, [(1, unseen)])).collect()
     ordinary, toxic = np.log([[chance(label, *pair) for pair in pairwise(["", *unseen.split()])] for label in (0, 1)])
     expected = [logs.sum() / (len(logs) + 10) for logs in (ordinary, np.maximum(ordinary, toxic - 2))]
@@ -90,9 +91,9 @@ def test_likelihoods_are_those_of_kneser_ney_worked_by_hand(spark):
 
 
 def test_counts_beyond_the_broadcast_are_joined_and_give_the_same_scores(spark, corpus, model, nothing_is_small):
-    joined = fit_toxicity(*corpus, max_broadcast=60)
+    joined = fit_toxicity(*corpus, max_broadcast_bytes=2400)
     frequent, _ = joined.models.broadcast.value
-    assert 0 < sum(len(keys) for keys, _ in frequent) <= 60
+    assert 0 < sum(keys.nbytes + counts[:-1].nbytes for keys, counts in frequent) <= 2400
     assert joined.models.has_rare_entries and not model.models.has_rare_entries
 
     rows = [*enumerate([prose(900), insulting(901), *ODD_TEXTS]), *[(None, insulting(902))] * 2, (None, prose(903))]

@@ -7,24 +7,25 @@ from pyspark.sql import functions as F
 # 16 MB, whatever it holds. With ten million hashes, under 2% of others get through.
 _BLOCK_BITS = 21
 
-PLACE_FIELDS = "block bigint, bits bigint"
+PLACE_FIELDS = "address bigint, bits bigint"
 
 
 def sieve_places(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The 64-bit `block` of the sieve in which each unsigned hash lies, and its three `bits` there."""
+    """Per unsigned hash, the `address` that picks its 64-bit block in a sieve of any size, and its three `bits`."""
     signed = hashes.view(np.int64)
     bits = 1 << (signed & 63) | 1 << (signed >> 6 & 63) | 1 << (signed >> 12 & 63)
-    return (hashes >> (64 - _BLOCK_BITS)).view(np.int64), bits
+    return (hashes >> 32).view(np.int64), bits
 
 
 def fill_sieve(places: DataFrame) -> np.ndarray:
     """The sieve that holds a table of `sieve_places`."""
-    blocks = places.groupBy("block").agg(F.bit_or("bits").alias("bits")).toArrow()
+    block = F.col("address").bitwiseAND((1 << _BLOCK_BITS) - 1).alias("block")
+    blocks = places.groupBy(block).agg(F.bit_or("bits").alias("bits")).toArrow()
     sieve = np.zeros(1 << _BLOCK_BITS, np.int64)
     sieve[blocks["block"].to_numpy()] = blocks["bits"].to_numpy()
     return sieve
 
 
 def may_hold(sieve: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    block, bits = sieve_places(hashes)
-    return sieve[block] & bits == bits
+    address, bits = sieve_places(hashes)
+    return sieve[address & (len(sieve) - 1)] & bits == bits

@@ -1,7 +1,7 @@
 import random
 import re
 
-from flagfall.llm import decontamination
+from flagfall.llm import decontamination, sieve
 from flagfall.llm.decontamination import drop_contaminated, find_contamination
 from flagfall.sources.workspace import materialize
 from tests.builders import frame, in_order, rows_of
@@ -53,7 +53,7 @@ def test_ten_quoted_words_contaminate_and_nine_do_not(spark):
 
 
 def test_dense_overlaps_and_odd_rows_match_brute_force_even_with_a_leaky_sieve(spark, monkeypatch, nothing_is_small):
-    monkeypatch.setattr(decontamination, "_SIEVE_BLOCK_BITS", 1)
+    monkeypatch.setattr(sieve, "_BLOCK_BITS", 1)
     chance = random.Random(3)
 
     def babble(size):

@@ -8,6 +8,7 @@ source comes close to its target, and none misses it by more than half of one do
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,8 +20,8 @@ from flagfall.operators.joins import join_null_safe, look_up
 from flagfall.operators.ranking import with_row_index
 from flagfall.sources.workspace import materialize, scratch_scope
 
-# A source's ranking is summed in this many bands, and only the band in which its sample ends is sorted.
-_BANDS = 4096
+# A source's ranking is summed in about this many bands, and only the band in which its sample ends is looked into.
+_BANDS = 64
 # One pass down the ranking for each: the share of its last document that must fit into what is left of the sample.
 _SHARES_TO_FIT = (1.0, 1.0, 0.5)
 
@@ -41,6 +42,7 @@ def allocate_copies(
     size: Column | None = None,
     importance: Column | None = None,
     seed: int = 0,
+    max_sorted_rows: int = 100_000,
 ) -> DataFrame:
     """Add each document's `size` and `copies` in the mix, and its source's `source_size` and `target`.
 
@@ -51,7 +53,8 @@ def allocate_copies(
 
     A null source is a source, and one without a positive weight gets nothing. Documents of no size get no copies;
     those whose importance is not a positive number come last. The same `seed` gives the same mix. Rows of equal rank,
-    such as repeated ones, are taken or left together.
+    such as repeated ones, are taken or left together. `max_sorted_rows` bounds what one task sorts of a source, and
+    never changes the mix.
     """
     size = F.greatest(word_count(whole_text()) if size is None else size.cast("bigint"), F.lit(0))
     packed = pack(docs, "doc_id", "source", size.alias("size"), F.lit(importance).cast("double").alias("importance"))
@@ -66,7 +69,7 @@ def allocate_copies(
         sized = materialize(packed.select("source", "size", "importance", "draw"))
         plan = _quotas(sized, weights, total_share, max_copies)
         for share in _SHARES_TO_FIT:
-            plan = _extend_samples(sized, materialize(plan), share)
+            plan = _extend_samples(sized, materialize(plan), share, max_sorted_rows)
         plan = keep(plan)
     return unpack(
         look_up(packed, plan, ["source"], ["doc_id"], "left"),
@@ -142,32 +145,53 @@ def _is_sampled() -> Column:
     return F.coalesce(is_taken, F.lit(False))
 
 
-def _extend_samples(sized: DataFrame, plan: DataFrame, share_to_fit: float) -> DataFrame:
+def _extend_samples(sized: DataFrame, plan: DataFrame, share_to_fit: float, max_sorted_rows: int) -> DataFrame:
     """Take the front of each source's remaining documents that could fit its `room`, and add that to its `cuts`."""
     max_size = F.col("room") / share_to_fit
-    band = F.floor(-_BANDS / (1 + _odds_ratio() * _odds("fraction"))) - _BANDS * _is_indispensable().cast("int")
+    position = -1 / (1 + _odds_ratio() * _odds("fraction")) - _is_indispensable().cast("int")
     ranked = (
         look_up(sized.where("size > 0"), plan.where("room > 0"), ["source"], ["draw"])
         .where((F.col("size") <= max_size) & ~_is_sampled())
-        .select("source", band.alias("band"), _rank().alias("rank"), "size", F.col("room").alias("wanted"))
+        .select("source", _rank().alias("rank"), "size", "room", position.alias("position"))
     )
-    before = F.sum("size").over(Window.partitionBy("source").orderBy("band")) - F.col("size")
-    bands = materialize(
-        ranked.groupBy("source", "band")
-        .agg(F.sum("size").alias("size"), F.max("rank").alias("rank"), F.max("wanted").alias("wanted"))
-        .withColumn("room", F.col("wanted") - before)
-    )
-    last_bands = materialize(bands.where("room > 0 AND room < size").select("source", "band", "room"))
-    needed = F.sum("size").over(Window.partitionBy("source").orderBy("rank")) - F.col("size") * (1 - share_to_fit)
-    fitting = (
-        look_up(ranked, last_bands, ["source", "band"], ["rank"])
-        .groupBy("source", "room", "rank")
-        .agg(F.sum("size").alias("size"))
-        .withColumn("needed", needed)
-        .where("needed <= room")
-    )
-    taken = bands.where("size <= room").unionByName(fitting, allowMissingColumns=True).groupBy("source")
-    totals = taken.agg(F.max("rank").alias("last_rank"), F.sum("size").alias("taken"))
+    taken = _front_that_fits(ranked, share_to_fit, max_sorted_rows)
+    totals = taken.groupBy("source").agg(F.max("rank").alias("last_rank"), F.sum("size").alias("taken"))
     cuts = F.array_append("cuts", F.struct("last_rank", max_size.alias("max_size")))
     extended = join_null_safe(plan, totals, ["source"], "left")
     return extended.withColumns({"cuts": cuts, "room": F.col("room") - F.zeroifnull("taken")}).select(*plan.columns)
+
+
+def _front_that_fits(ranked: DataFrame, share_to_fit: float, max_sorted_rows: int) -> DataFrame:
+    """The stretches of each source's ranking that fill its `room`, as (source, last rank, size).
+
+    `position` rises with `rank` and is spread about evenly. The band of positions in which the room ends is cut into
+    bands again until it is short enough to sort, so a larger source takes more levels rather than a longer task.
+    """
+    taken = []
+    while True:
+        ranked = ranked.withColumn("band", F.floor(F.col("position") * _BANDS))
+        bands = materialize(_sum_bands(ranked))
+        taken.append(bands.where("size <= room"))
+        last_bands = materialize(bands.where("room > 0 AND room < size").drop("rank", "size"))
+        ranked = look_up(ranked.drop("room"), last_bands, ["source", "band"], ["rank"])
+        if last_bands.where(f"count > {max_sorted_rows:d} AND low < high").isEmpty():
+            break
+        within_band = "zeroifnull(try_divide(position - low, high - low)) AS position"
+        ranked = materialize(ranked.selectExpr("source", "rank", "size", "room", within_band))
+    needed = F.sum("size").over(Window.partitionBy("source").orderBy("rank")) - F.col("size") * (1 - share_to_fit)
+    ranks = ranked.groupBy("source", "room", "rank").agg(F.sum("size").alias("size"))
+    taken.append(ranks.withColumn("needed", needed).where("needed <= room"))
+    return reduce(DataFrame.union, (stretches.select("source", "rank", "size") for stretches in taken))
+
+
+def _sum_bands(ranked: DataFrame) -> DataFrame:
+    """Per band: its `count` and `size`, its last `rank`, its `low` and `high` position, and the `room` left for it."""
+    before = F.sum("size").over(Window.partitionBy("source").orderBy("band")) - F.col("size")
+    totals = ranked.groupBy("source", "room", "band").agg(
+        F.count("*").alias("count"),
+        F.sum("size").alias("size"),
+        F.max("rank").alias("rank"),
+        F.min("position").alias("low"),
+        F.max("position").alias("high"),
+    )
+    return totals.withColumn("room", F.col("room") - before)

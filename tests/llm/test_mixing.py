@@ -52,6 +52,21 @@ def test_the_sample_is_the_front_of_the_pareto_order(spark, monkeypatch, nothing
         assert 6 < (drawn[9, 1] / drawn[9, 0]) / (drawn[1, 1] / drawn[1, 0]) < 13
 
 
+def test_cutting_a_long_band_again_leaves_the_mix_as_it_is(spark, monkeypatch):
+    chance = random.Random(3)
+    # Documents without merit crowd into the last band of their source, and the repeated row cannot be cut at all.
+    rows = [(n, "ab"[n % 2], chance.randint(1, 400), None if n % 4 == 1 else 1.0) for n in range(2000)]
+    rows += [(5000, "c", 7, 1.0)] * 1000 + [(5001, "c", 500, 1.0)] * 400
+    docs = frame(spark, rows, "doc_id bigint, source string, words bigint, merit double")
+    weights, measures = weights_of(spark, a=5, b=3.5, c=1.5), {"size": F.col("words"), "importance": F.col("merit")}
+    sorted_at_once = rows_of(allocate_copies(docs, weights, **measures), "doc_id", "copies")
+
+    levels, sum_bands = [], mixing._sum_bands
+    monkeypatch.setattr(mixing, "_sum_bands", lambda ranked: levels.append(ranked) or sum_bands(ranked))
+    assert rows_of(allocate_copies(docs, weights, **measures, max_sorted_rows=2), "doc_id", "copies") == sorted_at_once
+    assert len(levels) > len(mixing._SHARES_TO_FIT)
+
+
 def test_a_huge_document_does_not_keep_a_small_source_from_its_target(spark):
     rows = [(source * 100 + n, str(source), 10 if n else 1000) for source in range(20) for n in range(100)]
     docs = frame(spark, rows, "doc_id bigint, source string, words bigint")

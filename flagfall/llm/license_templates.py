@@ -42,6 +42,11 @@ _TEXTS = {
         Unless required by applicable law or agreed to in writing, software distributed under the License is
         distributed on an "as is" basis, without warranties or conditions of any kind, either express or implied. See
         the License for the specific language governing permissions and limitations under the License.""",
+    "MPL-1.1": """The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); you
+        may not use this file except in compliance with the License. You may obtain a copy of the License at
+        http://www.mozilla.org/MPL/ Software distributed under the License is distributed on an "as is" basis, without
+        warranty of any kind, either express or implied. See the License for the specific language governing rights and
+        limitations under the License.""",
     "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
         MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
     "Unlicense": "This is free and unencumbered software released into the public domain.",
@@ -54,8 +59,10 @@ _GNU_NOTICE = """This program is free software: you can redistribute it and/or m
     implied warranty of merchantability or fitness for a particular purpose. See the {name} for more details. You
     should have received a copy of the {name} along with this program."""
 _GNU = {
+    "GPL-1.0": ("GNU General Public License", "1"),
     "GPL-2.0": ("GNU General Public License", "2"),
     "GPL-3.0": ("GNU General Public License", "3"),
+    "LGPL-2.0": ("GNU Library General Public License", "2"),
     "LGPL-2.1": ("GNU Lesser General Public License", "2.1"),
     "LGPL-3.0": ("GNU Lesser General Public License", "3"),
     "AGPL-3.0": ("GNU Affero General Public License", "3"),

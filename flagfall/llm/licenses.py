@@ -4,13 +4,15 @@ Passages of legal wording are compared with templates by the cosine of sparse TF
 term is the rarer the fewer licences use it, so a file's own licence does not depend on the other files.
 """
 
+import json
 import math
-from collections.abc import Sequence
+import operator
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flagfall.llm.expressions import let, whole_text
+from flagfall.llm.expressions import let, running, whole_text
 from flagfall.llm.license_templates import RESERVED, TEMPLATES
 from flagfall.llm.rows import literal_table, pack, unpack
 from flagfall.operators.joins import broadcast_if_small, look_up
@@ -21,7 +23,6 @@ UNRECOGNISED = "NOASSERTION"
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/]*|\.(txt|md|rst|lesser|lib))?$"
 _TERM = r"[\p{L}0-9]++(?:\.[0-9]++)*+"
 _SENTENCE_END = r"[.!?]\s|\n"
-_BREAK = "|"
 _SHORT_WORD = 4
 # One rare term can carry a cosine alone, and "mit" is also a German word.
 _MIN_SHARED_TERMS = 2
@@ -33,22 +34,23 @@ def scan_licenses(
     """Replace the `text` of each file, whose `path` is separated by slashes, by what is known of its licence.
 
     `own_license` and `similarity` describe the best match anywhere in the text: the one with most wording in common,
-    and of equal ones the first by name. A bare reservation of rights counts only if nothing else matches. `license`
-    is the file's own, or else that of the licence files in the nearest directory that has any, joined by AND, and
-    `license_path` is that file or directory. A licence file that matches nothing counts as NOASSERTION rather than
-    letting a farther one through. A null or empty text matches nothing, a null path inherits nothing, and repeated
-    rows and paths each get their result.
+    of equal ones the first by name, and whole sentences before a window. A bare reservation of rights counts only if
+    nothing else matches. `license` is the file's own, or else that of the licence files in the nearest directory that
+    has any, joined by AND, and `license_path` is that file or directory. A licence file that matches nothing counts as
+    NOASSERTION rather than letting a farther one through. A null or empty text matches nothing, a null path inherits
+    nothing, and repeated rows and paths each get their result.
     """
     weights = _weigh_templates(files.sparkSession, templates, min_similarity)
-    rarest = _rarity(len({spdx for spdx, _ in templates}), F.lit(0))
+    licenses = len({spdx for spdx, _ in templates})
+    rarest = _rarity(licenses, F.lit(0))
     is_license_file = F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False))
-    passages = _legal_passages(whole_text(), is_license_file, weights)
+    passages = _legal_passages(whole_text(), is_license_file, weights, licenses, min_similarity)
     scanned = materialize(
         pack(files, "path", is_license_file.alias("is_license_file"), passages.alias("passages")).withColumns(
             {
                 "row": F.col("row").dropFields("text"),
                 "directory": F.regexp_extract("path", "(?s)^(.*/)?", 1),
-                "wording": F.sha2(F.array_join("passages", _BREAK), 256),
+                "wording": F.sha2(F.to_json("passages"), 256),
             }
         )
     )
@@ -71,22 +73,33 @@ def _terms(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_TERM), 0)
 
 
+def _span(start: Column, end: Column) -> Column:
+    return F.struct(start.alias("start"), end.alias("end"))
+
+
+def _within(terms: Column, span: Column) -> Column:
+    return F.slice(terms, span["start"] + 1, span["end"] - span["start"])
+
+
 def _rarity(licenses: int, using_term: Column) -> Column:
     return 1 + math.log1p(licenses) - F.log1p(using_term)
 
 
 def _weigh_templates(spark: SparkSession, templates: Sequence[tuple[str, str]], min_similarity: float) -> DataFrame:
-    """A stored table (term, template, spdx, rarity, weight, tells), in which the weights of a template have length 1.
+    """A stored table (term, template, spdx, rarity, template_value, weight, tells, extents).
 
-    A passage that shares only a template's shortest and commonest terms cannot reach `min_similarity`. It must hold
-    one of the others, which are marked as `tells`.
+    The weights of a template are its values, scaled to length 1. A passage that shares only a template's shortest and
+    commonest terms cannot reach `min_similarity`. It must hold one of the others, which are marked as `tells`.
+    `extents` has the template's start and end, counted from each place where it uses the term.
     """
     rows = [{"template": number, "spdx": spdx, "text": text} for number, (spdx, text) in enumerate(templates)]
     counts = (
         literal_table(spark, rows, "struct<template: int, spdx: string, text: string>")
-        .select("template", "spdx", F.explode(_terms(F.lower("text"))).alias("term"))
+        .withColumn("terms", _terms(F.lower("text")))
+        .select("template", "spdx", F.size("terms").alias("size"), F.posexplode("terms").alias("place", "term"))
+        .withColumn("extent", _span(-F.col("place"), F.col("size") - F.col("place")))
         .groupBy("term", "template", "spdx")
-        .count()
+        .agg(F.count("*").alias("count"), F.collect_list("extent").alias("extents"))
     )
     using_term = F.size(F.collect_set("spdx").over(Window.partitionBy("term")))
     weighed = counts.withColumn("rarity", _rarity(len({row["spdx"] for row in rows}), using_term))
@@ -94,39 +107,105 @@ def _weigh_templates(spark: SparkSession, templates: Sequence[tuple[str, str]],
     length = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("template")))
     commonest_first = Window.partitionBy("template").orderBy(F.length("term") > _SHORT_WORD, "rarity", "term")
     tells = F.sum(F.col("weight") ** 2).over(commonest_first) >= min_similarity**2 - 1e-6
-    return materialize(weighed.withColumn("weight", F.col("weight") / length).withColumn("tells", tells))
+    scaled = weighed.withColumn("template_value", F.col("weight")).withColumn("weight", F.col("weight") / length)
+    return materialize(scaled.withColumn("tells", tells))
 
 
-def _legal_passages(text: Column, is_license_file: Column, weights: DataFrame) -> Column:
-    """The distinct passages of a text that hold a telling term, each as its terms joined by spaces.
+def _legal_passages(
+    text: Column, is_license_file: Column, weights: DataFrame, licenses: int, min_similarity: float
+) -> Column:
+    """The passages of a text that hold a telling term, as (start, end, is_window, terms). Spaces join the terms.
 
     A sentence is legal if the templates know at least half its terms. Passages are the legal sentences, each unbroken
-    run of them, such as a header, and the whole of a licence file.
+    run of them, such as a header, and the whole of a licence file. Around every telling term, in any sentence, there
+    is also a window wherever a template that uses the term would lie, so no surroundings can hide a notice.
     """
-    vocabulary = dict(weights.groupBy("term").agg(F.max("tells")).collect())
-    known, telling = list(vocabulary), [term for term, tells in vocabulary.items() if tells]
+    known = [row.term for row in weights.select("term").distinct().collect()]
+    uses = weights.where("tells").select("term", F.explode("extents").alias("extent"))
+    telling = {
+        term: [extent.asDict() for extent in extents]
+        for term, extents in uses.groupBy("term").agg(F.sort_array(F.collect_set("extent"))).collect()
+    }
+    extents_of = F.from_json(F.lit(json.dumps(telling)), "map<string, array<struct<start: int, end: int>>>")
 
-    def legal_or_break(terms: Column) -> Column:
-        is_legal = 2 * F.size(F.filter(terms, lambda term: term.isin(known))) >= F.size(terms)
-        return F.when(is_legal, F.array_join(terms, " ")).otherwise(_BREAK)
+    def tells(term: Column) -> Column:
+        return term.isin(list(telling))
 
-    def with_runs(sentences: Column) -> Column:
-        runs = F.split(F.array_join(F.array_remove(sentences, ""), " "), f" ?[{_BREAK}][ {_BREAK}]*+")
-        whole = F.when(is_license_file, F.array_join(_terms(F.lower(text)), " ")).otherwise("")
-        return F.array_distinct(F.concat(sentences, runs, F.array(whole)))
+    def is_legal(terms: Column) -> Column:
+        return 2 * F.size(F.filter(terms, lambda term: term.isin(known))) >= F.size(terms)
 
-    sentences = F.transform(F.split(F.lower(text), _SENTENCE_END), lambda part: let(_terms(part), legal_or_break))
-    return F.filter(
-        let(sentences, with_runs), lambda passage: F.exists(F.split(passage, " "), lambda term: term.isin(telling))
-    )
+    def may_match(unknown: Column, size: Column) -> Column:
+        """A cosine is at most the known terms' share of the length, and (1 + log n) ** 2 is at most 4 n / e."""
+        most_known = 4 / math.e * (size - F.size(unknown)) * _rarity(licenses, F.lit(1)) ** 2
+        least_unknown = F.size(F.array_distinct(unknown)) * _rarity(licenses, F.lit(0)) ** 2
+        return most_known >= min_similarity**2 * (most_known + least_unknown)
+
+    def windows(terms: Column) -> Column:
+        def around(term: Column, at: Column) -> Column:
+            def window(extent: Column) -> Column:
+                return _span(F.greatest(at + extent["start"], F.lit(0)), F.least(at + extent["end"], F.size(terms)))
+
+            return F.when(tells(term), F.transform(extents_of[term], window))
+
+        def is_promising(blanked: Column, span: Column) -> Column:
+            unknown = F.array_remove(_within(blanked, span), "")
+            return let(unknown, lambda each: may_match(each, span["end"] - span["start"]))
+
+        spans = _distinct(F.flatten(F.array_compact(F.transform(terms, around))))
+        without_known = F.transform(terms, lambda term: F.when(term.isin(known), "").otherwise(term))
+        return let(without_known, lambda blanked: F.filter(spans, lambda span: is_promising(blanked, span)))
+
+    def passages(sentences: Column, terms: Column) -> Column:
+        def marked(spans: Column, is_window: bool) -> Column:
+            return F.transform(spans, lambda span: span.withField("is_window", F.lit(is_window)))
+
+        def spelled(span: Column) -> Column:
+            return span.withField("terms", F.array_join(_within(terms, span), " "))
+
+        whole = _span(F.lit(0), F.when(is_license_file, F.size(terms)).otherwise(0))
+        parts = F.array_append(_sentences_and_runs(sentences, is_legal), whole)
+        parts = F.filter(parts, lambda span: F.exists(_within(terms, span), tells))
+        spans = _distinct(F.concat(marked(parts, False), marked(windows(terms), True)))
+        return F.when(F.exists(terms, tells), F.transform(spans, spelled)).otherwise(F.array())
+
+    split = F.filter(F.transform(F.split(F.lower(text), _SENTENCE_END), _terms), lambda terms: F.size(terms) > 0)
+    return let(split, lambda sentences: let(F.flatten(sentences), lambda terms: passages(sentences, terms)))
+
+
+def _sentences_and_runs(sentences: Column, is_legal: Callable[[Column], Column]) -> Column:
+    """The spans of the legal ones among `sentences`, each an array of terms, and of their unbroken runs."""
+
+    def place(terms: Column, end: Column) -> Column:
+        return F.when(is_legal(terms), _span(end - F.size(terms), end))
+
+    def with_runs(spans: Column) -> Column:
+        def edges(step: int) -> Column:
+            return F.filter(spans, lambda span, at: span.isNotNull() & F.get(spans, at + step).isNull())
+
+        return F.concat(F.array_compact(spans), F.zip_with(edges(-1)["start"], edges(1)["end"], _span))
+
+    return let(F.zip_with(sentences, running(F.transform(sentences, F.size), operator.add), place), with_runs)
+
+
+def _distinct(spans: Column) -> Column:
+    """The least of all spans with the same ends. It sorts, where `array_distinct` would compare every pair."""
+
+    def firsts(ordered: Column) -> Column:
+        def ends(span: Column) -> Column:
+            return _span(span["start"], span["end"])
+
+        return F.filter(ordered, lambda span, at: ends(span) != ends(F.get(ordered, at - 1)))
+
+    return let(F.sort_array(spans), firsts)
 
 
 def _best_matches(wordings: DataFrame, weights: DataFrame, rarest: Column, min_similarity: float) -> DataFrame:
     """Per `wording`, the `own_license` that one of its `passages` matches best, and their `similarity`."""
     rarities = materialize(weights.select("term", "rarity").distinct())
+    passage = F.struct("start", "end", "is_window").alias("passage")
     vectors = (
-        wordings.select("wording", F.posexplode("passages").alias("passage", "terms"))
-        .select("wording", "passage", F.explode(F.split("terms", " ")).alias("term"))
+        wordings.select("wording", F.inline("passages"))
+        .select("wording", passage, F.explode(F.split("terms", " ")).alias("term"))
         .repartition("wording", "passage")
         .groupBy("wording", "passage", "term")
         .count()
@@ -137,13 +216,17 @@ def _best_matches(wordings: DataFrame, weights: DataFrame, rarest: Column, min_s
     )
     telling = broadcast_if_small(weights.where("tells").select("term", "template"))
     candidates = vectors.join(telling, "term").select("wording", "passage", "template").distinct()
-    preference = F.struct(F.col("spdx") == RESERVED, -F.round("common", 6), "spdx", -F.col("similarity"), "similarity")
+    # Using a term more often than the template does adds no wording in common, so a wider passage gains nothing by it.
+    common = F.round(F.sum(F.least("value", "template_value") * F.col("weight")), 6).alias("common")
+    preference = F.struct(
+        F.col("spdx") == RESERVED, -F.col("common"), "spdx", "passage.is_window", -F.col("similarity"), "similarity"
+    )
     return (
         vectors.join(candidates, ["wording", "passage"])
         .join(broadcast_if_small(weights.drop("rarity")), ["term", "template"])
         .groupBy("wording", "passage", "length", "template", "spdx")
-        .agg(F.sum(F.col("value") * F.col("weight")).alias("common"), F.count("*").alias("shared_terms"))
-        .withColumn("similarity", F.round(F.col("common") / F.col("length"), 6))
+        .agg(F.sum(F.col("value") * F.col("weight")).alias("product"), common, F.count("*").alias("shared_terms"))
+        .withColumn("similarity", F.round(F.col("product") / F.col("length"), 6))
         .where((F.col("similarity") >= min_similarity) & (F.col("shared_terms") >= _MIN_SHARED_TERMS))
         .groupBy("wording")
         .agg(F.min(preference).alias("best"))

@@ -1,9 +1,10 @@
-"""The files and copyright holders here are made up for the tests."""
+"""The files and copyright holders here are made up for the tests. Only `license_texts` holds real licences."""
 
 import math
 import re
 import textwrap
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -19,6 +20,10 @@ def files(spark, rows):
     return frame(spark, rows, "path string, text string")
 
 
+def published(spdx: str) -> str:
+    return (Path(__file__).parent / "license_texts" / f"{spdx}.txt").read_text()
+
+
 def with_header(spdx: str) -> str:
     notice = textwrap.indent(textwrap.fill(" ".join(FULL_TEXTS[spdx].split()), 76), " * ")
     return f"/* Copyright 2020 Ada Example. All rights reserved.\n *\n{notice}\n */\nint main() {{ return 0; }}"
@@ -40,6 +45,22 @@ def test_headers_and_notices_anywhere_in_a_text_are_recognised(spark):
     assert not runs_python(scanned)
 
 
+def test_a_full_copying_file_is_recognised_and_handed_down(spark):
+    scanned = scan_licenses(files(spark, [("COPYING", published("GPL-2.0")), ("src/a.c", "int x;")]))
+    expected = [("COPYING", "GPL-2.0", 1), ("src/a.c", "GPL-2.0", None)]
+    assert rows_of(scanned, "path", "license", "similarity") == expected
+
+
+def test_every_template_is_found_in_the_middle_of_a_sentence(spark):
+    before, after = (" ".join(re.findall(r"\w+", prose(seed, 40))) for seed in (1, 2))
+    sentences = [f"{before} {' '.join(text.split()).rstrip('.')} {after}" for _, text in TEMPLATES]
+    texts = [*sentences, *(textwrap.fill(sentence, 50) for sentence in sentences)]
+    scanned = scan_licenses(files(spark, [(f"{n:03d}", text) for n, text in enumerate(texts)]))
+    _, found, similarities = zip(*rows_of(scanned, "path", "own_license", "similarity"))
+    assert list(found) == [spdx for spdx, _ in TEMPLATES] * 2
+    assert set(similarities[: len(sentences)]) == {1}
+
+
 def test_similarities_equal_dense_cosines(spark):
     templates = [("A", "red green green blue"), ("B", "red black"), ("B", "black white")]
     texts = ["green blue blue", "red red black", "white black pink", "blue black", "red"]

@@ -39,6 +39,9 @@ def scan_licenses(
     has any, joined by AND, and `license_path` is that file or directory. A licence file that matches nothing counts as
     NOASSERTION rather than letting a farther one through. A null or empty text matches nothing, a null path inherits
     nothing, and repeated rows and paths each get their result.
+
+    `own_licenses` is the sorted array of all licences that are the best match of some passage, also where the text
+    only quotes a notice. `licenses` is that array, or if it is empty, all those of the nearest licence files.
     """
     weights = _weigh_templates(files.sparkSession, templates, min_similarity)
     licenses = len({spdx for spdx, _ in templates})
@@ -55,9 +58,13 @@ def scan_licenses(
         )
     )
     wordings = scanned.where(F.size("passages") > 0).select("wording", "passages").distinct()
-    matches = materialize(_best_matches(wordings, weights, rarest, min_similarity))
-    matched = look_up(scanned.drop("passages"), matches, ["wording"], ["path"], "left").withColumn(
-        "own_license", F.coalesce("own_license", F.when(F.col("is_license_file"), UNRECOGNISED))
+    matches = materialize(_licenses_matched(_matches(wordings, weights, rarest, min_similarity)))
+    unmatched = F.when(F.col("is_license_file"), UNRECOGNISED)
+    matched = look_up(scanned.drop("passages"), matches, ["wording"], ["path"], "left").withColumns(
+        {
+            "own_license": F.coalesce("own_license", unmatched),
+            "own_licenses": F.coalesce("own_licenses", F.array_compact(F.array(unmatched))),
+        }
     )
     inherited = materialize(_nearest_license_files(scanned, matched.where("is_license_file")))
     return unpack(
@@ -66,6 +73,8 @@ def scan_licenses(
         similarity=F.col("similarity"),
         license=F.coalesce("own_license", "inherited_license"),
         license_path=F.when(F.isnull("own_license"), F.col("ancestor")).otherwise(F.col("path")),
+        own_licenses=F.col("own_licenses"),
+        licenses=F.coalesce(F.when(F.isnull("own_license"), F.col("inherited_licenses")), "own_licenses"),
     )
 
 
@@ -199,8 +208,8 @@ def _distinct(spans: Column) -> Column:
     return let(F.sort_array(spans), firsts)
 
 
-def _best_matches(wordings: DataFrame, weights: DataFrame, rarest: Column, min_similarity: float) -> DataFrame:
-    """Per `wording`, the `own_license` that one of its `passages` matches best, and their `similarity`."""
+def _matches(wordings: DataFrame, weights: DataFrame, rarest: Column, min_similarity: float) -> DataFrame:
+    """Rows (wording, passage, spdx, common, similarity) for all templates that one of the `passages` matches."""
     rarities = materialize(weights.select("term", "rarity").distinct())
     passage = F.struct("start", "end", "is_window").alias("passage")
     vectors = (
@@ -218,9 +227,6 @@ def _best_matches(wordings: DataFrame, weights: DataFrame, rarest: Column, min_s
     candidates = vectors.join(telling, "term").select("wording", "passage", "template").distinct()
     # Using a term more often than the template does adds no wording in common, so a wider passage gains nothing by it.
     common = F.round(F.sum(F.least("value", "template_value") * F.col("weight")), 6).alias("common")
-    preference = F.struct(
-        F.col("spdx") == RESERVED, -F.col("common"), "spdx", "passage.is_window", -F.col("similarity"), "similarity"
-    )
     return (
         vectors.join(candidates, ["wording", "passage"])
         .join(broadcast_if_small(weights.drop("rarity")), ["term", "template"])
@@ -228,16 +234,43 @@ def _best_matches(wordings: DataFrame, weights: DataFrame, rarest: Column, min_s
         .agg(F.sum(F.col("value") * F.col("weight")).alias("product"), common, F.count("*").alias("shared_terms"))
         .withColumn("similarity", F.round(F.col("product") / F.col("length"), 6))
         .where((F.col("similarity") >= min_similarity) & (F.col("shared_terms") >= _MIN_SHARED_TERMS))
-        .groupBy("wording")
-        .agg(F.min(preference).alias("best"))
-        .selectExpr("wording", "best.spdx AS own_license", "best.similarity")
+        .select("wording", "passage", "spdx", "common", "similarity")
+    )
+
+
+def _licenses_matched(matches: DataFrame) -> DataFrame:
+    """Per `wording`, its `own_licenses`, and the `own_license` and `similarity` of their best match.
+
+    A notice also resembles the templates of related licences, and so do its parts. Passages are therefore taken from
+    the most similar down, and one that overlaps a passage already taken adds no licence.
+    """
+
+    def take_if_apart(taken: Column, match: Column) -> Column:
+        overlaps = F.exists(taken, lambda other: (other["start"] < match["end"]) & (match["start"] < other["end"]))
+        return F.when(overlaps, taken).otherwise(F.array_append(taken, match))
+
+    def licenses_of(ranked: Column) -> Column:
+        taken = F.aggregate(ranked, F.slice(ranked, 1, 0), take_if_apart)["spdx"]
+        return F.sort_array(F.array_distinct(F.filter(taken, lambda spdx, at: (spdx != RESERVED) | (at == 0))))
+
+    is_reserved, common, similarity = F.col("spdx") == RESERVED, F.col("common"), F.col("similarity")
+    closeness = F.struct(is_reserved, -similarity, -common, "spdx", "passage.start", "passage.end")
+    preference = F.struct(-common, "spdx", "passage.is_window", -similarity, "similarity")
+    best = F.array_min(F.filter("preferences", lambda match: F.array_contains("own_licenses", match["spdx"])))
+    return (
+        matches.groupBy("wording")
+        .agg(F.collect_list(closeness).alias("ranked"), F.collect_set(preference).alias("preferences"))
+        .withColumn("own_licenses", let(F.sort_array("ranked"), licenses_of))
+        .withColumn("best", best)
+        .selectExpr("wording", "best.spdx AS own_license", "best.similarity", "own_licenses")
     )
 
 
 def _nearest_license_files(files: DataFrame, license_files: DataFrame) -> DataFrame:
-    """Per `directory` at or below one with licence files: that `ancestor` and its `inherited_license`."""
+    """Per `directory` at or below one with licence files: that `ancestor` and what it hands down."""
     granted = license_files.groupBy(F.col("directory").alias("ancestor")).agg(
-        F.array_join(F.sort_array(F.collect_set("own_license")), " AND ").alias("inherited_license")
+        F.array_join(F.sort_array(F.collect_set("own_license")), " AND ").alias("inherited_license"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_set("own_licenses")))).alias("inherited_licenses"),
     )
     depths = "sequence(0, regexp_count(directory, '/'))"
     ancestors = f"transform({depths}, depth -> if(depth = 0, '', substring_index(directory, '/', depth) || '/'))"
@@ -245,6 +278,6 @@ def _nearest_license_files(files: DataFrame, license_files: DataFrame) -> DataFr
     return (
         look_up(lineage, materialize(granted), ["ancestor"], ["directory"])
         .groupBy("directory")
-        .agg(F.max(F.struct("ancestor", "inherited_license")).alias("nearest"))
+        .agg(F.max(F.struct("ancestor", "inherited_license", "inherited_licenses")).alias("nearest"))
         .select("directory", "nearest.*")
     )

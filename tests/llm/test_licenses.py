@@ -61,6 +61,22 @@ def test_every_template_is_found_in_the_middle_of_a_sentence(spark):
     assert set(similarities[: len(sentences)]) == {1}
 
 
+def test_all_licences_of_a_file_are_listed_and_handed_down_but_not_their_relatives(spark):
+    grant = "This work is licensed under the GNU General Public License, version 3."
+    both = ["GPL-3.0", "MIT"]
+    tree = [
+        ("dual/LICENSE", f"All rights reserved.\n{FULL_TEXTS['MIT']}\n{grant}", both, both),
+        ("dual/a.c", "int x;", [], both),
+        ("dual/b.c", "Licensed under the ISC License or released under CC0 1.0", *[["CC0-1.0", "ISC"]] * 2),
+        ("gnu/COPYING", published("GPL-2.0"), ["GPL-2.0"], ["GPL-2.0"]),
+        ("closed/LICENSE", "Ask our lawyers.", [UNRECOGNISED], [UNRECOGNISED]),
+        ("top.c", None, [], []),
+        *((f"{spdx}.c", with_header(spdx), [spdx], [spdx]) for spdx in FULL_TEXTS),
+    ]
+    scanned = scan_licenses(files(spark, [row[:2] for row in tree])).collect()
+    assert {row.path: (row.own_licenses, row.licenses) for row in scanned} == {row[0]: row[2:] for row in tree}
+
+
 def test_similarities_equal_dense_cosines(spark):
     templates = [("A", "red green green blue"), ("B", "red black"), ("B", "black white")]
     texts = ["green blue blue", "red red black", "white black pink", "blue black", "red"]

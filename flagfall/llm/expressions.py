@@ -26,6 +26,13 @@ def ascii_lower(text: Column) -> Column:
     return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
 
 
+def utf32_slice(encoded: Column, start: Column, stop: Column) -> Column:
+    """The code points from `start` up to `stop` of a text in UTF-32, found without reading up to them."""
+    # The decoder drops one byte order mark at the start, so it gets one that is not the text's own.
+    part = F.substr(encoded, 4 * start + 1, 4 * F.greatest(stop - start, F.lit(0)))
+    return F.decode(F.concat(F.lit(b"\x00\x00\xfe\xff"), part), "UTF-32")
+
+
 def uniform_draw(*columns: ColumnOrName) -> Column:
     """A repeatable stand-in for a random number, strictly between 0 and 1 so that its odds and logarithm are usable."""
     return (F.shiftrightunsigned(F.xxhash64(*columns), 12) + 0.5) / float(2**52)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.llm.boosting import fit_boosted_trees
-from flagfall.llm.expressions import let, running, whole_text
+from flagfall.llm.expressions import let, running, utf32_slice, whole_text
 from flagfall.llm.pii_candidates import FEATURES, KINDS, describe, propose
 from flagfall.llm.rows import pack, unpack
 from flagfall.llm.training import calibrate, sigmoid
@@ -108,17 +108,12 @@ def _replace_spans(text: Column, spans: Column) -> Column:
     """Cut the text in UTF-32, where a position is found without reading up to it."""
 
     def rebuild(encoded: Column, reach: Column) -> Column:
-        def between(start: Column, stop: Column) -> Column:
-            # The decoder drops one byte order mark at the start, so it gets one that is not the text's own.
-            part = F.substr(encoded, 4 * start + 1, 4 * F.greatest(stop - start, F.lit(0)))
-            return F.decode(F.concat(F.lit(b"\x00\x00\xfe\xff"), part), "UTF-32")
-
         def up_to_end_of(span: Column, at: Column) -> Column:
             done = F.zeroifnull(F.get(reach, at - 1))
-            mark = F.concat(between(done, span["start"]), F.lit("["), F.upper(span["kind"]), F.lit("]"))
+            mark = F.concat(utf32_slice(encoded, done, span["start"]), F.lit("["), F.upper(span["kind"]), F.lit("]"))
             return F.when(span["end"] > done, mark)
 
-        rest = between(F.element_at(reach, -1), F.length(text))
+        rest = utf32_slice(encoded, F.element_at(reach, -1), F.length(text))
         return F.concat(F.array_join(F.transform(spans, up_to_end_of), ""), rest)
 
     reach = running(spans["end"], F.greatest)

@@ -10,7 +10,7 @@ from itertools import groupby
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from flagfall.llm.expressions import let, running
+from flagfall.llm.expressions import let, running, utf32_slice
 
 KINDS = ("email", "ip", "card", "phone", "ssn", "iban", "secret")
 
@@ -116,10 +116,13 @@ _CUES = {
     "secret": "token|key|apikey|secret|password|passwd|bearer",
 }
 _COUNTER_CUES = "order|invoice|tracking|serial|part|sku|isbn|version|build|commit|checksum|sha|id|ref|total|timestamp"
+_ASSIGNMENT = r"\W[\p{L}_]++ ?= ?[\x22\x27]?\z"
 
 
-def _announced_by(words: str) -> str:
-    return rf"lower(c.before) RLIKE r'(?<!\p{{L}})({words})(?!\p{{L}})'"
+def _announced_by(words: str, rivals: str) -> str:
+    """One of `words` reaches past a number, unless one of the `rivals` or an assignment to another name follows it."""
+    cue, rival = (rf"(?<!\p{{L}})({each})(?!\p{{L}})" for each in (words, rivals))
+    return rf"lower(c.before) RLIKE r'(?s){cue}(?![^0-9]*+[0-9].*({rival}|{_ASSIGNMENT}))'"
 
 
 # SQL over the candidate `c`.
@@ -137,10 +140,15 @@ FEATURES = {
     "has_brackets": r"c.value RLIKE r'[(\[]'",
     "starts_with_plus": "startswith(c.value, '+')",
     "starts_with_zero": "startswith(c.digits, '0')",
-    "has_cue": " OR ".join(f"c.kind = '{kind}' AND {_announced_by(cues)}" for kind, cues in _CUES.items()),
-    "has_counter_cue": _announced_by(_COUNTER_CUES),
-    "continues_left": r"c.before RLIKE r'([\w/#]|[0-9][.,-])\z'",
-    "continues_right": r"c.after RLIKE r'^([\w/]|[.,:-][0-9])'",
+    "has_cue": " OR ".join(
+        f"c.kind = '{kind}' AND {_announced_by(cues, _COUNTER_CUES)}" for kind, cues in _CUES.items()
+    ),
+    "has_counter_cue": " OR ".join(
+        f"c.kind = '{kind}' AND {_announced_by(_COUNTER_CUES, cues)}" for kind, cues in _CUES.items()
+    ),
+    # A neighbouring match is another item of a list, not more of the same value.
+    "continues_left": r"right(c.before, c.gap_before) RLIKE r'([\w/#]|[0-9][.,-])\z'",
+    "continues_right": r"left(c.after, c.gap_after) RLIKE r'^([\w/]|[.,:-][0-9])'",
     "is_amount": r"c.before RLIKE r'[$€£] ?\z' OR lower(c.after) RLIKE r'^ ?(usd|eur|dollars|bytes|km|kg|ms)\b'",
 }
 
@@ -149,7 +157,8 @@ def propose(text: Column) -> Column:
     """The array of all candidates in a text, which may overlap.
 
     Each has its `kind`, its `start` and `end` in code points, its `value` and `digits`, the text `before` and `after`
-    it, whether a base generator made it (`is_strict`), and whether it `is_valid`.
+    it, the distances to its generator's neighbouring matches (`gap_before`, `gap_after`), whether a base generator
+    made it (`is_strict`), and whether it `is_valid`.
     """
     searches = [
         F.when(text.rlike(needs), F.concat(*(_matches(text, generator) for generator in generators)))
@@ -161,7 +170,7 @@ def propose(text: Column) -> Column:
 def describe(candidates: str) -> Column:
     """For a column from `propose`, the array of (kind, start, end, is_base, features)."""
     validity = " ".join(f"WHEN {number} THEN {generator.validates}" for number, generator in enumerate(_GENERATORS))
-    fields = "c.kind, c.start, c.end, c.value, c.digits, c.before, c.after, c.is_strict"
+    fields = "c.kind, c.start, c.end, c.value, c.digits, c.before, c.after, c.gap_before, c.gap_after, c.is_strict"
     validated = f"transform({candidates}, c -> struct({fields}, CASE c.generator {validity} END AS is_valid))"
     features = ", ".join(f"double({sql}) AS {name}" for name, sql in FEATURES.items())
     summary = f"c.kind, c.start, c.end, c.is_strict AND c.is_valid AS is_base, struct({features}) AS features"
@@ -171,22 +180,28 @@ def describe(candidates: str) -> Column:
 def _matches(text: Column, generator: _Generator) -> Column:
     """Spark tells what matches, but not where. The lengths of the matches and of the gaps between them do."""
 
-    def candidate(value: Column, gaps: Column, end: Column, at: Column) -> Column:
+    def candidate(value: Column, gaps: Column, encoded: Column, end: Column, at: Column) -> Column:
+        start = end - F.length(value)
         return F.struct(
             F.lit(_GENERATORS.index(generator)).alias("generator"),
             F.lit(generator.kind).alias("kind"),
             F.lit(generator.base).alias("is_strict"),
-            (end - F.length(value)).alias("start"),
+            start.alias("start"),
             end.alias("end"),
             value.alias("value"),
             F.regexp_replace(value, "[^0-9]++", "").alias("digits"),
-            F.right(gaps[at], F.lit(_CONTEXT_CHARS)).alias("before"),
-            F.left(gaps[at + 1], F.lit(_CONTEXT_CHARS)).alias("after"),
+            utf32_slice(encoded, F.greatest(start - _CONTEXT_CHARS, F.lit(0)), start).alias("before"),
+            utf32_slice(encoded, end, end + _CONTEXT_CHARS).alias("after"),
+            F.length(gaps[at]).alias("gap_before"),
+            F.length(gaps[at + 1]).alias("gap_after"),
         )
 
     def locate(values: Column, gaps: Column) -> Column:
         ends = running(F.transform(values, lambda value, at: F.length(gaps[at]) + F.length(value)), operator.add)
-        return F.transform(ends, lambda end, at: candidate(values[at], gaps, end, at))
+        return let(
+            F.when(F.size(values) > 0, F.encode(text, "UTF-32")),
+            lambda encoded: F.transform(ends, lambda end, at: candidate(values[at], gaps, encoded, end, at)),
+        )
 
     def with_gaps(values: Column) -> Column:
         return let(F.when(F.size(values) > 0, F.split(text, generator.pattern)), lambda gaps: locate(values, gaps))

@@ -78,6 +78,18 @@ def test_context_decides_between_equal_formats(spark, detector):
     assert not runs_python(redacted)
 
 
+def test_a_cue_reaches_across_a_list_until_another_takes_over(spark, detector):
+    redactions = {
+        "call 2025550143 or 2025550144": "call [PHONE] or [PHONE]",
+        "😀 é call 2025550143,2025550144,2025550145": "😀 é call [PHONE],[PHONE],[PHONE]",
+        "order 2025550143 or 2025550144": "order 2025550143 or 2025550144",
+        "order 2025550143, call 2025550144": "order 2025550143, call [PHONE]",
+        "call 2025550143 on order 2025550144": "call [PHONE] on order 2025550144",
+    }
+    redacted = detector.redact(documents(spark, enumerate(redactions)))
+    assert [row.text for row in redacted.collect()] == list(redactions.values())
+
+
 def test_very_long_runs_and_very_many_spans(spark, detector):
     texts = ["7" * 300_000, "1 " * 150_000, "@" + "x" * 300_000, "a@" + "b." * 100_000 + "c", "é a@b.cd " * 20_000]
     found = detector.redact(documents(spark, enumerate(texts))).collect()

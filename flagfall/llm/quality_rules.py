@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,6 +44,22 @@ BANDS = {
     "cjk": Band(0.5, 3.0, 0.6, 4.0),
     "other": Band(0.3, 7.0, 1.0, 1.0),
     "vi": Band(1.2, 7.0, 0.3, 4.5),
+    # Prose in one alphabet of "indic" or "other" measures like random letters in another, so each has its own band.
+    "armenian": Band(0.6, 7.0, 0.4, 3.8),
+    "devanagari": Band(0.62, 4.0, 0.28, 3.8),
+    "bengali": Band(0.35, 4.0, 0.52, 2.7),
+    "gurmukhi": Band(0.35, 4.0, 0.88, 2.7),
+    "gujarati": Band(0.3, 4.0, 0.85, 2.2),
+    "tamil": Band(0.8, 4.0, 0.45, 3.7),
+    "telugu": Band(0.4, 4.0, 0.75, 2.4),
+    "kannada": Band(0.45, 4.0, 0.63, 2.5),
+    "malayalam": Band(0.35, 4.0, 0.85, 2.7),
+    "sinhala": Band(0.4, 4.0, 0.74, 2.9),
+    "thai": Band(0.88, 4.0, 0.1, 4.9),
+    "tibetan": Band(0.3, 4.0, 0.63, 2.1),
+    "myanmar": Band(0.3, 7.0, 0.66, 1.8),
+    "georgian": Band(0.3, 7.0, 0.11, 2.0),
+    "khmer": Band(0.4, 7.0, 0.43, 2.7),
 }
 
 # The bytes with which the letters of each script start in UTF-8. Thai and Tibetan come with the Indic scripts.
@@ -57,9 +74,30 @@ _LEAD_BYTES = {
     "other": [0xD4, 0xD5, 0xD6, 0xDD, 0xDE, 0xDF, 0xE1],
 }
 _IN_SCRIPT = np.array([[byte in leads for leads in _LEAD_BYTES.values()] for byte in range(256)], float)
+# The code points of the alphabets that share a script's lead bytes.
+_ALPHABETS = {
+    "armenian": slice(0x0530, 0x0590),
+    "devanagari": slice(0x0900, 0x0980),
+    "bengali": slice(0x0980, 0x0A00),
+    "gurmukhi": slice(0x0A00, 0x0A80),
+    "gujarati": slice(0x0A80, 0x0B00),
+    "odia": slice(0x0B00, 0x0B80),
+    "tamil": slice(0x0B80, 0x0C00),
+    "telugu": slice(0x0C00, 0x0C80),
+    "kannada": slice(0x0C80, 0x0D00),
+    "malayalam": slice(0x0D00, 0x0D80),
+    "sinhala": slice(0x0D80, 0x0E00),
+    "thai": slice(0x0E00, 0x0E80),
+    "lao": slice(0x0E80, 0x0F00),
+    "tibetan": slice(0x0F00, 0x1000),
+    "myanmar": slice(0x1000, 0x10A0),
+    "georgian": slice(0x10D0, 0x1100),
+    "khmer": slice(0x1780, 0x1800),
+}
 _SYMBOLS = list(b"#*$%&|<>")
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_tokens")
-_FIELDS = dict.fromkeys(_COUNTS, "bigint") | dict.fromkeys(MEASURES, "double") | {"script": "string"}
+_WRITING = ("script", "alphabet")
+_FIELDS = dict.fromkeys(_COUNTS, "bigint") | dict.fromkeys(MEASURES, "double") | dict.fromkeys(_WRITING, "string")
 
 
 @dataclass(frozen=True)
@@ -67,8 +105,9 @@ class QualityRules:
     """A document is kept if it passes the base rule and lies within its band.
 
     The base rule asks for `min_words` words, of which at most `max_repeat_percent` lie in runs of `repeat_window`
-    words that occur again in the text. The band is that of the document's `lang` if `bands` has one, and otherwise
-    that of the script with most letters in the text. A text without letters has no script's band.
+    words that occur again in the text. The band is that of the document's `lang` if `bands` has one, then that of
+    its alphabet, and otherwise that of the script with most letters in the text. A text without letters has no
+    script's band. The usual bands "indic" and "other", for alphabets without one of their own, reject almost nothing.
     """
 
     min_words: int = 20
@@ -78,7 +117,7 @@ class QualityRules:
     vocabularies: Vocabularies | None = None
 
     def judge(self, docs: DataFrame) -> DataFrame:
-        """Add the counts and measures of each whole text, its `script`, `base_failed` and `kept`.
+        """Add the counts and measures of each whole text, its `script`, `alphabet`, `base_failed` and `kept`.
 
         Each row is judged alone, so repeated rows get the same verdict. A null or empty text counts zero throughout
         and fails the base rule. `lang` may be null or missing. A value equal to a limit is within it.
@@ -102,9 +141,10 @@ class QualityRules:
         language = F.col("lang").cast("string") if "lang" in docs.columns else F.lit(None)
         bands = BANDS if self.bands is None else self.bands
         fits = {name: band.holds(measures) for name, band in bands.items()}
-        by_language = (F.when(language == name, fits[name]) for name in fits if name not in _LEAD_BYTES)
+        by_language = (F.when(language == name, fits[name]) for name in fits if name not in _LEAD_BYTES | _ALPHABETS)
+        by_alphabet = (F.when(measures["alphabet"] == name, fits[name]) for name in fits if name in _ALPHABETS)
         by_script = (F.when(measures["script"] == name, fits[name]) for name in fits if name in _LEAD_BYTES)
-        return ~self._fails_base(measures) & F.coalesce(*by_language, *by_script, F.lit(False))
+        return ~self._fails_base(measures) & F.coalesce(*by_language, *by_alphabet, *by_script, F.lit(False))
 
     def _measures(self, docs: DataFrame) -> Column:
         spark, window = docs.sparkSession, self.repeat_window
@@ -115,12 +155,15 @@ class QualityRules:
 
             def measure(texts: list[bytes]) -> list:
                 words, counts = Words(texts), byte_counts(texts)
+                letters = counts @ _IN_SCRIPT
+                scripts = np.array(list(_LEAD_BYTES))[letters.argmax(axis=1)]
                 columns = meter.measure(words) | {
                     "n_words": words.counts,
                     "n_symbols": counts[:, _SYMBOLS].sum(axis=1),
                     "n_dup_lines": list(map(_duplicate_lines, texts)),
                     "n_repeat_words": _repeated_words(words, window),
-                    "script": np.array(list(_LEAD_BYTES))[(counts @ _IN_SCRIPT).argmax(axis=1)],
+                    "script": scripts,
+                    "alphabet": pa.array(map(_alphabet, texts, scripts, letters.max(axis=1)), pa.string()),
                 }
                 return [columns[name] for name in _FIELDS]
 
@@ -130,6 +173,15 @@ class QualityRules:
         return map_texts(prepare, ", ".join(f"{name} {kind}" for name, kind in _FIELDS.items()), slice_bytes=2**21)
 
 
+def _alphabet(text: bytes, script: str, letters: float) -> str | None:
+    """The one of `_ALPHABETS`, if any, that has over half of the `letters` of the text's script."""
+    if script not in ("indic", "other"):
+        return None
+    points = np.frombuffer(text.decode(errors="replace").encode("utf-32-le"), "<u4")
+    uses = np.bincount(points[points < 0x2000])
+    return next((name for name, block in _ALPHABETS.items() if 2 * uses[block].sum() > letters), None)
+
+
 def _duplicate_lines(text: bytes) -> int:
     """How many lines with a word equal an earlier line."""
     lines = [line for line in text.split(b"\n") if line.strip()]

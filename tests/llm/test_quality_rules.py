@@ -79,6 +79,26 @@ def test_prose_in_many_scripts_is_kept_and_junk_is_not(spark):
     assert QualityRules().judge(docs).where("base_failed").isEmpty()
 
 
+def test_random_letters_are_rejected_in_indic_and_other_alphabets_and_their_prose_is_kept(spark):
+    # The prose and the random letters are made up for the test.
+    good = [
+        PROSE["hi"],
+        "সেদিন সকালে বন্দর শান্ত ছিল এবং জেলেরা জোয়ারের অপেক্ষায় তাদের জাল মেরামত করছিল। দুপুরের আগে যে ঝড় "
+        "এসেছিল তা গ্রামের কেউ আশা করেনি।",
+        "Այդ առավոտ նավահանգիստը խաղաղ էր, և ձկնորսները նորոգում էին իրենց ցանցերը։ Գյուղում ոչ ոք չէր սպասում "
+        "այն փոթորկին, որը եկավ կեսօրից առաջ։",
+        "იმ დილით ნავსადგურში სიმშვიდე იყო და მეთევზეები თავიანთ ბადეებს აკეთებდნენ. სოფელში არავინ ელოდა იმ "
+        "ქარიშხალს, რომელიც შუადღემდე მოვიდა და საღამომდე არ ჩამდგარა.",
+    ]
+    chance, junk = random.Random(7), []
+    for first in (0x540, *range(0x900, 0xB00, 0x80), *range(0xB80, 0xE80, 0x80), 0xF40, 0x1000, 0x10C0, 0x1780):
+        letters = [letter for letter in map(chr, range(first, first + 64)) if letter.isalpha()]
+        junk.append(" ".join("".join(chance.choices(letters, k=chance.randint(3, 9))) for _ in range(150)))
+    docs = documents(spark, enumerate(good + junk))
+    assert values_of(QualityRules().filter(docs), "doc_id") == list(range(len(good)))
+    assert QualityRules().judge(docs).where("base_failed").isEmpty()
+
+
 def test_the_band_of_a_language_goes_before_that_of_the_script(spark):
     rules = QualityRules(bands=BANDS | {"en": Band(3.0, 7.0, 0.1, 5.0)})
     docs = documents(spark, [(1, prose(6), "en"), (2, prose(6), "fi"), (3, prose(6), None), (4, PROSE["en"], "en")])

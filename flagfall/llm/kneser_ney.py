@@ -24,6 +24,8 @@ from flagfall.llm.words import LETTERS_AND_DIGITS, TextFunction, Words, as_lists
 from flagfall.operators.joins import look_up
 from flagfall.sources.workspace import materialize, scratch_scope
 
+# A pair seen in at most this many texts of a class counts only through the backoff. With a discount below 1, harmless
+# pairs that happen to occur in one toxic text look toxic, and fewer toxic texts stand out.
 _PAIR_DISCOUNT = 2
 _BACKOFF_DISCOUNT = 1
 _STEM_CHARS = 4
@@ -33,13 +35,12 @@ _TIERS_PER_DOUBLING = 8
 # Every partition of pairs holds much of the vocabulary, so a task sums up to this many before it shuffles the words.
 _PARTITIONS_PER_TASK = 32
 
-# A pair is one number with three hashes: of the word before (the context), of the word's stem, and of the word.
-_HASH_BITS, _STEM_BITS = 22, 20
-_WORD_BITS = _STEM_BITS + _HASH_BITS
-# The key of a pair at each level is `pair >> shift & mask`.
+# A pair is two 64-bit hashes: of the word before (the context), and of the word, whose low half is that of its stem.
+_PAIR = ("context", "word")
+_PAIR_TYPE = "struct<context: bigint, word: bigint>"
+_STEM_BITS = 32
+_STEM_MASK = 2**_STEM_BITS - 1
 _LEVELS = _PAIRS, _CONTEXTS, _WORDS, _STEMS = [0, 1, 2, 3]
-_SHIFTS = [0, _WORD_BITS, 0, _HASH_BITS]
-_MASKS = [-1, -1, 2**_WORD_BITS - 1, 2**_STEM_BITS - 1]
 
 # From the chances of some words, a row per class, to one value per word.
 WordMeasure = Callable[[np.ndarray], np.ndarray]
@@ -54,26 +55,29 @@ def count_levels(examples: DataFrame, classes: Mapping[str, Column]) -> DataFram
     """
 
     def list_pairs(texts: list[bytes]) -> tuple[pa.Array]:
-        words, pairs = _word_pairs(texts)
-        return (as_lists(pairs, words.counts),)
+        words, keys = _word_keys(texts)
+        is_repeat = pd.Index(chain_hashes(words.owner.view(np.uint64), keys[_PAIRS].view(np.uint64))).duplicated()
+        return (_list_pairs(words, keys, ~is_repeat),)
 
-    held = F.array_distinct(map_texts(lambda: list_pairs, "pairs array<bigint>")["pairs"])
+    held = map_texts(lambda: list_pairs, f"pairs array<{_PAIR_TYPE}>")["pairs"]
     in_class = (test.cast("int").alias(name) for name, test in classes.items())
     kept = {f"kept_{name}": F.greatest(F.col(f"seen_{name}") - _PAIR_DISCOUNT, F.lit(0)) for name in classes}
     spark = examples.sparkSession
     fewest_tasks = int(spark.conf.get("spark.sql.shuffle.partitions")) // _PARTITIONS_PER_TASK + 1
     pairs = (
-        examples.select(F.explode(held).alias("key"), *in_class)
-        .groupBy("key")
+        examples.select(F.inline(held), *in_class)
+        .groupBy(*_PAIR)
         .agg(*(F.sum(name).alias(f"seen_{name}") for name in classes))
         .coalesce(max(fewest_tasks, spark.sparkContext.defaultParallelism))
         .withColumns(kept)
         .withColumn("level", F.explode(F.lit([_PAIRS, _CONTEXTS, _WORDS])))
         .where((F.col("level") != _PAIRS) | (sum(map(F.col, kept)) > 0))
+        .withColumn("key", _key_at_level())
     )
     upper = materialize(_sum_by_level(pairs, classes))
     words = upper.where(F.col("level") == _WORDS)
-    return upper.union(materialize(_sum_by_level(words.withColumn("level", F.lit(_STEMS)), classes)))
+    stems = words.withColumns({"level": F.lit(_STEMS), "key": F.col("key").bitwiseAND(_STEM_MASK)})
+    return upper.union(materialize(_sum_by_level(stems, classes)))
 
 
 class KneserNey:
@@ -111,9 +115,9 @@ class KneserNey:
             return pack(docs, scan)
         with scratch_scope() as keep:
             scanned = materialize(docs.select(*row_key(), scan))
-            uses = scanned.select(*ROW_KEY, F.explode("unsettled").alias("pair"))
-            values = materialize(self._measure_pairs(materialize(uses.select("pair").distinct()), measures))
-            parts = scanned.unionByName(look_up(uses, values, ["pair"], ROW_KEY), allowMissingColumns=True)
+            uses = scanned.select(*ROW_KEY, F.inline("unsettled"))
+            values = materialize(self._measure_pairs(materialize(uses.select(*_PAIR).distinct()), measures))
+            parts = scanned.unionByName(look_up(uses, values, _PAIR, ROW_KEY), allowMissingColumns=True)
             # Repeated rows share a key, and each brings the same parts.
             per_row = ((F.sum(name) / F.count("n_words")).alias(name) for name in measures)
             sums = keep(parts.groupBy(*ROW_KEY).agg(F.max("n_words").alias("n_words"), *per_row))
@@ -133,21 +137,21 @@ class KneserNey:
             tables = [(pd.Index(keys), counts) for keys, counts in frequent]
 
             def scan(texts: list[bytes]) -> list:
-                words, pairs = _word_pairs(texts)
-                found, unsettled = [], np.zeros(len(pairs), bool)
+                words, by_level = _word_keys(texts)
+                found, unsettled = [], np.zeros(len(words.ids), bool)
                 for level, (listed, counts) in enumerate(tables):
-                    keys = pairs >> _SHIFTS[level] & _MASKS[level]
+                    keys = by_level[level]
                     places = listed.get_indexer(keys)
                     found.append(counts.take(places, axis=0))
                     if sieve is not None:
                         unsettled[places < 0] |= may_hold(sieve, _entry_hashes(level, keys[places < 0]))
                 chances = _chances(found, totals)
                 sums = (words.total(np.where(unsettled, 0, measure(chances))) for measure in measures.values())
-                return [words.counts, *sums, as_lists(pairs[unsettled], words.total(owner=words.owner[unsettled]))]
+                return [words.counts, *sums, _list_pairs(words, by_level, unsettled)]
 
             return scan
 
-        return map_texts(prepare, f"n_words bigint, {_fields(measures)}, unsettled array<bigint>")
+        return map_texts(prepare, f"n_words bigint, {_fields(measures)}, unsettled array<{_PAIR_TYPE}>")
 
     def _measure_pairs(self, pairs: DataFrame, measures: Mapping[str, WordMeasure]) -> DataFrame:
         """The `measures` of each distinct `pair`, from its counts in the table."""
@@ -155,30 +159,37 @@ class KneserNey:
 
         def measure_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                pair, *counts = batch.columns
+                context, word, *counts = batch.columns
                 chances = _chances(np.hsplit(np.column_stack(counts), starts), totals)
-                yield pa.record_batch({"pair": pair} | {name: measure(chances) for name, measure in measures.items()})
+                values = {name: measure(chances) for name, measure in measures.items()}
+                yield pa.record_batch({"context": context, "word": word} | values)
 
-        wanted = pairs.withColumn("level", F.explode(F.lit(_LEVELS))).withColumn("key", _key_at_level("pair"))
-        found = look_up(wanted, self.entries, ["level", "key"], ["pair"], "left")
+        wanted = pairs.withColumn("level", F.explode(F.lit(_LEVELS))).withColumn("key", _key_at_level())
+        found = look_up(wanted, self.entries, ["level", "key"], _PAIR, "left")
         at_level = (F.when(F.col("level") == level, F.col(name)) for level in _LEVELS for name in self.columns[level])
-        side_by_side = found.groupBy("pair").agg(*(F.zeroifnull(F.max(count)) for count in at_level))
-        return side_by_side.mapInArrow(measure_all, f"pair bigint, {_fields(measures)}")
+        side_by_side = found.groupBy(*_PAIR).agg(*(F.zeroifnull(F.max(count)) for count in at_level))
+        return side_by_side.mapInArrow(measure_all, f"context bigint, word bigint, {_fields(measures)}")
 
 
-def _word_pairs(texts: list[bytes]) -> tuple[Words, np.ndarray]:
-    """The pair that ends in each word. The first word of a text has context zero."""
+def _word_keys(texts: list[bytes]) -> tuple[Words, list[np.ndarray]]:
+    """Per level, the key of the pair that ends in each word. The first word of a text has context zero."""
     words = Words([text.translate(LETTERS_AND_DIGITS).decode(errors="replace").encode() for text in texts])
     stems = pc.utf8_slice_codeunits(words.vocabulary.view(pa.large_string()), 0, _STEM_CHARS)
-    hashes = words.vocabulary_hashes >> (64 - _HASH_BITS)
-    codes = hash_each(stems.view(pa.large_binary())) >> (64 - _STEM_BITS) << _HASH_BITS | hashes
-    contexts = np.where(words.position == 0, 0, np.roll(hashes[words.ids], 1))
-    return words, (contexts << _WORD_BITS | codes[words.ids]).view(np.int64)
+    hashes = words.vocabulary_hashes
+    word = (hashes << _STEM_BITS | hash_each(stems.view(pa.large_binary())) >> (64 - _STEM_BITS))[words.ids]
+    # Mixed, so that a context and a word do not cancel out in the key of their pair.
+    context = np.where(words.position == 0, 0, np.roll(chain_hashes(hashes, np.uint64(1))[words.ids], 1))
+    return words, [keys.view(np.int64) for keys in (context ^ word, context, word, word & _STEM_MASK)]
 
 
-def _key_at_level(pair: str) -> Column:
-    shift, mask = (F.lit(by_level)[F.col("level")] for by_level in (_SHIFTS, _MASKS))
-    return F.call_function("shiftright", F.col(pair), shift).bitwiseAND(mask)
+def _list_pairs(words: Words, keys: Sequence[np.ndarray], chosen: np.ndarray) -> pa.Array:
+    pairs = pa.StructArray.from_arrays([keys[_CONTEXTS][chosen], keys[_WORDS][chosen]], _PAIR)
+    return as_lists(pairs, words.total(owner=words.owner[chosen]))
+
+
+def _key_at_level() -> Column:
+    context, word = map(F.col, _PAIR)
+    return F.array(context.bitwiseXOR(word), context, word, word.bitwiseAND(_STEM_MASK))[F.col("level")]
 
 
 def _sum_by_level(rows: DataFrame, classes: Mapping[str, Column]) -> DataFrame:
@@ -188,7 +199,7 @@ def _sum_by_level(rows: DataFrame, classes: Mapping[str, Column]) -> DataFrame:
         seen = F.sum(F.when(is_backoff, F.least(f"seen_{name}", F.lit(1))).otherwise(F.col(f"seen_{name}")))
         kept = F.when(is_backoff, F.greatest(seen - _BACKOFF_DISCOUNT, F.lit(0))).otherwise(F.sum(f"kept_{name}"))
         sums += [seen.alias(f"seen_{name}"), kept.alias(f"kept_{name}")]
-    return rows.withColumn("key", _key_at_level("key")).groupBy("level", "key").agg(*sums)
+    return rows.groupBy("level", "key").agg(*sums)
 
 
 def _chances(counts: Sequence[np.ndarray], totals: pd.DataFrame) -> np.ndarray:

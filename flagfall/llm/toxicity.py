@@ -50,10 +50,11 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from `labels` (doc_id, label), where 1 is toxic, and the whole texts of all labelled documents.
 
-    Null labels are ignored. Equal texts count once, and a pair once per text. The counts grow with the labelled text
-    and none is pruned: `max_broadcast_bytes` go to the executors, and the rest are joined. Only the two numbers
-    that turn likelihoods into a score are fitted to a sample, of up to `max_per_label` documents of each label.
-    Without labels every score is 0.5.
+    Null labels are ignored. Equal texts count once, and a pair once per text. A pair needs three texts of a class for
+    a chance of its own; rarer ones count through the backoff. The counts grow with the labelled text without a limit:
+    `max_broadcast_bytes` go to the executors, and the rest are joined. Only the two numbers that turn likelihoods
+    into a score are fitted to a sample, of up to `max_per_label` documents of each label. Without labels every score
+    is 0.5.
     """
     held_back = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_PARTS)) == 0
     classes = {name: F.col("label") == label for label, name in enumerate(_CLASSES)}

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from flagfall.llm.kneser_ney import count_levels
 from flagfall.llm.toxicity import fit_toxicity
 from flagfall.llm.training import sample_labels
 from tests.builders import frame, rows_of
@@ -90,6 +91,12 @@ def test_likelihoods_are_those_of_kneser_ney_worked_by_hand(spark):
     assert [row.ordinary_log_likelihood, row.toxic_log_likelihood] == pytest.approx(expected, rel=1e-4)
 
 
+def test_unrelated_pairs_contexts_words_and_stems_share_no_counts(spark):
+    words = [f"{n:04x}" for n in range(10_000)]
+    counts = count_levels(documents(spark, enumerate([" ".join(words)] * 3)), {"all": F.lit(True)})
+    assert rows_of(counts.groupBy("level").count()) == [(level, len(words)) for level in range(4)]
+
+
 def test_counts_beyond_the_broadcast_are_joined_and_give_the_same_scores(spark, corpus, model, nothing_is_small):
     joined = fit_toxicity(*corpus, max_broadcast_bytes=2400)
     frequent, _ = joined.models.broadcast.value

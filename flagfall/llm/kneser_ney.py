@@ -5,11 +5,16 @@ follows, to the number of different words that start like it, to counts that all
 what the discounts took away, so a rare expression is about as likely in one model as in another, whichever class it
 happened to be seen in.
 
-The most frequent counts are broadcast, and settle most words where the text lies. A word that needs a rarer one is
-joined with the table. No count is left out either way.
+The most frequent counts are broadcast, and settle most words where the text lies. For the other words, each block of
+texts fetches the rarer counts that it needs from the table. No count is left out either way.
+
+Hashed pairs take several times the room of their text. Counting and fetching therefore go in passes, each of which
+frees its disk before the next. The number of passes has a fixed bound, so the work grows like the input.
 """
 
+import secrets
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -21,8 +26,8 @@ from pyspark.sql import functions as F
 from flagfall.llm.rows import ROW_KEY, join_results, pack, row_key
 from flagfall.llm.sieve import PLACE_FIELDS, fill_sieve, may_hold, sieve_places
 from flagfall.llm.words import LETTERS_AND_DIGITS, TextFunction, Words, as_lists, chain_hashes, hash_each, map_texts
-from flagfall.operators.joins import look_up
-from flagfall.sources.workspace import materialize, scratch_scope
+from flagfall.operators import joins
+from flagfall.sources.workspace import discard, freeing_shuffles, materialize, scratch_scope
 
 # A pair seen in at most this many texts of a class counts only through the backoff. With a discount below 1, harmless
 # pairs that happen to occur in one toxic text look toxic, and fewer toxic texts stand out.
@@ -35,6 +40,13 @@ _TIERS_PER_DOUBLING = 8
 # Every partition of pairs holds much of the vocabulary, so a task sums up to this many before it shuffles the words.
 _PARTITIONS_PER_TASK = 32
 
+_COUNTING_PASSES = 3
+# Documents are dealt into parts. A pass takes as many as leave about this share of all words, or this number if that
+# is more, to be settled from the table.
+_DOCUMENT_PARTS = 32
+_SHARE_PER_PASS = 0.03
+_WORDS_PER_PASS = 1_000_000
+
 # A pair is two 64-bit hashes: of the word before (the context), and of the word, whose low half is that of its stem.
 _PAIR = ("context", "word")
 _PAIR_TYPE = "struct<context: bigint, word: bigint>"
@@ -53,31 +65,14 @@ def count_levels(examples: DataFrame, classes: Mapping[str, Column]) -> DataFram
     pairs, or of a stem's words. `kept_<class>` is what the discount leaves of it. A pair of which it leaves nothing
     counts for its context and its word, and needs no row of its own.
     """
-
-    def list_pairs(texts: list[bytes]) -> tuple[pa.Array]:
-        words, keys = _word_keys(texts)
-        is_repeat = pd.Index(chain_hashes(words.owner.view(np.uint64), keys[_PAIRS].view(np.uint64))).duplicated()
-        return (_list_pairs(words, keys, ~is_repeat),)
-
-    held = map_texts(lambda: list_pairs, f"pairs array<{_PAIR_TYPE}>")["pairs"]
-    in_class = (test.cast("int").alias(name) for name, test in classes.items())
-    kept = {f"kept_{name}": F.greatest(F.col(f"seen_{name}") - _PAIR_DISCOUNT, F.lit(0)) for name in classes}
-    spark = examples.sparkSession
-    fewest_tasks = int(spark.conf.get("spark.sql.shuffle.partitions")) // _PARTITIONS_PER_TASK + 1
-    pairs = (
-        examples.select(F.inline(held), *in_class)
-        .groupBy(*_PAIR)
-        .agg(*(F.sum(name).alias(f"seen_{name}") for name in classes))
-        .coalesce(max(fewest_tasks, spark.sparkContext.defaultParallelism))
-        .withColumns(kept)
-        .withColumn("level", F.explode(F.lit([_PAIRS, _CONTEXTS, _WORDS])))
-        .where((F.col("level") != _PAIRS) | (sum(map(F.col, kept)) > 0))
-        .withColumn("key", _key_at_level())
-    )
-    upper = materialize(_sum_by_level(pairs, classes))
-    words = upper.where(F.col("level") == _WORDS)
-    stems = words.withColumns({"level": F.lit(_STEMS), "key": F.col("key").bitwiseAND(_STEM_MASK)})
-    return upper.union(materialize(_sum_by_level(stems, classes)))
+    in_class = (test.cast("int").alias(f"in_{name}") for name, test in classes.items())
+    with scratch_scope() as keep, freeing_shuffles(examples.sparkSession):
+        texts = materialize(examples.select("text", *in_class))
+        passes = 1 if joins.is_small(texts) else _COUNTING_PASSES
+        upper = reduce(DataFrame.union, [keep(_count_part(texts, classes, part, passes)) for part in range(passes)])
+        words, is_context = upper.where(F.col("level") == _WORDS), F.col("level") == _CONTEXTS
+        stems = words.withColumns({"level": F.lit(_STEMS), "key": F.col("key").bitwiseAND(_STEM_MASK)})
+        return upper.where(~is_context).union(keep(_sum_by_level(upper.where(is_context).union(stems), classes)))
 
 
 class KneserNey:
@@ -105,7 +100,8 @@ class KneserNey:
         self.has_rare_entries = last_rare_tier >= 0
         is_rare = F.col("tier") <= last_rare_tier
         frequent = [self._collect(self.entries.where(~is_rare), level) for level in _LEVELS]
-        sieve = _sieve_of(self.entries.where(is_rare)) if self.has_rare_entries else None
+        self.rare_entries = self.entries.where(is_rare).drop("tier")
+        sieve = _sieve_of(self.rare_entries) if self.has_rare_entries else None
         self.broadcast = counts.sparkSession.sparkContext.broadcast((frequent, sieve))
 
     def sum_words(self, docs: DataFrame, **measures: WordMeasure) -> DataFrame:
@@ -113,62 +109,119 @@ class KneserNey:
         scan = F.inline(F.array(self._scan(measures)))
         if not self.has_rare_entries:
             return pack(docs, scan)
-        with scratch_scope() as keep:
-            scanned = materialize(docs.select(*row_key(), scan))
-            uses = scanned.select(*ROW_KEY, F.inline("unsettled"))
-            values = materialize(self._measure_pairs(materialize(uses.select(*_PAIR).distinct()), measures))
-            parts = scanned.unionByName(look_up(uses, values, _PAIR, ROW_KEY), allowMissingColumns=True)
-            # Repeated rows share a key, and each brings the same parts.
-            per_row = ((F.sum(name) / F.count("n_words")).alias(name) for name in measures)
-            sums = keep(parts.groupBy(*ROW_KEY).agg(F.max("n_words").alias("n_words"), *per_row))
-        return join_results(docs, sums)
-
-    def _collect(self, entries: DataFrame, level: int) -> tuple[np.ndarray, np.ndarray]:
-        """The keys of a level and their counts, with a last row of zeros for all other keys."""
+        part = F.pmod(F.xxhash64("doc_id", "text"), F.lit(_DOCUMENT_PARTS))
+        with scratch_scope() as keep, freeing_shuffles(docs.sparkSession):
+            sums, first, width = [], 0, 1
+            while first < _DOCUMENT_PARTS:
+                scanned = materialize(docs.where(part.between(first, first + width - 1)).select(*row_key(), scan))
+                sums.append(materialize(self._settle(scanned, measures)))
+                first, width = first + width, _parts_per_pass(scanned, width)
+                discard(scanned)
+            # Repeated rows share a key, and have the same sums.
+            per_key = keep(reduce(DataFrame.union, sums).dropDuplicates(list(ROW_KEY)))
+        return join_results(docs, per_key)
+
+    def _collect(self, entries: DataFrame, level: int) -> tuple[pd.Index, np.ndarray]:
+        """The keys of a level and their counts, with a last row of zeros for all other keys.
+
+        A worker hashes the index on first use, and keeps it with the broadcast from task to task.
+        """
         keys, *counts = entries.where(F.col("level") == level).select("key", *self.columns[level]).toArrow().columns
-        return keys.to_numpy(), np.pad(np.column_stack(counts), [(0, 1), (0, 0)])
+        return pd.Index(keys.to_numpy()), np.pad(np.column_stack(counts), [(0, 1), (0, 0)])
 
     def _scan(self, measures: Mapping[str, WordMeasure]) -> Column:
-        """A text's `n_words`, the sums over the words that the broadcast settles, and the `unsettled` pairs."""
+        """A text's `n_words`, the sums over the words that the broadcast settles, and the `unsettled` pairs.
+
+        Texts that are scanned together form a `block`, and between them list each key that is `wanted` once. Blocks
+        differ from scan to scan, so store the result before using them.
+        """
         broadcast, totals = self.broadcast, self.totals
 
         def prepare() -> TextFunction:
             frequent, sieve = broadcast.value
-            tables = [(pd.Index(keys), counts) for keys, counts in frequent]
 
             def scan(texts: list[bytes]) -> list:
                 words, by_level = _word_keys(texts)
-                found, unsettled = [], np.zeros(len(words.ids), bool)
-                for level, (listed, counts) in enumerate(tables):
+                found, wanted, unsettled = [], [], np.zeros(len(words.ids), bool)
+                for level, (listed, counts) in enumerate(frequent):
                     keys = by_level[level]
                     places = listed.get_indexer(keys)
                     found.append(counts.take(places, axis=0))
-                    if sieve is not None:
-                        unsettled[places < 0] |= may_hold(sieve, _entry_hashes(level, keys[places < 0]))
+                    absent = np.flatnonzero(places < 0)
+                    rare = absent[:0] if sieve is None else absent[may_hold(sieve, _entry_hashes(level, keys[absent]))]
+                    unsettled[rare] = True
+                    wanted.append((words.owner[rare], keys[rare]))
                 chances = _chances(found, totals)
                 sums = (words.total(np.where(unsettled, 0, measure(chances))) for measure in measures.values())
-                return [words.counts, *sums, _list_pairs(words, by_level, unsettled)]
+                lists = _list_pairs(words, by_level, unsettled), _list_once(words, *map(np.concatenate, zip(*wanted)))
+                return [words.counts, *sums, *lists, np.full(len(texts), secrets.randbits(31))]
 
             return scan
 
-        return map_texts(prepare, f"n_words bigint, {_fields(measures)}, unsettled array<{_PAIR_TYPE}>")
+        lists = f"unsettled array<{_PAIR_TYPE}>, wanted array<bigint>"
+        return map_texts(prepare, f"n_words bigint, {_fields(measures)}, {lists}, block int")
+
+    def _settle(self, scanned: DataFrame, measures: Mapping[str, WordMeasure]) -> DataFrame:
+        """The stored rows of `_scan` with their sums completed, block by block, from the counts that were wanted."""
+        broadcast, totals, columns = self.broadcast, self.totals, self.columns
+
+        def settle(texts: pa.Table, fetched: pa.Table) -> pa.Table:
+            frequent, _ = broadcast.value
+            unsettled, found = texts["unsettled"].combine_chunks(), []
+            entries = {name: fetched[name].to_numpy() for name in fetched.column_names}
+            for level, keys in enumerate(_level_keys(*(half.to_numpy() for half in unsettled.flatten().flatten()))):
+                listed, listed_counts = frequent[level]
+                counts = listed_counts.take(listed.get_indexer(keys), axis=0)
+                rows = np.flatnonzero(entries["level"] == level)
+                places = pc.index_in(keys, pa.array(entries["key"][rows])).fill_null(-1).to_numpy()
+                rows = rows[places[places >= 0]]
+                counts[places >= 0] = np.column_stack([entries[name][rows] for name in columns[level]])
+                found.append(counts)
+            chances, owner = _chances(found, totals), unsettled.value_parent_indices().to_numpy()
+            sums = {
+                name: texts[name].to_numpy() + np.bincount(owner, measure(chances), len(texts))
+                for name, measure in measures.items()
+            }
+            return pa.table({name: texts[name] for name in (*ROW_KEY, "n_words")} | sums)
+
+        wanted = scanned.select("block", F.explode("wanted").alias("key"))
+        fetched = wanted.join(self.rare_entries, "key").withColumnRenamed("block", "for_block")
+        blocks = scanned.drop("wanted").groupBy("block").cogroup(fetched.groupBy("for_block"))
+        return blocks.applyInArrow(settle, scanned.select(*ROW_KEY, "n_words", *measures).schema)
+
+
+def _count_part(texts: DataFrame, classes: Mapping[str, Column], part: int, parts: int) -> DataFrame:
+    """The counts of the words whose stems fall into one part and of their pairs, and their share of each context's."""
 
-    def _measure_pairs(self, pairs: DataFrame, measures: Mapping[str, WordMeasure]) -> DataFrame:
-        """The `measures` of each distinct `pair`, from its counts in the table."""
-        totals, starts = self.totals, np.cumsum([len(names) for names in self.columns.values()])[:-1]
+    def list_pairs(texts: list[bytes]) -> tuple[pa.Array]:
+        words, keys = _word_keys(texts)
+        chosen = keys[_STEMS] % parts == part
+        uses = chain_hashes(words.owner[chosen].view(np.uint64), keys[_PAIRS][chosen].view(np.uint64))
+        chosen[np.flatnonzero(chosen)] = ~pd.Index(uses).duplicated()
+        return (_list_pairs(words, keys, chosen),)
+
+    held = map_texts(lambda: list_pairs, f"pairs array<{_PAIR_TYPE}>")["pairs"]
+    kept = {f"kept_{name}": F.greatest(F.col(f"seen_{name}") - _PAIR_DISCOUNT, F.lit(0)) for name in classes}
+    spark = texts.sparkSession
+    fewest_tasks = int(spark.conf.get("spark.sql.shuffle.partitions")) // _PARTITIONS_PER_TASK + 1
+    pairs = (
+        texts.select(F.inline(held), *(f"in_{name}" for name in classes))
+        .groupBy(*_PAIR)
+        .agg(*(F.sum(f"in_{name}").alias(f"seen_{name}") for name in classes))
+        .coalesce(max(fewest_tasks, spark.sparkContext.defaultParallelism))
+        .withColumns(kept)
+        .withColumn("level", F.explode(F.lit([_PAIRS, _CONTEXTS, _WORDS])))
+        .where((F.col("level") != _PAIRS) | (sum(map(F.col, kept)) > 0))
+        .withColumn("key", _key_at_level())
+    )
+    return _sum_by_level(pairs, classes)
 
-        def measure_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                context, word, *counts = batch.columns
-                chances = _chances(np.hsplit(np.column_stack(counts), starts), totals)
-                values = {name: measure(chances) for name, measure in measures.items()}
-                yield pa.record_batch({"context": context, "word": word} | values)
 
-        wanted = pairs.withColumn("level", F.explode(F.lit(_LEVELS))).withColumn("key", _key_at_level())
-        found = look_up(wanted, self.entries, ["level", "key"], _PAIR, "left")
-        at_level = (F.when(F.col("level") == level, F.col(name)) for level in _LEVELS for name in self.columns[level])
-        side_by_side = found.groupBy(*_PAIR).agg(*(F.zeroifnull(F.max(count)) for count in at_level))
-        return side_by_side.mapInArrow(measure_all, f"context bigint, word bigint, {_fields(measures)}")
+def _parts_per_pass(scanned: DataFrame, parts: int) -> int:
+    """How many parts of the documents the next pass may take, going by the `parts` that were just scanned."""
+    words, unsettled = scanned.select(F.zeroifnull(F.sum("n_words")), F.sum(F.size("unsettled"))).first()
+    allowed = max(_WORDS_PER_PASS, _SHARE_PER_PASS * words * _DOCUMENT_PARTS / parts)
+    return max(1, round(allowed * parts / (unsettled or 1)))
 
 
 def _word_keys(texts: list[bytes]) -> tuple[Words, list[np.ndarray]]:
@@ -179,7 +232,11 @@ def _word_keys(texts: list[bytes]) -> tuple[Words, list[np.ndarray]]:
     word = (hashes << _STEM_BITS | hash_each(stems.view(pa.large_binary())) >> (64 - _STEM_BITS))[words.ids]
     # Mixed, so that a context and a word do not cancel out in the key of their pair.
     context = np.where(words.position == 0, 0, np.roll(chain_hashes(hashes, np.uint64(1))[words.ids], 1))
-    return words, [keys.view(np.int64) for keys in (context ^ word, context, word, word & _STEM_MASK)]
+    return words, _level_keys(context.view(np.int64), word.view(np.int64))
+
+
+def _level_keys(context: np.ndarray, word: np.ndarray) -> list[np.ndarray]:
+    return [context ^ word, context, word, word & _STEM_MASK]
 
 
 def _list_pairs(words: Words, keys: Sequence[np.ndarray], chosen: np.ndarray) -> pa.Array:
@@ -187,6 +244,13 @@ def _list_pairs(words: Words, keys: Sequence[np.ndarray], chosen: np.ndarray) ->
     return as_lists(pairs, words.total(owner=words.owner[chosen]))
 
 
+def _list_once(words: Words, owner: np.ndarray, keys: np.ndarray) -> pa.Array:
+    """A list per text, such that each of the `keys` is in that of just one of its owners."""
+    first = np.flatnonzero(~pd.Index(keys).duplicated())
+    first = first[np.argsort(owner[first], kind="stable")]
+    return as_lists(keys[first], words.total(owner=owner[first]))
+
+
 def _key_at_level() -> Column:
     context, word = map(F.col, _PAIR)
     return F.array(context.bitwiseXOR(word), context, word, word.bitwiseAND(_STEM_MASK))[F.col("level")]

@@ -1,8 +1,8 @@
 """A Spark session for command-line runs, and what the library needs of any session that it is given."""
 
 import tempfile
-from collections.abc import Mapping
-from contextlib import suppress
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager, suppress
 from functools import cache
 from pathlib import Path
 
@@ -32,6 +32,20 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return _folder_for_local_sessions()
 
 
+@contextmanager
+def held_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a setting of the session for the length of the block."""
+    usual = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if usual is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, usual)
+
+
 def reader_with_task_per_split(spark: SparkSession) -> DataFrameReader:
     """A reader that never packs several small files into one task, and otherwise has all the session's settings.
 

@@ -2,13 +2,13 @@
 
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flagfall.session import checkpoint_dir
+from flagfall.session import checkpoint_dir, held_setting
 from flagfall.sources.files import Location, TemporaryFolder
 
 _made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_scope")
@@ -53,6 +53,11 @@ def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
             folder.remove()
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside the block, Spark frees a query's shuffle files when it ends, not at some later garbage collection."""
+    return held_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+
 def materialize(df: DataFrame, *partition_by: str) -> DataFrame:
     """Compute `df` once, store it in the shared folder and return the stored table.
 

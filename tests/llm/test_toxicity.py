@@ -1,13 +1,16 @@
 import random
 import re
+import time
 from collections import Counter
 from itertools import pairwise
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from flagfall.llm.kneser_ney import count_levels
+from flagfall.llm import kneser_ney
+from flagfall.llm.kneser_ney import KneserNey, count_levels
 from flagfall.llm.toxicity import fit_toxicity
 from flagfall.llm.training import sample_labels
 from tests.builders import frame, rows_of
@@ -114,6 +117,42 @@ def test_counts_beyond_the_broadcast_are_joined_and_give_the_same_scores(spark,
     assert found[0, 0] < 0.3 and found[1, 0] > 0.7
 
 
+def test_counting_in_passes_gives_the_same_counts_and_leaves_no_shuffle_files(spark, corpus, request):
+    def shuffle_files() -> set[Path]:
+        folders = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    classes = {"all": F.lit(True), "even": F.expr("doc_id % 2 <=> 0")}
+    at_once = rows_of(count_levels(corpus[0], classes))
+    request.getfixturevalue("nothing_is_small")
+    earlier = shuffle_files()
+    in_passes, deadline = count_levels(corpus[0], classes), time.monotonic() + 5
+    while shuffle_files() - earlier and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - earlier
+    assert rows_of(in_passes) == at_once
+
+
+def test_unsettled_words_are_stored_a_part_at_a_time(spark, corpus, monkeypatch):
+    def store(rows, materialize=kneser_ney.materialize):
+        table = materialize(rows)
+        if "unsettled" in table.columns:
+            stored.append(table.select(F.explode("unsettled")).count())
+        return table
+
+    def sums(max_broadcast_bytes: int) -> np.ndarray:
+        summed = KneserNey(counts, ["all"], max_broadcast_bytes).sum_words(docs, total=lambda chances: chances[0])
+        return np.array(rows_of(summed.select("row.doc_id", "n_words", "total")))
+
+    docs, stored = corpus[0].where("doc_id < 400"), []
+    counts = count_levels(docs, {"all": F.lit(True)})
+    expected = sums(10**9)
+    monkeypatch.setattr(kneser_ney, "materialize", store)
+    monkeypatch.setattr(kneser_ney, "_WORDS_PER_PASS", expected[:, 1].sum() / 3)
+    assert sums(0) == pytest.approx(expected, rel=1e-9)
+    assert sum(stored) == expected[:, 1].sum() and max(stored) < 0.7 * sum(stored)
+
+
 def test_the_sample_of_labels_is_bounded_and_weighted_back(spark):
     labels = spark.range(1000).select(F.col("id").alias("doc_id"), (F.col("id") < 20).alias("label"))
     assert rows_of(sample_labels(labels, 49).groupBy("label", "weight").count()) == [(0, 20, 49), (1, 1, 20)]

@@ -15,16 +15,19 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.fleets import TRIP_COLUMNS
+from flagfall.fleets import ROUTE, TRIP_COLUMNS
 from flagfall.functions.numbers import is_finite
 from flagfall.functions.rules import rejection_reason
 from flagfall.functions.times import wall_seconds
 from flagfall.operators.cleaning import normalize_fleet
 from flagfall.operators.duplicates import near_duplicate_members
-from flagfall.operators.joins import broadcast_if_small, join_null_safe, look_up
+from flagfall.operators.joins import broadcast_if_small, certain_misses, join_null_safe, look_up, possible_matches
 from flagfall.operators.reversals import MATCH_COLUMNS
+from flagfall.sources.files import write_split
 from flagfall.sources.workspace import materialize, scratch_scope
 
+_TOLERANCES_PER_SLOT = 8
+
 
 @dataclass(frozen=True)
 class Settlement:
@@ -35,19 +38,22 @@ class Settlement:
 def settle_trips(*raw: DataFrame, folder: str, tolerance: int = 60) -> Settlement:
     """Write the whole rows of raw Parquet tables to `<folder>/settled=true` or `<folder>/settled=false`.
 
-    Outcomes are decided on one narrow row per distinct trip, and only those of the exceptions are joined back. One
-    write makes both tables, so they always add up to the source. `folder` must not exist yet.
+    Most rows have no copy, retry or reversal. One shuffled number per row shows that, and they are written from where
+    they lie. For the rest, outcomes are decided on one narrow row per distinct trip and joined back. One write makes
+    both tables, so they always add up to the source. `folder` must not exist yet.
     """
     records = normalize_fleet(*(table.withColumn("_arrival", _order_of_arrival()) for table in raw))
     reason = rejection_reason()
     is_reversal = (reason == "bad_fare") & is_finite("fare_amount")
     records = records.withColumn("outcome", F.when(is_reversal, "reversal").when(reason.isNotNull(), "invalid"))
     with scratch_scope():
-        judged = look_up(records, _exceptions(records, tolerance), TRIP_COLUMNS, ["_arrival"], "left")
+        related, alone = _split_by_company(records, tolerance)
+        judged = look_up(related, _exceptions(related, tolerance), TRIP_COLUMNS, ["_arrival"], "left")
+        judged = judged.unionByName(alone, allowMissingColumns=True)
         outcome = F.expr("coalesce(outcome, if(_arrival > _first, 'repeat', _verdict), 'settled')")
         rows = judged.withColumns({"outcome": outcome, "settled": outcome == "settled"})
         rows = rows.drop("_arrival", "_first", "_verdict")
-        rows.write.partitionBy("settled").parquet(folder)
+        write_split(rows, folder, "settled")
     stored = records.sparkSession.read.schema(rows.schema).parquet(folder)
     return Settlement(stored.where("settled").drop("settled"), stored.where("NOT settled").drop("settled"))
 
@@ -58,6 +64,28 @@ def _order_of_arrival() -> Column:
     return F.zeroifnull(wall_seconds("delivered_at")).cast("decimal(13)") * F.expr(f"{2**64}BD") + place
 
 
+def _split_by_company(records: DataFrame, tolerance: int) -> tuple[DataFrame, DataFrame]:
+    """A stored table of the records whose outcome may depend on another record, and all others.
+
+    Copies, retries and reversals share fleet, route, distance and the size of the fare, and start at most `tolerance`
+    seconds apart. A slot stands for such a ride in a stretch of time. Records near the end of a stretch are counted
+    in the next slot too, so any two that belong together meet in one.
+    """
+    pickup, length = wall_seconds("pickup_ts"), _TOLERANCES_PER_SLOT * (tolerance + 1)
+    ride = F.shiftright(F.xxhash64("taxi_type", *ROUTE, "trip_distance", F.abs("fare_amount")), 1)
+    slotted = records.withColumn("_slot", ride + F.floor(pickup / length))
+    is_near_end = F.pmod(pickup, F.lit(length)) + tolerance >= length
+    crowded = materialize(
+        slotted.select("_slot", F.explode(F.sequence(F.lit(0), is_near_end.cast("int"))).alias("step"))
+        .groupBy(F.expr("_slot + step AS slot"))
+        .agg(F.count("*").alias("records"), F.max("step").alias("step"))
+        .where("records > 1")
+        .selectExpr("explode(sequence(slot - step, slot)) AS _slot")
+    )
+    related, alone = (side(slotted, crowded, ["_slot"]).drop("_slot") for side in (possible_matches, certain_misses))
+    return materialize(related), alone
+
+
 def _exceptions(records: DataFrame, tolerance: int) -> DataFrame:
     """The distinct trips that have copies or are not settled, with their `_first` arrival and their `_verdict`."""
     distinct = materialize(

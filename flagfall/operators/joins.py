@@ -55,9 +55,18 @@ def possible_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str]) ->
 
     What is broadcast is a Bloom filter of at most 2^20 blocks. Ten million keys let about 7% of other rows through.
     """
+    return _join_bloom_filter(rows, others, keys, "semi")
+
+
+def certain_misses(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Exactly those `rows` that `possible_matches` leaves out."""
+    return _join_bloom_filter(rows, others, keys, "anti")
+
+
+def _join_bloom_filter(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     key = f"xxhash64({', '.join(map(quoted, keys))})"
     block = F.expr(f"shiftrightunsigned({key}, {64 - _FILTER_BLOCK_BITS})")
     bits = F.expr(f"shiftleft(1L, int({key} & 63)) | shiftleft(1L, int(shiftright({key}, 6) & 63))")
     blocks = others.groupBy(block.alias("_block")).agg(F.bit_or(bits).alias("_bits"))
     is_listed = (block == F.col("_block")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-    return rows.join(F.broadcast(blocks), is_listed, "semi")
+    return rows.join(F.broadcast(blocks), is_listed, how)

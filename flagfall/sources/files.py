@@ -7,6 +7,10 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flagfall.session import held_setting
+
+_MAX_OPEN_FILES = 8
+
 
 @dataclass(frozen=True)
 class Location:
@@ -88,6 +92,15 @@ class TemporaryFolder:
         self.location._file_system.cancelDeleteOnExit(self.location._path)
 
 
+def write_split(rows: DataFrame, folder: str, *by: str) -> None:
+    """Write a new Parquet table with a subfolder for each of the few values of the columns `by`.
+
+    Each task keeps a file open per subfolder. Left to itself, Spark would first hold and sort all the task's rows.
+    """
+    with held_setting(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", str(_MAX_OPEN_FILES)):
+        rows.write.partitionBy(*by).parquet(folder)
+
+
 def write_once(rows: DataFrame, target: Location) -> None:
     """Make `target` a Parquet folder of `rows` that appears whole, unless an earlier attempt already has."""
     if not target.exists():

@@ -1,12 +1,14 @@
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from flagfall.jobs.settlement import settle_trips
 from flagfall.plans import storage
 from flagfall.plans.inputs import WITH_TRIPS
 from flagfall.sources.workspace import materialize
 from tests.builders import NOON, after, raw_row, raw_table, rows_of
+from tests.costs import measured
 from tests.sql_oracle import connect
 
 
@@ -63,3 +65,18 @@ def test_whole_rows_are_kept_and_a_reversed_retry_cancels_its_trip(spark, tmp_pa
     tables = settle_trips(raw, folder=f"{tmp_path}/tables")
     assert rows_of(tables.settled, "outcome", "store_and_fwd_flag") == [("settled", "settled")]
     assert rows_of(tables.others, "outcome", "store_and_fwd_flag") == [(name, name) for name in sorted(rows)[:-1]]
+
+
+def test_unrelated_trips_are_not_shuffled_and_retries_are_found_at_any_second(spark, tmp_path, nothing_is_small):
+    def time(seconds: int):
+        start = f"if(id < 50000, id * 1001, (id - 50000) * 1001 + 60) + {seconds}"
+        return F.expr(f"string(TIMESTAMP_NTZ '2023-01-01' + INTERVAL 1 SECOND * ({start}))")
+
+    rows = spark.range(50_500, numPartitions=2).crossJoin(F.broadcast(raw_table(spark, [raw_row()])))
+    texts = {"tpep_pickup_datetime": time(0), "tpep_dropoff_datetime": time(600), "source_file": F.sha2(time(0), 512)}
+    raw = materialize(rows.withColumns(texts).drop("id"))
+    with measured(spark, tmp_path / "log") as costs:
+        tables = settle_trips(raw, folder=f"{tmp_path}/tables")
+    outcomes = tables.settled.union(tables.others).groupBy("outcome").count()
+    assert rows_of(outcomes) == [("retry", 500), ("settled", 50_000)]
+    assert 0 < costs.shuffled_bytes < 40 * 50_500

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions.rules import rejection_reason
+from flagfall.sources.files import write_split
 
 _TIME_TEXTS = ("pickup_text", "dropoff_text")
 
@@ -29,7 +30,7 @@ def split_records(records: DataFrame, folder: str) -> Split:
             "verdict": F.when(is_rejected, "quarantined").otherwise("accepted"),
         }
     )
-    sorted_out.write.partitionBy("verdict").parquet(folder)
+    write_split(sorted_out, folder, "verdict")
     stored = records.sparkSession.read.schema(sorted_out.schema).parquet(folder)
     return Split(
         accepted=stored.where("verdict = 'accepted'").drop("verdict", "reason", *_TIME_TEXTS),

@@ -1,7 +1,8 @@
 """What all streaming jobs have in common: a folder with a checkpoint, and a sink that takes each batch once."""
 
+import math
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,6 +61,8 @@ class StreamJob(ABC):
 class BatchwiseJob(StreamJob):
     """A job that stores each batch itself. Scratch tables last for one batch."""
 
+    rows_per_task = 250_000
+
     @abstractmethod
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         """Store one batch of the output of `transform`."""
@@ -67,6 +70,15 @@ class BatchwiseJob(StreamJob):
     def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
         return writer.foreachBatch(self._on_batch)
 
+    def in_shares(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Deal a batch by `keys` into tasks of about `rows_per_task`, for a grouping in which most rows stand alone.
+
+        Spark would otherwise start grouping where it reads, and each task would hold all the rows of its files.
+        A grouping by these keys needs no further shuffle.
+        """
+        tasks = math.ceil(rows.count() / self.rows_per_task)
+        return rows.repartition(max(tasks, self.spark.sparkContext.defaultParallelism), *keys) if tasks > 1 else rows
+
     def _on_batch(self, rows: DataFrame, batch: int) -> None:
         with scratch_scope():
             self.write_batch(rows, batch)

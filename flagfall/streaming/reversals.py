@@ -37,7 +37,7 @@ class FareReversals(BatchwiseJob):
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         number = F.lit(batch).cast("bigint")
-        entries = materialize(count_deliveries(rows).withColumn("batch", number))
+        entries = materialize(count_deliveries(self.in_shares(rows, rows.columns)).withColumn("batch", number))
         charges = entries.where("NOT is_reversal").drop("is_reversal")
         reversals = materialize(entries.where("is_reversal").drop("is_reversal"))
 

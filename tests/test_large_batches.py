@@ -2,12 +2,14 @@
 
 import pytest
 
+from flagfall.streaming.reversals import FareReversals
 from flagfall.streaming.trips import DistinctTrips
 from tests.costs import measured
 
 ROWS = 160_000
 JOBS = [
     (DistinctTrips, 150_000),
+    (FareReversals, 10_000),
 ]
 
 

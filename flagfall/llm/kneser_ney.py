@@ -25,7 +25,16 @@ from pyspark.sql import functions as F
 
 from flagfall.llm.rows import ROW_KEY, join_results, pack, row_key
 from flagfall.llm.sieve import PLACE_FIELDS, fill_sieve, may_hold, sieve_places
-from flagfall.llm.words import LETTERS_AND_DIGITS, TextFunction, Words, as_lists, chain_hashes, hash_each, map_texts
+from flagfall.llm.words import (
+    LETTERS_AND_DIGITS,
+    TextFunction,
+    Words,
+    as_lists,
+    chain_hashes,
+    hash_each,
+    map_texts,
+    small_batches,
+)
 from flagfall.operators import joins
 from flagfall.sources.workspace import discard, freeing_shuffles, materialize, scratch_scope
 
@@ -66,7 +75,7 @@ def count_levels(examples: DataFrame, classes: Mapping[str, Column]) -> DataFram
     counts for its context and its word, and needs no row of its own.
     """
     in_class = (test.cast("int").alias(f"in_{name}") for name, test in classes.items())
-    with scratch_scope() as keep, freeing_shuffles(examples.sparkSession):
+    with scratch_scope() as keep, freeing_shuffles(examples.sparkSession), small_batches(examples.sparkSession):
         texts = materialize(examples.select("text", *in_class))
         passes = 1 if joins.is_small(texts) else _COUNTING_PASSES
         upper = reduce(DataFrame.union, [keep(_count_part(texts, classes, part, passes)) for part in range(passes)])
@@ -110,7 +119,7 @@ class KneserNey:
         if not self.has_rare_entries:
             return pack(docs, scan)
         part = F.pmod(F.xxhash64("doc_id", "text"), F.lit(_DOCUMENT_PARTS))
-        with scratch_scope() as keep, freeing_shuffles(docs.sparkSession):
+        with scratch_scope() as keep, freeing_shuffles(docs.sparkSession), small_batches(docs.sparkSession):
             sums, first, width = [], 0, 1
             while first < _DOCUMENT_PARTS:
                 scanned = materialize(docs.where(part.between(first, first + width - 1)).select(*row_key(), scan))
@@ -121,13 +130,13 @@ class KneserNey:
             per_key = keep(reduce(DataFrame.union, sums).dropDuplicates(list(ROW_KEY)))
         return join_results(docs, per_key)
 
-    def _collect(self, entries: DataFrame, level: int) -> tuple[pd.Index, np.ndarray]:
-        """The keys of a level and their counts, with a last row of zeros for all other keys.
-
-        A worker hashes the index on first use, and keeps it with the broadcast from task to task.
-        """
+    def _collect(self, entries: DataFrame, level: int) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted keys of a level and their counts, with a last row of zeros for all other keys."""
         keys, *counts = entries.where(F.col("level") == level).select("key", *self.columns[level]).toArrow().columns
-        return pd.Index(keys.to_numpy()), np.pad(np.column_stack(counts), [(0, 1), (0, 0)])
+        order, rows = np.argsort(keys.to_numpy()), np.zeros((len(keys) + 1, len(counts)), np.float32)
+        for place, column in enumerate(counts):
+            rows[:-1, place] = column.to_numpy()[order]
+        return keys.to_numpy()[order], rows
 
     def _scan(self, measures: Mapping[str, WordMeasure]) -> Column:
         """A text's `n_words`, the sums over the words that the broadcast settles, and the `unsettled` pairs.
@@ -145,7 +154,7 @@ class KneserNey:
                 found, wanted, unsettled = [], [], np.zeros(len(words.ids), bool)
                 for level, (listed, counts) in enumerate(frequent):
                     keys = by_level[level]
-                    places = listed.get_indexer(keys)
+                    places = _find(listed, keys)
                     found.append(counts.take(places, axis=0))
                     absent = np.flatnonzero(places < 0)
                     rare = absent[:0] if sieve is None else absent[may_hold(sieve, _entry_hashes(level, keys[absent]))]
@@ -171,7 +180,7 @@ class KneserNey:
             entries = {name: fetched[name].to_numpy() for name in fetched.column_names}
             for level, keys in enumerate(_level_keys(*(half.to_numpy() for half in unsettled.flatten().flatten()))):
                 listed, listed_counts = frequent[level]
-                counts = listed_counts.take(listed.get_indexer(keys), axis=0)
+                counts = listed_counts.take(_find(listed, keys), axis=0)
                 rows = np.flatnonzero(entries["level"] == level)
                 places = pc.index_in(keys, pa.array(entries["key"][rows])).fill_null(-1).to_numpy()
                 rows = rows[places[places >= 0]]
@@ -239,6 +248,19 @@ def _level_keys(context: np.ndarray, word: np.ndarray) -> list[np.ndarray]:
     return [context ^ word, context, word, word & _STEM_MASK]
 
 
+def _find(listed: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The place of each of the `keys` among the sorted `listed` ones, or -1.
+
+    A hash table would cost every worker about twice the size of the counts. Searching for each distinct key once, in
+    rising order, needs no such table and mostly stays in the processor's cache.
+    """
+    if not len(listed):
+        return np.full(len(keys), -1)
+    ids, distinct = pd.factorize(keys, sort=True)
+    places = listed.searchsorted(distinct)
+    return np.where(listed.take(places, mode="clip") == distinct, places, -1)[ids]
+
+
 def _list_pairs(words: Words, keys: Sequence[np.ndarray], chosen: np.ndarray) -> pa.Array:
     pairs = pa.StructArray.from_arrays([keys[_CONTEXTS][chosen], keys[_WORDS][chosen]], _PAIR)
     return as_lists(pairs, words.total(owner=words.owner[chosen]))

@@ -20,6 +20,7 @@ from flagfall.llm.quality_rules import QualityRules
 from flagfall.llm.sharding import assign_shards, rendezvous_shard
 from flagfall.llm.simhash import near_duplicate_groups
 from flagfall.llm.toxicity import fit_toxicity
+from flagfall.llm.words import small_batches
 from flagfall.sources.tables import read_table_as_stored
 from flagfall.sources.workspace import materialize
 
@@ -140,7 +141,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity. The labels of a third of them are held out, to measure the model by."""
     docs, held_out = _documents(spark, data_dir), _is_in_fold(1, 3)
     model = fit_toxicity(docs, _training_labels(spark, data_dir, "toxic", held_out))
-    return _predictions(model.score(docs), held_out, TOXIC_SCORE)
+    with small_batches(spark):
+        return materialize(_predictions(model.score(docs), held_out, TOXIC_SCORE))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from flagfall.llm.kneser_ney import KneserNey, count_levels
 from flagfall.llm.rows import ROW_KEY, row_key, unpack
 from flagfall.llm.training import calibrate, sample_labels, usable_labels
+from flagfall.llm.words import small_batches
 from flagfall.operators.joins import broadcast_if_small, possible_matches
 from flagfall.sources.workspace import materialize, scratch_scope
 
@@ -38,7 +39,8 @@ class ToxicityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Add `score`, the chance that the whole text is toxic, and the two log-likelihoods per word behind it.
 
-        Only the text counts, so repeated rows score alike. A text without words gets the lowest score.
+        Only the text counts, so repeated rows score alike. A text without words gets the lowest score. Where
+        executors are short of memory, write the result inside `small_batches`.
         """
         score = 1 / (1 + F.exp(-self.intercept - self.slope * _evidence()))
         named = {f"{name}_log_likelihood": F.col(name) for name in _CLASSES}
@@ -60,7 +62,7 @@ def fit_toxicity(
     classes = {name: F.col("label") == label for label, name in enumerate(_CLASSES)}
     classes |= {name: (F.col("label") == label) & ~held_back for label, name in enumerate(_TRIAL_CLASSES)}
     counts = count_levels(_examples(docs, usable_labels(labels)), classes)
-    with scratch_scope():
+    with scratch_scope(), small_batches(docs.sparkSession):
         trial = KneserNey(counts, _TRIAL_CLASSES, max_broadcast_bytes)
         sample = _examples(docs.where(held_back), sample_labels(labels, max_per_label))
         tried = unpack(_log_likelihoods(trial, sample), evidence=_evidence())

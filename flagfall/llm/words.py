@@ -1,23 +1,26 @@
 """Working on the words of many texts at once, with Arrow and NumPy, inside a task."""
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager
 from functools import cached_property
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 from xxhash import xxh64_intdigest
 
 from flagfall.functions.columns import ColumnOrName, as_column
+from flagfall.session import held_setting
 
 # For `bytes.translate`: lower-cases A-Z, and blanks all other ASCII but letters and digits.
 LETTERS_AND_DIGITS = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)).lower()
 
+_BATCH_BYTES = 2**21
 _HASH_SEED = 42
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -45,6 +48,14 @@ def map_texts(
     return F.arrow_udf(apply, schema)(as_column(text).cast("string").cast("binary"))
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Jobs that run inside the block send their texts to Python about 2 MB at a time. A longer text goes whole.
+
+    Spark's usual batch is tens of MB of documents, of which each task holds several copies outside the heap.
+    """
+    return held_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(_BATCH_BYTES))
+
+
 def _slices(batch: pa.Array, slice_bytes: int) -> Iterator[list[bytes]]:
     texts, size = [], 0
     for text in batch:

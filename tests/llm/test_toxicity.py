@@ -1,6 +1,7 @@
 import random
 import re
 import time
+import tracemalloc
 from collections import Counter
 from itertools import pairwise
 from pathlib import Path
@@ -11,8 +12,10 @@ from pyspark.sql import functions as F
 
 from flagfall.llm import kneser_ney
 from flagfall.llm.kneser_ney import KneserNey, count_levels
+from flagfall.llm.queries import toxicity_scores
 from flagfall.llm.toxicity import fit_toxicity
 from flagfall.llm.training import sample_labels
+from flagfall.llm.words import _slices
 from tests.builders import frame, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 
@@ -153,6 +156,51 @@ def test_unsettled_words_are_stored_a_part_at_a_time(spark, corpus, monkeypatch)
     assert sum(stored) == expected[:, 1].sum() and max(stored) < 0.7 * sum(stored)
 
 
+def test_a_worker_needs_little_memory_beside_the_counts(spark, monkeypatch):
+    def note(prepare, fields, map_texts=kneser_ney.map_texts):
+        scans.append(prepare())
+        return map_texts(prepare, fields)
+
+    scans, text = [], " ".join(f"{n:05x}" for n in range(50_000))
+    counts = count_levels(documents(spark, enumerate([text] * 3)), {"all": F.lit(True)})
+    models = KneserNey(counts, ["all"], 10**9)
+    monkeypatch.setattr(kneser_ney, "map_texts", note)
+    models.sum_words(documents(spark, []), total=lambda chances: chances[0])
+    tracemalloc.start()
+    try:
+        _, (seen, unseen), *_ = scans[0]([b"00000 00001 00002", b"never seen before"])
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    frequent, _ = models.broadcast.value
+    assert seen > unseen > 0
+    assert peak < sum(keys.nbytes + rows.nbytes for keys, rows in frequent) / 4
+
+
+@pytest.mark.parametrize("joined", [False, True])
+def test_long_texts_reach_python_a_few_megabytes_at_a_time(spark, tmp_path, monkeypatch, configure, joined):
+    def slices(batch, slice_bytes, usual=_slices, log=str(tmp_path / "batches")):
+        with open(log, "a") as file:
+            file.write(f"{batch.nbytes}\n")
+        return usual(batch, slice_bytes)
+
+    docs = documents(spark, [(n, insulting(n) if n % 2 else prose(n)) for n in range(240)]).coalesce(1)
+    docs.withColumn("text", F.rpad("text", 100_000, " ")).write.parquet(f"{tmp_path}/documents.parquet")
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 2) AS label")
+    labels.toDF("doc_id", "toxic").write.parquet(f"{tmp_path}/labels.parquet")
+    monkeypatch.setattr("flagfall.llm.words._slices", slices)
+    configure("spark.sql.execution.arrow.maxBytesPerBatch", "64m")
+
+    if joined:
+        scored = fit_toxicity(docs, labels, max_broadcast_bytes=0).score(docs)
+    else:
+        scored = toxicity_scores(spark, str(tmp_path))
+    assert rows_of(scored.select("doc_id", F.col("score").between(0, 1))) == [(n, True) for n in range(240)]
+    assert max(map(int, (tmp_path / "batches").read_text().split())) < 2_500_000
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == "64m"
+
+
 def test_the_sample_of_labels_is_bounded_and_weighted_back(spark):
     labels = spark.range(1000).select(F.col("id").alias("doc_id"), (F.col("id") < 20).alias("label"))
     assert rows_of(sample_labels(labels, 49).groupBy("label", "weight").count()) == [(0, 20, 49), (1, 1, 20)]

stream_fare_reversals: read each batch five times instead of twelve

Symptom: The stream read 55.4 million rows to pair the reversals among 4.6 million records.
Evidence: Each batch was rescanned to list its days and to pick out its reversals, and twice more to build Bloom filters for earlier reversals and replayed copies that could not exist: 78 scans in 105 stages.
Fix: Skip those passes. One count per day gives the batch's size, days and first delivery; charges and reversals are stored apart as they are grouped; earlier reversals are sought only if one is late enough, and copies only on a replay.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1433 -> 1093 s, shuffle 4.70 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 9.41 -> 5.08 GB, longest task 21 -> 23 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 5871 -> 5807 s, shuffle 38.44 -> 29.08 GB, spill 0.00 -> 0.00 GB, read 58.22 -> 31.24 GB, longest task 20 -> 27 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1217 -> 1141 s, shuffle 4.71 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 9.41 -> 5.08 GB, longest task 19 -> 23 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -1,6 +1,8 @@
 """A growing set of rows in Parquet folders by pickup day, for streams that must remember every trip."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall.operators.joins import join_null_safe, possible_matches
@@ -10,6 +12,14 @@ from flagfall.sources.workspace import materialize
 _DAY = "pickup_day"
 
 
+def count_by_day(rows: DataFrame, *by: str, **measures: Column) -> list[Row]:
+    """The number of `rows`, and any further `measures`, per pickup `day` as text and few-valued columns `by`."""
+    totals = rows.groupBy(F.to_date("pickup_ts").alias("day"), *by).agg(
+        F.count("*").alias("rows"), *(measure.alias(name) for name, measure in measures.items())
+    )
+    return totals.withColumn("day", F.col("day").cast("string")).collect()
+
+
 class DayTable:
     """Distinct rows of `schema`, which has a `pickup_ts`, at `path`. There must be one writer at a time.
 
@@ -23,25 +33,39 @@ class DayTable:
     def read(self) -> DataFrame:
         return self._reader.parquet(self._root.uri).drop(_DAY) if self._root.exists() else self._reader.parquet()
 
-    def like(self, rows: DataFrame, keys: list[str]) -> DataFrame:
+    def like(self, rows: DataFrame, keys: list[str], days: Iterable[str], among: Column | None = None) -> DataFrame:
         """All stored rows that equal one of the stored table `rows` in `keys`, pickup time among them, and few others.
 
-        Only the folders of those rows' days are opened, and nothing of them is shuffled.
+        Only the folders of `days`, the pickup days of `rows`, are opened, and nothing of them is shuffled. `among`
+        narrows the stored rows further. If it leaves none, `rows` are not read.
         """
-        days = rows.select(F.to_date("pickup_ts").cast("string")).distinct().collect()
-        folders = {f"{_DAY}={day}" for (day,) in days}.intersection(self._root.glob(f"{_DAY}=*"))
-        stored = self._reader.parquet(*((self._root / folder).uri for folder in folders))
-        return possible_matches(stored, rows, keys) if folders else stored.limit(0)
+        folders = [(self._root / f"{_DAY}={day}").uri for day in self._stored_days(days)]
+        stored = self._reader.parquet(*folders)
+        if among is not None:
+            stored = stored.where(among)
+        if not folders or (among is not None and stored.isEmpty()):
+            return stored.limit(0)
+        return possible_matches(stored, rows, keys)
 
-    def add(self, rows: DataFrame, among: str = "true") -> None:
+    def add(
+        self, rows: DataFrame, days: Iterable[str] | None = None, among: Column | None = None, all_new: bool = False
+    ) -> None:
         """Add what is new in a stored table of distinct rows. A crowded day is written by several tasks.
 
-        `among` is a condition that all of `rows` meet. It lets Parquet skip the files that cannot hold a copy.
+        What the caller knows of `rows` saves work: their pickup `days`; a condition `among` that they all meet, which
+        lets Parquet skip the files that cannot hold a copy; or that they are `all_new` and need no comparison.
         """
-        new = materialize(join_null_safe(rows, self.like(rows, rows.columns).where(among), rows.columns, "anti"))
+        new = rows
+        if not all_new:
+            days = [row.day for row in count_by_day(rows)] if days is None else days
+            new = materialize(join_null_safe(rows, self.like(rows, rows.columns, days, among), rows.columns, "anti"))
         (
             new.withColumn(_DAY, F.to_date("pickup_ts"))
             .repartitionByRange("pickup_ts", F.xxhash64(*rows.columns))
             .sortWithinPartitions(_DAY, "pickup_ts")
             .write.parquet(self._root.uri, "append", _DAY)
         )
+
+    def _stored_days(self, days: Iterable[str]) -> list[str]:
+        """Those of `days` that have a folder."""
+        return sorted({folder.partition("=")[2] for folder in self._root.glob(f"{_DAY}=*")}.intersection(days))

@@ -6,7 +6,7 @@ from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from flagfall.session import checkpoint_dir, held_setting
 from flagfall.sources.files import Location, TemporaryFolder
@@ -72,6 +72,19 @@ def materialize(df: DataFrame, *partition_by: str) -> DataFrame:
     return table
 
 
+def materialize_sides(df: DataFrame, condition: Column) -> tuple[DataFrame, DataFrame]:
+    """Compute `df` once, as two stored tables: the rows that meet `condition`, and all the others."""
+    # With more open files allowed than there are sides, a task writes its rows without holding and sorting them.
+    with held_setting(df.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", "3"):
+        both = materialize(df.withColumn("side", condition.eqNullSafe(True)), "side")
+
+    def read(side: str) -> DataFrame:
+        folder, reader = _folder_of[both].location / f"rows/side={side}", df.sparkSession.read.schema(df.schema)
+        return reader.parquet(folder.uri) if folder.exists() else reader.parquet().limit(0)
+
+    return read("true"), read("false")
+
+
 def discard(*tables: DataFrame) -> None:
     """Free the space of tables that `materialize` returned and that nothing will read again."""
     for table in tables:

@@ -70,13 +70,13 @@ class BatchwiseJob(StreamJob):
     def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
         return writer.foreachBatch(self._on_batch)
 
-    def in_shares(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Deal a batch by `keys` into tasks of about `rows_per_task`, for a grouping in which most rows stand alone.
+    def in_shares(self, rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
+        """Deal `count` rows by `keys` into tasks of about `rows_per_task`, for a grouping in which most stand alone.
 
         Spark would otherwise start grouping where it reads, and each task would hold all the rows of its files.
         A grouping by these keys needs no further shuffle.
         """
-        tasks = math.ceil(rows.count() / self.rows_per_task)
+        tasks = math.ceil(count / self.rows_per_task)
         return rows.repartition(max(tasks, self.spark.sparkContext.defaultParallelism), *keys) if tasks > 1 else rows
 
     def _on_batch(self, rows: DataFrame, batch: int) -> None:

@@ -1,15 +1,16 @@
 """Pairing fare reversals with their charges as both arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall.fleets import trip_schema
+from flagfall.functions.times import from_wall_seconds, wall_seconds
 from flagfall.operators.joins import broadcast_if_small
 from flagfall.operators.ranking import repeat_rows
 from flagfall.operators.reversals import MATCH_COLUMNS, count_deliveries, fare_entries, match_reversals
-from flagfall.sources.day_table import DayTable
+from flagfall.sources.day_table import DayTable, count_by_day
 from flagfall.sources.files import Location, write_once
-from flagfall.sources.workspace import materialize
+from flagfall.sources.workspace import materialize, materialize_sides
 from flagfall.streaming.job import BatchwiseJob
 
 _TRIP = trip_schema(MATCH_COLUMNS)
@@ -36,21 +37,35 @@ class FareReversals(BatchwiseJob):
         return fare_entries(records).select(*MATCH_COLUMNS, "is_reversal", "delivered_at")
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        number = F.lit(batch).cast("bigint")
-        entries = materialize(count_deliveries(self.in_shares(rows, rows.columns)).withColumn("batch", number))
-        charges = entries.where("NOT is_reversal").drop("is_reversal")
-        reversals = materialize(entries.where("is_reversal").drop("is_reversal"))
-
-        def earlier(table: DayTable, partners: DataFrame) -> DataFrame:
-            return table.like(partners, list(MATCH_COLUMNS)).where(F.col("batch") < number)
-
-        all_charges = charges.union(earlier(self._charges, reversals))
-        pairs = match_reversals(all_charges, broadcast_if_small(reversals), self.within_hours).union(
-            match_reversals(charges, earlier(self._reversals, charges), self.within_hours)
-        )
-        write_once(repeat_rows(materialize(pairs), "pairs"), self._pairs / f"batch={batch}")
-        for table, new in ((self._charges, charges), (self._reversals, reversals)):
-            table.add(new, among=f"batch = {batch:d}")
+        number, target = F.lit(batch).cast("bigint"), self._pairs / f"batch={batch}"
+        per_day = count_by_day(rows, "is_reversal", first_delivery=wall_seconds(F.min("delivered_at")))
+        entries = count_deliveries(self.in_shares(rows, rows.columns, sum(row.rows for row in per_day)))
+        sides = materialize_sides(entries.withColumn("batch", number), F.col("is_reversal"))
+        reversals, charges = (side.drop("is_reversal") for side in sides)
+
+        # The pairs are stored first, so while they are missing no attempt has stored any of the batch's entries.
+        all_new = not target.exists()
+        if all_new:
+            write_once(repeat_rows(materialize(self._match(charges, reversals, per_day, number)), "pairs"), target)
+        for table, new, is_reversal in ((self._charges, charges, False), (self._reversals, reversals, True)):
+            days = [row.day for row in per_day if row.is_reversal == is_reversal]
+            table.add(new, days, among=F.col("batch") == number, all_new=all_new)
 
     def result(self) -> DataFrame:
         return self.spark.read.schema(_PAIR).parquet(self._pairs.uri).drop("batch")
+
+    def _match(self, charges: DataFrame, reversals: DataFrame, per_day: list[Row], batch: Column) -> DataFrame:
+        """The counted pairs that a batch's entries form with one another and with those of earlier batches."""
+        keys, is_earlier = list(MATCH_COLUMNS), F.col("batch") < batch
+        reversal_days = [row.day for row in per_day if row.is_reversal]
+        all_charges = charges.union(self._charges.like(reversals, keys, reversal_days).where(is_earlier))
+        pairs = match_reversals(all_charges, broadcast_if_small(reversals), self.within_hours)
+
+        charged = [row for row in per_day if not row.is_reversal and row.first_delivery is not None]
+        if not charged:
+            return pairs
+        # A reversal delivered before all these charges takes none of them back. With files in order, that is every one.
+        before_charges = from_wall_seconds(F.lit(min(row.first_delivery for row in charged) - 1))
+        is_waiting = is_earlier & (F.col("delivered_at") > before_charges)
+        waiting = self._reversals.like(charges, keys, [row.day for row in charged], is_waiting)
+        return pairs.union(match_reversals(charges, waiting, self.within_hours))

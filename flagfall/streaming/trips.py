@@ -43,7 +43,7 @@ class DistinctTrips(BatchwiseJob):
         return keep_valid(records).select(*TRIP_COLUMNS)
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        self._trips.add(materialize(self.in_shares(rows, TRIP_COLUMNS).distinct()))
+        self._trips.add(materialize(self.in_shares(rows, TRIP_COLUMNS, rows.count()).distinct()))
 
     def result(self) -> DataFrame:
         return self._trips.read()

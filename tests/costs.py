@@ -9,6 +9,7 @@ from pathlib import Path
 
 @dataclass
 class Costs:
+    rows_read: int = 0
     shuffled_bytes: int = 0
     task_memory_bytes: int = 0
 
@@ -33,5 +34,6 @@ def measured(spark, log_dir: Path) -> Iterator[Costs]:
         log.stop()
     for line in (log_dir / "costs").read_text().splitlines():
         if task := json.loads(line).get("Task Metrics"):
+            costs.rows_read += task["Input Metrics"]["Records Read"]
             costs.shuffled_bytes += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
             costs.task_memory_bytes = max(costs.task_memory_bytes, task["Peak Execution Memory"])

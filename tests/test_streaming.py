@@ -8,6 +8,7 @@ import pytest
 
 from flagfall import cli
 from flagfall.fleets import FLEETS, GREEN, YELLOW
+from flagfall.sources.day_table import DayTable
 from flagfall.sources.tables import SCHEMAS
 from flagfall.streaming.dashboards import DailyAnomalies, SlidingFareRate, TopBoroughs
 from flagfall.streaming.delivery_health import DeliveryHealth
@@ -16,6 +17,7 @@ from flagfall.streaming.source import read_record_stream
 from flagfall.streaming.trips import DistinctTrips, EnrichedTrips
 from flagfall.streaming.zone_activity import ExpensiveShortAlerts, HourlyZoneCounts, ZoneBusySpells
 from tests.builders import NOON, after, arrow_table, raw_row, rows_of, values_of, zones
+from tests.costs import measured
 
 
 class Landing:
@@ -157,6 +159,33 @@ def test_reversals_pair_across_restarts_in_either_order(spark, landing):
     assert values_of(landing.deliver(job, entry(-5.0, 2)), "fare_amount") == [5.0, 5.0, 7.0, 10.0, 10.0]
 
 
+def test_a_batch_of_charges_is_not_read_again_for_partners_or_copies_that_cannot_exist(spark, landing, tmp_path):
+    job = FareReversals(spark, landing.job_folder)
+    landing.deliver(job, raw_row(), raw_row(fare_amount=-3.0))
+    late = [raw_row(fare_amount=fare, delivered_at=datetime(2023, 3, 5)) for fare in (-10.0, 3.0)]
+    with measured(spark, tmp_path / "log") as costs:
+        pairs = landing.deliver(job, *late, *(raw_row(after(n, datetime(2023, 3, 4))) for n in range(1000)))
+    assert values_of(pairs, "fare_amount") == [10.0]
+    assert costs.rows_read < 5500
+
+
+def test_reversals_with_odd_deliveries_pair_once_after_a_stop_between_the_tables(spark, landing, monkeypatch):
+    def add_and_stop(*args, add=DayTable.add, **options):
+        add(*args, **options)
+        raise InterruptedError("stopped by the test")
+
+    def entries(*fares):
+        times = (None, datetime(1969, 12, 31, 23, 59, 58, 500_000))
+        return [raw_row(fare_amount=fare, dolocationid=None, delivered_at=at) for fare in fares for at in times]
+
+    job = FareReversals(spark, landing.job_folder)
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(DayTable, "add", add_and_stop)
+        landing.deliver(job, *entries(10.0, -7.0))
+    assert landing.deliver(job, raw_row("no time")).count() == 0
+    assert values_of(landing.deliver(job, *entries(-10.0, 7.0, 7.0)), "fare_amount") == [7.0, 7.0, 10.0]
+
+
 @pytest.mark.parametrize(("job_type", "days"), [(DistinctTrips, [3, 9]), (FareReversals, [3, 3])])
 def test_a_batch_with_one_late_trip_opens_only_the_days_that_it_touches(spark, landing, job_type, days):
     def on(day, **changes):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flagfall.operators.joins import join_null_safe, possible_matches
 from flagfall.sources.files import Location
-from flagfall.sources.workspace import materialize
+from flagfall.sources.workspace import materialize, materialize_sides
 
 _DAY = "pickup_day"
 
@@ -50,15 +50,13 @@ class DayTable:
     def add(
         self, rows: DataFrame, days: Iterable[str] | None = None, among: Column | None = None, all_new: bool = False
     ) -> None:
-        """Add what is new in a stored table of distinct rows. A crowded day is written by several tasks.
+        """Add what is new among distinct `rows`. A crowded day is written by several tasks.
 
         What the caller knows of `rows` saves work: their pickup `days`; a condition `among` that they all meet, which
         lets Parquet skip the files that cannot hold a copy; or that they are `all_new` and need no comparison.
+        Rows that are `all_new`, or come without their `days`, are read twice and should be a stored table.
         """
-        new = rows
-        if not all_new:
-            days = [row.day for row in count_by_day(rows)] if days is None else days
-            new = materialize(join_null_safe(rows, self.like(rows, rows.columns, days, among), rows.columns, "anti"))
+        new = rows if all_new else self._unseen(rows, days, among)
         (
             new.withColumn(_DAY, F.to_date("pickup_ts"))
             .repartitionByRange("pickup_ts", F.xxhash64(*rows.columns))
@@ -66,6 +64,15 @@ class DayTable:
             .write.parquet(self._root.uri, "append", _DAY)
         )
 
+    def _unseen(self, rows: DataFrame, days: Iterable[str] | None, among: Column | None) -> DataFrame:
+        """A stored table of the `rows` that are not here yet. Only those whose day has a folder can have a copy."""
+        known = self._stored_days([row.day for row in count_by_day(rows)] if days is None else days)
+        doubtful, new = materialize_sides(rows, F.to_date("pickup_ts").isin(known))
+        if not known:
+            return new
+        copies = self.like(doubtful, rows.columns, known, among)
+        return new.union(materialize(join_null_safe(doubtful, copies, rows.columns, "anti")))
+
     def _stored_days(self, days: Iterable[str]) -> list[str]:
         """Those of `days` that have a folder."""
         return sorted({folder.partition("=")[2] for folder in self._root.glob(f"{_DAY}=*")}.intersection(days))

@@ -6,8 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from flagfall.fleets import TRIP_COLUMNS, trip_schema
 from flagfall.operators.cleaning import keep_valid
 from flagfall.operators.zones import ENRICHED_COLUMNS, enrich_trips
-from flagfall.sources.day_table import DayTable
-from flagfall.sources.workspace import materialize
+from flagfall.sources.day_table import DayTable, count_by_day
 from flagfall.streaming.job import BatchwiseJob, StreamJob
 
 
@@ -43,7 +42,9 @@ class DistinctTrips(BatchwiseJob):
         return keep_valid(records).select(*TRIP_COLUMNS)
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        self._trips.add(materialize(self.in_shares(rows, TRIP_COLUMNS, rows.count()).distinct()))
+        per_day = count_by_day(rows)
+        trips = self.in_shares(rows, TRIP_COLUMNS, sum(row.rows for row in per_day)).distinct()
+        self._trips.add(trips, [row.day for row in per_day])
 
     def result(self) -> DataFrame:
         return self._trips.read()

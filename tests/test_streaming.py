@@ -96,6 +96,25 @@ def test_a_copy_is_recognised_years_later_in_another_spelling(spark, landing):
     assert values_of(job.result(), "fare_amount") == [0.0, 10.0]
 
 
+def test_only_trips_of_stored_days_are_compared_with_the_table(spark, landing, tmp_path):
+    odd = raw_row(pulocationid=None, passenger_count=None)
+    job = DistinctTrips(spark, landing.job_folder)
+    landing.deliver(job, odd)
+    with measured(spark, tmp_path / "log") as costs:
+        trips = landing.deliver(job, odd, raw_row(), *(raw_row(after(n, datetime(2023, 3, 2))) for n in range(1000)))
+    assert trips.count() == 1002
+    assert costs.rows_read < 4500
+
+
+def test_a_batch_without_valid_trips_and_a_replayed_one_add_nothing(spark, landing):
+    job = DistinctTrips(spark, landing.job_folder)
+    assert landing.deliver(job, raw_row(None), raw_row(fare_amount=None)).count() == 0
+    # The middle day was skipped when the calendar changed.
+    landing.deliver(job, *(raw_row(f"{day} 23:59:59") for day in ["0001-01-01", "1582-10-10", "9999-12-31"] * 2))
+    landing.forget_batch(1)
+    assert landing.deliver(job).count() == 3
+
+
 def test_late_and_future_trips_are_set_aside_without_harming_others(spark, landing):
     job = HourlyZoneCounts(spark, landing.job_folder)
     landing.deliver(job, raw_row(after(59 * 60)), raw_row(datetime(2031, 1, 1), delivered_at=NOON))

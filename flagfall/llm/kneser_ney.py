@@ -10,17 +10,19 @@ texts fetches the rarer counts that it needs from the table. No count is left ou
 
 Hashed pairs take several times the room of their text. Counting and fetching therefore go in passes, each of which
 frees its disk before the next. The number of passes has a fixed bound, so the work grows like the input.
+Hashes do not compress, so frequent words cross the shuffle of the pairs as short codes instead.
 """
 
 import secrets
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager
 from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall.llm.rows import ROW_KEY, join_results, pack, row_key
@@ -36,6 +38,7 @@ from flagfall.llm.words import (
     small_batches,
 )
 from flagfall.operators import joins
+from flagfall.session import held_setting
 from flagfall.sources.workspace import discard, freeing_shuffles, materialize, scratch_scope
 
 # A pair seen in at most this many texts of a class counts only through the backoff. With a discount below 1, harmless
@@ -49,6 +52,10 @@ _TIERS_PER_DOUBLING = 8
 # Every partition of pairs holds much of the vocabulary, so a task sums up to this many before it shuffles the words.
 _PARTITIONS_PER_TASK = 32
 
+# Codes fit in two bytes. A sample of about this much text picks the words that get one, which changes no count.
+_MAX_CODES = 2**16 - 1
+_CODE_SAMPLE_BYTES = 2**22
+
 _COUNTING_PASSES = 3
 # Documents are dealt into parts. A pass takes as many as leave about this share of all words, or this number if that
 # is more, to be settled from the table.
@@ -78,7 +85,10 @@ def count_levels(examples: DataFrame, classes: Mapping[str, Column]) -> DataFram
     with scratch_scope() as keep, freeing_shuffles(examples.sparkSession), small_batches(examples.sparkSession):
         texts = materialize(examples.select("text", *in_class))
         passes = 1 if joins.is_small(texts) else _COUNTING_PASSES
-        upper = reduce(DataFrame.union, [keep(_count_part(texts, classes, part, passes)) for part in range(passes)])
+        coded = _frequent_keys(texts) if passes > 1 else np.empty(0, np.int64)
+        with _smaller_partitions(examples.sparkSession):
+            parts = [keep(_count_part(texts, classes, part, passes, coded)) for part in range(passes)]
+        upper = reduce(DataFrame.union, parts)
         words, is_context = upper.where(F.col("level") == _WORDS), F.col("level") == _CONTEXTS
         stems = words.withColumns({"level": F.lit(_STEMS), "key": F.col("key").bitwiseAND(_STEM_MASK)})
         return upper.where(~is_context).union(keep(_sum_by_level(upper.where(is_context).union(stems), classes)))
@@ -199,7 +209,7 @@ class KneserNey:
         return blocks.applyInArrow(settle, scanned.select(*ROW_KEY, "n_words", *measures).schema)
 
 
-def _count_part(texts: DataFrame, classes: Mapping[str, Column], part: int, parts: int) -> DataFrame:
+def _count_part(texts: DataFrame, classes: Mapping[str, Column], part: int, parts: int, coded: np.ndarray) -> DataFrame:
     """The counts of the words whose stems fall into one part and of their pairs, and their share of each context's."""
 
     def list_pairs(texts: list[bytes]) -> tuple[pa.Array]:
@@ -207,6 +217,8 @@ def _count_part(texts: DataFrame, classes: Mapping[str, Column], part: int, part
         chosen = keys[_STEMS] % parts == part
         uses = chain_hashes(words.owner[chosen].view(np.uint64), keys[_PAIRS][chosen].view(np.uint64))
         chosen[np.flatnonzero(chosen)] = ~pd.Index(uses).duplicated()
+        for level in (_CONTEXTS, _WORDS):
+            keys[level][chosen] = _to_codes(keys[level][chosen], coded, from_end=level == _WORDS)
         return (_list_pairs(words, keys, chosen),)
 
     held = map_texts(lambda: list_pairs, f"pairs array<{_PAIR_TYPE}>")["pairs"]
@@ -218,6 +230,7 @@ def _count_part(texts: DataFrame, classes: Mapping[str, Column], part: int, part
         .groupBy(*_PAIR)
         .agg(*(F.sum(f"in_{name}").alias(f"seen_{name}") for name in classes))
         .coalesce(max(fewest_tasks, spark.sparkContext.defaultParallelism))
+        .transform(_from_codes, coded)
         .withColumns(kept)
         .withColumn("level", F.explode(F.lit([_PAIRS, _CONTEXTS, _WORDS])))
         .where((F.col("level") != _PAIRS) | (sum(map(F.col, kept)) > 0))
@@ -226,6 +239,50 @@ def _count_part(texts: DataFrame, classes: Mapping[str, Column], part: int, part
     return _sum_by_level(pairs, classes)
 
 
+def _frequent_keys(texts: DataFrame) -> np.ndarray:
+    """The sorted keys of at most `_MAX_CODES` contexts and words that are frequent in the stored `texts`."""
+
+    def list_keys(texts: list[bytes]) -> list[pa.Array]:
+        words, keys = _word_keys(texts)
+        return [as_lists(keys[level], words.counts) for level in (_CONTEXTS, _WORDS)]
+
+    (size,) = texts.select(F.sum(F.octet_length("text"))).first()
+    sample = texts.sample(fraction=min(1.0, _CODE_SAMPLE_BYTES / (size or 1)), seed=0)
+    keys = map_texts(lambda: list_keys, "contexts array<bigint>, words array<bigint>")
+    uses = sample.select(F.explode(F.concat(keys["contexts"], keys["words"])).alias("key")).groupBy("key").count()
+    return np.sort(uses.orderBy(F.desc("count"), "key").limit(_MAX_CODES).toArrow()["key"].to_numpy())
+
+
+def _to_codes(keys: np.ndarray, coded: np.ndarray, from_end: bool) -> np.ndarray:
+    """Replace each key that is among the `coded` ones by its place there, counted as `element_at` does.
+
+    Rows compress best if one half of each pair counts `from_end`. Other keys stay as they are: a hash is no likelier
+    to equal a code than to equal the hash that the code stands for.
+    """
+    places = _find(coded, keys)
+    return np.where(places < 0, keys, places - len(coded) if from_end else places + 1)
+
+
+def _from_codes(pairs: DataFrame, coded: np.ndarray) -> DataFrame:
+    """Undo `_to_codes` for pairs whose words count from the end."""
+    if not len(coded):
+        return pairs
+    keys = pairs.sparkSession.createDataFrame(pa.table({"keys": [coded]})).scalar()
+
+    def key_of(half: Column, lowest: int, highest: int) -> Column:
+        return F.when(half.between(lowest, highest), F.element_at(keys, half.cast("int"))).otherwise(half)
+
+    context, word = map(F.col, _PAIR)
+    return pairs.withColumns({"context": key_of(context, 1, len(coded)), "word": key_of(word, -len(coded), -1)})
+
+
+def _smaller_partitions(spark: SparkSession) -> AbstractContextManager[None]:
+    """Spark merges partitions by their compressed size, and would fill the room that codes save with more pairs."""
+    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    usual = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(setting))
+    return held_setting(spark, setting, str(usual - usual // 3))
+
+
 def _parts_per_pass(scanned: DataFrame, parts: int) -> int:
     """How many parts of the documents the next pass may take, going by the `parts` that were just scanned."""
     words, unsettled = scanned.select(F.zeroifnull(F.sum("n_words")), F.sum(F.size("unsettled"))).first()

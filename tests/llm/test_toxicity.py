@@ -17,6 +17,7 @@ from flagfall.llm.toxicity import fit_toxicity
 from flagfall.llm.training import sample_labels
 from flagfall.llm.words import _slices
 from tests.builders import frame, rows_of
+from tests.costs import measured
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 
 # Made-up insults, planted in made-up texts.
@@ -136,6 +137,30 @@ def test_counting_in_passes_gives_the_same_counts_and_leaves_no_shuffle_files(sp
     assert rows_of(in_passes) == at_once
 
 
+def test_codes_for_frequent_words_shrink_the_shuffle_and_change_no_count(spark, tmp_path, request):
+    def count(name):
+        with measured(spark, tmp_path / name) as costs:
+            counts = count_levels(docs, {"all": F.lit(True)})
+        return rows_of(counts), costs.shuffled_bytes
+
+    chance, words = random.Random(0), [f"word{n}" for n in range(1000)]
+    docs = documents(spark, [(n, " ".join(chance.choices(words, k=1000))) for n in range(200)])
+    plain, plain_bytes = count("plain")
+    request.getfixturevalue("nothing_is_small")
+    coded, coded_bytes = count("coded")
+    assert coded == plain
+    assert coded_bytes < 0.8 * plain_bytes
+
+
+@pytest.mark.parametrize("texts", [[], [None, ""], [*ODD_TEXTS, prose(1), prose(2)] * 3], ids=["none", "blank", "odd"])
+def test_odd_texts_count_the_same_when_few_words_have_a_code(spark, request, monkeypatch, texts):
+    docs, classes = documents(spark, [(n % 2 or None, text) for n, text in enumerate(texts)]), {"all": F.lit(True)}
+    plain = rows_of(count_levels(docs, classes))
+    request.getfixturevalue("nothing_is_small")
+    monkeypatch.setattr(kneser_ney, "_MAX_CODES", 20)
+    assert rows_of(count_levels(docs, classes)) == plain
+
+
 def test_unsettled_words_are_stored_a_part_at_a_time(spark, corpus, monkeypatch):
     def store(rows, materialize=kneser_ney.materialize):
         table = materialize(rows)
